@@ -30,11 +30,6 @@ def collect_ordered(value: Column, order: Column) -> Column:
     return F.sort_array(F.collect_list(make_record(order=order, value=value)))["value"]
 
 
-def concat_first_seen(value: Column, order: Column) -> Column:
-    """The distinct non-null values in order of first appearance, joined into one text."""
-    return F.array_join(F.array_distinct(collect_ordered(value, order)), LIST_SEPARATOR)
-
-
 def nest_records(**fields: Column) -> Column:
     """The distinct records made of ``fields``, sorted. A row whose first field is null gives none."""
     record_id = next(iter(fields.values()))

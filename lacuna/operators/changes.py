@@ -14,7 +14,7 @@ DELETE = "delete"
 
 def is_delete() -> Column:
     """Whether an edit removes its row. Any other edit sets the row, whether or not it existed."""
-    return F.col("edit_kind") == DELETE
+    return F.col("edit_kind").eqNullSafe(DELETE)
 
 
 def last_edits(edits: DataFrame, *per: str) -> DataFrame:
@@ -25,11 +25,15 @@ def last_edits(edits: DataFrame, *per: str) -> DataFrame:
     return last.select(*keys, "edit.*")
 
 
-def apply_edits(terms: DataFrame, edits: DataFrame) -> DataFrame:
-    """The term table after the edits. Applying the same feed again changes nothing."""
-    last = last_edits(edits)
-    untouched = terms.join(last, "term_row_id", "left_anti")
-    return untouched.unionByName(last.where(~is_delete()).select(*terms.columns))
+def merge_edits(rows: DataFrame) -> DataFrame:
+    """Reduce edits and imported rows, which have no ``edit_id``, to the row that counts per ``term_row_id``.
+
+    A deletion stays as a row, so an older edit in a later feed cannot undo it. Only the edits are
+    grouped; the far larger rest passes through an anti join.
+    """
+    is_edit = F.col("edit_id").isNotNull()
+    last = last_edits(rows.where(is_edit))
+    return last.unionByName(rows.where(~is_edit).join(last, "term_row_id", "left_anti"))
 
 
 def before_and_after(terms: DataFrame, edits: DataFrame) -> DataFrame:

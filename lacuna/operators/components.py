@@ -32,6 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     while not levels or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(levels)))
+        # Chains of leaders are short, so two more hops take nearly every node to the end of its chain.
+        leaders = materialize(_rename(_rename(leaders, "component", leaders), "component", leaders))
         levels.append(leaders)
         edges = materialize(undirected(_rename(_rename(edges, "source", leaders), "target", leaders)))
     components = levels.pop()

@@ -38,12 +38,11 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
 def _candidates(names: DataFrame) -> DataFrame:
     """``name_id_a, name_id_b`` in both orders, for names whose variants show them to be one edit apart."""
     variants = _variants(names)
-    left, right = variants.toDF("id", "variant", "gap"), variants.toDF("other_id", "variant", "other_gap")
-    replaced = (F.col("gap") == F.col("other_gap")) & (F.col("id") < F.col("other_id"))
-    inserted = (F.col("gap") > F.col("other_gap")) & (F.col("other_gap") == 0)
-    # The planner does not know that there are many variants per name, and might broadcast them.
-    met = left.join(right.hint("merge"), "variant").where(replaced | inserted)
-    both_orders = F.stack(F.lit(2), "id", "other_id", "other_id", "id").alias("name_id_a", "name_id_b")
+    replaced = (F.col("a.gap") == F.col("b.gap")) & (F.col("a.name_id") < F.col("b.name_id"))
+    inserted = (F.col("a.gap") > F.col("b.gap")) & (F.col("b.gap") == 0)
+    # Both sides read one shuffle. Unaware of how many variants a name has, the planner might broadcast them.
+    met = variants.alias("a").join(variants.alias("b").hint("merge"), "variant").where(replaced | inserted)
+    both_orders = F.stack(F.lit(2), "a.name_id", "b.name_id", "b.name_id", "a.name_id").alias("name_id_a", "name_id_b")
     return met.select(both_orders).distinct()
 
 

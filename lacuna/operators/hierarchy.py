@@ -79,8 +79,16 @@ def nearest_marked(edges: DataFrame, marked: DataFrame) -> DataFrame:
 
     ``marked`` has one row per node, in a first column called ``ancestor``. Ties go to the smallest id.
     """
+    details = marked.columns
+
+    def nearest(options: DataFrame) -> DataFrame:
+        best = options.groupBy("source").agg(F.min(F.struct("steps", *details)).alias("best"))
+        return best.select("source", "best.*")
+
     # No path needs to go on beyond a marked node, and cutting them there keeps most of them short.
-    open_edges = edges.distinct().join(marked.select(F.col("ancestor").alias("source")), "source", "left_anti")
-    paths = shortest_paths(open_edges).withColumnRenamed("target", "ancestor")
-    nearest = F.min(F.struct("steps", *marked.columns)).alias("nearest")
-    return salted_join(paths, marked, ["ancestor"]).groupBy("source").agg(nearest).select("source", "nearest.*")
+    at_mark = marked.withColumns({"source": F.col("ancestor"), "steps": F.lit(0)})
+    open_edges = materialize(edges.distinct().join(at_mark, "source", "left_anti"))
+    paths = shortest_paths(inner_edges(open_edges)).withColumnRenamed("target", "ancestor")
+    from_parents = stack(at_mark, nearest(salted_join(paths, marked, ["ancestor"])))
+    one_step_down = from_parents.withColumnRenamed("source", "target").withColumn("steps", F.col("steps") + 1)
+    return nearest(salted_join(open_edges, one_step_down, ["target"]))

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.sources.tables import Graph
 from lacuna.vocabulary import NAME_TYPES, P_INSTANCE_OF, P_OF, TERM_TYPES
 
 # One value, several values, or None for any value but null.
@@ -141,8 +142,23 @@ def qualifier_values(
     return qualified.select("entity", F.col("qualifier_value").alias(name))
 
 
+def matching_statements(graph: Graph, prop: str, value: str, qualifier: Sequence[str] | None = None) -> DataFrame:
+    """``statement_id, entity`` of the statements, of any rank, that give a property this value.
+
+    With ``qualifier``, a property and a value, the statement itself must also carry that qualifier.
+    """
+
+    def stating(table: DataFrame, prop: str, value: str) -> DataFrame:
+        return table.where((F.col("property") == prop) & (F.col("value") == value))
+
+    found = stating(graph.statements, prop, value).select("statement_id", F.col("subject").alias("entity")).distinct()
+    if qualifier is None:
+        return found
+    return found.join(stating(graph.qualifiers, *qualifier).distinct(), "statement_id", "left_semi")
+
+
 def match(rows: DataFrame, required: Sequence[DataFrame] = (), optional: Sequence[DataFrame] = ()) -> DataFrame:
-    """Extend ``rows`` by the distinct matches of each pattern; several matches multiply.
+    """Extend ``rows`` by the matches of each pattern; several matches multiply.
 
     A row without a match for a required pattern is dropped. For an optional one it stays, with
     nulls, which is why conditions belong inside the pattern and not after the match.
@@ -152,5 +168,5 @@ def match(rows: DataFrame, required: Sequence[DataFrame] = (), optional: Sequenc
             shared = [name for name in pattern.columns if name in rows.columns]
             if not shared:
                 raise ValueError(f"Pattern {pattern.columns} shares no variable with {rows.columns}")
-            rows = rows.join(pattern.distinct(), shared, how)
+            rows = rows.join(pattern, shared, how)
     return rows

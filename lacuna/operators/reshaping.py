@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -22,5 +23,14 @@ def stack_tagged(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def map_text_columns(rows: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
-    """Apply ``clean`` to every string column; the others pass through."""
-    return rows.withColumns({name: clean(F.col(name)) for name, kind in rows.dtypes if kind == "string"})
+    """Apply ``clean`` to every string, also inside lists and records; other values pass through."""
+
+    def cleaned(value: Column, data_type: DataType) -> Column:
+        if isinstance(data_type, ArrayType):
+            return F.transform(value, lambda element: cleaned(element, data_type.elementType))
+        if isinstance(data_type, StructType):
+            fields = [cleaned(value[field.name], field.dataType).alias(field.name) for field in data_type]
+            return F.when(value.isNotNull(), F.struct(*fields))
+        return clean(value) if isinstance(data_type, StringType) else value
+
+    return rows.select([cleaned(F.col(column.name), column.dataType).alias(column.name) for column in rows.schema])

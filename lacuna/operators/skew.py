@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over tasks in parts of about this size.
-ROWS_PER_PART = 200_000
+ROWS_PER_PART = 20_000
 MAX_PARTS = 10_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under a thousandth of the rows.

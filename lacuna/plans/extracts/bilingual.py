@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.operators.facts import COMMON_NAME, common_name_facts, term_facts
-from lacuna.operators.labels import resolve_labels
-from lacuna.operators.patterns import class_memberships, item_terms, match, qualifier_values
+from lacuna.operators.facts import COMMON_NAME, GROUP, MEMBER, as_facts, common_name_facts, term_facts
+from lacuna.operators.patterns import match, property_values, qualifier_values
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
 from lacuna.sources.delimited import write_tsv
 from lacuna.sources.tables import Graph, load_graph, read_table
-from lacuna.vocabulary import ALIAS, DESCRIPTION, ENGLISH, LABEL, SPANISH
+from lacuna.vocabulary import ALIAS, DESCRIPTION, ENGLISH, LABEL, P_INSTANCE_OF, SPANISH
 from lacuna.workspace import materialize, output_path
 
 EXTRACT_COLUMNS = (
@@ -52,24 +51,37 @@ def listed_entity_extract(graph: Graph, listed: DataFrame, languages: Sequence[s
     and labelled groups in that language are optional, and several values multiply. The class's
     label is always in the first of ``languages``.
     """
-    entities = listed.select("entity").distinct()
+    facts = materialize(_listed_facts(graph, listed.select("entity").distinct(), languages))
 
-    def of_listed(rows: DataFrame) -> DataFrame:
-        return rows.distinct().join(entities, "entity", "left_semi")
+    def pattern(field: str, **variables: str) -> DataFrame:
+        columns = [F.col(column).alias(variable) for variable, column in variables.items()]
+        return facts.where(F.col("field") == field).select("entity", "language", *columns)
 
-    texts = stack(term_facts(graph.terms, languages), common_name_facts(graph.statements, languages))
-    texts = materialize(of_listed(texts))
-
-    def text(field: str, name: str) -> DataFrame:
-        return texts.where(F.col("field") == field).select("entity", "language", F.col("value").alias(name))
-
-    groups = of_listed(qualifier_values(graph.statements, graph.qualifiers, "group_item"))
-    group_labels = item_terms(graph.terms, languages, LABEL).select("entity", "language", "text").distinct()
-    groups = salted_join(groups, group_labels.toDF("group_item", "language", "group_label"), ["group_item"])
-    optional = [text(DESCRIPTION, "description"), text(COMMON_NAME, "taxon_common_name"), text(ALIAS, "alias")]
-    described = match(text(LABEL, "label"), optional=[*optional, groups])
-
-    classes = of_listed(class_memberships(graph.statements)).withColumnRenamed("class_id", "instance_of")
-    classes = resolve_labels(classes, graph.terms, {"instance_of": "instance_of"}, languages[:1])
+    class_label = F.min(F.when(F.col("language") == languages[0], F.col("label")))
+    classes = (
+        pattern(MEMBER, instance_of="value", label="value_label")
+        .groupBy("entity", "instance_of")
+        .agg(F.coalesce(class_label, "instance_of").alias("instance_of_label"))
+    )
+    optional = [
+        pattern(DESCRIPTION, description="value"),
+        pattern(COMMON_NAME, taxon_common_name="value"),
+        pattern(ALIAS, alias="value"),
+        pattern(GROUP, group_item="value", group_label="value_label"),
+    ]
+    described = match(pattern(LABEL, label="value"), optional=optional)
     examples = listed.select(F.col("list_pos").alias("example"), "entity")
     return match(described, required=[classes, examples]).select(*EXTRACT_COLUMNS)
+
+
+def _listed_facts(graph: Graph, entities: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """The distinct facts of the entities. A link appears once per label of its target, as ``value_label``."""
+    terms, statements, qualifiers = graph
+    texts = stack(term_facts(terms, languages), common_name_facts(statements, languages))
+    links = stack(
+        as_facts(property_values(statements, P_INSTANCE_OF), MEMBER),
+        as_facts(qualifier_values(statements, qualifiers), GROUP),
+    )
+    texts, links = (facts.distinct().join(entities, "entity", "left_semi") for facts in (texts, links))
+    labels = term_facts(terms, languages, LABEL).drop("field").toDF("value", "language", "value_label")
+    return stack(texts, salted_join(links, labels.distinct(), ["value"], "left"))

@@ -36,7 +36,7 @@ def commons_flat_extract(
 
     groups = linked(GROUP, "group_item", "group_label")
     others = linked(DIFFERENT_FROM, "different_from", "different_from_label")
-    return match(items, optional=[descriptions, groups, others]).select(
+    return match(items, optional=[descriptions.distinct(), groups, others]).select(
         F.col("entity").alias("item"),
         "item_label",
         "description",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lacuna.operators.changes import apply_edits, before_and_after, daily_versions
+from lacuna.operators.changes import before_and_after, daily_versions, is_delete, merge_edits
 from lacuna.operators.patterns import item_terms
 from lacuna.operators.reshaping import stack
 from lacuna.sources import schemas
@@ -14,17 +14,17 @@ from lacuna.workspace import output_path
 
 
 def term_edits_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Bring a stored copy of the term table up to date from the whole change feed, and return it.
+    """Bring a stored copy of the term table up to date from the change feed, and return it.
 
-    The first run seeds the copy from the term table. Every merge adds a version, so the previous
-    one stays readable if the job stops halfway.
+    The first run copies the term table. After that, a merge writes only the changed rows, as a new
+    version, so the previous one stays readable if the job stops halfway. Feeds may overlap and may
+    be merged in any order.
     """
-    table = VersionedTable(spark, output_path(spark, output_dir, "current_terms"), schemas.TERMS)
+    table = VersionedTable(spark, output_path(spark, output_dir, "current_terms"), schemas.TERM_EDITS, merge_edits)
     if table.latest_version() is None:
         table.replace(read_terms(spark, data_dir), version=0)
-    merged = apply_edits(table.read(), read_table(spark, data_dir, "term_edits"))
-    table.replace(merged, version=table.latest_version() + 1)
-    return table.read()
+    table.upsert(read_table(spark, data_dir, "term_edits"), version=table.latest_version() + 1)
+    return table.read().where(~is_delete()).select(*schemas.TERMS.names)
 
 
 def completeness_change_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def term_table_import(
     if source is None:
         rows = scan_in_ranges(read_terms(spark, data_dir), "term_row_id", ranges)
     else:
-        rows = _read_database(spark, source, ranges)
+        rows = source.read_in_ranges(spark, schemas.TERMS, "term_row_id", ranges)
     target.write_files(rows)
     target.create()
     target.recover_partitions()
@@ -53,7 +53,10 @@ def english_term_scan(
 
     The conditions and the choice of columns are pushed into the source.
     """
-    terms = read_terms(spark, data_dir) if source is None else _read_database(spark, source, ranges)
+    if source is None:
+        terms = read_terms(spark, data_dir)
+    else:
+        terms = source.read_in_ranges(spark, schemas.TERMS, "term_row_id", ranges)
     wanted = one_of("term_entity_type", "item") & one_of("term_language", language) & one_of("term_type", TERM_TYPES)
     return terms.where(wanted).select("term_entity_id", "term_type", "term_text")
 
@@ -78,8 +81,3 @@ def term_partition_recovery(
         .groupBy("term_language")
         .agg(F.count("*").alias("term_rows"), F.count_distinct("term_full_entity_id").alias("entities"))
     )
-
-
-def _read_database(spark: SparkSession, source: JdbcTable, ranges: int) -> DataFrame:
-    rows = source.read_in_ranges(spark, "term_row_id", ranges)
-    return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in schemas.TERMS])

@@ -32,12 +32,13 @@ def missing_class_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
     trains = F.col("known_class").isNotNull() & ~is_held_out(F.col("entity"))
     entities = materialize(_known_classes(statements))
-    training, targets = entities.where(trains).toDF("entity", "class_id"), entities.where(~trains)
-    priors = materialize(training.groupBy("class_id").agg((F.count("*") / training.count()).alias("prior")))
-    clues = materialize(_clues(terms, statements))
+    training, targets = entities.where(trains), entities.where(~trains)
+    class_id = F.col("known_class").alias("class_id")
+    priors = materialize(training.groupBy(class_id).agg((F.count("*") / training.count()).alias("prior")))
+    clues = materialize(_clues(terms, statements).join(entities, "entity"))
 
-    model = _train(clues.join(training, "entity"), priors)
-    predictions = _predict(clues.join(targets, "entity", "left_semi"), model)
+    model = _train(clues.where(trains).select("clue", class_id), priors)
+    predictions = _predict(clues.where(~trains).select("entity", "clue"), model)
     commonest = priors.agg(_likeliest(F.col("prior"))).scalar()
     prediction = F.coalesce("prediction", commonest).alias("prediction")
     predicted = targets.join(predictions, "entity", "left").select("entity", "known_class", prediction)
@@ -53,14 +54,14 @@ def _known_classes(statements: DataFrame) -> DataFrame:
 
 
 def _clues(terms: DataFrame, statements: DataFrame) -> DataFrame:
-    """Distinct ``entity, clue`` rows. Statements of class membership give none."""
+    """Distinct ``entity, clue`` rows, each clue as a hash. Statements of class membership give none."""
     described = item_terms(terms, term_types=DESCRIPTION).withColumn("word", F.explode(words(F.col("text"))))
     stated = stated_values(statements).where(F.col("property") != P_INSTANCE_OF)
     linked = stated.where(F.col("value_type") == "item")
     clues = stack(
-        described.select("entity", F.concat_ws(":", "language", "word").alias("clue")),
-        stated.select("entity", F.col("property").alias("clue")),
-        linked.select("entity", F.concat_ws("=", "property", "value").alias("clue")),
+        described.select("entity", F.xxhash64("language", "word").alias("clue")),
+        stated.select("entity", F.xxhash64("property").alias("clue")),
+        linked.select("entity", F.xxhash64("property", "value").alias("clue")),
     )
     return clues.distinct()
 

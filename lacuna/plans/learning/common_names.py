@@ -47,17 +47,21 @@ def _features(terms: DataFrame, statements: DataFrame, class_id: str, language:
         as_facts(stated_values(statements).where(F.col("property") != P_COMMON_NAME), "statement"),
     )
     features = [
-        _log_distinct(F.col("property")),
-        _log_distinct(F.when(F.col("value_type") == "external-id", F.col("property"))),
+        _variety(F.col("property")),
+        _variety(F.when(F.col("value_type") == "external-id", F.col("property"))),
         F.tanh(search_weight()),
     ]
     for term_type in TERM_TYPES:
         of_type = F.col("field") == term_type
-        features.append(_log_distinct(F.when(of_type, F.col("language"))))
+        features.append(_variety(F.when(of_type, F.col("language"))))
         features.append(F.bool_or(of_type & (F.col("language") == language)).cast("double"))
     return per_member(facts, has(COMMON_NAME), F.array(*features).alias("features"))
 
 
-def _log_distinct(code: Column) -> Column:
-    """Aggregate: the number of different languages or properties, on a log scale."""
-    return F.log1p(F.size(F.collect_set(code)))
+def _variety(code: Column) -> Column:
+    """Aggregate: roughly how many different languages or properties there are, on a log scale.
+
+    Each code sets one of 64 bits. That ignores repeats as a set would, at a fraction of the cost.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code))
+    return F.log1p(F.bit_count(F.bit_or(F.when(code.isNotNull(), bit).otherwise(0))))

@@ -1 +1,5 @@
-"""Display rows for reports: one cell of text or HTML per column."""
+"""Display rows for reports: one cell of text or HTML per column.
+
+Texts go into the HTML as they are stored. Set ``escape`` before publishing a listing of a graph that
+others can edit.
+"""

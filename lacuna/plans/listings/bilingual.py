@@ -2,45 +2,50 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.functions.aggregates import collect_ordered, concat_first_seen
-from lacuna.functions.markup import entity_link, label_with_link, list_markup, or_dash
-from lacuna.functions.text import recode
+from lacuna.functions.aggregates import collect_ordered, make_record
+from lacuna.functions.markup import entity_link, escape_html, label_with_link, list_markup, or_dash
+from lacuna.functions.text import LIST_SEPARATOR, recode
 from lacuna.operators.ordering import with_places
+from lacuna.operators.reshaping import map_text_columns
+from lacuna.operators.skew import salted_join
 from lacuna.plans.extracts.taxons import class_aliases
 from lacuna.plans.ingest.saved_files import saved_extract_read
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import LANGUAGE_NAMES, TAXON
+from lacuna.workspace import materialize
 
 
 def bilingual_summary(
-    spark: SparkSession, data_dir: str, *, language_names: Mapping[str, str] = LANGUAGE_NAMES
+    spark: SparkSession, data_dir: str, *, language_names: Mapping[str, str] = LANGUAGE_NAMES, escape: bool = False
 ) -> DataFrame:
     """Collapse the lines of saved extracts that differ only in common name and alias into display rows.
 
     Common names are shown once each and aliases once per line, both in the order of the lines.
+    Nothing is gathered that is not shown: neither repeats of a name nor the lines of a row without aliases.
     """
-    group, group_label, line = F.col("group_item"), F.col("group_label"), F.col("line_no")
-    has_group = group.isNotNull() | group_label.isNotNull()
-    shown = {
-        "entity": entity_link(F.col("entity")),
-        "language": recode(F.col("language"), language_names),
-        "label": F.col("label"),
-        "description": or_dash(F.col("description")),
-        "instance_of": label_with_link(F.col("instance_of_label"), F.col("instance_of")),
-        "group_item": or_dash(F.when(has_group, label_with_link(group_label, group))),
-    }
-    return (
-        saved_extract_read(spark, data_dir)
-        .withColumns(shown)
-        .groupBy(*shown)
-        .agg(
-            concat_first_seen(or_dash(F.col("taxon_common_name")), line).alias("taxon_common_names"),
-            collect_ordered(F.col("alias"), line).alias("aliases"),
-        )
-        .withColumn("aliases", list_markup(F.col("aliases")))
+    saved = saved_extract_read(spark, data_dir)
+    if escape:
+        saved = map_text_columns(saved, escape_html)
+    name, line = or_dash(F.col("taxon_common_name")).alias("name"), F.col("line_no")
+    lines = materialize(saved.select(_shown_values(language_names).alias("shown"), line, name, "alias"))
+    rows = (
+        lines.groupBy("shown", "name")
+        .agg(F.min(line).alias("line_no"), F.count("alias").alias("n_aliases"))
+        .groupBy("shown")
+        .agg(collect_ordered(F.col("name"), line).alias("names"), (F.sum("n_aliases") > 0).alias("has_alias"))
+    )
+    aliases = (
+        salted_join(lines, rows.where("has_alias").select("shown"), ["shown"], "left_semi")
+        .groupBy("shown")
+        .agg(collect_ordered(F.col("alias"), line).alias("aliases"))
+    )
+    return rows.join(aliases, "shown", "left").select(
+        "shown.*",
+        F.array_join("names", LIST_SEPARATOR).alias("taxon_common_names"),
+        list_markup(F.col("aliases")).alias("aliases"),
     )
 
 
@@ -65,3 +70,15 @@ def alias_listing_runs(
         "entity_rows",
         "language_rows",
     )
+
+
+def _shown_values(language_names: Mapping[str, str]) -> Column:
+    group, group_label = F.col("group_item"), F.col("group_label")
+    return make_record(
+        entity=entity_link(F.col("entity")),
+        language=recode(F.col("language"), language_names),
+        label=F.col("label"),
+        description=or_dash(F.col("description")),
+        instance_of=label_with_link(F.col("instance_of_label"), F.col("instance_of")),
+        group_item=or_dash(F.when(group.isNotNull() | group_label.isNotNull(), label_with_link(group_label, group))),
+    )

@@ -3,26 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.functions.markup import label_with_link, or_dash, records_markup, value_or_list
+from lacuna.functions.markup import escape_html, label_with_link, or_dash, records_markup, value_or_list
 from lacuna.operators.ordering import with_position
 from lacuna.operators.profiles import linked_profiles, sample_profiles
+from lacuna.operators.reshaping import map_text_columns
 from lacuna.sources.tables import load_graph, read_statements, read_terms
 from lacuna.vocabulary import COMMONS, ENGLISH, TAXON
 
 
 def taxon_listing(
-    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
+    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH, escape: bool = False
 ) -> DataFrame:
     """Give every sampled taxon its display row, numbered by descending id."""
     profiles = sample_profiles(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
-    return taxon_display_rows(profiles)
+    return taxon_display_rows(map_text_columns(profiles, escape_html) if escape else profiles)
 
 
 def commons_listing(
-    spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH
+    spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH, escape: bool = False
 ) -> DataFrame:
     """Give every commons item its display row, with tables of its links, numbered by descending id."""
-    return commons_display_rows(linked_profiles(load_graph(spark, data_dir), class_id, language))
+    profiles = linked_profiles(load_graph(spark, data_dir), class_id, language)
+    return commons_display_rows(map_text_columns(profiles, escape_html) if escape else profiles)
 
 
 def taxon_display_rows(profiles: DataFrame) -> DataFrame:

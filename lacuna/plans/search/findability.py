@@ -4,54 +4,50 @@ The search is modelled as follows. An entity matches as well as the item itself
 every word of the label, and its searchable texts hold every word of the description. Equally good
 matches are ordered by incoming links, then by stored search weight, then by id.
 
-Running that search for every item would pair up all items that share a stock description. Instead,
-each word's entities are ranked once, and an item's places in the lists of its own words bound and
-estimate its place in the result. The work is linear in the size of the index.
+Running that search for every item would pair up all items that share a popular word. Instead, each
+search is stood in for by its two rarest words, which nearly always decide its result, and the
+entities with such a pair of words are ranked once for all items that search by it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.functions.aggregates import collect_ordered
 from lacuna.functions.text import words
 from lacuna.operators.ordering import with_places
 from lacuna.operators.patterns import item_links, item_terms, one_of
 from lacuna.operators.reshaping import stack
+from lacuna.operators.sets import common_members
+from lacuna.operators.skew import salted_join
 from lacuna.plans.search.competition import SUGGESTIONS_SHOWN, search_weight
 from lacuna.plans.search.indexing import searchable_facts
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import DESCRIPTION, ENGLISH, LABEL, NAME_TYPES
 from lacuna.workspace import materialize
 
-# Prefixes of the keys of the ranked lists: entities with a word in a name, entities with a word
-# anywhere, items whose own search has exactly the same words, and all entities.
-_IN_NAME, _IN_TEXT, _SAME_SEARCH, _EVERYONE = "name:", "text:", "same:", "all"
-
 
 def search_findability(
     spark: SparkSession, data_dir: str, *, language: str = ENGLISH, page_size: int = SUGGESTIONS_SHOWN
 ) -> DataFrame:
     """Estimate each item's place in a search for its own label and description.
 
-    There is one row per item with a term in ``language``. The true place is certain to lie between
-    ``best_place``, which counts the items ahead that search for the very same words, and
-    ``worst_place``, which counts the entities ahead that share its most telling word.
-    ``estimated_place`` lies between them. An item is ``hard_to_reach`` if that is beyond the first
-    page, or if it has no word to search for, in which case its places are null.
+    There is one row per item with a term in ``language``. The true place is no worse than
+    ``estimated_place``, and no better than ``best_place``, which counts only the items ahead that
+    search for the very same words. ``worst_place`` is how far down any other weighting could put it.
+    An item is ``hard_to_reach`` if the estimate is beyond the first page, or if it has no word to
+    search for, in which case its places are null.
     """
     terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
-    items = materialize(_items(terms, statements, language))
-    entries = _list_entries(searchable_facts(terms, statements, language), items.where("has_terms"))
-    weighted = entries.join(items.select("entity", "incoming_links", "weight"), "entity", "left").fillna(0)
-    placed = with_places(weighted, ["list"], [F.desc("incoming_links"), F.desc("weight"), "entity"])
-    return (
-        items.where("has_terms")
-        .select("entity", LABEL, DESCRIPTION, "incoming_links")
-        .join(_estimate_places(placed.where("searched")), "entity", "left")
-        .withColumn("hard_to_reach", F.coalesce(F.col("estimated_place") > page_size, F.lit(True)))
+    entities = materialize(_entities(terms, statements, language))
+    items = entities.where("has_terms").select("entity", LABEL, DESCRIPTION, "incoming_links")
+    index = materialize(_index(searchable_facts(terms, statements, language)))
+    searches = materialize(_searches(items, index))
+    return items.join(_places(searches, _pair_holders(searches, index), entities), "entity", "left").withColumn(
+        "hard_to_reach", F.coalesce(F.col("estimated_place") > page_size, F.lit(True))
     )
 
 
-def _items(terms: DataFrame, statements: DataFrame, language: str) -> DataFrame:
+def _entities(terms: DataFrame, statements: DataFrame, language: str) -> DataFrame:
     """What each entity would be searched by, and what ranks it."""
     texts = [F.min(F.when(F.col("term_type") == kind, F.col("text"))).alias(kind) for kind in (LABEL, DESCRIPTION)]
     described = item_terms(terms, language).groupBy("entity").agg(*texts, search_weight())
@@ -65,50 +61,61 @@ def _items(terms: DataFrame, statements: DataFrame, language: str) -> DataFrame:
     return described.withColumn("has_terms", F.lit(True)).join(linked, "entity", "full").fillna(0)
 
 
-def _list_entries(facts: DataFrame, items: DataFrame) -> DataFrame:
-    """``entity, list, searched``: the lists that an entity is on, and which its own search reads."""
-    text = F.col("value")
-    name = F.when(one_of("field", NAME_TYPES), text)
-    indexed = F.concat(_lists(_IN_NAME, name), _lists(_IN_TEXT, text), F.lit([_EVERYONE]))
-    wanted = F.array_union(_lists(_IN_NAME, F.col(LABEL)), _lists(_IN_TEXT, F.col(DESCRIPTION)))
-    searches = items.select("entity", F.sort_array(wanted).alias("wanted")).where(F.size("wanted") > 0)
-    same_search = F.concat(F.lit(_SAME_SEARCH), F.md5(F.array_join("wanted", " ")))
-    searched = F.concat("wanted", F.array(same_search, F.lit(_EVERYONE)))
-    entries = stack(
-        facts.select("entity", F.explode(indexed).alias("list"), F.lit(False).alias("searched")),
-        searches.select("entity", F.explode(searched).alias("list"), F.lit(True).alias("searched")),
-    )
-    return entries.groupBy("entity", "list").agg(F.bool_or("searched").alias("searched"))
+def _tokens(name: Column, text: Column) -> Column:
+    """The distinct hashes of the words of a name and of a text. A word has another hash in each role."""
 
+    def hashed(role: str, value: Column) -> Column:
+        return F.transform(words(F.coalesce(value, F.lit(""))), lambda word: F.xxhash64(F.lit(role), word))
 
-def _lists(prefix: str, text: Column) -> Column:
-    return F.transform(words(F.coalesce(text, F.lit(""))), lambda word: F.concat(F.lit(prefix), word))
+    return F.array_union(hashed("name", name), hashed("text", text))
 
 
-def _estimate_places(placed: DataFrame) -> DataFrame:
-    """Combine an item's places on the lists that its search reads.
+def _index(facts: DataFrame) -> DataFrame:
+    """The distinct ``entity, token`` rows that searches run on."""
+    tokens = _tokens(F.when(one_of("field", NAME_TYPES), F.col("value")), F.col("value"))
+    return facts.select("entity", F.explode(tokens).alias("token")).distinct()
+
+
+def _searches(items: DataFrame, index: DataFrame) -> DataFrame:
+    """``entity, search, first, second``: a hash of all tokens of an item's search, and the two rarest."""
+    wanted = items.select("entity", F.sort_array(_tokens(F.col(LABEL), F.col(DESCRIPTION))).alias("tokens"))
+    wanted = wanted.select("entity", F.xxhash64("tokens").alias("search"), F.explode("tokens").alias("token"))
+    rarest_first = collect_ordered(F.col("token"), F.col("count"))
+    first, second = F.get(rarest_first, 0), F.get(rarest_first, 1)
+    return (
+        salted_join(wanted, index.groupBy("token").count(), ["token"], probe=index)
+        .groupBy("entity", "search")
+        .agg(first.alias("first"), F.coalesce(second, first).alias("second"))
+    )
 
-    Of the entities ahead of the item that are not its exact twins, each list holds some share. The
-    words of a label are taken as independent, so their shares multiply. Descriptions are mostly
-    stock phrases whose words come together, so only the rarest counts.
-    """
 
-    def place_on(prefix: str) -> Column:
-        return F.when(F.col("list").startswith(prefix), F.col("list_place"))
+def _pair_holders(searches: DataFrame, index: DataFrame) -> DataFrame:
+    """``entity, first, second`` for every entity that has both tokens of a pair that is searched by.
 
-    per_item = placed.groupBy("entity").agg(
-        F.min(place_on(_SAME_SEARCH)).alias("best_place"),
-        F.min(F.coalesce(place_on(_IN_NAME), place_on(_IN_TEXT))).alias("worst_place"),
-        F.min(place_on(_EVERYONE)).alias("overall_place"),
-        F.min(place_on(_IN_TEXT)).alias("text_place"),
-        F.sort_array(F.collect_list(place_on(_IN_NAME))).alias("label_word_places"),
+    The tokens of an entity with ``first`` are intersected with the tokens that ``first`` is paired with.
+    """
+    partners = searches.select(F.col("first").alias("set_id"), F.col("second").alias("member")).distinct()
+    own_tokens = index.select(F.xxhash64("entity").alias("set_id"), F.col("token").alias("member"))
+    with_first = salted_join(index, partners.groupBy("set_id").count().toDF("token", "size_b"), ["token"])
+    sizes = index.groupBy("entity").agg(F.count("*").alias("size_a"))
+    sets = salted_join(with_first, sizes, ["entity"], probe=index).withColumns(
+        {"set_a": F.xxhash64("entity"), "set_b": F.col("token")}
     )
-    best = F.col("best_place")
-    others_ahead = (F.col("overall_place") - best).cast("double")
-    expected = F.aggregate(
-        F.array_compact(F.array_append("label_word_places", F.col("text_place"))),
-        others_ahead,
-        lambda left, place: left * (place - best) / F.greatest(others_ahead, F.lit(1)),
+    holders = common_members(sets, stack(own_tokens, partners))
+    return holders.select("entity", F.col("token").alias("first"), F.col("member").alias("second"))
+
+
+def _places(searches: DataFrame, holders: DataFrame, entities: DataFrame) -> DataFrame:
+    """Rank the holders of each pair and the items of each search, and read off every item's own places."""
+    pair = F.xxhash64(F.lit("pair"), "first", "second")
+    rivals = holders.select("entity", pair.alias("list")).union(searches.select("entity", "search"))
+    weighted = rivals.join(entities.select("entity", "incoming_links", "weight"), "entity", "left").fillna(0)
+    placed = with_places(weighted, ["list"], [F.desc("incoming_links"), F.desc("weight"), "entity"])
+    among_twins = placed.select("entity", F.col("list").alias("search"), F.col("list_place").alias("best_place"))
+    return (
+        searches.withColumn("list", pair)
+        .join(among_twins, ["entity", "search"])
+        .join(placed, ["entity", "list"])
+        .select("entity", "best_place", "list_place", "list_rows")
+        .withColumnsRenamed({"list_place": "estimated_place", "list_rows": "worst_place"})
     )
-    estimate = best + F.round(expected).cast("bigint")
-    return per_item.select("entity", best, estimate.alias("estimated_place"), "worst_place")

@@ -1,5 +1,7 @@
 """The contents of a search index: statement keywords, texts and words."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lacuna.functions.text import words
 from lacuna.operators.facts import as_facts, term_facts
 from lacuna.operators.keywords import plain_keywords, qualified_keywords
 from lacuna.operators.labels import preferred_labels
-from lacuna.operators.patterns import one_of, qualified_statements
+from lacuna.operators.patterns import matching_statements, one_of
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import with_group_size
 from lacuna.sources.snapshots import write_snapshot
@@ -31,18 +33,17 @@ def qualified_statement_search(
     *,
     prop: str = P_INSTANCE_OF,
     value: str = COMMONS,
-    qualifier: str = P_OF,
-    qualifier_value: str = "Q7",
+    qualifier: Sequence[str] | None = (P_OF, "Q7"),
     language: str = ENGLISH,
 ) -> DataFrame:
-    """Find the entities that have a statement, of any rank, with a given qualifier on that very statement."""
-    terms, statements, qualifiers = load_graph(spark, data_dir)
-    found = qualified_statements(
-        statements.where((F.col("property") == prop) & (F.col("value") == value)),
-        qualifiers.where((F.col("property") == qualifier) & (F.col("value") == qualifier_value)),
-    )
-    matches = found.groupBy("entity").agg(F.count("*").alias("matches"))
-    return matches.join(preferred_labels(terms, [language]), "entity", "left").select("entity", "label", "matches")
+    """Find the entities that have a statement, of any rank, with a given qualifier on that very statement.
+
+    ``qualifier`` is a property and a value, or None to search for the statement alone.
+    """
+    graph = load_graph(spark, data_dir)
+    matches = matching_statements(graph, prop, value, qualifier).groupBy("entity").agg(F.count("*").alias("matches"))
+    labelled = matches.join(preferred_labels(graph.terms, [language]), "entity", "left")
+    return labelled.select("entity", "label", "matches")
 
 
 def searchable_facts(terms: DataFrame, statements: DataFrame, language: str) -> DataFrame:

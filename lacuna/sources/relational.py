@@ -7,6 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -20,13 +21,19 @@ class JdbcTable:
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_in_ranges(self, spark: SparkSession, key: str, ranges: int) -> DataFrame:
-        """Read over one connection per range. Later filters and projections run in the database."""
+    def read_in_ranges(self, spark: SparkSession, schema: StructType, key: str, ranges: int) -> DataFrame:
+        """Read the columns of ``schema`` over one connection per range of ``key``.
+
+        The reader itself converts to the declared types. A cast afterwards would keep later filters
+        from running in the database.
+        """
         properties = {"fetchsize": "10000", **self.properties}
         limits = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {self.table}) key_limits"
         low, high = spark.read.jdbc(self.url, limits, properties=properties).first()
-        predicates = key_ranges(key, low, high, ranges)
-        return spark.read.jdbc(self.url, self.table, predicates=predicates, properties=properties)
+        rows = spark.read.option("customSchema", schema.toDDL()).jdbc(
+            self.url, self.table, predicates=key_ranges(key, low, high, ranges), properties=properties
+        )
+        return rows.select(*schema.names)
 
 
 def scan_in_ranges(table: DataFrame, key: str, ranges: int) -> DataFrame:

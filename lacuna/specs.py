@@ -18,5 +18,10 @@ def spec_path(job: Callable) -> Path:
 
 
 def spec_sql(job: Callable) -> str:
-    """The specification of ``job`` as one query, including the definitions that all of them share."""
-    return f"{_DEFINITIONS.read_text('utf-8')}\nSELECT * FROM (\n{spec_path(job).read_text('utf-8')})"
+    """The specification of ``job`` as one complete query."""
+    return with_definitions(spec_path(job).read_text("utf-8"))
+
+
+def with_definitions(query: str) -> str:
+    """A query preceded by the definitions that all specifications share, such as who is a taxon."""
+    return f"{_DEFINITIONS.read_text('utf-8')}\nSELECT * FROM (\n{query}\n)"

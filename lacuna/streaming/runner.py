@@ -13,10 +13,12 @@ from lacuna.sources.tables import table_path
 # Bounds the work of one batch, and with it the work that a failure can undo.
 BATCH_BYTES = 64 * 2**30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STORE = "spark.sql.streaming.stateStore"
 _ON_DISK_STATE = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows for a progress metric would cost a lookup per write.
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -1,7 +1,10 @@
 """Comparing a job's result with its SQL specification, and with rows written out in a test."""
 
+import gzip
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from lacuna.sources.schemas import TABLE_SCHEMAS
 from lacuna.sources.tables import table_path
+from lacuna.specs import with_definitions
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -21,6 +25,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a query over the folder's tables and the shared definitions."""
+    with connect(data_dir) as connection:
+        return connection.execute(with_definitions(sql)).fetchall()
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a multiset of plain tuples, so that their order does not matter."""
     return Counter(_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -41,6 +51,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def stored_lines(folder: Path) -> list[str]:
+    """The lines of the plain or gzipped text files that Spark wrote to a folder, in file order."""
+    lines = []
+    for path in sorted(folder.glob("part-*")):
+        content = gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
+        lines += content.decode().split("\n")[:-1]
+    return lines
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with all its details."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
