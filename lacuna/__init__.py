@@ -4,5 +4,3 @@
 DataFrames into DataFrames. ``plans`` and ``streaming`` compose those into jobs, each a function of
 a session and a folder of input tables.
 """
-
-__version__ = "0.1.0"

@@ -1,12 +1,12 @@
 """Giving ids a readable label."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.patterns import item_terms
-from lacuna.operators.skew import salted_join
+from lacuna.operators.skew import HotKeys, salted_join
 from lacuna.vocabulary import LABEL
 
 
@@ -29,19 +29,11 @@ def preferred_labels(terms: DataFrame, languages: Sequence[str]) -> DataFrame:
     return per_entity.select("entity", "best.label", "best.language")
 
 
-def resolve_labels(
-    rows: DataFrame, terms: DataFrame, prefixes: Mapping[str, str], languages: Sequence[str]
-) -> DataFrame:
-    """Label the id columns that are the keys of ``prefixes``, losing and multiplying no row.
+def with_label(rows: DataFrame, column: str, labels: DataFrame, *, hot: HotKeys | None = None) -> DataFrame:
+    """Look up the ids of a column in ``preferred_labels``, by a ``salted_join`` that keeps every row once.
 
-    Each gets a ``<prefix>_label``, which is its preferred label or else the id itself, and a
-    ``<prefix>_language``, which is null where the id stands in.
+    ``<column>_label`` is the label or else the id itself, in which case ``<column>_language`` is null.
     """
-    labels = preferred_labels(terms, languages)
-    labelled = rows
-    for id_column, prefix in prefixes.items():
-        label = f"{prefix}_label"
-        lookup = labels.toDF(id_column, label, f"{prefix}_language")
-        labelled = salted_join(labelled, lookup, [id_column], "left", probe=rows)
-        labelled = labelled.withColumn(label, F.coalesce(label, id_column))
-    return labelled
+    label = f"{column}_label"
+    labelled = salted_join(rows, labels.toDF(column, label, f"{column}_language"), [column], "left", hot=hot)
+    return labelled.select(*rows.columns, F.coalesce(label, column).alias(label), f"{column}_language")

@@ -7,13 +7,13 @@ ago has since moved k steps. So the walks are computed first, as one chain of jo
 node behind as soon as no walk reaches it, and are mixed in a single aggregation at the end.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.operators import skew
+from lacuna.operators.skew import HotKeys, find_hot_keys, salted_join
 from lacuna.workspace import materialize
 
 # Steps planned together. They share one shuffle of the edges, and a lost executor repeats at most these.
@@ -25,24 +25,25 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     edges = materialize(edges)
     ends = edges.select(F.stack(F.lit(2), "source", F.lit(1), "target", F.lit(0)).alias("node", "outgoing"))
     degrees = materialize(ends.groupBy("node").agg(F.sum("outgoing").alias("degree")))
-    has_hub = not degrees.where(F.col("degree") > skew.ROWS_PER_PART).isEmpty()
-    join = skew.salted_join if has_hub else DataFrame.join
-    moves = materialize(join(edges.withColumnRenamed("source", "node"), degrees, ["node"]))
+    outgoing = edges.withColumnRenamed("source", "node")
+    hubs = find_hot_keys(outgoing, ["node"])
+    moves = materialize(salted_join(outgoing, degrees, ["node"], hot=hubs))
 
-    walks = _walks(degrees.select("node"), moves, join, iterations)
+    walks = _walks(degrees.select("node"), moves, hubs, iterations)
     totals = dict(walks.groupBy("steps").agg(F.sum("mass")).collect())
     factor = F.get(F.lit(_mixture(totals, iterations, damping)), F.col("steps"))
     return walks.groupBy("node").agg(F.sum(factor * F.col("mass")).alias("weight"))
 
 
-def _walks(nodes: DataFrame, moves: DataFrame, join: Callable[..., DataFrame], length: int) -> DataFrame:
+def _walks(nodes: DataFrame, moves: DataFrame, hubs: HotKeys, length: int) -> DataFrame:
     """``node, mass, steps``: where a mass of 1 on every node lies after 0 to ``length`` steps."""
+    # The planner would add this condition only where a step feeds the next, and then compute the step twice.
     moves = moves.where(F.col("target").isNotNull())
     spread = nodes.withColumn("mass", F.lit(1.0))
     tables = [spread.withColumn("steps", F.lit(0))]
     pending = []
     for steps in range(1, length + 1):
-        arrivals = join(moves, spread, ["node"]).groupBy(F.col("target").alias("node"))
+        arrivals = salted_join(moves, spread, ["node"], hot=hubs).groupBy(F.col("target").alias("node"))
         spread = arrivals.agg(F.sum(F.col("mass") / F.col("degree")).alias("mass"))
         pending.append(spread.withColumn("steps", F.lit(steps)))
         if len(pending) == STEPS_PER_TABLE or steps == length:

@@ -93,9 +93,11 @@ def class_memberships(statements: DataFrame) -> DataFrame:
 
 
 def instances_of(statements: DataFrame, class_id: str) -> DataFrame:
-    """Each direct member of a class once, as ``entity``."""
-    stated = property_values(statements, P_INSTANCE_OF).where(F.col("value") == class_id)
-    return stated.select("entity").distinct()
+    """Each direct member of a class once, as ``entity``.
+
+    The rows are not grouped by ``entity`` alone, so adaptive execution can split a skewed join with them.
+    """
+    return class_memberships(statements).where(F.col("class_id") == class_id).select("entity")
 
 
 def class_size(statements: DataFrame, class_id: str) -> Column:

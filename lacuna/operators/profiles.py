@@ -20,11 +20,12 @@ from lacuna.operators.facts import (
     term_facts,
     value_of,
 )
-from lacuna.operators.labels import resolve_labels
+from lacuna.operators.labels import preferred_labels, with_label
 from lacuna.operators.patterns import only_instances
 from lacuna.operators.reshaping import map_text_columns, stack
 from lacuna.sources.tables import Graph
 from lacuna.vocabulary import ALIAS, DESCRIPTION, LABEL, NAME_TYPES
+from lacuna.workspace import materialize
 
 ROLLUP_COLUMNS = ("entity", "term_type", "term_texts", "aliases", "tcns")
 
@@ -114,7 +115,7 @@ def rollup_profiles(rollup: DataFrame) -> DataFrame:
 def labelled_links(graph: Graph, class_id: str, language: str) -> DataFrame:
     """``entity, field, value, value_label``: the distinct groups and different-from links of a class."""
     links = only_instances(link_facts(graph.statements, graph.qualifiers), graph.statements, class_id)
-    labelled = resolve_labels(links, graph.terms, {"value": "value"}, [language])
+    labelled = with_label(materialize(links), "value", preferred_labels(graph.terms, [language]))
     return labelled.select("entity", "field", "value", "value_label")
 
 

@@ -34,7 +34,9 @@ def cooccurrence(counts: DataFrame) -> DataFrame:
 def common_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Extend each pair of sets by every ``member`` that both have.
 
-    ``pairs`` has ``set_a, set_b, size_a, size_b``, and ``members`` has distinct ``set_id, member``.
+    ``pairs`` has ``set_a, set_b, size_a, size_b``, and ``members`` is a stored table of distinct
+    ``set_id, member`` rows.
+
     Only the smaller set of a pair is listed and then looked up in the larger, so a huge set costs
     no more than the partners it is compared with.
     """

@@ -5,51 +5,74 @@ was just grouped by the join key does not, and that is the usual case here: one
 target, one count per word. These joins therefore split their hot keys themselves.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over tasks in parts of about this size.
-ROWS_PER_PART = 20_000
-MAX_PARTS = 10_000
+# A key with more rows than this is spread over tasks, in parts of at most about this size.
+ROWS_PER_PART = 10_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under a thousandth of the rows.
+# Parts are hashed to tasks, so there have to be enough of them not to end up together by chance.
+MIN_PARTS, MAX_PARTS = 32, 8_192
+
+# Counting this many rows per part tells a key's size to within some ten percent.
+COUNTED_ROWS_PER_PART = 200
+
+# A key that misses a list of this length holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
+# For a number of parts, the hashes of the keys that are split into that many.
+HotKeys = Mapping[int, Sequence[int]]
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Run a small job that finds the keys with too many rows for one task.
+
+    The answer only steers how rows are spread. A key that is missed or overrated changes no result,
+    so it is enough to count a sample, or a cheaper table with similar keys.
+    """
+    fraction = min(1.0, COUNTED_ROWS_PER_PART / ROWS_PER_PART)
+    parts = F.ceil(F.count("*") / (fraction * ROWS_PER_PART)).alias("parts")
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).agg(parts)
+    hot = defaultdict(list)
+    for key_hash, needed in sizes.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(MAX_HOT_KEYS):
+        next_power_of_two = 1 << (needed - 1).bit_length()
+        hot[min(max(next_power_of_two, MIN_PARTS), MAX_PARTS)].append(key_hash)
+    return hot
+
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, probe: DataFrame | None = None
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, hot: HotKeys | None = None
 ) -> DataFrame:
     """The same rows as ``rows.join(other, keys, how)``, with the hot keys of ``rows`` split up.
 
     Rows of a hot key are dealt into parts by a hash of their content, which a retried task repeats
     exactly, and that key's rows in ``other`` go to every part. Exact copies land in one part, so
-    drop or count them first. Hot keys are counted in ``probe``, by default ``rows`` itself.
+    drop or count them first. Without ``hot``, ``rows`` is read twice and should be a stored table.
     """
+    keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted {how} join would repeat the unmatched rows of the other side")
-    keys = list(keys)
-    hot = F.broadcast(_hot_keys(rows if probe is None else probe, keys))
-    parts = F.coalesce("_parts", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts))
-    copied = other.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_part"], how).drop("_part")
+    if rows.select(keys).dtypes != other.select(keys).dtypes:
+        raise ValueError(f"The keys {keys} must have the same types on both sides to hash alike")
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(other, keys, how)
+    parts = F.coalesce(*(F.when(F.xxhash64(*keys).isin(*hashes), count) for count, hashes in hot.items()), F.lit(1))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(*rows.columns), parts))
+    copied = other.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*keys, "_part"], how).drop("_part")
 
 
 def with_group_size(
-    rows: DataFrame, keys: Sequence[str], name: str, *aggregates: Column, at_least: int = 1
+    rows: DataFrame, keys: Sequence[str], name: str, *aggregates: Column, at_least: int = 1, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add to each row the size of its group, as ``name``, and any other ``aggregates`` of the group.
 
-    Unlike a window, this never gathers a group in one task. Groups with fewer than ``at_least``
-    rows, or with a null key, are left out.
+    Unlike a window, this ``salted_join`` never gathers a group in one task. Groups with fewer than
+    ``at_least`` rows, or with a null key, are left out.
     """
     totals = rows.groupBy(*keys).agg(F.count("*").alias(name), *aggregates)
-    return salted_join(rows, totals.where(F.col(name) >= at_least), keys)
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_PART)
-    parts = F.least(F.ceil(F.col("_rows") / ROWS_PER_PART), F.lit(MAX_PARTS))
-    return sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).select(*keys, parts.alias("_parts"))
+    return salted_join(rows, totals.where(F.col(name) >= at_least), keys, hot=hot)

@@ -17,6 +17,7 @@ from lacuna.operators.labels import labelled_entities
 from lacuna.operators.ordering import with_rank_by_count
 from lacuna.operators.patterns import instances_of, item_links, item_terms, only_instances, qualifier_values
 from lacuna.operators.reshaping import stack
+from lacuna.operators.skew import find_hot_keys, salted_join
 from lacuna.sources.tables import load_graph, read_statements, read_terms
 from lacuna.vocabulary import COMMONS, DESCRIPTION, ENGLISH, LABEL, NAME_TYPES, TAXON
 from lacuna.workspace import broadcast_if_small, materialize
@@ -66,8 +67,9 @@ def unlabelled_link_targets(spark: SparkSession, data_dir: str, *, language: str
 def common_names_missing_from_terms(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
     """List the common names that, ignoring case, are no label or alias of their taxon in their language."""
     terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
+    common_names = common_name_facts(statements)
     unmatched = (
-        stack(common_name_facts(statements), term_facts(terms, term_types=NAME_TYPES))
+        stack(common_names, term_facts(terms, term_types=NAME_TYPES))
         .groupBy("entity", "language", F.lower("value").alias("name_key"))
         .agg(
             F.min(value_of(COMMON_NAME)).alias("common_name"),
@@ -77,11 +79,10 @@ def common_names_missing_from_terms(spark: SparkSession, data_dir: str, *, class
         .drop("is_term")
     )
     labelled = item_terms(terms, term_types=LABEL).select("entity", "language", F.lit(True).alias("has_label"))
-    return (
-        unmatched.join(instances_of(statements, class_id), "entity", "left_semi")
-        .join(labelled.distinct(), ["entity", "language"], "left")
-        .fillna({"has_label": False})
-    )
+    of_taxons = unmatched.join(instances_of(statements, class_id), "entity", "left_semi")
+    item = ["entity", "language"]
+    flagged = salted_join(of_taxons, labelled.distinct(), item, "left", hot=find_hot_keys(common_names, item))
+    return flagged.fillna({"has_label": False})
 
 
 def taxon_names_via_commons(

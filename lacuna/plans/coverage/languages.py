@@ -30,7 +30,7 @@ from lacuna.operators.patterns import (
 )
 from lacuna.operators.reshaping import stack
 from lacuna.operators.sets import cooccurrence, entity_patterns, pattern_counts
-from lacuna.operators.skew import salted_join
+from lacuna.operators.skew import find_hot_keys, salted_join
 from lacuna.sources.tables import load_graph, read_statements, read_table, read_terms
 from lacuna.vocabulary import COMMONS, LABEL, P_SCIENTIFIC_NAME, TAXON, TERM_TYPES
 from lacuna.workspace import broadcast_if_small, materialize
@@ -67,7 +67,8 @@ def commons_completeness_by_language(spark: SparkSession, data_dir: str, *, clas
     present = readable_term_facts(terms).drop("value")
     labelled = present.where(F.col("field") == LABEL).select(F.col("entity").alias("group"), "language")
     groups = only_instances(qualifier_values(statements, qualifiers, "group"), statements, class_id)
-    via_group = as_facts(salted_join(groups, labelled.distinct(), ["group"]), "labelled_group")
+    popular = find_hot_keys(qualifiers, ["value"])
+    via_group = as_facts(salted_join(groups, labelled.distinct(), ["group"], hot=popular), "labelled_group")
     fields = [*TERM_TYPES, "labelled_group"]
     only_group = F.col("has_labelled_group") & ~F.col("has_label")
     counts = (

@@ -84,4 +84,4 @@ def _listed_facts(graph: Graph, entities: DataFrame, languages: Sequence[str]) -
     )
     texts, links = (facts.distinct().join(entities, "entity", "left_semi") for facts in (texts, links))
     labels = term_facts(terms, languages, LABEL).drop("field").toDF("value", "language", "value_label")
-    return stack(texts, salted_join(links, labels.distinct(), ["value"], "left"))
+    return stack(texts, salted_join(materialize(links), labels.distinct(), ["value"], "left"))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lacuna.operators.labels import resolve_labels
+from lacuna.operators.labels import preferred_labels, with_label
 from lacuna.operators.patterns import item_links
 from lacuna.operators.profiles import language_profiles
+from lacuna.operators.skew import find_hot_keys
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import ENGLISH, SPANISH
 
@@ -20,8 +21,9 @@ def resolved_link_labels(
     spark: SparkSession, data_dir: str, *, languages: Sequence[str] = (SPANISH, ENGLISH)
 ) -> DataFrame:
     """Label both ends of every link between items in the first of ``languages`` that can, else by id."""
-    links = item_links(read_statements(spark, data_dir)).withColumnRenamed("entity", "subject").distinct()
-    ends = {"subject": "subject", "target": "target"}
-    return resolve_labels(links, read_terms(spark, data_dir), ends, languages).select(
-        *links.columns, "subject_label", "subject_language", "target_label", "target_language"
-    )
+    stated = item_links(read_statements(spark, data_dir)).withColumnRenamed("entity", "subject")
+    labels = preferred_labels(read_terms(spark, data_dir), languages)
+    links = stated.distinct()
+    for end in ("subject", "target"):
+        links = with_label(links, end, labels, hot=find_hot_keys(stated, [end]))
+    return links

@@ -5,35 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.operators.components import undirected
+from lacuna.operators.components import neighbours, undirected
 from lacuna.operators.edit_distance import one_edit_pairs
 from lacuna.operators.patterns import item_names, item_terms, property_edges
+from lacuna.operators.reshaping import stack
 from lacuna.operators.set_similarity import similar_sets
 from lacuna.operators.sets import common_members
-from lacuna.operators.skew import salted_join, with_group_size
+from lacuna.operators.skew import find_hot_keys, salted_join, with_group_size
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import DESCRIPTION, ENGLISH, LABEL, P_DIFFERENT_FROM, SPANISH
 from lacuna.workspace import materialize
 
 
 def label_description_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the items that share both a label and a description with another item in some language."""
-    terms = read_terms(spark, data_dir)
+    """List the items that share both a label and a description with another item in some language.
 
-    def texts(term_type: str) -> DataFrame:
-        found = item_terms(terms, term_types=term_type)
-        return found.select("entity", "language", F.col("text").alias(term_type)).distinct()
+    Pairing all labels and descriptions of an item with many of both would explode. So of the items
+    with a label, the one with the most descriptions is only asked about the pairings of the others.
+    """
+    terms = read_terms(spark, data_dir)
+    labels, descriptions = (
+        item_terms(terms, term_types=kind).select("entity", "language", F.col("text").alias(kind))
+        for kind in (LABEL, DESCRIPTION)
+    )
+    item, name = ["entity", "language"], ["language", LABEL]
+    popular = find_hot_keys(labels, name)
+    labels = materialize(with_group_size(labels.distinct(), name, "items", at_least=2, hot=popular).drop("items"))
+    descriptions = materialize(descriptions.distinct().join(labels, item, "left_semi"))
 
-    def shared(rows: DataFrame, term_type: str) -> DataFrame:
-        return with_group_size(rows, ["language", term_type], "items", at_least=2).drop("items")
+    sized = labels.join(descriptions.groupBy(*item).count(), item)
+    richest = sized.groupBy(*name).agg(F.max_by("entity", F.struct("count", "entity")).alias("richest"))
+    others = salted_join(labels, richest, name, hot=popular).where(F.col("entity") != F.col("richest"))
+    pairings = materialize(others.join(descriptions, item))
+    asked = pairings.withColumn("entity", F.col("richest")).distinct()
+    held = stack(pairings, asked.join(descriptions, [*item, DESCRIPTION], "left_semi")).drop("richest")
 
-    # Texts of a single item cannot clash. Dropping them first keeps an item with many rival labels
-    # and descriptions from multiplying into all their pairings.
-    labels = materialize(shared(texts(LABEL), LABEL))
-    descriptions = materialize(texts(DESCRIPTION).join(labels, ["entity", "language"], "left_semi"))
-    pairings = materialize(labels.join(shared(descriptions, DESCRIPTION), ["entity", "language"]))
-    first_entity = F.min("entity").alias("first_entity")
-    return with_group_size(pairings, ["language", LABEL, DESCRIPTION], "items", first_entity, at_least=2)
+    pairing, first_entity = [*name, DESCRIPTION], F.min("entity").alias("first_entity")
+    return with_group_size(held, pairing, "items", first_entity, at_least=2, hot=find_hot_keys(pairings, pairing))
 
 
 def unlinked_homonyms(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
@@ -41,15 +49,17 @@ def unlinked_homonyms(spark: SparkSession, data_dir: str, *, language: str = ENG
 
     Namesakes are counted and the linked ones subtracted, so namesakes are never paired up.
     """
-    names = item_names(read_terms(spark, data_dir), language, LABEL).select("entity", "name").distinct()
-    homonyms = materialize(with_group_size(names, ["name"], "items", at_least=2))
+    names = item_names(read_terms(spark, data_dir), language, LABEL).select("entity", "name")
+    popular = find_hot_keys(names, ["name"])
+    homonyms = materialize(with_group_size(names.distinct(), ["name"], "items", at_least=2, hot=popular))
 
-    links = undirected(property_edges(read_statements(spark, data_dir), P_DIFFERENT_FROM)).toDF("set_a", "set_b")
-    sizes, sized = homonyms.groupBy("entity").count(), links
+    edges = property_edges(read_statements(spark, data_dir), P_DIFFERENT_FROM)
+    hubs, sizes = find_hot_keys(neighbours(edges), ["node"]), homonyms.groupBy("entity").count()
+    links = undirected(edges).toDF("set_a", "set_b")
     for end in "ab":
-        sized = salted_join(sized, sizes.toDF(f"set_{end}", f"size_{end}"), [f"set_{end}"], probe=links)
+        links = salted_join(links, sizes.toDF(f"set_{end}", f"size_{end}"), [f"set_{end}"], hot=hubs)
     linked = (
-        common_members(sized, homonyms.withColumnsRenamed({"entity": "set_id", "name": "member"}))
+        common_members(links, homonyms.withColumnsRenamed({"entity": "set_id", "name": "member"}))
         .select(F.explode(F.array("set_a", "set_b")).alias("entity"), F.col("member").alias("name"))
         .groupBy("entity", "name")
         .count()
@@ -70,17 +80,14 @@ def one_way_different_from(spark: SparkSession, data_dir: str) -> DataFrame:
     at all, or else the statement is just "missing".
     """
     statements = read_statements(spark, data_dir)
-    stated = (
-        statements.where((F.col("property") == P_DIFFERENT_FROM) & F.col("value").isNotNull())
-        .groupBy("subject", F.col("value").alias("target"))
-        .agg(F.bool_or("best_rank").alias("current"))
-    )
+    of_any_rank = statements.where((F.col("property") == P_DIFFERENT_FROM) & F.col("value").isNotNull())
+    stated = of_any_rank.groupBy("subject", F.col("value").alias("target")).agg(F.bool_or("best_rank").alias("current"))
     reverse = stated.toDF("target", "subject", "returned")
     links = stated.where("current")
     one_way = links.join(reverse, ["subject", "target"], "left").where(~F.col("returned").eqNullSafe(True))
     known = statements.select(F.col("subject").alias("target")).distinct().withColumn("known", F.lit(True))
     reason = F.when(~F.col("returned"), "superseded").when(F.col("known"), "missing").otherwise("unknown_target")
-    explained = salted_join(one_way, known, ["target"], "left", probe=links)
+    explained = salted_join(one_way, known, ["target"], "left", hot=find_hot_keys(of_any_rank, ["value"]))
     return explained.select("subject", "target", reason.alias("reason"))
 
 
@@ -89,7 +96,7 @@ def near_name_pairs(
 ) -> DataFrame:
     """Find the names of a language that are one character apart, and count the items behind each pair."""
     names = item_names(read_terms(spark, data_dir), languages).where(F.length("name") >= min_length)
-    holders = names.select("language", "name", "entity").distinct()
+    holders = materialize(names.select("language", "name", "entity").distinct())
     sizes = materialize(holders.groupBy("language", "name").agg(F.count("*").alias("size")))
     set_id = F.struct("language", "name").alias("set_id")
     pairs = materialize(one_edit_pairs(sizes.withColumn("set", set_id)))

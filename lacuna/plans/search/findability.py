@@ -16,9 +16,8 @@ from lacuna.functions.aggregates import collect_ordered
 from lacuna.functions.text import words
 from lacuna.operators.ordering import with_places
 from lacuna.operators.patterns import item_links, item_terms, one_of
-from lacuna.operators.reshaping import stack
 from lacuna.operators.sets import common_members
-from lacuna.operators.skew import salted_join
+from lacuna.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_size
 from lacuna.plans.search.competition import SUGGESTIONS_SHOWN, search_weight
 from lacuna.plans.search.indexing import searchable_facts
 from lacuna.sources.tables import read_statements, read_terms
@@ -41,10 +40,14 @@ def search_findability(
     entities = materialize(_entities(terms, statements, language))
     items = entities.where("has_terms").select("entity", LABEL, DESCRIPTION, "incoming_links")
     index = materialize(_index(searchable_facts(terms, statements, language)))
-    searches = materialize(_searches(items, index))
-    return items.join(_places(searches, _pair_holders(searches, index), entities), "entity", "left").withColumn(
-        "hard_to_reach", F.coalesce(F.col("estimated_place") > page_size, F.lit(True))
-    )
+    popular = find_hot_keys(index, ["token"])
+    searches = materialize(_searches(items, index, popular))
+    # Most searches hold a word that no other entity has, and need no ranking.
+    contested, alone = searches.where("contested"), searches.where(~F.col("contested"))
+    ranked = _places(contested, _pair_holders(contested, index, popular), entities)
+    places = ranked.union(alone.select("entity", F.lit(1), F.lit(1), F.lit(1)))
+    hard_to_reach = F.coalesce(F.col("estimated_place") > page_size, F.lit(True))
+    return items.join(places, "entity", "left").withColumn("hard_to_reach", hard_to_reach)
 
 
 def _entities(terms: DataFrame, statements: DataFrame, language: str) -> DataFrame:
@@ -76,32 +79,30 @@ def _index(facts: DataFrame) -> DataFrame:
     return facts.select("entity", F.explode(tokens).alias("token")).distinct()
 
 
-def _searches(items: DataFrame, index: DataFrame) -> DataFrame:
-    """``entity, search, first, second``: a hash of all tokens of an item's search, and the two rarest."""
+def _searches(items: DataFrame, index: DataFrame, popular: HotKeys) -> DataFrame:
+    """Per ``entity``: a hash of its whole ``search``, the two rarest tokens, and whether others have them."""
     wanted = items.select("entity", F.sort_array(_tokens(F.col(LABEL), F.col(DESCRIPTION))).alias("tokens"))
     wanted = wanted.select("entity", F.xxhash64("tokens").alias("search"), F.explode("tokens").alias("token"))
     rarest_first = collect_ordered(F.col("token"), F.col("count"))
     first, second = F.get(rarest_first, 0), F.get(rarest_first, 1)
     return (
-        salted_join(wanted, index.groupBy("token").count(), ["token"], probe=index)
+        salted_join(wanted, index.groupBy("token").count(), ["token"], hot=popular)
         .groupBy("entity", "search")
-        .agg(first.alias("first"), F.coalesce(second, first).alias("second"))
+        .agg(first.alias("first"), F.coalesce(second, first).alias("second"), (F.min("count") > 1).alias("contested"))
     )
 
 
-def _pair_holders(searches: DataFrame, index: DataFrame) -> DataFrame:
+def _pair_holders(searches: DataFrame, index: DataFrame, popular: HotKeys) -> DataFrame:
     """``entity, first, second`` for every entity that has both tokens of a pair that is searched by.
 
     The tokens of an entity with ``first`` are intersected with the tokens that ``first`` is paired with.
     """
     partners = searches.select(F.col("first").alias("set_id"), F.col("second").alias("member")).distinct()
-    own_tokens = index.select(F.xxhash64("entity").alias("set_id"), F.col("token").alias("member"))
-    with_first = salted_join(index, partners.groupBy("set_id").count().toDF("token", "size_b"), ["token"])
-    sizes = index.groupBy("entity").agg(F.count("*").alias("size_a"))
-    sets = salted_join(with_first, sizes, ["entity"], probe=index).withColumns(
-        {"set_a": F.xxhash64("entity"), "set_b": F.col("token")}
-    )
-    holders = common_members(sets, stack(own_tokens, partners))
+    ends = partners.select(F.stack(F.lit(2), "set_id", F.lit(1), "member", F.lit(0)).alias("token", "as_first"))
+    searched = ends.groupBy("token").agg(F.sum("as_first").alias("size_b"))
+    held = materialize(salted_join(index, searched, ["token"], hot=popular).withColumn("set_a", F.xxhash64("entity")))
+    sets = with_group_size(held, ["set_a"], "size_a").where(F.col("size_b") > 0).withColumn("set_b", F.col("token"))
+    holders = common_members(sets, partners.union(held.select("set_a", "token")))
     return holders.select("entity", F.col("token").alias("first"), F.col("member").alias("second"))
 
 

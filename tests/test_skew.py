@@ -49,6 +49,14 @@ def test_a_hot_key_is_spread_over_all_tasks(rows, lookup):
 def test_joins_that_salting_would_falsify_are_refused(rows, lookup):
     with pytest.raises(ValueError, match="full join"):
         skew.salted_join(rows, lookup, ["key"], "full")
+    with pytest.raises(ValueError, match="same types"):
+        skew.salted_join(rows, lookup.withColumn("score", F.col("payload").cast("bigint")), ["score"])
+
+
+def test_a_sample_is_enough_to_size_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 20_000)
+    keys = spark.range(3_000_000).select(F.greatest("id", F.lit(1_000_000)).alias("key"))
+    assert {parts: len(hashes) for parts, hashes in skew.find_hot_keys(keys, ["key"]).items()} == {64: 1}
 
 
 def test_group_sizes_equal_a_window(rows):
