@@ -10,7 +10,7 @@ from lacuna.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or save its result."""
+    """List or describe the jobs, or run one and show or save its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     jobs = all_jobs()
@@ -21,8 +21,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if arguments.job not in jobs:
         parser.error(f"there is no job called {arguments.job}; the command 'list' shows all jobs")
-    job, options = jobs[arguments.job], dict(arguments.option)
-    known = inspect.getfullargspec(job).kwonlyargs
+    job = jobs[arguments.job]
+    known = inspect.getfullargspec(job).kwonlydefaults or {}
+    if arguments.command == "describe":
+        print(inspect.getdoc(job), "", *(f"{name}={json.dumps(value)}" for name, value in known.items()), sep="\n")
+        return
+
+    options = dict(arguments.option)
     if unknown := sorted(options.keys() - known):
         parser.error(f"{arguments.job} has no option {', '.join(unknown)}; it takes: {', '.join(known) or 'none'}")
 
@@ -37,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lacuna", description="Measure what a knowledge graph is missing.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    commands.add_parser("describe", help="explain a job and show its options").add_argument("job")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job")
     run.add_argument("data_dir", help="folder that holds the input tables")

@@ -39,6 +39,21 @@ def inner_edges(edges: DataFrame) -> DataFrame:
     return edges.distinct().join(parents, "source", "left_semi")
 
 
+def loops(edges: DataFrame) -> DataFrame:
+    """``node, loop_id, steps`` for the nodes that can reach themselves.
+
+    ``steps`` is the length of the shortest way back. Nodes that all reach one another share the
+    smallest of their ids as ``loop_id``.
+    """
+    edges = materialize(inner_edges(edges))
+    paths = shortest_paths(edges)
+    away = stack(paths.where(F.col("steps") > 1), edges.withColumn("steps", F.lit(1)))
+    circles = away.join(paths.toDF("target", "source", "steps_back"), ["source", "target"])
+    return circles.groupBy(F.col("source").alias("node")).agg(
+        F.min(F.least("source", "target")).alias("loop_id"), F.min(F.col("steps") + F.col("steps_back")).alias("steps")
+    )
+
+
 def climb(rows: DataFrame, paths: DataFrame) -> DataFrame:
     """Repeat each row for its ``node`` and for every node above it, as ``ancestor`` and ``steps``."""
     reached = salted_join(rows, paths.toDF("node", "ancestor", "steps"), ["node"], "left")

@@ -8,11 +8,11 @@ node behind as soon as no walk reaches it, and are mixed in a single aggregation
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import HotKeys, find_hot_keys, salted_join
 from lacuna.workspace import materialize
 
@@ -37,19 +37,20 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 def _walks(nodes: DataFrame, moves: DataFrame, hubs: HotKeys, length: int) -> DataFrame:
     """``node, mass, steps``: where a mass of 1 on every node lies after 0 to ``length`` steps."""
-    # The planner would add this condition only where a step feeds the next, and then compute the step twice.
-    moves = moves.where(F.col("target").isNotNull())
     spread = nodes.withColumn("mass", F.lit(1.0))
     tables = [spread.withColumn("steps", F.lit(0))]
-    pending = []
-    for steps in range(1, length + 1):
-        arrivals = salted_join(moves, spread, ["node"], hot=hubs).groupBy(F.col("target").alias("node"))
-        spread = arrivals.agg(F.sum(F.col("mass") / F.col("degree")).alias("mass"))
-        pending.append(spread.withColumn("steps", F.lit(steps)))
-        if len(pending) == STEPS_PER_TABLE or steps == length:
-            tables.append(materialize(reduce(DataFrame.union, pending)))
-            spread, pending = tables[-1].where(F.col("steps") == steps).drop("steps"), []
-    return reduce(DataFrame.union, tables)
+    for done in range(0, length, STEPS_PER_TABLE):
+        if done:
+            moves = materialize(salted_join(moves, spread, ["node"], "left_semi", hot=hubs))
+        # The planner would add this condition only where a step feeds the next, and then compute the step twice.
+        moves, pending = moves.where(F.col("target").isNotNull()), []
+        for steps in range(done + 1, min(done + STEPS_PER_TABLE, length) + 1):
+            arrivals = salted_join(moves, spread, ["node"], hot=hubs).groupBy(F.col("target").alias("node"))
+            spread = arrivals.agg(F.sum(F.col("mass") / F.col("degree")).alias("mass"))
+            pending.append(spread.withColumn("steps", F.lit(steps)))
+        tables.append(materialize(stack(*pending)))
+        spread = tables[-1].where(F.col("steps") == steps).drop("steps")
+    return stack(*tables)
 
 
 def _mixture(totals: Mapping[int, float], iterations: int, damping: float) -> list[float]:

@@ -4,13 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.operators.facts import count_having, has, has_all, term_facts
-from lacuna.operators.patterns import class_memberships, qualified_statements, stated_values
+from lacuna.operators.patterns import class_memberships, property_values, qualified_statements, stated_values
+from lacuna.operators.skew import find_hot_keys, salted_join, with_group_size
 from lacuna.sources.tables import read_qualifiers, read_statements, read_terms
 from lacuna.vocabulary import P_INSTANCE_OF, TERM_TYPES
+from lacuna.workspace import materialize
 
 
 def completeness_by_class_and_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per class and language the members with a label, a description, an alias and all three."""
+    """Count per class and language the members with a label, a description, an alias and all three.
+
+    This shows where the gaps are without having to pick a class first. A class has no row for a language
+    in which none of its members has a term.
+    """
     flags = term_facts(read_terms(spark, data_dir)).groupBy("entity", "language").agg(*map(has, TERM_TYPES))
     counts = [*count_having(TERM_TYPES), F.count_if(has_all(TERM_TYPES)).alias("with_all")]
     per_class = _per_class(flags, read_statements(spark, data_dir), "language", *counts)
@@ -18,15 +24,43 @@ def completeness_by_class_and_language(spark: SparkSession, data_dir: str) -> Da
 
 
 def property_coverage_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give per class and property the share of members that have a value of the property."""
+    """Give per class and property the share of members that have a value of the property.
+
+    A property that most members have is one that the rest probably lack.
+    """
     statements = read_statements(spark, data_dir)
-    stated = stated_values(statements).where(F.col("property") != P_INSTANCE_OF).select("entity", "property")
-    per_class = _per_class(stated.distinct(), statements, "property", F.count("*").alias("with_property"))
+    per_class = _per_class(_held_properties(statements), statements, "property", F.count("*").alias("with_property"))
     return per_class.withColumn("share", F.col("with_property") / F.col("members"))
 
 
+def relative_item_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each member of a class, from 0 to 1, by how much it has of what its peers have.
+
+    No list says which properties an item should have, so each weighs as much as the number of
+    members with it (Balaraman, Razniewski and Nutt, "Recoin", 2018). The score is null in a class
+    whose members have no property besides their membership.
+    """
+    statements = read_statements(spark, data_dir)
+    memberships = class_memberships(statements)
+    held = materialize(_held_properties(statements).join(memberships, "entity"))
+    weights = (
+        with_group_size(held, ["class_id", "property"], "peers")
+        .groupBy("entity", "class_id")
+        .agg(F.count("*").alias("n_properties"), F.sum("peers").alias("weight"))
+    )
+    members = memberships.join(weights, ["entity", "class_id"], "left").fillna(0)
+    full_weights = held.groupBy("class_id").agg(F.count("*").alias("full_weight"))
+    large_classes = find_hot_keys(property_values(statements, P_INSTANCE_OF), ["value"])
+    return salted_join(members, full_weights, ["class_id"], "left", hot=large_classes).select(
+        "entity", "class_id", "n_properties", (F.col("weight") / F.col("full_weight")).alias("score")
+    )
+
+
 def qualifier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give per property and qualifier the share of statements, of any rank, that carry the qualifier."""
+    """Give per property and qualifier the share of statements, of any rank, that carry the qualifier.
+
+    Statements without their usual qualifier cannot be found by a qualified search.
+    """
     statements = read_statements(spark, data_dir)
     totals = statements.groupBy("property").agg(F.count_distinct("statement_id").alias("statements"))
     counts = (
@@ -44,6 +78,11 @@ def qualifier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_properties(statements: DataFrame) -> DataFrame:
+    stated = stated_values(statements).where(F.col("property") != P_INSTANCE_OF)
+    return stated.select("entity", "property").distinct()
+
+
 def _per_class(rows: DataFrame, statements: DataFrame, by: str, *aggregates: Column) -> DataFrame:
     """Aggregate one row per ``entity`` and ``by`` over each class, next to the class's ``members``.
 

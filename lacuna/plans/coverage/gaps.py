@@ -53,7 +53,10 @@ def english_label_gaps(spark: SparkSession, data_dir: str, *, language: str = EN
 
 
 def unlabelled_link_targets(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
-    """Rank the entities without a label by how many items link to them, in statements or as a group."""
+    """Rank the entities without a label by how many items link to them, in statements or as a group.
+
+    Each linking item shows a bare id in their place, so one new label at the top fixes many pages.
+    """
     terms, statements, qualifiers = load_graph(spark, data_dir)
     targets = (
         stack(item_links(statements), qualifier_values(statements, qualifiers, "target"))
@@ -65,7 +68,11 @@ def unlabelled_link_targets(spark: SparkSession, data_dir: str, *, language: str
 
 
 def common_names_missing_from_terms(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
-    """List the common names that, ignoring case, are no label or alias of their taxon in their language."""
+    """List the common names that, ignoring case, are no label or alias of their taxon in their language.
+
+    Search suggestions draw on labels and aliases only, so each row is a candidate for a new alias, or for
+    a label where ``has_label`` is false.
+    """
     terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
     common_names = common_name_facts(statements)
     unmatched = (

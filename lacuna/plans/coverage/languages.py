@@ -42,7 +42,10 @@ def label_languages(terms: DataFrame) -> DataFrame:
 
 
 def taxon_completeness_by_language(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
-    """Count per language the taxons that have each field, any field and all fields in it."""
+    """Count per language the taxons that have each field, any field and all fields in it.
+
+    English is the best-covered language, so its figures alone flatter the graph.
+    """
     statements = read_statements(spark, data_dir)
     facts = stack(term_facts(read_terms(spark, data_dir)), common_name_facts(statements))
     counts = (
@@ -62,7 +65,11 @@ def taxon_completeness_by_language(spark: SparkSession, data_dir: str, *, class_
 
 
 def commons_completeness_by_language(spark: SparkSession, data_dir: str, *, class_id: str = COMMONS) -> DataFrame:
-    """Count per known language the commons that have terms in it, or stand for a group labelled in it."""
+    """Count per known language the commons that have terms in it, or stand for a group labelled in it.
+
+    An item that has ``only_group_labelled`` can be recognised there, though not found by name. Labels
+    that start like an id do not count.
+    """
     terms, statements, qualifiers = load_graph(spark, data_dir)
     present = readable_term_facts(terms).drop("value")
     labelled = present.where(F.col("field") == LABEL).select(F.col("entity").alias("group"), "language")
@@ -85,7 +92,10 @@ def commons_completeness_by_language(spark: SparkSession, data_dir: str, *, clas
 def label_language_histogram(
     spark: SparkSession, data_dir: str, *, class_ids: Sequence[str] = (TAXON, COMMONS)
 ) -> DataFrame:
-    """Count each class's members by the number of languages they are labelled in, zero included."""
+    """Count each class's members by the number of languages they are labelled in, zero included.
+
+    An average would hide that a few items are labelled everywhere and most almost nowhere.
+    """
     members = class_memberships(read_statements(spark, data_dir)).where(one_of("class_id", class_ids))
     sizes = label_languages(read_terms(spark, data_dir)).select("entity", F.size("pattern").alias("n_languages"))
     histogram = (
@@ -101,7 +111,10 @@ def label_language_histogram(
 
 
 def language_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every ordered pair of label languages the items labelled in both, or only in the first."""
+    """Count for every ordered pair of label languages the items labelled in both, or only in the first.
+
+    ``only_source`` is the number of labels that translators from the source could add to the target.
+    """
     matrix = materialize(cooccurrence(pattern_counts(label_languages(read_terms(spark, data_dir)))))
     # A pattern of all languages that no item has adds the pairs that never occur together.
     all_languages = matrix.agg(F.collect_set("first").alias("pattern"), F.lit(0).alias("entities"))
@@ -122,7 +135,10 @@ def language_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scientific_name_labels(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
-    """Count per language the labelled taxons whose labels, ignoring case, only repeat a scientific name."""
+    """Count per language the labelled taxons whose labels, ignoring case, only repeat a scientific name.
+
+    Such labels make a language look complete, but offer its readers no everyday name.
+    """
     statements = read_statements(spark, data_dir)
     scientific = property_values(statements, P_SCIENTIFIC_NAME).where(F.col("value") != "")
     names = (
@@ -151,7 +167,11 @@ def scientific_name_labels(spark: SparkSession, data_dir: str, *, class_id: str
 
 
 def fallback_label_coverage(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
-    """Count per known language the taxons that its readers see labelled in it, in a fallback, or by id."""
+    """Count per known language the taxons that its readers see labelled in it, in a fallback, or by id.
+
+    Fallbacks are followed for any number of steps, also around loops. This is the coverage that readers
+    experience, which for a small language is far above its own.
+    """
     statements, languages = read_statements(spark, data_dir), _languages(spark, data_dir)
     labels = term_facts(read_terms(spark, data_dir), term_types=LABEL)
     taxons = per_member(stack(member_facts(statements, class_id), labels), F.collect_set("language").alias("has"))

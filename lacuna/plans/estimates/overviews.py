@@ -20,7 +20,10 @@ PERCENTILES = (50, 90, 99)
 
 
 def approx_language_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct items and texts per language and term type, shuffling only sketches."""
+    """Estimate the distinct items and texts per language and term type, shuffling only sketches.
+
+    Far fewer texts than items is the mark of terms that were filled in by a bot.
+    """
     estimates = [
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), SKETCH_PRECISION)).alias(name)
         for name, column in {"items": "entity", "texts": "text"}.items()

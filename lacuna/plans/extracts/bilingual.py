@@ -36,7 +36,11 @@ def bilingual_extract(
     languages: Sequence[str] = (ENGLISH, SPANISH),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save what the graph says about the listed entities, per language, as sorted tab-separated files."""
+    """Save what the graph says about the listed entities, per language, as sorted tab-separated files.
+
+    Reading the languages side by side shows why an item is found in one and not in another. The files
+    write nulls as NA; the returned rows keep the two apart.
+    """
     listed = read_table(spark, data_dir, "review_list")
     extract = materialize(listed_entity_extract(load_graph(spark, data_dir), listed, languages))
     order = map(F.asc_nulls_last, ["example", "language", "entity", "taxon_common_name"])

@@ -56,6 +56,10 @@ def commons_profiles(
     language: str = ENGLISH,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save a snapshot with one nested profile per commons item, including the items that it links to."""
+    """Save a snapshot with one nested profile per commons item, including the items that it links to.
+
+    A label that starts like an id counts as missing. Later reports can read the snapshot instead of the
+    graph.
+    """
     profiles = linked_profiles(load_graph(spark, data_dir), class_id, language)
     return write_snapshot(profiles, output_path(spark, output_dir, "commons_profiles"))

@@ -13,14 +13,21 @@ from lacuna.vocabulary import ENGLISH, SPANISH
 
 
 def multilingual_term_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each item one row per language, with its label, its description and its list of aliases."""
+    """Give each item one row per language, with its label, its description and its list of aliases.
+
+    This is the item as a reader of that language sees it. Of rival labels or descriptions, the smallest
+    stands.
+    """
     return language_profiles(read_terms(spark, data_dir))
 
 
 def resolved_link_labels(
     spark: SparkSession, data_dir: str, *, languages: Sequence[str] = (SPANISH, ENGLISH)
 ) -> DataFrame:
-    """Label both ends of every link between items in the first of ``languages`` that can, else by id."""
+    """Label both ends of every link between items in the first of ``languages`` that can, else by id.
+
+    No link is lost or repeated, whether its target has several labels or does not exist.
+    """
     stated = item_links(read_statements(spark, data_dir)).withColumnRenamed("entity", "subject")
     labels = preferred_labels(read_terms(spark, data_dir), languages)
     links = stated.distinct()

@@ -43,7 +43,10 @@ def taxon_common_names_extract(
     language: str = ENGLISH,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save every taxon's distinct common names in one language as tab-separated files."""
+    """Save every taxon's distinct common names in one language as tab-separated files.
+
+    Together with the alias extract, these files define the sample that the study measures.
+    """
     names = class_common_names(read_statements(spark, data_dir), class_id, language)
     return write_name_extract(names, output_path(spark, output_dir, "taxon_common_names"))
 
@@ -56,13 +59,19 @@ def taxon_aliases_extract(
     language: str = ENGLISH,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save every taxon's distinct aliases in one language as tab-separated files."""
+    """Save every taxon's distinct aliases in one language as tab-separated files.
+
+    Together with the common-name extract, these files define the sample that the study measures.
+    """
     aliases = class_aliases(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
     return write_name_extract(aliases, output_path(spark, output_dir, "taxon_aliases"))
 
 
 def tagged_extracts_union(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
-    """Stack the common-name and alias extracts of all languages, marking each row with its source."""
+    """Stack the common-name and alias extracts of all languages, marking each row with its source.
+
+    This is every name of a taxon besides its labels. A text that both extracts find appears twice.
+    """
     terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
     extracts = {
         "taxon_common_names": class_common_names(statements, class_id, None),
@@ -79,6 +88,9 @@ def taxon_profiles(
     language: str = ENGLISH,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save a snapshot with one nested profile per taxon that has an alias or a common name."""
+    """Save a snapshot with one nested profile per taxon that has an alias or a common name.
+
+    Values stay whole in their lists. Later reports can read the snapshot instead of the graph.
+    """
     profiles = sample_profiles(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
     return write_snapshot(profiles, output_path(spark, output_dir, "taxon_profiles"))

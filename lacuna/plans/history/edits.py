@@ -22,13 +22,16 @@ def term_edits_merge(spark: SparkSession, data_dir: str, *, output_dir: str | No
     """
     table = VersionedTable(spark, output_path(spark, output_dir, "current_terms"), schemas.TERM_EDITS, merge_edits)
     if table.latest_version() is None:
-        table.replace(read_terms(spark, data_dir), version=0)
+        table.upsert(read_terms(spark, data_dir).to(schemas.TERM_EDITS), version=0)
     table.upsert(read_table(spark, data_dir, "term_edits"), version=table.latest_version() + 1)
     return table.read().where(~is_delete()).select(*schemas.TERMS.names)
 
 
 def completeness_change_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per language and term type the items that have such a term before and after the edits."""
+    """Count per language and term type the items that have such a term before and after the edits.
+
+    ``gained`` and ``lost`` show the churn that the net change hides.
+    """
     rows = before_and_after(read_terms(spark, data_dir), read_table(spark, data_dir, "term_edits"))
     before, after = F.col("before"), F.col("after")
     return (
@@ -54,11 +57,9 @@ def daily_completeness_trend(spark: SparkSession, data_dir: str, *, language: st
     """
     edits = read_table(spark, data_dir, "term_edits")
     versions = item_terms(daily_versions(read_terms(spark, data_dir), edits), language)
-    ended = versions.where(F.col("valid_until").isNotNull())
-    steps = stack(
-        versions.withColumns({"edit_date": F.col("valid_from"), "step": F.lit(1)}),
-        ended.withColumns({"edit_date": F.col("valid_until"), "step": F.lit(-1)}),
-    )
+    at_end = F.when(F.col("valid_until").isNotNull(), -1).otherwise(0)
+    start_and_end = F.stack(F.lit(2), "valid_from", F.lit(1), "valid_until", at_end).alias("edit_date", "step")
+    steps = versions.select("entity", "term_type", start_and_end)
     per_day = steps.groupBy("entity", "term_type", "edit_date").agg(F.sum("step").alias("step"))
     rows_held = F.sum("step").over(Window.partitionBy("entity", "term_type").orderBy("edit_date"))
     change = (rows_held > 0).cast("int") - (rows_held - F.col("step") > 0).cast("int")

@@ -23,7 +23,10 @@ from lacuna.workspace import output_path
 def export_noise_removal(
     spark: SparkSession, data_dir: str, *, markers: Sequence[str] = LOG_MARKERS, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a captured export without its log lines, which are those that contain one of ``markers``."""
+    """Save a captured export without its log lines, which are those that contain one of ``markers``.
+
+    A console mixes its warnings into the rows it prints, and readers would take them for data.
+    """
     kept = drop_noise_lines(read_table(spark, data_dir, "rollup_lines"), markers)
     write_lines(kept, output_path(spark, output_dir, "clean_export"))
     return kept
@@ -42,13 +45,21 @@ def snapshot_export_files(spark: SparkSession, export_files: str, *, output_dir:
 
 
 def saved_extract_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the lines of saved bilingual extracts into typed rows, skipping headers and damaged lines."""
+    """Read the lines of saved bilingual extracts into typed rows, skipping headers and damaged lines.
+
+    Empty fields and NA are null. Each row keeps its ``line_no``, since the order of lines matters for
+    display.
+    """
     return parse_numbered_lines(read_table(spark, data_dir, "extract_lines"), EXTRACT_COLUMNS)
 
 
 def commons_profiles_from_bindings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a query service's flat reply about commons as a snapshot of one nested profile per item."""
+    """Save a query service's flat reply about commons as a snapshot of one nested profile per item.
+
+    In the reply, an item's groups and links multiply into rows, so counting it directly would weigh items
+    unequally.
+    """
     profiles = binding_profiles(read_table(spark, data_dir, "commons_bindings"))
     return write_snapshot(profiles, output_path(spark, output_dir, "binding_profiles"))

@@ -14,7 +14,10 @@ from lacuna.vocabulary import COMMONS, ENGLISH, TAXON
 def taxon_listing(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH, escape: bool = False
 ) -> DataFrame:
-    """Give every sampled taxon its display row, numbered by descending id."""
+    """Give every sampled taxon its display row, numbered by descending id.
+
+    The rows let a reader see the values behind the completeness figures. A dash marks a gap.
+    """
     profiles = sample_profiles(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
     return taxon_display_rows(map_text_columns(profiles, escape_html) if escape else profiles)
 
@@ -22,7 +25,10 @@ def taxon_listing(
 def commons_listing(
     spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH, escape: bool = False
 ) -> DataFrame:
-    """Give every commons item its display row, with tables of its links, numbered by descending id."""
+    """Give every commons item its display row, with tables of its links, numbered by descending id.
+
+    The rows let a reader see the values behind the completeness figures. A dash marks a gap.
+    """
     profiles = linked_profiles(load_graph(spark, data_dir), class_id, language)
     return commons_display_rows(map_text_columns(profiles, escape_html) if escape else profiles)
 

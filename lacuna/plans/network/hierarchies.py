@@ -1,18 +1,32 @@
 """Completeness in the class hierarchy and in the tree of life."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.functions.aggregates import make_record
 from lacuna.operators.facts import taxon_flags
-from lacuna.operators.hierarchy import count_below, nearest_marked
+from lacuna.operators.hierarchy import count_below, loops, nearest_marked
 from lacuna.operators.labels import with_label_flag
-from lacuna.operators.patterns import class_memberships, instances_of, property_edges, tagged_values
+from lacuna.operators.patterns import (
+    class_memberships,
+    instances_of,
+    one_of,
+    property_edges,
+    stated_values,
+    tagged_values,
+)
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import ENGLISH, P_COMMON_NAME, P_PARENT_TAXON, P_SUBCLASS_OF, TAXON
 
 
 def class_sizes_with_subclasses(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
-    """Count each class's direct members, its members with all subclasses, and how many have a label."""
+    """Count each class's direct members, its members with all subclasses, and how many have a label.
+
+    The difference is what a study of direct members overlooks. Loops and several paths count no entity
+    twice.
+    """
     statements = read_statements(spark, data_dir)
     memberships = class_memberships(statements).toDF("entity", "node")
     flags = with_label_flag(memberships.select("entity").distinct(), read_terms(spark, data_dir), language)
@@ -23,7 +37,11 @@ def class_sizes_with_subclasses(spark: SparkSession, data_dir: str, *, language:
 def clade_completeness(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
 ) -> DataFrame:
-    """Count for every ancestor the taxons anywhere below it, and how many of them have each field."""
+    """Count for every ancestor the taxons anywhere below it, and how many of them have each field.
+
+    This shows which branches of the tree of life are neglected. Loops and several parents count no taxon
+    twice.
+    """
     statements = read_statements(spark, data_dir)
     flags = taxon_flags(read_terms(spark, data_dir), statements, class_id, language)
     edges = property_edges(statements, P_PARENT_TAXON)
@@ -34,7 +52,10 @@ def clade_completeness(
 def nearest_named_ancestor(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
 ) -> DataFrame:
-    """Give each taxon without a common name the nearest ancestor that has one, if there is any."""
+    """Give each taxon without a common name the nearest ancestor that has one, if there is any.
+
+    Its name tells a lay reader at least what kind of organism the taxon is.
+    """
     statements = read_statements(spark, data_dir)
     named = (
         tagged_values(statements, P_COMMON_NAME, language).groupBy("entity").agg(F.min("value").alias("common_name"))
@@ -43,3 +64,16 @@ def nearest_named_ancestor(
     unnamed = instances_of(statements, class_id).join(named, "entity", "left_anti")
     found = nearest.select(F.col("source").alias("entity"), "ancestor", "steps", "common_name")
     return unnamed.join(found, "entity", "left")
+
+
+def hierarchy_loops(
+    spark: SparkSession, data_dir: str, *, properties: Sequence[str] = (P_SUBCLASS_OF, P_PARENT_TAXON)
+) -> DataFrame:
+    """List the entities that are their own superclass or ancestor, which inflates every count below them."""
+    links = stated_values(read_statements(spark, data_dir)).where(one_of("property", properties))
+    # With the property in their ids, the nodes of all hierarchies are followed at once but never mix.
+    ends = [make_record(property=F.col("property"), id=F.col(end)) for end in ("entity", "value")]
+    found = loops(links.select(*ends).toDF("source", "target"))
+    return found.select("node.property", "node.id", "loop_id.id", "steps").toDF(
+        "property", "entity", "loop_id", "loop_length"
+    )

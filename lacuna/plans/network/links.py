@@ -28,7 +28,11 @@ def different_from_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_link_weight(
     spark: SparkSession, data_dir: str, *, language: str = ENGLISH, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Weigh every linked entity by PageRank and say whether it has a label, to fix important gaps first."""
+    """Weigh every linked entity by PageRank and say whether it has a label, to fix important gaps first.
+
+    An entity weighs much when entities that weigh much link to it. Repeated links and links to oneself do
+    not count.
+    """
     links = item_links(read_statements(spark, data_dir)).where(F.col("entity") != F.col("target"))
     edges = links.select(F.col("entity").alias("source"), "target").distinct()
     weights = pagerank(edges, iterations, damping).withColumnRenamed("node", "entity")

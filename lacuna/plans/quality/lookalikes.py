@@ -94,7 +94,11 @@ def one_way_different_from(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_name_pairs(
     spark: SparkSession, data_dir: str, *, languages: Sequence[str] = (ENGLISH, SPANISH), min_length: int = 5
 ) -> DataFrame:
-    """Find the names of a language that are one character apart, and count the items behind each pair."""
+    """Find the names of a language that are one character apart, and count the items behind each pair.
+
+    A search ranks exact matches first, so a singular and its plural can lead to different items.
+    ``items_both`` counts the items that either spelling finds.
+    """
     names = item_names(read_terms(spark, data_dir), languages).where(F.length("name") >= min_length)
     holders = materialize(names.select("language", "name", "entity").distinct())
     sizes = materialize(holders.groupBy("language", "name").agg(F.count("*").alias("size")))
@@ -120,8 +124,9 @@ def similar_item_pairs(
 ) -> DataFrame:
     """Find the items that were probably entered twice, by the Jaccard similarity of their names.
 
-    A name counts per language. The search is exact: no pair that reaches ``threshold`` is missed.
+    A name counts per language, and travels as a 64-bit hash. The search is exhaustive: it finds every
+    pair that reaches ``threshold``.
     """
     names = item_names(read_terms(spark, data_dir))
-    members = names.select(F.col("entity").alias("set_id"), F.struct("language", "name").alias("member"))
+    members = names.select(F.col("entity").alias("set_id"), F.xxhash64("language", "name").alias("member"))
     return similar_sets(members, threshold, min_names).toDF("entity_a", "entity_b", "shared", "jaccard")

@@ -11,12 +11,25 @@ from lacuna.operators.reshaping import stack
 from lacuna.plans.ingest.staging import read_staged
 from lacuna.sources.snapshots import write_snapshot
 from lacuna.sources.tables import read_terms
-from lacuna.vocabulary import ALIAS, DESCRIPTION, ENGLISH, LABEL
+from lacuna.vocabulary import ALIAS, DESCRIPTION, ENGLISH, LABEL, NAME_TYPES
 from lacuna.workspace import output_path
 
+# Flaws that a reader hardly sees, but that keep a typed name from matching the stored one.
+NAME_DEFECTS = {
+    "stray_space": r"\A | \z|  ",
+    "odd_white_space": r"[\t\n\r\xA0]",
+    "markup": r"</?[A-Za-z]+>|&[a-z]+;",
+    "mixed_scripts": r"\p{IsLatin}[\p{IsCyrillic}\p{IsGreek}]|[\p{IsCyrillic}\p{IsGreek}]\p{IsLatin}",
+    "separate_accent": r"\p{IsLatin}[\x{300}-\x{36F}]",
+}
+
 
 def placeholder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labels that start like an id: the item's own id, another id, or a real label."""
+    """List the labels that start like an id: the item's own id, another id, or a real label.
+
+    The first two only pass for labels. The third, ``prefix_only``, is what the study of commons wrongly
+    discards with them.
+    """
     text = F.col("text")
     kind = F.when(text == F.col("entity"), "own_id").when(is_item_id(text), "other_id").otherwise("prefix_only")
     labels = item_terms(read_terms(spark, data_dir), term_types=LABEL)
@@ -25,6 +38,14 @@ def placeholder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.select("entity", "language", text.alias("label"), kind.alias("kind")).distinct()
 
 
+def name_text_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labels and aliases that count as present but have one of ``NAME_DEFECTS``, once per defect."""
+    found = F.array(*(F.when(F.col("text").rlike(pattern), defect) for defect, pattern in NAME_DEFECTS.items()))
+    names = item_terms(read_terms(spark, data_dir), term_types=NAME_TYPES)
+    flawed = names.select("entity", "language", "term_type", "text", F.explode(found).alias("defect"))
+    return flawed.where(F.col("defect").isNotNull()).distinct()
+
+
 def term_table_deduplication(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Save a copy of the term table that keeps each term's oldest row, with the number of ``copies``.
 
@@ -42,7 +63,11 @@ def term_table_deduplication(spark: SparkSession, data_dir: str, *, output_dir:
 
 
 def conflicting_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the items with several different labels, or descriptions, in one language."""
+    """Find the items with several different labels, or descriptions, in one language.
+
+    An item should have one of each. Rivals multiply the rows of extracts, and leave it to chance which is
+    shown.
+    """
     slot = ["entity", "language", "term_type"]
     return (
         item_terms(read_terms(spark, data_dir), term_types=[LABEL, DESCRIPTION])
@@ -60,7 +85,10 @@ def conflicting_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stored terms whose search key is missing, or no longer matches their text."""
+    """Find the stored terms whose search key is missing, or no longer matches their text.
+
+    Lookups go by the key, so such a term counts as present but cannot be found.
+    """
     stored, expected = F.col("term_search_key"), F.col("expected_key")
     problem = F.when(empty_to_null(stored).isNull(), "missing").otherwise("stale")
     audited = read_terms(spark, data_dir).select(
@@ -70,7 +98,10 @@ def search_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_source_reconciliation(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
-    """Compare each delivered entity's aliases with those in the term table: same, overlap or disjoint."""
+    """Compare each delivered entity's aliases with those in the term table: same, overlap or disjoint.
+
+    The two are taken on different days, and this shows how far they have drifted apart.
+    """
     staged = read_staged(spark, data_dir, "staged_aliases").toDF("entity", "value").where(F.col("value") != "")
     in_staged, in_terms = F.col("has_staged"), F.col("has_alias")
     counts = (

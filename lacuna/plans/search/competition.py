@@ -18,7 +18,10 @@ def search_weight() -> Column:
 
 
 def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the names that several items have in one language, and how many have each as their label."""
+    """Find the names that several items have in one language, and how many have each as their label.
+
+    A search for such a name cannot put all of them first.
+    """
     return (
         item_names(read_terms(spark, data_dir))
         .groupBy("language", "name", "entity")
@@ -35,7 +38,10 @@ def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def own_label_rank(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
-    """Place each item, by search weight and then id, among all items that have its label as a name."""
+    """Place each item, by search weight and then id, among all items that have its label as a name.
+
+    An item outside the top ten is not suggested even to someone who types its exact label.
+    """
     holders = item_names(read_terms(spark, data_dir), language).groupBy("name", "entity")
     placed = with_places(holders.agg(search_weight(), _is_label()), ["name"], [F.desc("weight"), "entity"])
     return placed.where("is_label").select(

@@ -20,7 +20,10 @@ from lacuna.workspace import materialize, output_path
 
 
 def statement_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each entity's keywords: one per searchable statement, and one more per qualifier on it."""
+    """List each entity's keywords: one per searchable statement, and one more per qualifier on it.
+
+    Statements of any rank count, if their value is an item, a text or an external id.
+    """
     statements = read_statements(spark, data_dir)
     keywords = stack(plain_keywords(statements), qualified_keywords(statements, read_qualifiers(spark, data_dir)))
     listed = keywords.groupBy("entity").agg(sorted_set("keyword").alias("keywords"))
@@ -58,7 +61,10 @@ def searchable_facts(terms: DataFrame, statements: DataFrame, language: str) ->
 
 
 def searchable_text(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
-    """List for each entity all the texts that a search could match."""
+    """List for each entity all the texts that a search could match.
+
+    An entity cannot be found by any words but these, however well it is linked.
+    """
     facts = searchable_facts(read_terms(spark, data_dir), read_statements(spark, data_dir), language)
     return facts.groupBy("entity").agg(sorted_set("value").alias("texts")).withColumn("n_texts", F.size("texts"))
 

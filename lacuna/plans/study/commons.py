@@ -41,7 +41,11 @@ def sectioned_rates(flags: DataFrame) -> DataFrame:
 def commons_presence_flags(
     spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH
 ) -> DataFrame:
-    """Say for each commons item which of five kinds of information it has, and how many."""
+    """Say for each commons item which of five kinds of information it has, and how many.
+
+    These flags are what the other figures about commons count. A label that starts like an id counts as
+    missing.
+    """
     flags = commons_flags(load_graph(spark, data_dir), class_id, language)
     return with_signature(flags, COMMONS_FIELD_NAMES).drop("fields").withColumnRenamed("entity", "item")
 
@@ -49,14 +53,20 @@ def commons_presence_flags(
 def commons_field_rates(
     spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH
 ) -> DataFrame:
-    """Give the share of commons items with each field, grouped by how a search indexes that field."""
+    """Give the share of commons items with each field, grouped by how a search indexes that field.
+
+    Text fields let anyone find an item. Statement keywords help only those who search by id.
+    """
     return sectioned_rates(commons_flags(load_graph(spark, data_dir), class_id, language))
 
 
 def commons_combinations_by_richness(
     spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH
 ) -> DataFrame:
-    """Count commons items by the set of fields that they have, in sections from most fields to fewest."""
+    """Count commons items by the set of fields that they have, in sections from most fields to fewest.
+
+    The more fields an item has, the more ways there are to find it. Items without any are left out.
+    """
     flags = commons_flags(load_graph(spark, data_dir), class_id, language)
     section_size = F.count("*").over(Window.partitionBy("n_fields")).cast("int")
     return combinations(flags, COMMONS_FIELD_NAMES, richest_first=True, digits=2).select(

@@ -35,14 +35,20 @@ TAXON_FIELD_NAMES = {
 def taxon_presence_flags(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
 ) -> DataFrame:
-    """Say for each sampled taxon and field whether it has a value."""
+    """Say for each sampled taxon and field whether it has a value.
+
+    These flags are what the other figures about the sample count.
+    """
     return long_flags(_sample(spark, data_dir, class_id, language), "item", TAXON_FIELD_NAMES)
 
 
 def taxon_completeness_combinations(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
 ) -> DataFrame:
-    """Count sampled taxons by the set of fields that they have, most frequent first."""
+    """Count sampled taxons by the set of fields that they have, most frequent first.
+
+    Rates per field cannot tell whether the same taxons lack everything; combinations can.
+    """
     return combinations(_sample(spark, data_dir, class_id, language), TAXON_FIELD_NAMES)
 
 
@@ -65,7 +71,10 @@ def taxon_missingness_combinations(
 def taxon_field_completeness(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
 ) -> DataFrame:
-    """Count per field the sampled taxons that have a value and those that do not."""
+    """Count per field the sampled taxons that have a value and those that do not.
+
+    Each count also comes as a percentage and in short form, ready for a report.
+    """
     return field_completeness(_sample(spark, data_dir, class_id, language), TAXON_FIELD_NAMES)
 
 
@@ -99,7 +108,10 @@ def taxon_population_coverage(
 def labelled_taxon_count(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
 ) -> DataFrame:
-    """Count all taxons, and those with and without a label."""
+    """Count all taxons, and those with and without a label.
+
+    Any label counts, whatever it says. A taxon without one is shown by its bare id.
+    """
     flags = label_flags(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
     taxons, labelled = F.count("*"), F.count_if("has_label")
     return flags.agg(
@@ -113,7 +125,10 @@ def labelled_taxon_count(
 def whole_class_combinations(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
 ) -> DataFrame:
-    """Count all taxons by their four presence flags, including those that have nothing."""
+    """Count all taxons by their four presence flags, including those that have nothing.
+
+    Unlike the combinations in the sample, these shares hold for the class.
+    """
     flags = _whole_class(spark, data_dir, class_id, language).drop("entity")
     return flag_patterns(flags, flags.columns).withColumn("share", F.col("items") / total_items())
 
@@ -134,7 +149,11 @@ def taxon_gap_worklist(
 def taxon_sample_bias(
     spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
 ) -> DataFrame:
-    """Compare label and description coverage between the sample, the other taxons and all of them."""
+    """Compare label and description coverage between the sample, the other taxons and all of them.
+
+    Taxons with an alias or a common name have had more care, so the sample overstates coverage by this
+    much.
+    """
     populations = {"sample": in_sample(), "rest": ~in_sample(), "all": F.lit(True)}
     rows = [
         make_record(

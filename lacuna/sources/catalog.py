@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lacuna.sources import files
+
 # Spark's own Avro format. Its short name "avro" resolves only with the optional connector installed.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -32,7 +34,7 @@ class ExternalTable:
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING {self.file_format} "
             f"{partitioning} LOCATION :path COMMENT :comment",
-            args={"name": self.name, "path": self.path, "comment": self.comment},
+            args={"name": self.name, "path": files.qualified(self.spark, self.path), "comment": self.comment},
         )
 
     def write_files(self, rows: DataFrame) -> None:

@@ -1,14 +1,29 @@
 """File operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, including its file system."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file, as opposed to a folder or nothing, at ``path``."""
+    file_system, target = _resolve(spark, path)
+    return file_system.isFile(target)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, target = _resolve(spark, pattern)
@@ -29,10 +44,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(target).close()
 
 
-def delete_at_exit(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this application has just written when the application ends."""
-    file_system, target = _resolve(spark, path)
-    file_system.deleteOnExit(target)
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name inside ``parent``. That folder is removed when the application ends."""
+    file_system, folder = _resolve(spark, posixpath.join(parent, f"scratch-{uuid.uuid4().hex}"))
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return folder.toString()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -4,6 +4,7 @@ import posixpath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from lacuna.sources.schemas import TABLE_SCHEMAS
 
@@ -27,9 +28,15 @@ def table_path(data_dir: str, table: str) -> str:
     return posixpath.join(data_dir, f"{table}.parquet")
 
 
+def reading_schema(table: str) -> StructType:
+    """The declared schema without its comments, which would cling to every column derived from the table."""
+    return StructType([StructField(column.name, column.dataType) for column in TABLE_SCHEMAS[table]])
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema, without opening a file yet."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """Read a table with its declared schema, without opening a file yet. It may be stored in partitions."""
+    schema = reading_schema(table)
+    return spark.read.schema(schema).parquet(table_path(data_dir, table)).selectExpr(*schema.names)
 
 
 def read_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from lacuna.sources import files
 
-_FULL = "full"
-_CHANGES = "changes"
+_MARKER = "_FINISHED"
 
 
 def merge_by(key: Sequence[str], aggregate: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
@@ -24,57 +23,68 @@ def merge_by(key: Sequence[str], aggregate: Callable[[str], Column]) -> Callable
 
 
 class _Folder(NamedTuple):
-    version: int
-    kind: str
+    first: int
+    last: int
     path: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table kept as numbered folders, each holding either all rows or the changes of one version.
+    """A table kept as folders of changes, each named after the first and last version that it holds.
 
-    A folder counts only once Spark has marked it with ``_SUCCESS``, so readers never see half a
-    version, and writing a version again after a stop repeats nothing. Reading applies ``merge``, an
-    associative aggregation by the table's key, to the last full folder and the changes since.
-    Superseded folders are left for readers that still use them.
+    A folder counts only once it is marked as finished, so readers never see half a version, and
+    writing a version again after a stop repeats nothing. Reading applies ``merge``, an associative
+    aggregation by the table's key; without one, the table is append-only.
+
+    Every ``fan_in`` folders that span equally many versions are folded into one, so a row is
+    rewritten only logarithmically often. The folded folders are left for readers that still use them.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    compact_every: int = 64
+    fan_in: int = 16
 
     def latest_version(self) -> int | None:
         """The number of the last finished version, or None for a table that was never written."""
-        return max((folder.version for folder in self._current_folders()), default=None)
+        return max((folder.last for folder in self._current_folders()), default=None)
 
     def read(self) -> DataFrame:
         """The rows of the last finished version."""
-        folders = self._current_folders()
-        rows = self.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
-        return self.merge(rows) if len(folders) > 1 else rows
-
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows`` as the whole table."""
-        self._write(rows, version, _FULL)
+        return self._read(self._current_folders())
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Merge ``rows`` into the table, writing only them; now and then fold all changes together."""
-        self._write(self.merge(rows), version, _CHANGES)
-        if len(self._current_folders()) > self.compact_every:
-            self.replace(self.read(), version)
+        """Merge ``rows`` into the table, writing only them. Versions count up from 0."""
+        self._write(self.merge(rows), version, version)
+        span = 1
+        while (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            self._fold(version + 1 - span, version)
+
+    def _fold(self, first: int, last: int) -> None:
+        folders = [folder for folder in self._current_folders() if folder.first >= first]
+        if len(folders) > 1:
+            self._write(self._read(folders), first, last)
+
+    def _read(self, folders: Sequence[_Folder]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
+        return self.merge(rows) if len(folders) > 1 else rows
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(posixpath.join(self.path, f"{version:010d}-{kind}"), mode="overwrite")
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        folder = posixpath.join(self.path, f"{first:010d}-{last:010d}")
+        rows.write.parquet(folder, mode="overwrite")
+        files.touch(self.spark, posixpath.join(folder, _MARKER))
 
     def _current_folders(self) -> list[_Folder]:
-        folders = []
-        for marker in files.matching(self.spark, posixpath.join(self.path, "[0-9]*-*", "_SUCCESS")):
+        """The finished folders whose versions no wider folder holds."""
+        finished = []
+        for marker in files.matching(self.spark, posixpath.join(self.path, "[0-9]*-[0-9]*", _MARKER)):
             path = posixpath.dirname(marker)
-            version, kind = posixpath.basename(path).split("-")
-            folders.append(_Folder(int(version), kind, path))
-        base = max((folder for folder in folders if folder.kind == _FULL), default=None)
-        if base is None:
-            return folders
-        return [base, *(folder for folder in folders if folder.version > base.version)]
+            finished.append(_Folder(*map(int, posixpath.basename(path).split("-")), path))
+        current = []
+        for folder in sorted(finished, key=lambda folder: (folder.first, -folder.last)):
+            if not current or folder.first > current[-1].last:
+                current.append(folder)
+        return current

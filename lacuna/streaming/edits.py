@@ -64,7 +64,11 @@ def stream_hourly_edit_counts(
     batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
 ) -> DataFrame:
-    """Count edits per language and hour in which they were made, each once however often it is delivered."""
+    """Count edits per language and hour in which they were made, each once however often it is delivered.
+
+    A late edit still counts in its own hour, and among that hour's ``late_edits``, so past hours may
+    grow.
+    """
     folder = output_path(spark, output_dir, "hourly_edit_counts")
     table = hourly_counts(spark, folder)
     deliveries = read_stream(spark, data_dir, "term_edits", batch_bytes).select(

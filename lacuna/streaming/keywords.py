@@ -24,7 +24,10 @@ def stream_qualified_keywords(
     batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
 ) -> DataFrame:
-    """Append a qualified search keyword as soon as both a statement and its qualifier have arrived."""
+    """Append a qualified search keyword as soon as both a statement and its qualifier have arrived.
+
+    Either may come first, by any distance, so both are remembered for good.
+    """
     folder = output_path(spark, output_dir, "qualified_keywords")
     table = emitted_keywords(spark, folder)
     statements = read_stream(spark, data_dir, "entity_statements", batch_bytes)

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.sources.schemas import TABLE_SCHEMAS
-from lacuna.sources.tables import table_path
+from lacuna.sources import files
+from lacuna.sources.tables import reading_schema, table_path
 
 # Bounds the work of one batch, and with it the work that a failure can undo.
 BATCH_BYTES = 64 * 2**30
@@ -24,9 +24,12 @@ _ON_DISK_STATE = {
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The files of a table as a stream with the table's declared schema."""
-    # Spark follows only folders and glob patterns. As a pattern, the name also matches a single file.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    path, schema = table_path(data_dir, table), reading_schema(table)
+    if files.is_file(spark, path):
+        # Spark follows only folders and glob patterns, so the file's name is written as a pattern.
+        path = table_path(data_dir, f"{{{table}}}")
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return stream.selectExpr(*schema.names)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

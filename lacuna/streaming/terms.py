@@ -37,7 +37,10 @@ def stream_term_ingest(
     batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
 ) -> DataFrame:
-    """Append each usable term once to a table, and set aside the rows that lack a key field or a text."""
+    """Append each usable term once to a table, and set aside the rows that lack a key field or a text.
+
+    This keeps a clean copy current without a new import. A term's copies may arrive any time apart.
+    """
     folder = output_path(spark, output_dir, "term_ingest")
     ingested, rejected = ingested_terms(spark, folder), rejected_terms(spark, folder)
     identity = [*TERM_KEY_FIELDS, "term_text"]
@@ -73,7 +76,10 @@ def stream_taxon_term_flags(
     batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a table of which term types each taxon has received. Class membership is read once per start."""
+    """Keep a table of which term types each taxon has received. Class membership is read once per start.
+
+    Flags only ever turn true, so batches merge in any order and the stream needs no state of its own.
+    """
     folder = output_path(spark, output_dir, "taxon_term_flags")
     table = term_flags(spark, folder)
     taxons = materialize(instances_of(read_statements(spark, data_dir), class_id))
@@ -100,7 +106,10 @@ def stream_language_coverage(
     batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep exact counts of the items with a label, a description and an alias in each language."""
+    """Keep exact counts of the items with a label, a description and an alias in each language.
+
+    An item counts once per language and term type, in whichever batch its first such term arrives.
+    """
     folder = output_path(spark, output_dir, "language_coverage")
     table = language_counts(spark, folder)
     facts = term_facts(read_stream(spark, data_dir, "entity_terms", batch_bytes)).drop("value")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lacuna.sources import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = "lacuna"
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -34,7 +35,9 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
     Jobs write only to such subfolders, so nothing else in ``output_dir`` is ever replaced.
     """
-    return posixpath.join(output_dir or _unused_folder(spark, "run"), name)
+    if not output_dir:
+        output_dir = posixpath.join(shared_dir(spark), _OWN_FOLDER, f"run-{uuid.uuid4().hex}")
+    return posixpath.join(output_dir, name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,9 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     size of the rows. The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = _unused_folder(spark, "scratch")
+    path = posixpath.join(files.new_scratch_folder(spark, posixpath.join(shared_dir(spark), _OWN_FOLDER)), "rows")
     rows.write.parquet(path)
-    files.delete_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -57,7 +59,3 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """
     stored = materialize(rows)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
-def _unused_folder(spark: SparkSession, kind: str) -> str:
-    return posixpath.join(shared_dir(spark), "lacuna", f"{kind}-{uuid.uuid4().hex}")

@@ -1,8 +1,12 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from lacuna.cli import main
+from lacuna.jobs import all_jobs
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -10,6 +14,16 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "labelled_taxon_count: Count all taxons" in capsys.readouterr().out
 
 
+def test_a_job_is_described_with_its_defaults(capsys):
+    main(["describe", "near_name_pairs"])
+    assert 'languages=["en", "es"]\nmin_length=5' in capsys.readouterr().out
+
+
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"\[`(\w+)`\]", catalogue)) == all_jobs().keys()
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, tmp_path):
     target = str(tmp_path / "links")
     main(["run", "resolved_link_labels", awkward_dir, "-o", 'languages=["de"]', "--save", target])

@@ -20,7 +20,8 @@ def test_feeds_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp_path):
 
 
 def test_a_rerun_finishes_a_merge_that_stopped_halfway(spark, awkward_dir, tmp_path):
-    unfinished = tmp_path / "current_terms" / "0000000001-changes"
+    # A made-up leftover of a merge that stopped halfway.
+    unfinished = tmp_path / "current_terms" / "0000000001-0000000001"
     unfinished.mkdir(parents=True)
     (unfinished / "part-00000.parquet").write_bytes(b"cut off")
     merged = term_edits_merge(spark, awkward_dir, output_dir=str(tmp_path))

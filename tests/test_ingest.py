@@ -1,5 +1,8 @@
 """Imports, staging loads and exports: their side effects, and running them twice."""
 
+import os
+import re
+
 import pytest
 
 from lacuna.plans.ingest.saved_files import export_noise_removal, snapshot_export_files
@@ -28,6 +31,7 @@ def test_import_replaces_an_earlier_and_a_half_finished_attempt(spark, sample_di
     neighbour = tmp_path / "notes.txt"
     neighbour.write_text("not part of the import")
     term_table_import(spark, sample_dir, output_dir=str(tmp_path))
+    # A made-up leftover of an import that stopped halfway.
     (tmp_path / "imported_terms" / "part-99999.avro").write_bytes(b"cut off")
 
     imported = term_table_import(spark, awkward_dir, output_dir=str(tmp_path))
@@ -71,6 +75,15 @@ def test_language_folders_become_partitions(spark, tmp_path):
     assert spark.sql("SHOW PARTITIONS terms_by_language").count() == 3
 
 
+def test_jobs_read_only_their_language_from_a_partitioned_term_table(spark, sample_dir, tmp_path):
+    term_partition_recovery(spark, sample_dir, output_dir=os.path.relpath(tmp_path)).collect()
+    (tmp_path / "entity_terms.parquet").symlink_to(tmp_path / "terms_by_language")
+    scan = english_term_scan(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: .*term_language#\d+ = en", plan_of(scan))
+    assert_rows(scan, english_term_scan(spark, sample_dir))
+    assert spark.table("terms_by_language").count() == read_terms(spark, sample_dir).count()
+
+
 def test_staging_load_skips_headers_anywhere_and_never_appends(spark, tmp_path):
     aliases, names = tmp_path / "aliases.tsv", tmp_path / "names.tsv"
     aliases.write_text('entity\talias\nQ1\tNA\nQ1\tNA\nentity\talias\n\t" a\tb "\n')

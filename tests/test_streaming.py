@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lacuna.sources.tables import read_terms
 from lacuna.sources.versioned import VersionedTable
 from lacuna.specs import spec_sql
 from lacuna.streaming.edits import stream_hourly_edit_counts, stream_latest_term_state
@@ -63,6 +64,11 @@ def test_unusable_rows_are_set_aside_unchanged(spark, awkward_dir, tmp_path):
     assert_rows(rejected_terms(spark, str(tmp_path / "term_ingest")).read(), query(awkward_dir, unusable))
 
 
+def test_a_stream_reads_the_language_from_partition_folders(spark, sample_dir, tmp_path):
+    read_terms(spark, sample_dir).write.parquet(str(tmp_path / "entity_terms.parquet"), partitionBy="term_language")
+    assert_matches_sql(stream_language_coverage(spark, str(tmp_path)), spec_sql(stream_language_coverage), sample_dir)
+
+
 def test_a_running_stream_shows_current_counts_after_every_batch(spark, tmp_path):
     counts = language_counts(spark, str(tmp_path / "language_coverage"))
 

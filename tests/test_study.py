@@ -161,7 +161,7 @@ def test_the_study_resumes_but_never_reuses_stages_of_other_settings(spark, data
     first = completeness_study_run(spark, data_dir, output_dir=str(tmp_path)).collect()
     assert ("taxons", "label", 2, 3, 5) in first and ("commons", "of_qualifier", 1, 2, 2) in first
     finished = files("taxon_aliases") | files("taxon_profiles")
-    # Imitates a run that stopped while it was writing these stages.
+    # Made-up leftovers of a run that stopped while it was writing these stages.
     for stage in ("commons_profiles", "headline_counts"):
         next((tmp_path / "study" / stage).glob("_FINISHED_*")).unlink()
         files(stage).pop().write_bytes(b"cut off")
