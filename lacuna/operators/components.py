@@ -1,6 +1,6 @@
 """Connected components by randomised contraction.
 
-Every node joins the neighbour with the smallest hash, the joined nodes become one, and the smaller
+Every node joins the nearby node with the smallest hash, the joined nodes become one, and the smaller
 graph is treated likewise until no edge is left. The graph shrinks by a constant share per pass,
 whatever its shape (Bögeholz, Brand and Todor, "In-database Connected Component Analysis", 2020).
 """
@@ -8,8 +8,12 @@ whatever its shape (Bögeholz, Brand and Todor, "In-database Connected Component
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.operators.skew import HotKeys, find_hot_keys, salted_join
 from lacuna.workspace import materialize
 
+# How far a node looks. Looking past a hub lets all its neighbours agree at once, which saves most passes.
+HOPS = 4
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Each pair of different nodes that ``source, target`` rows link, once, with the smaller first."""
@@ -26,31 +30,36 @@ def neighbours(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of stored ``undirected`` edges.
 
-    A component is named after one of its nodes. All joins are between stored tables, which lets
-    adaptive execution split the partition of a hub.
+    A component is named after one of its nodes.
     """
     levels = []
     while not levels or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(levels)))
-        # Chains of leaders are short, so two more hops take nearly every node to the end of its chain.
-        leaders = materialize(_rename(_rename(leaders, "component", leaders), "component", leaders))
+        hubs = find_hot_keys(neighbours(edges), ["node"])
+        leaders = materialize(_leaders(neighbours(edges), hubs, seed=len(levels)))
+        for end in ("source", "target"):
+            edges = _rename(edges, end, leaders, hubs)
+        edges = materialize(undirected(edges))
         levels.append(leaders)
-        edges = materialize(undirected(_rename(_rename(edges, "source", leaders), "target", leaders)))
     components = levels.pop()
     for leaders in reversed(levels):
         components = _rename(leaders, "component", components)
     return components
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(pairs: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """``node, component``: the node with the smallest hash within ``HOPS`` of each node."""
+
     def lot(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
 
-    leader = F.least(lot("node"), F.min(lot("neighbour")))["id"]
-    return neighbours(edges).groupBy("node").agg(leader.alias("component"))
+    smallest = pairs.groupBy("node").agg(F.least(lot("node"), F.min(lot("neighbour"))).alias("lot"))
+    for _ in range(HOPS - 1):
+        passed_on = salted_join(pairs, smallest, ["node"], hot=hubs)
+        smallest = passed_on.groupBy(F.col("neighbour").alias("node")).agg(F.min("lot").alias("lot"))
+    return smallest.select("node", F.col("lot.id").alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, leaders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by the components they joined; others keep their name."""
-    joined = rows.join(leaders.toDF(column, "_leader"), column, "left")
+    joined = salted_join(rows, leaders.toDF(column, "_leader"), [column], "left", hot=hot)
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)

@@ -1,6 +1,6 @@
 """Statement keywords, the tokens under which a search index finds an entity by its statements.
 
-Both functions work on streams as well as on tables.
+All functions work on streams as well as on tables.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,13 @@ def plain_keywords(statements: DataFrame) -> DataFrame:
     return searchable.select("statement_id", F.col("subject").alias("entity"), keyword.alias("keyword"))
 
 
-def qualified_keywords(statements: DataFrame, qualifiers: DataFrame) -> DataFrame:
-    """``statement_id, entity, keyword`` with keywords such as ``P31=Q5[P642=Q7]``, each row once."""
+def qualifier_suffixes(qualifiers: DataFrame) -> DataFrame:
+    """``statement_id, suffix`` with suffixes such as ``[P642=Q7]``, with repeats."""
     suffix = F.concat(F.lit("["), "property", F.lit("="), "value", F.lit("]"))
-    suffixes = qualifiers.where(F.col("value") != "").select("statement_id", suffix.alias("suffix"))
-    matched = plain_keywords(statements).distinct().join(suffixes.distinct(), "statement_id")
+    return qualifiers.where(F.col("value") != "").select("statement_id", suffix.alias("suffix"))
+
+
+def qualify(keywords: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The plain keywords extended by each suffix of their statement, as in ``P31=Q5[P642=Q7]``, once each."""
+    matched = keywords.distinct().join(suffixes.distinct(), "statement_id")
     return matched.select("statement_id", "entity", F.concat("keyword", "suffix").alias("keyword"))

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from lacuna.functions.aggregates import make_record
 from lacuna.functions.text import words
 from lacuna.operators.patterns import item_terms, stated_values
-from lacuna.operators.reshaping import stack
-from lacuna.operators.skew import salted_join
+from lacuna.operators.skew import find_hot_keys, salted_join
 from lacuna.plans.learning.holdout import is_held_out
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import DESCRIPTION, P_INSTANCE_OF
-from lacuna.workspace import materialize
+from lacuna.workspace import broadcast_if_small, materialize
 
 # Imaginary examples of no class that are added to every clue, so that a rare clue is never certain.
 SMOOTHING = 2
@@ -34,11 +33,12 @@ def missing_class_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     entities = materialize(_known_classes(statements))
     training, targets = entities.where(trains), entities.where(~trains)
     class_id = F.col("known_class").alias("class_id")
-    priors = materialize(training.groupBy(class_id).agg((F.count("*") / training.count()).alias("prior")))
-    clues = materialize(_clues(terms, statements).join(entities, "entity"))
+    priors = broadcast_if_small(training.groupBy(class_id).agg((F.count("*") / training.count()).alias("prior")))
+    facts = materialize(_clues_per_fact(terms, statements).join(entities, "entity"))
+    clue = F.explode("clues").alias("clue")
 
-    model = _train(clues.where(trains).select("clue", class_id), priors)
-    predictions = _predict(clues.where(~trains).select("entity", "clue"), model)
+    model = _train(facts.where(trains).select(clue, class_id), priors)
+    predictions = _predict(facts.where(~trains).select("entity", clue), model)
     commonest = priors.agg(_likeliest(F.col("prior"))).scalar()
     prediction = F.coalesce("prediction", commonest).alias("prediction")
     predicted = targets.join(predictions, "entity", "left").select("entity", "known_class", prediction)
@@ -53,22 +53,19 @@ def _known_classes(statements: DataFrame) -> DataFrame:
     return extremes.where(F.col("known_class").eqNullSafe(F.col("last_class"))).drop("last_class")
 
 
-def _clues(terms: DataFrame, statements: DataFrame) -> DataFrame:
-    """Distinct ``entity, clue`` rows, each clue as a hash. Statements of class membership give none."""
-    described = item_terms(terms, term_types=DESCRIPTION).withColumn("word", F.explode(words(F.col("text"))))
-    stated = stated_values(statements).where(F.col("property") != P_INSTANCE_OF)
-    linked = stated.where(F.col("value_type") == "item")
-    clues = stack(
-        described.select("entity", F.xxhash64("language", "word").alias("clue")),
-        stated.select("entity", F.xxhash64("property").alias("clue")),
-        linked.select("entity", F.xxhash64("property", "value").alias("clue")),
-    )
-    return clues.distinct()
+def _clues_per_fact(terms: DataFrame, statements: DataFrame) -> DataFrame:
+    """``entity, clues``: the hashed clues of each distinct description and statement but class membership."""
+    word_clues = F.transform(words(F.col("text")), lambda word: F.xxhash64("language", word))
+    described = item_terms(terms, term_types=DESCRIPTION).select("entity", F.array_distinct(word_clues))
+    has_property, has_link = F.xxhash64("property"), F.xxhash64("property", "value")
+    clues = F.when(F.col("value_type") == "item", F.array(has_property, has_link)).otherwise(F.array(has_property))
+    stated = stated_values(statements).where(F.col("property") != P_INSTANCE_OF).select("entity", clues)
+    return described.union(stated).toDF("entity", "clues").distinct()
 
 
 def _train(examples: DataFrame, priors: DataFrame) -> DataFrame:
     """``clue, class_id, prior, evidence``: by what log factor the clue lowers the doubt about the class."""
-    counts = examples.groupBy("clue", "class_id").agg(F.count("*").alias("hits"))
+    counts = materialize(examples.groupBy("clue", "class_id").agg(F.count("*").alias("hits")))
     totals = counts.groupBy("clue").agg((F.sum("hits") + SMOOTHING).alias("seen"))
     precision, prior = F.col("hits") / F.col("seen"), F.col("prior")
     telling = counts.join(totals, "clue").where(precision >= MIN_PRECISION).join(priors, "class_id")
@@ -80,7 +77,7 @@ def _train(examples: DataFrame, priors: DataFrame) -> DataFrame:
 def _predict(clues: DataFrame, model: DataFrame) -> DataFrame:
     """``entity, prediction``. The confidence is the class's share of all evidence; priors weigh 1 in all."""
     votes = (
-        salted_join(clues, model, ["clue"])
+        salted_join(clues.distinct(), model, ["clue"], hot=find_hot_keys(clues, ["clue"]))
         .groupBy("entity", "class_id", "prior")
         .agg(F.sum("evidence").alias("evidence"))
     )

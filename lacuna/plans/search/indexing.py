@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lacuna.functions.aggregates import sorted_set
 from lacuna.functions.text import words
 from lacuna.operators.facts import as_facts, term_facts
-from lacuna.operators.keywords import plain_keywords, qualified_keywords
+from lacuna.operators.keywords import plain_keywords, qualifier_suffixes, qualify
 from lacuna.operators.labels import preferred_labels
 from lacuna.operators.patterns import matching_statements, one_of
 from lacuna.operators.reshaping import stack
@@ -24,8 +24,8 @@ def statement_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Statements of any rank count, if their value is an item, a text or an external id.
     """
-    statements = read_statements(spark, data_dir)
-    keywords = stack(plain_keywords(statements), qualified_keywords(statements, read_qualifiers(spark, data_dir)))
+    plain = plain_keywords(read_statements(spark, data_dir))
+    keywords = stack(plain, qualify(plain, qualifier_suffixes(read_qualifiers(spark, data_dir))))
     listed = keywords.groupBy("entity").agg(sorted_set("keyword").alias("keywords"))
     return listed.withColumn("n_keywords", F.size("keywords"))
 

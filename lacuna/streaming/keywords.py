@@ -4,9 +4,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lacuna.operators.keywords import qualified_keywords
+from lacuna.operators.keywords import plain_keywords, qualifier_suffixes, qualify
 from lacuna.sources.versioned import VersionedTable
-from lacuna.streaming.runner import BATCH_BYTES, read_stream, run_stream
+from lacuna.streaming.runner import BATCH_BYTES, read_stream, run_stream, without_nearby_copies
 from lacuna.workspace import output_path
 
 
@@ -30,7 +30,8 @@ def stream_qualified_keywords(
     """
     folder = output_path(spark, output_dir, "qualified_keywords")
     table = emitted_keywords(spark, folder)
-    statements = read_stream(spark, data_dir, "entity_statements", batch_bytes)
-    qualifiers = read_stream(spark, data_dir, "statement_qualifiers", batch_bytes)
-    run_stream(qualified_keywords(statements, qualifiers), table.upsert, folder, every, mode="append")
+    keywords = plain_keywords(read_stream(spark, data_dir, "entity_statements", batch_bytes))
+    suffixes = qualifier_suffixes(read_stream(spark, data_dir, "statement_qualifiers", batch_bytes))
+    qualified = qualify(without_nearby_copies(keywords), without_nearby_copies(suffixes))
+    run_stream(qualified, table.upsert, folder, every, mode="append")
     return table.read()

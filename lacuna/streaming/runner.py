@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,19 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
+def without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each chunk of rows, so that a much repeated row floods no task after a shuffle.
+
+    This is for streams that go into a join, before which Spark allows no aggregation.
+    """
+
+    def drop_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_copies, stream.schema)
+
+
 def run_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],

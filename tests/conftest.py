@@ -48,16 +48,16 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = set()
+    previous = {}
 
     def apply(settings: dict[str, str]) -> None:
-        changed.update(settings)
         for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in previous.items():
+        spark.conf.set(name, value)
 
 
 @pytest.fixture

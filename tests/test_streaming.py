@@ -32,6 +32,11 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_a_crash_between_storing_a_batch_and_noting_it_changes_nothing(spark, job, tmp_path, monkeypatch):
     rows, data_dir = awkward_tables().rows, tmp_path / "data"
