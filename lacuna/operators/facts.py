@@ -12,16 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.identifiers import starts_like_id
-from lacuna.operators.patterns import Choice, item_terms, property_values, qualifier_values, tagged_values
+from lacuna.functions.text import recode
+from lacuna.operators.patterns import (
+    Choice,
+    is_common_name,
+    item_terms,
+    one_of,
+    qualifier_values,
+    stated_values,
+    states,
+)
 from lacuna.operators.reshaping import stack
 from lacuna.sources.tables import Graph
-from lacuna.vocabulary import LABEL, P_COMMON_NAME, P_DIFFERENT_FROM, P_INSTANCE_OF, TERM_TYPES
+from lacuna.vocabulary import LABEL, P_COMMON_NAME, P_DIFFERENT_FROM, P_INSTANCE_OF, TERM_TYPES, TEXT_VALUE_TYPES
 
 # Fields other than the term types.
 MEMBER = "member"
 COMMON_NAME = "common_name"
 GROUP = "group"
 DIFFERENT_FROM = "different_from"
+_PROPERTY_FIELDS = {P_INSTANCE_OF: MEMBER, P_COMMON_NAME: COMMON_NAME, P_DIFFERENT_FROM: DIFFERENT_FROM}
 
 # The fields that the study measures for each class.
 TAXON_FIELDS = (*TERM_TYPES, COMMON_NAME)
@@ -65,29 +75,44 @@ def readable_term_facts(terms: DataFrame, languages: Choice = None) -> DataFrame
     return term_facts(terms, languages).where((F.col("field") != LABEL) | ~starts_like_id(F.col("value")))
 
 
+def statement_facts(statements: DataFrame, wanted: Column) -> DataFrame:
+    """The stated memberships, common names and different-from links that meet a condition, in one scan."""
+    field = recode(F.col("property"), _PROPERTY_FIELDS)
+    language = F.when(F.col("property") == P_COMMON_NAME, F.col("language"))
+    stated = stated_values(statements).where(wanted)
+    return stated.select("entity", field.alias("field"), language.alias("language"), "value")
+
+
 def common_name_facts(statements: DataFrame, languages: Choice = None) -> DataFrame:
     """The stated common names."""
-    return as_facts(tagged_values(statements, P_COMMON_NAME, languages), COMMON_NAME)
+    return statement_facts(statements, is_common_name(languages))
 
 
 def member_facts(statements: DataFrame, class_id: str) -> DataFrame:
     """The statements that make an entity a direct member of the class."""
-    return as_facts(property_values(statements, P_INSTANCE_OF).where(F.col("value") == class_id), MEMBER)
+    return statement_facts(statements, states(P_INSTANCE_OF, class_id))
 
 
-def link_facts(statements: DataFrame, qualifiers: DataFrame) -> DataFrame:
-    """The groups that entities stand for and the items that they differ from."""
-    return stack(
-        as_facts(qualifier_values(statements, qualifiers), GROUP),
-        as_facts(property_values(statements, P_DIFFERENT_FROM), DIFFERENT_FROM),
-    )
+def group_facts(graph: Graph) -> DataFrame:
+    """The groups that entities stand for."""
+    return as_facts(qualifier_values(graph.statements, graph.qualifiers), GROUP)
 
 
 def taxon_facts(terms: DataFrame, statements: DataFrame, class_id: str, language: str) -> DataFrame:
     """Class membership, and the terms and common names in one language."""
-    return stack(
-        member_facts(statements, class_id), term_facts(terms, language), common_name_facts(statements, language)
-    )
+    stated = statement_facts(statements, states(P_INSTANCE_OF, class_id) | is_common_name(language))
+    return stack(stated, term_facts(terms, language))
+
+
+def searchable_facts(terms: DataFrame, statements: DataFrame, language: str) -> DataFrame:
+    """The texts that a search in ``language`` can match: terms, and plain-text values of any rank.
+
+    The labels of linked items are not among them.
+    """
+    readable = F.col("language").isNull() | (F.col("language") == language)
+    stated = statements.where(one_of("value_type", TEXT_VALUE_TYPES) & (F.col("value") != "") & readable)
+    values = as_facts(stated.select(F.col("subject").alias("entity"), "value"), "statement")
+    return stack(term_facts(terms, language), values)
 
 
 def per_member(facts: DataFrame, *aggregates: Column) -> DataFrame:
@@ -112,9 +137,6 @@ def in_sample() -> Column:
 
 def commons_flags(graph: Graph, class_id: str, language: str) -> DataFrame:
     """Every member of the class with a ``has_<field>`` for each of ``COMMONS_FIELDS``."""
-    facts = stack(
-        member_facts(graph.statements, class_id),
-        readable_term_facts(graph.terms, language),
-        link_facts(graph.statements, graph.qualifiers),
-    )
+    stated = statement_facts(graph.statements, states(P_INSTANCE_OF, class_id) | states(P_DIFFERENT_FROM))
+    facts = stack(stated, readable_term_facts(graph.terms, language), group_facts(graph))
     return per_member(facts, *map(has, COMMONS_FIELDS))

@@ -1,4 +1,4 @@
-"""Giving ids a readable label."""
+"""Which entities have a label, and giving ids a readable one."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.patterns import item_terms
+from lacuna.operators.sets import entity_patterns
 from lacuna.operators.skew import HotKeys, salted_join
 from lacuna.vocabulary import LABEL
 
@@ -21,6 +22,11 @@ def with_label_flag(entities: DataFrame, terms: DataFrame, language: str) -> Dat
     return entities.join(labelled, "entity", "left").fillna({"has_label": False})
 
 
+def label_languages(terms: DataFrame) -> DataFrame:
+    """``entity, pattern``: the sorted languages in which each labelled item has a label."""
+    return entity_patterns(item_terms(terms, term_types=LABEL), "language")
+
+
 def preferred_labels(terms: DataFrame, languages: Sequence[str]) -> DataFrame:
     """``entity, label, language``: an entity's smallest label in the first of ``languages`` that has one."""
     preference = F.array_position(F.lit(list(languages)), F.col("language"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.sources.tables import Graph
-from lacuna.vocabulary import NAME_TYPES, P_INSTANCE_OF, P_OF, TERM_TYPES
+from lacuna.vocabulary import NAME_TYPES, P_COMMON_NAME, P_INSTANCE_OF, P_OF, TERM_TYPES
 
 # One value, several values, or None for any value but null.
 Choice = str | Sequence[str] | None
@@ -58,6 +58,21 @@ def item_names(terms: DataFrame, languages: Choice = None, term_types: Choice =
     return item_terms(terms, languages, term_types).withColumn("name", F.lower("text"))
 
 
+def search_weight() -> Column:
+    """Aggregate: the largest ``weight`` among a group of terms, where a missing weight is zero."""
+    return F.max(F.nanvl(F.coalesce("term_weight", F.lit(0.0)), F.lit(0.0))).alias("weight")
+
+
+def states(prop: str, value: str | None = None) -> Column:
+    """Whether a statement or qualifier gives the property this value, or by default any value."""
+    return (F.col("property") == prop) & one_of("value", value)
+
+
+def is_common_name(languages: Choice) -> Column:
+    """Whether a statement gives a non-empty common name in one of the languages."""
+    return states(P_COMMON_NAME) & (F.col("value") != "") & one_of("language", languages)
+
+
 def stated_values(statements: DataFrame) -> DataFrame:
     """What a direct lookup sees: best-ranked statements with a value, their subject as ``entity``."""
     current = statements.where(F.col("best_rank") & F.col("value").isNotNull())
@@ -66,8 +81,7 @@ def stated_values(statements: DataFrame) -> DataFrame:
 
 def property_values(statements: DataFrame, prop: str, name: str = "value") -> DataFrame:
     """``entity`` and, as column ``name``, its stated values of one property, with repeats."""
-    stated = stated_values(statements).where(F.col("property") == prop)
-    return stated.select("entity", F.col("value").alias(name))
+    return stated_values(statements).where(states(prop)).select("entity", F.col("value").alias(name))
 
 
 def property_edges(statements: DataFrame, prop: str) -> DataFrame:
@@ -75,12 +89,6 @@ def property_edges(statements: DataFrame, prop: str) -> DataFrame:
     return property_values(statements, prop).toDF("source", "target")
 
 
-def tagged_values(statements: DataFrame, prop: str, languages: Choice, name: str = "value") -> DataFrame:
-    """``entity, language`` and the non-empty stated values of a language-tagged property, with repeats."""
-    wanted = (F.col("property") == prop) & (F.col("value") != "") & one_of("language", languages)
-    return stated_values(statements).where(wanted).select("entity", "language", F.col("value").alias(name))
-
-
 def item_links(statements: DataFrame) -> DataFrame:
     """``entity, property, target`` for every stated link to an item, with repeats."""
     links = stated_values(statements).where(F.col("value_type") == "item")
@@ -149,14 +157,10 @@ def matching_statements(graph: Graph, prop: str, value: str, qualifier: Sequence
 
     With ``qualifier``, a property and a value, the statement itself must also carry that qualifier.
     """
-
-    def stating(table: DataFrame, prop: str, value: str) -> DataFrame:
-        return table.where((F.col("property") == prop) & (F.col("value") == value))
-
-    found = stating(graph.statements, prop, value).select("statement_id", F.col("subject").alias("entity")).distinct()
+    found = graph.statements.where(states(prop, value)).select("statement_id", F.col("subject").alias("entity"))
     if qualifier is None:
-        return found
-    return found.join(stating(graph.qualifiers, *qualifier).distinct(), "statement_id", "left_semi")
+        return found.distinct()
+    return found.distinct().join(graph.qualifiers.where(states(*qualifier)).distinct(), "statement_id", "left_semi")
 
 
 def match(rows: DataFrame, required: Sequence[DataFrame] = (), optional: Sequence[DataFrame] = ()) -> DataFrame:

@@ -12,19 +12,20 @@ from lacuna.operators.facts import (
     GROUP,
     MEMBER,
     as_facts,
-    link_facts,
+    group_facts,
     member_facts,
     per_member,
     readable_term_facts,
+    statement_facts,
     taxon_facts,
     term_facts,
     value_of,
 )
 from lacuna.operators.labels import preferred_labels, with_label
-from lacuna.operators.patterns import only_instances
+from lacuna.operators.patterns import only_instances, states
 from lacuna.operators.reshaping import map_text_columns, stack
 from lacuna.sources.tables import Graph
-from lacuna.vocabulary import ALIAS, DESCRIPTION, LABEL, NAME_TYPES
+from lacuna.vocabulary import ALIAS, DESCRIPTION, LABEL, NAME_TYPES, P_DIFFERENT_FROM
 from lacuna.workspace import materialize
 
 ROLLUP_COLUMNS = ("entity", "term_type", "term_texts", "aliases", "tcns")
@@ -114,8 +115,9 @@ def rollup_profiles(rollup: DataFrame) -> DataFrame:
 
 def labelled_links(graph: Graph, class_id: str, language: str) -> DataFrame:
     """``entity, field, value, value_label``: the distinct groups and different-from links of a class."""
-    links = only_instances(link_facts(graph.statements, graph.qualifiers), graph.statements, class_id)
-    labelled = with_label(materialize(links), "value", preferred_labels(graph.terms, [language]))
+    links = stack(group_facts(graph), statement_facts(graph.statements, states(P_DIFFERENT_FROM)))
+    links = materialize(only_instances(links, graph.statements, class_id))
+    labelled = with_label(links, "value", preferred_labels(graph.terms, [language]))
     return labelled.select("entity", "field", "value", "value_label")
 
 

@@ -7,19 +7,27 @@ from lacuna.operators.facts import (
     COMMON_NAME,
     common_name_facts,
     has,
-    member_facts,
     per_member,
     readable_term_facts,
+    statement_facts,
     term_facts,
     value_of,
 )
 from lacuna.operators.labels import labelled_entities
 from lacuna.operators.ordering import with_rank_by_count
-from lacuna.operators.patterns import instances_of, item_links, item_terms, only_instances, qualifier_values
+from lacuna.operators.patterns import (
+    instances_of,
+    is_common_name,
+    item_links,
+    item_terms,
+    only_instances,
+    qualifier_values,
+    states,
+)
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import find_hot_keys, salted_join
 from lacuna.sources.tables import load_graph, read_statements, read_terms
-from lacuna.vocabulary import COMMONS, DESCRIPTION, ENGLISH, LABEL, NAME_TYPES, TAXON
+from lacuna.vocabulary import COMMONS, DESCRIPTION, ENGLISH, LABEL, NAME_TYPES, P_INSTANCE_OF, TAXON
 from lacuna.workspace import broadcast_if_small, materialize
 
 
@@ -29,18 +37,17 @@ def english_label_gaps(spark: SparkSession, data_dir: str, *, language: str = EN
     The donor is the item's language that labels the most items overall, as the likeliest to be read.
     """
     terms = read_terms(spark, data_dir)
-    labels = term_facts(terms, term_types=LABEL)
-    reach = labels.groupBy("language").agg(F.count_distinct("entity").alias("reach"))
-    offers = labels.join(broadcast_if_small(reach), "language").select(
-        "entity", F.struct(-F.col("reach"), "language", "value").alias("offer")
-    )
+    reach = term_facts(terms, term_types=LABEL).groupBy("language").agg(F.count_distinct("entity").alias("reach"))
+    is_label = F.col("field") == LABEL
     items = (
-        stack(offers, term_facts(terms, language, DESCRIPTION))
+        term_facts(terms, term_types=[LABEL, DESCRIPTION])
+        .where(is_label | (F.col("language") == language))
+        .join(broadcast_if_small(reach), "language", "left")
         .groupBy("entity")
         .agg(
-            F.collect_set("offer.language").alias("languages"),
-            F.min("offer").alias("donor"),
-            (F.count(value_of(DESCRIPTION)) > 0).alias("has_description"),
+            F.collect_set(F.when(is_label, F.col("language"))).alias("languages"),
+            F.min(F.when(is_label, F.struct(-F.col("reach"), "language", "value"))).alias("donor"),
+            has(DESCRIPTION),
         )
     )
     return items.where(F.col("donor").isNotNull() & ~F.array_contains("languages", language)).select(
@@ -123,6 +130,7 @@ def taxon_names_via_commons(
             F.min_by("value", F.struct(-F.col("count"), "value")).alias("best_name"),
         )
     )
-    taxons = per_member(stack(member_facts(statements, taxon_class), common_names), has(COMMON_NAME))
+    stated = statement_facts(statements, states(P_INSTANCE_OF, taxon_class) | is_common_name(language))
+    taxons = per_member(stated, has(COMMON_NAME))
     pointed_at = pointers.groupBy(taxon).agg(F.count("*").alias("commons_items"))
     return pointed_at.join(offers, "entity", "left").fillna({"offered_names": 0}).join(taxons, "entity")

@@ -18,29 +18,24 @@ from lacuna.operators.facts import (
     term_facts,
 )
 from lacuna.operators.hierarchy import shortest_paths
+from lacuna.operators.labels import label_languages
 from lacuna.operators.patterns import (
     class_memberships,
     class_size,
     instances_of,
-    item_terms,
     one_of,
     only_instances,
     property_values,
     qualifier_values,
 )
 from lacuna.operators.reshaping import stack
-from lacuna.operators.sets import cooccurrence, entity_patterns, pattern_counts
+from lacuna.operators.sets import cooccurrence, pattern_counts
 from lacuna.operators.skew import find_hot_keys, salted_join
 from lacuna.sources.tables import load_graph, read_statements, read_table, read_terms
 from lacuna.vocabulary import COMMONS, LABEL, P_SCIENTIFIC_NAME, TAXON, TERM_TYPES
 from lacuna.workspace import broadcast_if_small, materialize
 
 
-def label_languages(terms: DataFrame) -> DataFrame:
-    """``entity, pattern``: the sorted languages in which each labelled item has a label."""
-    return entity_patterns(item_terms(terms, term_types=LABEL), "language")
-
-
 def taxon_completeness_by_language(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
     """Count per language the taxons that have each field, any field and all fields in it.
 

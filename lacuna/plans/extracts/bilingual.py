@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.operators.facts import COMMON_NAME, GROUP, MEMBER, as_facts, common_name_facts, term_facts
-from lacuna.operators.patterns import match, property_values, qualifier_values
+from lacuna.operators.facts import (
+    COMMON_NAME,
+    GROUP,
+    MEMBER,
+    common_name_facts,
+    group_facts,
+    statement_facts,
+    term_facts,
+)
+from lacuna.operators.patterns import match, states
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
 from lacuna.sources.delimited import write_tsv
@@ -80,12 +88,9 @@ def listed_entity_extract(graph: Graph, listed: DataFrame, languages: Sequence[s
 
 def _listed_facts(graph: Graph, entities: DataFrame, languages: Sequence[str]) -> DataFrame:
     """The distinct facts of the entities. A link appears once per label of its target, as ``value_label``."""
-    terms, statements, qualifiers = graph
+    terms, statements, _ = graph
     texts = stack(term_facts(terms, languages), common_name_facts(statements, languages))
-    links = stack(
-        as_facts(property_values(statements, P_INSTANCE_OF), MEMBER),
-        as_facts(qualifier_values(statements, qualifiers), GROUP),
-    )
+    links = stack(statement_facts(statements, states(P_INSTANCE_OF)), group_facts(graph)).drop("language")
     texts, links = (facts.distinct().join(entities, "entity", "left_semi") for facts in (texts, links))
     labels = term_facts(terms, languages, LABEL).drop("field").toDF("value", "language", "value_label")
     return stack(texts, salted_join(materialize(links), labels.distinct(), ["value"], "left"))

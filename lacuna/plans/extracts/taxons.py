@@ -1,40 +1,30 @@
 """Extracts and profiles of taxons."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lacuna.operators.patterns import Choice, item_terms, only_instances, tagged_values
+from lacuna.operators.facts import common_name_facts, term_facts
+from lacuna.operators.patterns import Choice, only_instances
 from lacuna.operators.profiles import sample_profiles
 from lacuna.operators.reshaping import stack_tagged
 from lacuna.sources.delimited import read_tsv, write_tsv
 from lacuna.sources.snapshots import write_snapshot
 from lacuna.sources.tables import read_statements, read_terms
-from lacuna.vocabulary import ALIAS, ENGLISH, P_COMMON_NAME, TAXON
+from lacuna.vocabulary import ALIAS, ENGLISH, TAXON
 from lacuna.workspace import output_path
 
 
 def class_common_names(statements: DataFrame, class_id: str, languages: Choice) -> DataFrame:
     """The distinct ``entity, language, taxon_common_name`` of a class's members."""
-    names = tagged_values(statements, P_COMMON_NAME, languages, "taxon_common_name")
+    names = common_name_facts(statements, languages).drop("field").withColumnRenamed("value", "taxon_common_name")
     return only_instances(names, statements, class_id)
 
 
 def class_aliases(terms: DataFrame, statements: DataFrame, class_id: str, languages: Choice) -> DataFrame:
     """The distinct ``entity, language, alias`` of a class's members."""
-    aliases = item_terms(terms, languages, ALIAS).select("entity", "language", F.col("text").alias("alias"))
+    aliases = term_facts(terms, languages, ALIAS).drop("field").withColumnRenamed("value", "alias")
     return only_instances(aliases, statements, class_id)
 
 
-def write_name_extract(names: DataFrame, path: str) -> DataFrame:
-    """Save the names of one language as tab-separated files, and return them read back.
-
-    No text is set aside to mean null, so a name spelled NA survives.
-    """
-    rows = names.drop("language")
-    write_tsv(rows, path, null="")
-    return read_tsv(rows.sparkSession, path, rows.schema, null="")
-
-
 def taxon_common_names_extract(
     spark: SparkSession,
     data_dir: str,
@@ -48,7 +38,7 @@ def taxon_common_names_extract(
     Together with the alias extract, these files define the sample that the study measures.
     """
     names = class_common_names(read_statements(spark, data_dir), class_id, language)
-    return write_name_extract(names, output_path(spark, output_dir, "taxon_common_names"))
+    return _write_names(names, output_path(spark, output_dir, "taxon_common_names"))
 
 
 def taxon_aliases_extract(
@@ -64,7 +54,7 @@ def taxon_aliases_extract(
     Together with the common-name extract, these files define the sample that the study measures.
     """
     aliases = class_aliases(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
-    return write_name_extract(aliases, output_path(spark, output_dir, "taxon_aliases"))
+    return _write_names(aliases, output_path(spark, output_dir, "taxon_aliases"))
 
 
 def tagged_extracts_union(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
@@ -94,3 +84,13 @@ def taxon_profiles(
     """
     profiles = sample_profiles(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
     return write_snapshot(profiles, output_path(spark, output_dir, "taxon_profiles"))
+
+
+def _write_names(names: DataFrame, path: str) -> DataFrame:
+    """Save the names of one language as tab-separated files, and return them read back.
+
+    No text is set aside to mean null, so a name spelled NA survives.
+    """
+    rows = names.drop("language")
+    write_tsv(rows, path, null="")
+    return read_tsv(rows.sparkSession, path, rows.schema, null="")

@@ -9,7 +9,7 @@ from lacuna.sources import schemas
 from lacuna.sources.catalog import ExternalTable
 from lacuna.sources.delimited import drop_header_rows, read_tsv, write_raw_tsv
 from lacuna.sources.snapshots import write_snapshot
-from lacuna.sources.tables import read_table, read_terms
+from lacuna.sources.tables import read_staged, read_terms
 from lacuna.vocabulary import ENGLISH
 from lacuna.workspace import materialize, output_path
 
@@ -43,11 +43,6 @@ def load_staging_tables(
     return stack(*loaded)
 
 
-def read_staged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The rows of a staged table that name an entity."""
-    return drop_header_rows(read_table(spark, data_dir, table), "entity").where(F.col("entity").isNotNull())
-
-
 def term_rollup_export(
     spark: SparkSession, data_dir: str, *, language: str = ENGLISH, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,13 +5,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.operators.facts import COMMON_NAME, as_facts, common_name_facts, has, member_facts, per_member
-from lacuna.operators.patterns import item_terms, stated_values
+from lacuna.operators.facts import COMMON_NAME, MEMBER, has, per_member
+from lacuna.operators.patterns import is_common_name, item_terms, search_weight, stated_values, states
 from lacuna.operators.reshaping import stack
 from lacuna.plans.learning.holdout import is_held_out
-from lacuna.plans.search.competition import search_weight
 from lacuna.sources.tables import read_statements, read_terms
-from lacuna.vocabulary import ENGLISH, P_COMMON_NAME, TAXON, TERM_TYPES
+from lacuna.vocabulary import ENGLISH, P_COMMON_NAME, P_INSTANCE_OF, TAXON, TERM_TYPES
 from lacuna.workspace import materialize
 
 
@@ -40,12 +39,13 @@ def common_name_propensity(
 
 def _features(terms: DataFrame, statements: DataFrame, class_id: str, language: str) -> DataFrame:
     """``entity, has_common_name, features`` for every member of the class."""
-    facts = stack(
-        member_facts(statements, class_id),
-        common_name_facts(statements, language),
-        item_terms(terms).select("entity", F.col("term_type").alias("field"), "language", "term_weight"),
-        as_facts(stated_values(statements).where(F.col("property") != P_COMMON_NAME), "statement"),
+    stated = stated_values(statements).select(
+        "entity",
+        F.when(states(P_INSTANCE_OF, class_id), MEMBER).when(is_common_name(language), COMMON_NAME).alias("field"),
+        F.nullif("property", F.lit(P_COMMON_NAME)).alias("property"),
+        "value_type",
     )
+    facts = stack(stated, item_terms(terms).withColumnRenamed("term_type", "field"))
     features = [
         _variety(F.col("property")),
         _variety(F.when(F.col("value_type") == "external-id", F.col("property"))),

@@ -6,8 +6,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.operators.labels import label_languages
 from lacuna.operators.sets import pattern_counts
-from lacuna.plans.coverage.languages import label_languages
 from lacuna.sources.tables import read_terms
 from lacuna.workspace import materialize
 

@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.functions.aggregates import make_record
-from lacuna.operators.facts import taxon_flags
+from lacuna.operators.facts import common_name_facts, taxon_flags
 from lacuna.operators.hierarchy import count_below, loops, nearest_marked
 from lacuna.operators.labels import with_label_flag
-from lacuna.operators.patterns import (
-    class_memberships,
-    instances_of,
-    one_of,
-    property_edges,
-    stated_values,
-    tagged_values,
-)
+from lacuna.operators.patterns import class_memberships, instances_of, one_of, property_edges, stated_values
 from lacuna.sources.tables import read_statements, read_terms
-from lacuna.vocabulary import ENGLISH, P_COMMON_NAME, P_PARENT_TAXON, P_SUBCLASS_OF, TAXON
+from lacuna.vocabulary import ENGLISH, P_PARENT_TAXON, P_SUBCLASS_OF, TAXON
 
 
 def class_sizes_with_subclasses(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
@@ -57,9 +50,7 @@ def nearest_named_ancestor(
     Its name tells a lay reader at least what kind of organism the taxon is.
     """
     statements = read_statements(spark, data_dir)
-    named = (
-        tagged_values(statements, P_COMMON_NAME, language).groupBy("entity").agg(F.min("value").alias("common_name"))
-    )
+    named = common_name_facts(statements, language).groupBy("entity").agg(F.min("value").alias("common_name"))
     nearest = nearest_marked(property_edges(statements, P_PARENT_TAXON), named.toDF("ancestor", "common_name"))
     unnamed = instances_of(statements, class_id).join(named, "entity", "left_anti")
     found = nearest.select(F.col("source").alias("entity"), "ancestor", "steps", "common_name")

@@ -8,9 +8,8 @@ from lacuna.functions.text import empty_to_null, search_key
 from lacuna.operators.facts import as_facts, has, term_facts
 from lacuna.operators.patterns import TERM_KEY_FIELDS, item_terms
 from lacuna.operators.reshaping import stack
-from lacuna.plans.ingest.staging import read_staged
 from lacuna.sources.snapshots import write_snapshot
-from lacuna.sources.tables import read_terms
+from lacuna.sources.tables import read_staged, read_terms
 from lacuna.vocabulary import ALIAS, DESCRIPTION, ENGLISH, LABEL, NAME_TYPES
 from lacuna.workspace import output_path
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.operators.ordering import with_places
-from lacuna.operators.patterns import item_names
+from lacuna.operators.patterns import item_names, search_weight
 from lacuna.sources.tables import read_terms
 from lacuna.vocabulary import ENGLISH, LABEL
 
@@ -12,11 +12,6 @@ from lacuna.vocabulary import ENGLISH, LABEL
 SUGGESTIONS_SHOWN = 10
 
 
-def search_weight() -> Column:
-    """Aggregate: the largest weight among a group's terms, where a missing weight is zero."""
-    return F.max(F.nanvl(F.coalesce("term_weight", F.lit(0.0)), F.lit(0.0))).alias("weight")
-
-
 def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names that several items have in one language, and how many have each as their label.
 

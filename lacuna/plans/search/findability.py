@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.aggregates import collect_ordered
 from lacuna.functions.text import words
+from lacuna.operators.facts import searchable_facts
 from lacuna.operators.ordering import with_places
-from lacuna.operators.patterns import item_links, item_terms, one_of
+from lacuna.operators.patterns import item_links, item_terms, one_of, search_weight
 from lacuna.operators.sets import common_members
 from lacuna.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_size
-from lacuna.plans.search.competition import SUGGESTIONS_SHOWN, search_weight
-from lacuna.plans.search.indexing import searchable_facts
+from lacuna.plans.search.competition import SUGGESTIONS_SHOWN
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import DESCRIPTION, ENGLISH, LABEL, NAME_TYPES
 from lacuna.workspace import materialize

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.aggregates import sorted_set
 from lacuna.functions.text import words
-from lacuna.operators.facts import as_facts, term_facts
+from lacuna.operators.facts import searchable_facts, term_facts
 from lacuna.operators.keywords import plain_keywords, qualifier_suffixes, qualify
 from lacuna.operators.labels import preferred_labels
-from lacuna.operators.patterns import matching_statements, one_of
+from lacuna.operators.patterns import matching_statements
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import with_group_size
 from lacuna.sources.snapshots import write_snapshot
 from lacuna.sources.tables import load_graph, read_qualifiers, read_statements, read_terms
-from lacuna.vocabulary import COMMONS, DESCRIPTION, ENGLISH, P_INSTANCE_OF, P_OF, TEXT_VALUE_TYPES
+from lacuna.vocabulary import COMMONS, DESCRIPTION, ENGLISH, P_INSTANCE_OF, P_OF
 from lacuna.workspace import materialize, output_path
 
 
@@ -49,17 +49,6 @@ def qualified_statement_search(
     return labelled.select("entity", "label", "matches")
 
 
-def searchable_facts(terms: DataFrame, statements: DataFrame, language: str) -> DataFrame:
-    """The texts that a search in ``language`` can match: terms, and plain-text values of any rank.
-
-    The labels of linked items are not among them.
-    """
-    readable = F.coalesce(F.col("language") == language, F.lit(True))
-    stated = statements.where(one_of("value_type", TEXT_VALUE_TYPES) & (F.col("value") != "") & readable)
-    values = as_facts(stated.select(F.col("subject").alias("entity"), "value"), "statement")
-    return stack(term_facts(terms, language), values)
-
-
 def searchable_text(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
     """List for each entity all the texts that a search could match.
 

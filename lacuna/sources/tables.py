@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from lacuna.sources.delimited import drop_header_rows
 from lacuna.sources.schemas import TABLE_SCHEMAS
 
 GRAPH_TABLES = ("entity_terms", "entity_statements", "statement_qualifiers")
@@ -54,6 +55,11 @@ def read_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "statement_qualifiers")
 
 
+def read_staged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The rows of a staged delivery that name an entity."""
+    return drop_header_rows(read_table(spark, data_dir, table), "entity").dropna(subset="entity")
+
+
 def load_graph(spark: SparkSession, data_dir: str, *, check: bool = False) -> Graph:
     """Read the three graph tables. With ``check``, first hold their files against the schemas."""
     if check:

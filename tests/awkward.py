@@ -67,7 +67,7 @@ def _statements(tables: Tables, random: Random) -> None:
                 owner = pick([*[statement] * 9, "unknown"])
                 tables.add("statement_qualifiers", owner, pick(["P642", "P642", "P7006"]), pick(TARGETS))
 
-    state(130, ENTITIES, "P31", [*[TAXON, COMMONS] * 4, *CLASSES, None])
+    state(130, ENTITIES, "P31", [*[TAXON, COMMONS] * 4, *CLASSES, None], languages=[None, "de"])
     state(70, ENTITIES, "P1843", TEXTS, "string", LANGUAGES)
     state(30, ENTITIES, "P1889", TARGETS)
     state(30, ENTITIES[50:58], "P1889", ENTITIES[50:58])

@@ -32,10 +32,10 @@ def test_the_term_scan_pushes_its_conditions_into_the_source(spark, sample_dir):
         ("searchable_text", 1),
     ],
 )
-def test_flags_and_texts_need_one_large_shuffle_and_no_join(spark, sample_dir, name, shuffles):
+def test_facts_need_one_scan_per_table_one_large_shuffle_and_no_join(spark, sample_dir, name, shuffles):
     plan = plan_of(JOBS[name](spark, sample_dir))
     assert operators(plan).count("Exchange") == shuffles
-    assert "Join" not in plan
+    assert operators(plan).count("Scan") == 2 and "Join" not in plan
     assert "EqualTo(term_language,en)" in plan and "term_search_key" not in plan
 
 
