@@ -113,12 +113,17 @@ def class_size(statements: DataFrame, class_id: str) -> Column:
     return instances_of(statements, class_id).agg(F.count("*")).scalar()
 
 
-def only_instances(rows: DataFrame, statements: DataFrame, class_id: str) -> DataFrame:
-    """The distinct rows whose ``entity`` is a direct member of the class.
+def only_entities(rows: DataFrame, entities: DataFrame) -> DataFrame:
+    """The distinct rows whose ``entity`` is among the distinct ``entities``.
 
     Repeats are dropped first, so an entity stored over and over does not flood one join task.
     """
-    return rows.distinct().join(instances_of(statements, class_id), "entity", "left_semi")
+    return rows.distinct().join(entities, "entity", "left_semi")
+
+
+def only_instances(rows: DataFrame, statements: DataFrame, class_id: str) -> DataFrame:
+    """``only_entities`` for the direct members of a class."""
+    return only_entities(rows, instances_of(statements, class_id))
 
 
 def qualified_statements(statements: DataFrame, qualifiers: DataFrame) -> DataFrame:

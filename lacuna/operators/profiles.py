@@ -1,4 +1,7 @@
-"""Profiles: one row per entity, with its values gathered into sorted lists that are never null."""
+"""Profiles: one row per entity, with its values gathered into sorted lists that are never null.
+
+A list has to fit into one row, so facts are narrowed to the profiled entities before any is gathered.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +13,8 @@ from lacuna.operators.facts import (
     COMMON_NAME,
     DIFFERENT_FROM,
     GROUP,
-    MEMBER,
     as_facts,
     group_facts,
-    member_facts,
-    per_member,
     readable_term_facts,
     statement_facts,
     taxon_facts,
@@ -22,7 +22,7 @@ from lacuna.operators.facts import (
     value_of,
 )
 from lacuna.operators.labels import preferred_labels, with_label
-from lacuna.operators.patterns import only_instances, states
+from lacuna.operators.patterns import instances_of, only_entities, only_instances, states
 from lacuna.operators.reshaping import map_text_columns, stack
 from lacuna.sources.tables import Graph
 from lacuna.vocabulary import ALIAS, DESCRIPTION, LABEL, NAME_TYPES, P_DIFFERENT_FROM
@@ -57,8 +57,8 @@ def language_profiles(terms: DataFrame) -> DataFrame:
 
 def sample_profiles(terms: DataFrame, statements: DataFrame, class_id: str, language: str) -> DataFrame:
     """``entity, description, labels, aliases, common_names`` of members with an alias or common name."""
-    profiles = per_member(
-        taxon_facts(terms, statements, class_id, language),
+    facts = only_instances(taxon_facts(terms, statements, class_id, language), statements, class_id)
+    profiles = facts.groupBy("entity").agg(
         _smallest(DESCRIPTION),
         _listed(LABEL, "labels"),
         _listed(ALIAS, "aliases"),
@@ -76,8 +76,9 @@ def extract_profiles(aliases: DataFrame, names: DataFrame, terms: DataFrame, lan
         as_facts(aliases.select("entity", F.col("alias").alias("value")), _QUERY_ALIAS),
         as_facts(names.select("entity", F.col("taxon_common_name").alias("value")), COMMON_NAME),
     )
-    facts = stack(as_facts(extracted, MEMBER), extracted.where(F.col("value") != ""), term_facts(terms, language))
-    return per_member(facts, *_extract_profile_columns())
+    own_terms = only_entities(term_facts(terms, language), extracted.select("entity").distinct())
+    facts = stack(extracted.withColumn("value", empty_to_null(F.col("value"))), own_terms)
+    return facts.groupBy("entity").agg(*_extract_profile_columns())
 
 
 def term_rollup(aliases: DataFrame, names: DataFrame, terms: DataFrame, language: str) -> DataFrame:
@@ -88,9 +89,11 @@ def term_rollup(aliases: DataFrame, names: DataFrame, terms: DataFrame, language
     """
     alias_lists = aliases.groupBy("entity").agg(concat_distinct("alias").alias("aliases"))
     name_lists = names.groupBy("entity").agg(concat_distinct("taxon_common_name").alias("tcns"))
+    entities = aliases.select("entity").union(names.select("entity")).distinct()
+    texts = terms.where((F.col("term_language") == language) & (F.col("term_entity_type") == "item"))
     term_lists = (
-        terms.where((F.col("term_language") == language) & (F.col("term_entity_type") == "item"))
-        .groupBy(F.col("term_full_entity_id").alias("entity"), "term_type")
+        only_entities(texts.select(F.col("term_full_entity_id").alias("entity"), "term_type", "term_text"), entities)
+        .groupBy("entity", "term_type")
         .agg(concat_distinct("term_text").alias("term_texts"))
     )
     rollup = alias_lists.join(name_lists, "entity", "full").join(term_lists, "entity", "left")
@@ -126,12 +129,10 @@ def linked_profiles(graph: Graph, class_id: str, language: str) -> DataFrame:
 
     The last two are lists of ``(item, label)`` records; an unlabelled target shows its id.
     """
-    facts = stack(
-        member_facts(graph.statements, class_id),
-        readable_term_facts(graph.terms, language),
-        labelled_links(graph, class_id, language),
-    )
-    return per_member(facts, *_linked_profile_columns()).withColumnRenamed("entity", "item")
+    members = instances_of(graph.statements, class_id)
+    own_terms = only_entities(readable_term_facts(graph.terms, language), members)
+    facts = stack(members, own_terms, labelled_links(graph, class_id, language))
+    return facts.groupBy(F.col("entity").alias("item")).agg(*_linked_profile_columns())
 
 
 def binding_profiles(bindings: DataFrame) -> DataFrame:

@@ -24,11 +24,9 @@ def approx_language_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Far fewer texts than items is the mark of terms that were filled in by a bot.
     """
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), SKETCH_PRECISION)).alias(name)
-        for name, column in {"items": "entity", "texts": "text"}.items()
-    ]
-    terms = item_terms(read_terms(spark, data_dir), term_types=None)
+    hashes = {"items": F.xxhash64("entity"), "texts": F.xxhash64("text")}
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_PRECISION)).alias(name) for name in hashes]
+    terms = item_terms(read_terms(spark, data_dir), term_types=None).withColumns(hashes)
     return terms.groupBy("language", "term_type").agg(F.count("*").alias("term_rows"), *estimates)
 
 

@@ -14,7 +14,7 @@ from lacuna.operators.facts import (
     statement_facts,
     term_facts,
 )
-from lacuna.operators.patterns import match, states
+from lacuna.operators.patterns import match, only_entities, states
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
 from lacuna.sources.delimited import write_tsv
@@ -91,6 +91,6 @@ def _listed_facts(graph: Graph, entities: DataFrame, languages: Sequence[str]) -
     terms, statements, _ = graph
     texts = stack(term_facts(terms, languages), common_name_facts(statements, languages))
     links = stack(statement_facts(statements, states(P_INSTANCE_OF)), group_facts(graph)).drop("language")
-    texts, links = (facts.distinct().join(entities, "entity", "left_semi") for facts in (texts, links))
+    texts, links = only_entities(texts, entities), only_entities(links, entities)
     labels = term_facts(terms, languages, LABEL).drop("field").toDF("value", "language", "value_label")
     return stack(texts, salted_join(materialize(links), labels.distinct(), ["value"], "left"))

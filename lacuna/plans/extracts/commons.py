@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.aggregates import concat_distinct
 from lacuna.functions.text import empty_to_null
-from lacuna.operators.facts import DIFFERENT_FROM, GROUP, member_facts, per_member, term_facts, value_of
-from lacuna.operators.patterns import item_terms, match
+from lacuna.operators.facts import DIFFERENT_FROM, GROUP, term_facts, value_of
+from lacuna.operators.patterns import instances_of, item_terms, match, only_entities
 from lacuna.operators.profiles import labelled_links, linked_profiles
 from lacuna.operators.reshaping import stack
 from lacuna.sources.snapshots import write_snapshot
@@ -23,8 +23,9 @@ def commons_flat_extract(
     Each of the three is null for an item that has none. An unlabelled entity shows its id.
     """
     graph = load_graph(spark, data_dir)
-    items = per_member(
-        stack(member_facts(graph.statements, class_id), term_facts(graph.terms, language, NAME_TYPES)),
+    members = instances_of(graph.statements, class_id)
+    names = stack(members, only_entities(term_facts(graph.terms, language, NAME_TYPES), members))
+    items = names.groupBy("entity").agg(
         F.coalesce(F.min(value_of(LABEL)), "entity").alias("item_label"),
         empty_to_null(concat_distinct(value_of(ALIAS))).alias("aliases"),
     )

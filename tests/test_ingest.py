@@ -17,13 +17,13 @@ from tests.comparison import assert_rows, plan_of, stored_lines
 
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir) -> JdbcTable:
-    """The awkward terms in an embedded database, which lives inside the test's JVM and opens no port."""
+    """Complete and all-null terms in an embedded database, which lives in the test's JVM and opens no port."""
     url = "jdbc:derby:memory:terms"
     terms = read_terms(spark, awkward_dir).replace(float("nan"), 0.0)
     types = ", ".join(f"{name} VARCHAR(100)" for name, kind in terms.dtypes if kind == "string")
     stored = terms.toDF(*map(str.upper, terms.columns))
-    # This database takes no null text from Spark's writer, so nulls are left out here.
     stored.dropna().write.option("createTableColumnTypes", types).jdbc(f"{url};create=true", "terms")
+    stored.subtract(stored.dropna()).select("TERM_ROW_ID").write.jdbc(url, "terms", mode="append")
     return JdbcTable(url, "terms")
 
 
@@ -47,7 +47,7 @@ def test_import_replaces_an_earlier_and_a_half_finished_attempt(spark, sample_di
 def test_import_reads_a_database_over_four_connections(spark, database):
     assert database.read_in_ranges(spark, TERMS, "term_row_id", 4).rdd.getNumPartitions() == 4
     imported = term_table_import(spark, "unused", source=database)
-    assert imported.count() > 100
+    assert 100 < imported.dropna().count() < imported.count()
     assert_rows(imported, spark.read.jdbc(database.url, database.table))
 
 
