@@ -10,23 +10,30 @@ from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
 from lacuna.workspace import materialize
 
+# Doubling finds a path once per node at its middle, so it pays only while there are this few on average.
+MAX_DOUBLING_WIDTH = 8
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``source, target, steps`` for every node that a source can reach, itself included at 0 steps.
 
     Each pass appends all known paths to the longest ones, which doubles the depth covered, so a
-    chain of a thousand links takes ten passes. Both join sides are stored tables, which lets
-    adaptive execution split the partition of a node that most paths lead through.
+    chain of a thousand links takes ten passes. Where paths fan out widely, a pass appends only one
+    step. Both join sides are stored tables, which lets adaptive execution split the partition of a
+    node that most paths lead through.
     """
     ends = F.stack(F.lit(2), "source", F.lit(0), "target", F.lit(1)).alias("target", "steps")
     paths, depth = edges.select("source", ends), 1
     while True:
         paths = materialize(paths.groupBy("source", "target").agg(F.min("steps").alias("steps")))
         longest = paths.where(F.col("steps") == depth).select("source", F.col("target").alias("via"))
-        if longest.isEmpty():
+        n_longest, n_sources = longest.agg(F.count("*"), F.approx_count_distinct("source", rsd=0.2)).first()
+        if n_longest == 0:
             return paths
-        onward = paths.select(F.col("source").alias("via"), "target", (F.col("steps") + depth).alias("steps"))
-        paths, depth = paths.unionByName(longest.join(onward, "via").drop("via")), depth * 2
+        stride = depth if n_longest <= MAX_DOUBLING_WIDTH * n_sources else 1
+        onward = paths.where(F.col("steps").between(1, stride)).withColumnRenamed("source", "via")
+        longer = longest.join(onward, "via").select("source", "target", F.col("steps") + depth)
+        paths, depth = paths.union(longer), depth + stride
 
 
 def inner_edges(edges: DataFrame) -> DataFrame:

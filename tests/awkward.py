@@ -14,8 +14,8 @@ TERM_TYPES = [*["label", "description", "alias"] * 6, "note", None]
 
 # Made up for the tests, and damaged on purpose in the ways that trip up text handling.
 TEXTS = [
-    *["otter", "Otter", "otters", "outer", "ótter", "ótter", "otter🌿", "выдра", "Выдры", "sea otter"] * 2,
-    *["NA", "NULL", "", None, " ", " otter ", " otter", "a, b", ", ", "—", "（", "🌿", "entity"],
+    *["otter", "Otter", "otters", "outer", "ótter", "o\u0301tter", "otter🌿", "выдра", "Выдры", "sea otter"] * 2,
+    *["NA", "NULL", "", None, " ", " otter ", "\u00a0otter", "a, b", ", ", "—", "（", "🌿", "entity"],
     *['"', 'say "hi"', "tab\there", "two\nlines", "back\\", "#1", "<b>&</b>", "Q7", "Q7\n", "Q10 enzyme", "q5"],
 ]
 

@@ -23,8 +23,8 @@ def evaluate(spark, function, input_type: str, inputs: list) -> list:
     [
         (text.empty_to_null, "string", [("", None), (" ", " "), ("NA", "NA"), (None, None)]),
         (text.split_list, "string", [("a, b,c", ["a", "b,c"]), ("a, , b, ", ["a", "b"]), ("", []), (None, None)]),
-        (text.words, "string", [("Sea-Otter's 2", ["sea", "otter", "s", "2"]), ("Ó_Я🌿", ["ó", "я"])]),
-        (text.search_key, "string", [("  Sea  Otter ", "sea  otter"), ("\tÉ ", "\té ")]),
+        (text.words, "string", [("Sea-Otter's 2", ["sea", "otter", "s", "2"]), ("O\u0301_Я🌿", ["o\u0301", "я"])]),
+        (text.search_key, "string", [("  Sea  Otter ", "sea  otter"), ("\tÉ\u00a0", "\té\u00a0")]),
         (identifiers.entity_id, "string", [("http://x/Q1/Q23", "Q23"), ("_:b1", None), ("Q1\n", None), ("", None)]),
         (identifiers.is_item_id, "string", [("Q12", True), ("Q12\n", False), ("Q", False), ("Q١", False)]),
         (identifiers.null_placeholder_label, "string", [("Q1", None), ("Q10 enzyme", None), ("Quail", "Quail")]),

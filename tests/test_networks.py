@@ -20,9 +20,9 @@ LOOP = [("loop1", "loop2"), ("loop2", "loop3"), ("loop3", "loop1"), ("tail", "lo
 HUBS = [edge for leaf in range(20) for edge in [("fan", f"leaf{leaf}"), (f"leaf{leaf}", "sink")]]
 
 
-def tangle(seed: int) -> list[tuple[str, str]]:
+def tangle(seed: int, nodes: int = 30, edges: int = 40) -> list[tuple[str, str]]:
     random = Random(seed)
-    return sorted({(f"n{random.randrange(30)}", f"n{random.randrange(30)}") for _ in range(40)})
+    return sorted({(f"n{random.randrange(nodes)}", f"n{random.randrange(nodes)}") for _ in range(edges)})
 
 
 def as_table(spark, edges):
@@ -50,8 +50,8 @@ def iterated_pagerank(edges, iterations: int, damping: float) -> dict[str, float
     return weights
 
 
-def test_paths_are_shortest_at_any_depth(spark):
-    edges = CHAIN + LOOP + HUBS + tangle(1)
+@pytest.mark.parametrize("edges", [CHAIN + LOOP + HUBS + tangle(1), LOOP + tangle(1, 80, 400)], ids=["deep", "dense"])
+def test_paths_are_shortest(spark, edges):
     sources = {source for source, _ in edges}
     expected = [(source, *reached) for source in sources for reached in distances_from(source, edges).items()]
     assert_rows(shortest_paths(as_table(spark, edges + LOOP)), expected)
