@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.session import is_local
 from lacuna.sources import files
 from lacuna.sources.tables import reading_schema, table_path
 
@@ -75,7 +76,7 @@ def run_stream(
         .option("checkpointLocation", posixpath.join(folder, "progress"))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -84,12 +85,16 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have the queries started meanwhile keep state in RocksDB, unless the session names a store.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose how the queries started meanwhile keep their state, as far as the session leaves that open.
 
-    State that never expires would outgrow the heap, where Spark's default store keeps it.
+    State that never expires would outgrow the heap, where Spark's default store keeps it. And each
+    partition has stores of its own, so a single machine should have no more partitions than cores.
     """
-    settings = {name: value for name, value in _ON_DISK_STATE.items() if spark.conf.get(name, None) is None}
+    defaults = dict(_ON_DISK_STATE)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:

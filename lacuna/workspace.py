@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.session import is_local
 from lacuna.sources import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder on storage that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lacuna-"))
     return context.getCheckpointDir()
