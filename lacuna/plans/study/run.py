@@ -52,8 +52,8 @@ def completeness_study_run(
 
     aliases = stages.extract("taxon_aliases", class_aliases(terms, statements, taxon_class, language))
     names = stages.extract("taxon_common_names", class_common_names(statements, taxon_class, language))
-    taxons = stages.snapshot("taxon_profiles", extract_profiles(aliases, names, terms, language))
-    commons = stages.snapshot("commons_profiles", linked_profiles(graph, commons_class, language))
+    taxons = stages.snapshot("taxon_profiles", lambda: extract_profiles(aliases, names, terms, language))
+    commons = stages.snapshot("commons_profiles", lambda: linked_profiles(graph, commons_class, language))
 
     taxon_counts = field_counts(presence_flags(taxons, "entity", EXTRACT_PROFILE_FLAGS), _TAXON_FIELDS)
     commons_counts = field_counts(presence_flags(commons, "item", LINKED_PROFILE_FLAGS), _COMMONS_FIELDS)
@@ -62,7 +62,7 @@ def completeness_study_run(
         commons_counts.withColumns({"study": F.lit("commons"), "class_size": F.col("total")}),
     )
     headline = counts.select("study", "field", "with_value", F.col("total").alias("studied"), "class_size")
-    return stages.snapshot("headline_counts", headline)
+    return stages.snapshot("headline_counts", lambda: headline)
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,9 @@ class _Stages:
         path = self._ensure(name, lambda path: write_tsv(rows, path, null=""))
         return read_tsv(self.spark, path, rows.schema, null="")
 
-    def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
-        path = self._ensure(name, lambda path: write_snapshot(rows, path))
-        return read_snapshot(self.spark, path, rows.schema)
+    def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        # Merely building some plans runs jobs, so a finished stage must not even be built.
+        return read_snapshot(self.spark, self._ensure(name, lambda path: write_snapshot(build(), path)))
 
     def _ensure(self, name: str, write: Callable[[str], object]) -> str:
         path = posixpath.join(self.root, name)

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lacuna.plans.extracts.bilingual import bilingual_extract
 from lacuna.plans.extracts.commons import commons_flat_extract, commons_profiles
@@ -154,7 +155,7 @@ def test_a_qualified_statement_gives_a_plain_and_a_qualified_keyword(spark, data
     assert keywords[2:] == [f"P31={COMMONS}", f"P31={COMMONS}[P642=Q1]", "P31=Q99", "P31=Q99[P642=Q2]"]
 
 
-def test_the_study_resumes_but_never_reuses_stages_of_other_settings(spark, data_dir, tmp_path):
+def test_the_study_resumes_but_never_reuses_stages_of_other_settings(spark, data_dir, tmp_path, monkeypatch):
     def files(stage: str) -> set:
         return set((tmp_path / "study" / stage).glob("part-*"))
 
@@ -169,5 +170,9 @@ def test_the_study_resumes_but_never_reuses_stages_of_other_settings(spark, data
     assert_rows(completeness_study_run(spark, data_dir, output_dir=str(tmp_path)), first)
     assert files("taxon_aliases") | files("taxon_profiles") == finished
 
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", lambda *_: pytest.fail("a finished study wrote a table"))
+        assert_rows(completeness_study_run(spark, data_dir, output_dir=str(tmp_path)), first)
+
     british = completeness_study_run(spark, data_dir, output_dir=str(tmp_path), language="en-gb").collect()
     assert ("taxons", "alias", 1, 1, 5) in british
