@@ -25,12 +25,15 @@ class Island:
     def __init__(self, sizes: np.ndarray, capacity: int, random: np.random.Generator):
         self._sizes, self._capacity, self._random = sizes, capacity, random
         self._ranked: list[tuple[tuple[int, int], np.ndarray]] = []
-        self._fewest_possible = fewest_possible_bins(sizes, capacity)
 
     @property
     def packings(self) -> list[np.ndarray]:
         return [packing for _, packing in self._ranked]
 
+    def is_optimal(self) -> bool:
+        """Whether the fittest packing provably cannot do with fewer bins."""
+        return self.packings[0].max() < fewest_possible_bins(self._sizes, self._capacity)
+
     def admit(self, packing: np.ndarray) -> None:
         """Add a packing unless an equally fit one is there. Fewer bins are fitter, then more uneven fills."""
         fills = self._fills(packing)
@@ -42,14 +45,11 @@ class Island:
         """Start from best-fit decreasing, which the result thus never falls behind, and random tight packings."""
         self.admit(self._best_fit(np.full(len(self._sizes), -1)))
         for _ in range(population - 1):
-            if not self._is_optimal():
-                self.admit(self._tight_packing())
+            self.admit(self._tight_packing())
 
     def evolve(self, children: int, population: int) -> None:
-        """Breed children one by one, each in place of the least fit, until the bins cannot be fewer."""
+        """Breed children one by one, each in place of the least fit."""
         for _ in range(children):
-            if self._is_optimal():
-                break
             # Each parent is the fitter of two drawn at random.
             receiver, donor = self._random.integers(len(self._ranked), size=(2, 2)).min(axis=1)
             child = self.crossover(self._ranked[receiver][1], self._ranked[donor][1])
@@ -121,10 +121,6 @@ class Island:
         drawn = np.searchsorted(ends, self._random.random(self._random.integers(1, most + 1)) * ends[-1], "right")
         return np.bincount(drawn, minlength=len(weights))[: len(weights)] > 0
 
-    def _is_optimal(self) -> bool:
-        (n_bins, _), _ = self._ranked[0]
-        return n_bins <= self._fewest_possible
-
 
 def fewest_possible_bins(sizes: np.ndarray, capacity: int) -> int:
     """A number of bins that no packing can undercut: the bound L2 of Martello and Toth (1990).

@@ -133,9 +133,10 @@ def _run_epoch(packings: DataFrame, capacity: int, evolution: Evolution, epoch:
         island = Island(sizes, capacity, np.random.default_rng([evolution.seed, shard, home, epoch]))
         for packing in sorted((row.values.to_numpy() for row in group["packing"].drop_null()), key=bytes):
             island.admit(packing)
-        if not island.packings:
+        if epoch == 0:
             island.seed(evolution.population)
-        island.evolve(evolution.children, evolution.population)
+        if epoch == 0 or not island.is_optimal():
+            island.evolve(evolution.children, evolution.population)
         leaving = [*island.packings, island.packings[0]]
         return pa.table(
             {
