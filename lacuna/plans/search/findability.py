@@ -4,9 +4,9 @@ The search is modelled as follows. An entity matches as well as the item itself
 every word of the label, and its searchable texts hold every word of the description. Equally good
 matches are ordered by incoming links, then by stored search weight, then by id.
 
-Running that search for every item would pair up all items that share a popular word. Instead, each
-search is stood in for by its two rarest words, which nearly always decide its result, and the
-entities with such a pair of words are ranked once for all items that search by it.
+Running that search for every item would pair up all items that share a popular word. Instead, the two
+rarest words of a search find its candidates, all its words are then checked on those, and the matches
+are ranked once for all items that search by the same words.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +28,12 @@ from lacuna.workspace import materialize
 def search_findability(
     spark: SparkSession, data_dir: str, *, language: str = ENGLISH, page_size: int = SUGGESTIONS_SHOWN
 ) -> DataFrame:
-    """Estimate each item's place in a search for its own label and description.
+    """Give each item's place in a search for its own label and description.
 
-    There is one row per item with a term in ``language``. The true place is no worse than
-    ``estimated_place``, and no better than ``best_place``, which counts only the items ahead that
-    search for the very same words. ``worst_place`` is how far down any other weighting could put it.
-    An item is ``hard_to_reach`` if the estimate is beyond the first page, or if it has no word to
-    search for, in which case its places are null.
+    There is one row per item with a term in ``language``. Of rival labels or descriptions, the smallest
+    is the one that readers see and so search by. ``matches`` is the number of results, and hence how far
+    down another weighting could put the item. It is ``hard_to_reach`` if its ``place`` is beyond the first
+    page, or if it has no word to search for, in which case both numbers are null.
     """
     terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
     entities = materialize(_entities(terms, statements, language))
@@ -44,9 +43,9 @@ def search_findability(
     searches = materialize(_searches(items, index, popular))
     # Most searches hold a word that no other entity has, and need no ranking.
     contested, alone = searches.where("contested"), searches.where(~F.col("contested"))
-    ranked = _places(contested, _pair_holders(contested, index, popular), entities)
-    places = ranked.union(alone.select("entity", F.lit(1), F.lit(1), F.lit(1)))
-    hard_to_reach = F.coalesce(F.col("estimated_place") > page_size, F.lit(True))
+    ranked = _places(contested, _matches(contested.drop("entity").distinct(), index, popular), entities)
+    places = ranked.union(alone.select("entity", F.lit(1), F.lit(1)))
+    hard_to_reach = F.coalesce(F.col("place") > page_size, F.lit(True))
     return items.join(places, "entity", "left").withColumn("hard_to_reach", hard_to_reach)
 
 
@@ -80,18 +79,28 @@ def _index(facts: DataFrame) -> DataFrame:
 
 
 def _searches(items: DataFrame, index: DataFrame, popular: HotKeys) -> DataFrame:
-    """Per ``entity``: a hash of its whole ``search``, the two rarest tokens, and whether others have them."""
-    wanted = items.select("entity", F.sort_array(_tokens(F.col(LABEL), F.col(DESCRIPTION))).alias("tokens"))
-    wanted = wanted.select("entity", F.xxhash64("tokens").alias("search"), F.explode("tokens").alias("token"))
+    """Per ``entity``: its ``tokens``, rarest first, their hash as ``search``, and whether others have each of them."""
+    wanted = items.select("entity", F.explode(_tokens(F.col(LABEL), F.col(DESCRIPTION))).alias("token"))
     rarest_first = collect_ordered(F.col("token"), F.col("count"))
-    first, second = F.get(rarest_first, 0), F.get(rarest_first, 1)
     return (
         salted_join(wanted, index.groupBy("token").count(), ["token"], hot=popular)
-        .groupBy("entity", "search")
-        .agg(first.alias("first"), F.coalesce(second, first).alias("second"), (F.min("count") > 1).alias("contested"))
+        .groupBy("entity")
+        .agg(rarest_first.alias("tokens"), (F.min("count") > 1).alias("contested"))
+        .withColumn("search", F.xxhash64("tokens"))
     )
 
 
+def _matches(searches: DataFrame, index: DataFrame, popular: HotKeys) -> DataFrame:
+    """``search, entity`` for every entity that has all tokens of one of the distinct searches."""
+    first = F.get("tokens", 0)
+    searches = searches.withColumns({"first": first, "second": F.coalesce(F.get("tokens", 1), first)})
+    holders = materialize(_pair_holders(searches, index, popular))
+    candidates = salted_join(holders, searches, ["first", "second"])
+    needed = candidates.select("search", "entity", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
+    held = needed.join(index, ["entity", "token"], "left_semi").groupBy("search", "entity", "needed").count()
+    return held.where(F.col("count") == F.col("needed")).select("search", "entity")
+
+
 def _pair_holders(searches: DataFrame, index: DataFrame, popular: HotKeys) -> DataFrame:
     """``entity, first, second`` for every entity that has both tokens of a pair that is searched by.
 
@@ -106,17 +115,9 @@ def _pair_holders(searches: DataFrame, index: DataFrame, popular: HotKeys) -> Da
     return holders.select("entity", F.col("token").alias("first"), F.col("member").alias("second"))
 
 
-def _places(searches: DataFrame, holders: DataFrame, entities: DataFrame) -> DataFrame:
-    """Rank the holders of each pair and the items of each search, and read off every item's own places."""
-    pair = F.xxhash64(F.lit("pair"), "first", "second")
-    rivals = holders.select("entity", pair.alias("list")).union(searches.select("entity", "search"))
-    weighted = rivals.join(entities.select("entity", "incoming_links", "weight"), "entity", "left").fillna(0)
-    placed = with_places(weighted, ["list"], [F.desc("incoming_links"), F.desc("weight"), "entity"])
-    among_twins = placed.select("entity", F.col("list").alias("search"), F.col("list_place").alias("best_place"))
-    return (
-        searches.withColumn("list", pair)
-        .join(among_twins, ["entity", "search"])
-        .join(placed, ["entity", "list"])
-        .select("entity", "best_place", "list_place", "list_rows")
-        .withColumnsRenamed({"list_place": "estimated_place", "list_rows": "worst_place"})
-    )
+def _places(searches: DataFrame, matches: DataFrame, entities: DataFrame) -> DataFrame:
+    """Rank the matches of each search, and read off the ``place`` of every item among the ``matches`` of its own."""
+    weighted = matches.join(entities.select("entity", "incoming_links", "weight"), "entity", "left").fillna(0)
+    placed = with_places(weighted, ["search"], [F.desc("incoming_links"), F.desc("weight"), "entity"])
+    own = placed.join(searches, ["entity", "search"], "left_semi")
+    return own.select("entity", F.col("search_place").alias("place"), F.col("search_rows").alias("matches"))

@@ -8,6 +8,7 @@ import pytest
 from lacuna.plans.estimates.overviews import approx_language_reach, sampled_taxon_completeness
 from lacuna.plans.search.findability import search_findability
 from tests.awkward import awkward_tables
+from tests.builders import Tables
 from tests.comparison import assert_rows, query
 
 TRUE_SHARES = """
@@ -89,14 +90,15 @@ def places_by_searching(data_dir: str) -> dict[str, int | None]:
     return places
 
 
-def test_search_places_are_bounded_and_mostly_estimated_right(spark, data_dir):
-    places, rows = places_by_searching(data_dir), search_findability(spark, data_dir).collect()
-    assert sorted(row.entity for row in rows) == sorted(places)
-    for row in rows:
-        if places[row.entity] is None:
-            assert row.estimated_place is None and row.hard_to_reach
-        else:
-            assert row.best_place <= places[row.entity] <= row.worst_place
-            assert row.best_place <= row.estimated_place <= row.worst_place
-    assert sum(row.estimated_place == places[row.entity] for row in rows) >= 0.8 * len(rows)
-    assert sum(row.hard_to_reach == ((places[row.entity] or 11) > 10) for row in rows) >= 0.98 * len(rows)
+def test_search_places_equal_those_of_running_every_search(spark, data_dir):
+    expected = [(entity, place, place is None or place > 10) for entity, place in places_by_searching(data_dir).items()]
+    assert_rows(search_findability(spark, data_dir).select("entity", "place", "hard_to_reach"), expected)
+
+
+def test_a_rival_with_only_the_two_rarest_words_of_a_search_is_not_ahead(spark, tmp_path):
+    tables = Tables()
+    labels = ["hairy nosed wombat", "hairy nosed otter", "sea otter", "river otter", "hairy nosed river otter", "otter"]
+    for number, label in enumerate(labels, start=1):
+        tables.term(f"Q{number}", "label", label)
+    found = search_findability(spark, tables.write(tmp_path)).select("entity", "place", "matches")
+    assert_rows(found, [("Q1", 1, 1), ("Q2", 1, 2), ("Q3", 1, 1), ("Q4", 1, 2), ("Q5", 1, 1), ("Q6", 5, 5)])
