@@ -19,9 +19,6 @@ from lacuna.workspace import broadcast_if_small, materialize
 # Imaginary examples of no class that are added to every clue, so that a rare clue is never certain.
 SMOOTHING = 2
 
-# A clue speaks for a class only if it points there this often, and hence for ten classes at most.
-MIN_PRECISION = 0.1
-
 
 def missing_class_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a class for every entity that has none, and for held-out ones to show how often that is right.
@@ -37,7 +34,7 @@ def missing_class_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = materialize(_clues_per_fact(terms, statements).join(entities, "entity"))
     clue = F.explode("clues").alias("clue")
 
-    model = _train(facts.where(trains).select(clue, class_id), priors)
+    model = materialize(_train(facts.where(trains).select(clue, class_id), priors))
     predictions = _predict(facts.where(~trains).select("entity", clue), model)
     commonest = priors.agg(_likeliest(F.col("prior"))).scalar()
     prediction = F.coalesce("prediction", commonest).alias("prediction")
@@ -68,22 +65,32 @@ def _train(examples: DataFrame, priors: DataFrame) -> DataFrame:
     counts = materialize(examples.groupBy("clue", "class_id").agg(F.count("*").alias("hits")))
     totals = counts.groupBy("clue").agg((F.sum("hits") + SMOOTHING).alias("seen"))
     precision, prior = F.col("hits") / F.col("seen"), F.col("prior")
-    telling = counts.join(totals, "clue").where(precision >= MIN_PRECISION).join(priors, "class_id")
+    telling = counts.join(totals, "clue").join(priors, "class_id")
     # Decimals add up to the same sum in any order, so ties fall the same way in every run.
     evidence = (F.log1p(-prior) - F.log1p(-precision)).cast("decimal(8, 6)")
     return telling.where(precision > prior).select("clue", "class_id", "prior", evidence.alias("evidence"))
 
 
 def _predict(clues: DataFrame, model: DataFrame) -> DataFrame:
-    """``entity, prediction``. The confidence is the class's share of all evidence; priors weigh 1 in all."""
+    """``entity, prediction``. The confidence is the class's share of all evidence; priors weigh 1 in all.
+
+    A clue may speak for any number of classes, so entities with the same telling clues are scored only once.
+    """
+    hot = find_hot_keys(clues, ["clue"])
+    telling = salted_join(clues.distinct(), model.select("clue").distinct(), ["clue"], "left_semi", hot=hot)
+    telling = materialize(telling)
+    digest = make_record(low=F.bit_xor("clue"), high=F.bit_xor(F.xxhash64("clue")))
+    sets = materialize(telling.groupBy("entity").agg(digest.alias("clue_set")))
+    distinct = telling.join(sets.groupBy("clue_set").agg(F.min("entity").alias("entity")), "entity")
     votes = (
-        salted_join(clues.distinct(), model, ["clue"], hot=find_hot_keys(clues, ["clue"]))
-        .groupBy("entity", "class_id", "prior")
+        salted_join(distinct, model, ["clue"], hot=hot)
+        .groupBy("clue_set", "class_id", "prior")
         .agg(F.sum("evidence").alias("evidence"))
     )
     best = _likeliest(F.col("evidence") + F.col("prior"))
     confidence = F.least(best["confidence"] / (F.sum("evidence") + 1), F.lit(1.0))
-    return votes.groupBy("entity").agg(best.withField("confidence", confidence).alias("prediction"))
+    predictions = votes.groupBy("clue_set").agg(best.withField("confidence", confidence).alias("prediction"))
+    return salted_join(sets, predictions, ["clue_set"]).drop("clue_set")
 
 
 def _likeliest(score: Column) -> Column:

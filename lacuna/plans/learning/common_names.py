@@ -59,9 +59,5 @@ def _features(terms: DataFrame, statements: DataFrame, class_id: str, language:
 
 
 def _variety(code: Column) -> Column:
-    """Aggregate: roughly how many different languages or properties there are, on a log scale.
-
-    Each code sets one of 64 bits. That ignores repeats as a set would, at a fraction of the cost.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(code))
-    return F.log1p(F.bit_count(F.bit_or(F.when(code.isNotNull(), bit).otherwise(0))))
+    """Aggregate: how many different languages or properties there are, on a log scale. Both are few."""
+    return F.log1p(F.size(F.collect_set(code)))

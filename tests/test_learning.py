@@ -107,3 +107,14 @@ def test_a_single_pattern_and_a_single_outcome_need_no_model(spark, tmp_path):
 @pytest.mark.parametrize("job", [missing_class_prediction, common_name_propensity, language_coverage_clusters])
 def test_empty_input_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_weak_clues_add_up_for_one_of_many_small_classes(spark, tmp_path):
+    tables = Tables()
+    for number in range(100):
+        tables.item(f"Q{number}1", TAXON, description="species")
+    # Either word points at each of its thirteen classes in under a tenth of the cases.
+    for number, description in enumerate(["old"] * 12 + ["tool"] * 12 + ["old tool"]):
+        tables.item(f"Q{number}2", f"Q{900 + number}", description=description)
+    tables.item("Q5", "Q924", description="old tool")
+    assert missing_class_prediction(spark, tables.write(tmp_path)).first().predicted_class == "Q924"
