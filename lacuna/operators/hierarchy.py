@@ -1,49 +1,51 @@
 """Following parent links to any depth, through several parents and through loops.
 
 ``edges`` has the columns ``source, target`` and leads from a node to its parent.
+
+Every pass doubles the distance covered and writes about one row per node, so a chain of n links costs
+some n log n rows. Most nodes have one parent, and nothing but such jumps is stored for them. Ancestors
+are listed one by one only for a *fork*, which has several parents, and for one node of each plain loop.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
 from lacuna.workspace import materialize
 
-# Doubling finds a path once per node at its middle, so it pays only while there are this few on average.
+# Doubling finds a walk once per node at its middle, so it pays only while there are this few walks per edge.
 MAX_DOUBLING_WIDTH = 8
 
 
+class _Ancestry(NamedTuple):
+    """A hierarchy as trees of single-parent links, each hanging from a *top*: a root, a fork or a node of a loop.
+
+    ``tops`` has ``node, top, steps_up`` for the nodes with one parent; the steps are null if the top is
+    on a loop without forks. ``jumps[k]`` has ``node, above`` for 2 ** k steps within a tree. ``paths`` has
+    ``top, node, steps`` for all ancestors of the tops.
+    """
+
+    tops: DataFrame
+    jumps: list[DataFrame]
+    paths: DataFrame
+
+    def on_loops(self) -> DataFrame:
+        """The ``paths``, with ``steps_up``, to the nodes that their own top leads back to."""
+        placed = self.paths.join(self.tops.withColumnRenamed("top", "own_top"), "node", "left")
+        placed = placed.withColumn("steps_up", F.when(F.isnull("own_top"), 0).otherwise(F.col("steps_up")))
+        return placed.where(F.col("top") == F.coalesce("own_top", "node")).drop("own_top")
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """``source, target, steps`` for every node that a source can reach, itself included at 0 steps.
 
-    Each pass appends all known paths to the longest ones, which doubles the depth covered, so a
-    chain of a thousand links takes ten passes. Where paths fan out widely, a pass appends only one
-    step. Both join sides are stored tables, which lets adaptive execution split the partition of a
-    node that most paths lead through.
+    This lists all pairs, and is for small graphs such as that of the fallback languages.
     """
-    ends = F.stack(F.lit(2), "source", F.lit(0), "target", F.lit(1)).alias("target", "steps")
-    paths, depth = edges.select("source", ends), 1
-    while True:
-        paths = materialize(paths.groupBy("source", "target").agg(F.min("steps").alias("steps")))
-        longest = paths.where(F.col("steps") == depth).select("source", F.col("target").alias("via"))
-        n_longest, n_sources = longest.agg(F.count("*"), F.approx_count_distinct("source", rsd=0.2)).first()
-        if n_longest == 0:
-            return paths
-        stride = depth if n_longest <= MAX_DOUBLING_WIDTH * n_sources else 1
-        onward = paths.where(F.col("steps").between(1, stride)).withColumnRenamed("source", "via")
-        longer = longest.join(onward, "via").select("source", "target", F.col("steps") + depth)
-        paths, depth = paths.union(longer), depth + stride
-
-
-def inner_edges(edges: DataFrame) -> DataFrame:
-    """The edges that start at a node with children.
-
-    Most nodes of a hierarchy are leaves. Computing paths for the inner nodes only, and starting
-    each leaf at its parents, keeps the table of paths small.
-    """
-    parents = edges.select(F.col("target").alias("source")).distinct()
-    return edges.distinct().join(parents, "source", "left_semi")
+    onward = _extend_paths(edges, edges).where(F.col("source") != F.col("target"))
+    return onward.union(edges.select("source", "source", F.lit(0)).distinct())
 
 
 def loops(edges: DataFrame) -> DataFrame:
@@ -52,65 +54,119 @@ def loops(edges: DataFrame) -> DataFrame:
     ``steps`` is the length of the shortest way back. Nodes that all reach one another share the
     smallest of their ids as ``loop_id``.
     """
-    edges = materialize(inner_edges(edges))
-    paths = shortest_paths(edges)
-    away = stack(paths.where(F.col("steps") > 1), edges.withColumn("steps", F.lit(1)))
-    circles = away.join(paths.toDF("target", "source", "steps_back"), ["source", "target"])
-    return circles.groupBy(F.col("source").alias("node")).agg(
-        F.min(F.least("source", "target")).alias("loop_id"), F.min(F.col("steps") + F.col("steps_back")).alias("steps")
-    )
-
+    ancestry = _ancestry(materialize(_inner_edges(edges.distinct())))
+    members = materialize(ancestry.on_loops())
+    per_top = members.groupBy("top").agg(F.min("node").alias("smallest"), F.max("steps").alias("circuit"))
+    between_tops = ancestry.paths.join(per_top.select(F.col("top").alias("node"), "smallest"), "node")
+    mutual = between_tops.join(ancestry.paths.toDF("node", "top", "steps"), ["top", "node"], "left_semi")
+    named = per_top.join(mutual.groupBy("top").agg(F.min("smallest").alias("loop_id")), "top")
+    way_back = F.coalesce(F.col("steps") + F.col("steps_up"), "circuit")
+    return salted_join(members, named, ["top"]).select("node", "loop_id", way_back.alias("steps"))
 
-def climb(rows: DataFrame, paths: DataFrame) -> DataFrame:
-    """Repeat each row for its ``node`` and for every node above it, as ``ancestor`` and ``steps``."""
-    reached = salted_join(rows, paths.toDF("node", "ancestor", "steps"), ["node"], "left")
-    return reached.withColumn("ancestor", F.coalesce("ancestor", "node")).fillna({"steps": 0})
 
+def sum_below(weights: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each ``node``, the sums of the other columns of ``weights`` over itself and all that reach it.
 
-def count_below(links: DataFrame, flags: DataFrame, edges: DataFrame, *, count_self: bool) -> DataFrame:
-    """Count the distinct entities that hang at or below each node.
+    Loops and several paths count no node twice. Within a tree the sums are passed up by doubling, and
+    beyond its top the whole tree counts as one weight.
+    """
+    ancestry = _ancestry(materialize(edges.distinct()))
 
-    ``links`` has distinct ``entity, node`` rows. ``flags`` lists the entities to count, with boolean
-    ``has_<field>`` columns. Returns ``ancestor``, the ``direct`` and the ``total`` number of entities,
-    and a ``with_<field>`` per flag. ``count_self`` says whether an entity counts below itself, as it
-    would in a loop.
+    def totals(rows: DataFrame, node: Column) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in weights.columns if name != "node"]
+        return rows.withColumn("node", node).groupBy("node").agg(*sums)
 
-    An entity with a single link reaches no node twice, so all such entities climb as one count per
-    node. Only the others, and those that must not meet themselves, climb under their own id.
-    """
-    flag_names = [name for name in flags.columns if name != "entity"]
-    mentions = links if count_self else stack(links, edges.select(F.col("target").alias("entity")))
-    traced = mentions.groupBy("entity").agg(F.when(F.count("*") > 1, F.col("entity")).alias("traced"))
-    cohorts = links.join(flags.join(traced, "entity"), "entity").groupBy("node", "traced", *flag_names).count()
-    reached = climb(materialize(cohorts), shortest_paths(edges if count_self else inner_edges(edges)))
-    if not count_self:
-        reached = reached.where(~F.col("traced").eqNullSafe(F.col("ancestor")))
-    once = reached.groupBy("ancestor", "traced", *flag_names).agg(
-        F.when(F.col("traced").isNull(), F.sum("count")).otherwise(1).alias("total"),
-        F.sum(F.when(F.col("steps") == 0, F.col("count")).otherwise(0)).alias("direct"),
-    )
-    flagged = [
-        F.sum(F.when(F.col(flag), F.col("total")).otherwise(0)).alias(flag.replace("has_", "with_", 1))
-        for flag in flag_names
-    ]
-    return once.groupBy("ancestor").agg(F.sum("direct").alias("direct"), F.sum("total").alias("total"), *flagged)
+    within_tree = weights
+    for jumps in ancestry.jumps:
+        here_and_above = F.explode(F.array_compact(F.array("node", "above")))
+        within_tree = totals(within_tree.join(jumps, "node", "left"), here_and_above)
+    trees = totals(weights.join(ancestry.tops, "node", "left"), F.coalesce("top", "node"))
+    from_trees = ancestry.paths.join(trees.withColumnRenamed("node", "top"), "top").select(*weights.columns)
+    # A node on a loop is reached by the whole of its own tree, which includes the part below it.
+    off_loops = within_tree.join(ancestry.on_loops(), "node", "left_anti")
+    return totals(off_loops.unionByName(from_trees), F.col("node"))
 
 
 def nearest_marked(edges: DataFrame, marked: DataFrame) -> DataFrame:
     """``source, steps`` and the row of ``marked`` that each unmarked node reaches in the fewest steps.
 
     ``marked`` has one row per node, in a first column called ``ancestor``. Ties go to the smallest id.
+    The marks spread downwards, and a node keeps only the first one to arrive.
+    """
+    downward = edges.distinct().select(F.col("target").alias("source"), F.col("source").alias("target"))
+    downward = materialize(downward.join(marked.select(F.col("ancestor").alias("target")), "target", "left_anti"))
+    from_marks = downward.join(marked.select(F.col("ancestor").alias("source")), "source", "left_semi")
+    nearest = _extend_paths(from_marks, downward, nearest_only=True).toDF("ancestor", "source", "steps")
+    return salted_join(nearest, marked, ["ancestor"])
+
+
+def _inner_edges(edges: DataFrame) -> DataFrame:
+    """The edges that start at a node with children. No path leads through any other."""
+    return edges.join(edges.select(F.col("target").alias("source")).distinct(), "source", "left_semi")
+
+
+def _ancestry(edges: DataFrame) -> _Ancestry:
+    """Take stored, distinct edges apart by pointer jumping.
+
+    A jump remembers the smallest node that it passes. If that of the next jump is the same, the two have
+    gone round a loop, and that node becomes its top.
     """
-    details = marked.columns
-
-    def nearest(options: DataFrame) -> DataFrame:
-        best = options.groupBy("source").agg(F.min(F.struct("steps", *details)).alias("best"))
-        return best.select("source", "best.*")
-
-    # No path needs to go on beyond a marked node, and cutting them there keeps most of them short.
-    at_mark = marked.withColumns({"source": F.col("ancestor"), "steps": F.lit(0)})
-    open_edges = materialize(edges.distinct().join(at_mark, "source", "left_anti"))
-    paths = shortest_paths(inner_edges(open_edges)).withColumnRenamed("target", "ancestor")
-    from_parents = stack(at_mark, nearest(salted_join(paths, marked, ["ancestor"])))
-    one_step_down = from_parents.withColumnRenamed("source", "target").withColumn("steps", F.col("steps") + 1)
-    return nearest(salted_join(open_edges, one_step_down, ["target"]))
+    forks = edges.groupBy("source").count().where(F.col("count") > 1).select("source")
+    single = edges.join(forks, "source", "left_anti")
+    climbing = single.select("source", "target", F.lit(1), "target", F.lit(False))
+    climbing = materialize(climbing.toDF("node", "above", "steps", "smallest", "at_top"))
+    arrived, jumps = climbing.limit(0), [climbing.select("node", "above")]
+    while not climbing.isEmpty():
+        onward = stack(climbing, arrived).select(F.col("node").alias("above"), F.struct("*").alias("next"))
+        stays, circles = F.isnull("next"), ~F.col("next.at_top") & (F.col("smallest") == F.col("next.smallest"))
+        doubled = climbing.join(onward, "above", "left").select(
+            "node",
+            F.when(circles, F.col("smallest")).otherwise(F.coalesce("next.above", "above")).alias("above"),
+            F.when(stays, F.col("steps")).when(~circles, F.col("steps") + F.col("next.steps")).alias("steps"),
+            F.least("smallest", "next.smallest").alias("smallest"),
+            (stays | circles | F.col("next.at_top")).alias("at_top"),
+        )
+        doubled = materialize(doubled)
+        jumps.append(doubled.where(F.col("steps") == 2 ** len(jumps)).select("node", "above"))
+        climbing, arrived = doubled.where(~F.col("at_top")), arrived.union(doubled.where("at_top"))
+
+    tops = arrived.select("node", F.col("above").alias("top"), F.col("steps").alias("steps_up"))
+    traced = forks.union(tops.where(F.col("node") == F.col("top")).select("node"))
+    paths = _extend_paths(edges.join(traced, "source", "left_semi"), _inner_edges(edges))
+    return _Ancestry(tops, jumps, paths.toDF("top", "node", "steps"))
+
+
+def _extend_paths(first_steps: DataFrame, edges: DataFrame, *, nearest_only: bool = False) -> DataFrame:
+    """``source, target, steps`` for the shortest paths that begin with one of ``first_steps`` and go on along edges.
+
+    With ``nearest_only``, a target keeps just its shortest path, from the smallest source. Each pass appends
+    walks of a fixed length to the latest paths, and to themselves, which doubles that length for the next.
+    It writes only those walks and the new paths. Both join sides are stored tables, which lets adaptive
+    execution split the partition of a node that most paths lead through.
+    """
+    is_walk, steps = F.col("is_walk"), F.col("steps")
+
+    def shortest(rows: DataFrame) -> DataFrame:
+        if not nearest_only:
+            return rows.groupBy("source", "target", "is_walk").agg(F.min("steps").alias("steps"))
+        rivals = rows.groupBy("target", "is_walk", F.when(is_walk, F.col("source")))
+        best = rivals.agg(F.min(F.struct("steps", "source")).alias("best"))
+        return best.select("best.source", "target", "is_walk", "best.steps")
+
+    start = stack(first_steps.withColumn("is_walk", F.lit(False)), edges.withColumn("is_walk", F.lit(True)))
+    written = materialize(shortest(start.withColumn("steps", F.lit(1))))
+    paths, walks, depth, stride, walk_counts = written.where(~is_walk), written.where(is_walk), 1, 1, []
+    while True:
+        n_walks, longest = written.agg(F.count_if(is_walk), F.max(F.when(~is_walk, steps))).first()
+        if longest != depth:
+            return paths.select("source", "target", "steps")
+        walk_counts.append(n_walks)
+        doubles = max(walk_counts) <= MAX_DOUBLING_WIDTH * walk_counts[0]
+        latest = paths.where(steps > depth - stride)
+        heads = (latest.union(walks) if doubles else latest).withColumnRenamed("target", "via")
+        longer = heads.join(walks.select(F.col("source").alias("via"), "target"), "via")
+        longer = longer.select("source", "target", "is_walk", steps + stride)
+        written = materialize(shortest(paths.union(longer)).where(is_walk | (steps > depth)))
+        paths, depth = paths.union(written.where(~is_walk)), depth + stride
+        if doubles:
+            walks, stride = written.where(is_walk), 2 * stride

@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.functions.aggregates import make_record
-from lacuna.operators.facts import common_name_facts, taxon_flags
-from lacuna.operators.hierarchy import count_below, loops, nearest_marked
+from lacuna.operators.facts import TAXON_FIELDS, common_name_facts, taxon_flags
+from lacuna.operators.hierarchy import loops, nearest_marked, sum_below
 from lacuna.operators.labels import with_label_flag
 from lacuna.operators.patterns import class_memberships, instances_of, one_of, property_edges, stated_values
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import ENGLISH, P_PARENT_TAXON, P_SUBCLASS_OF, TAXON
+from lacuna.workspace import materialize
+
+# The two kinds of nodes in the class hierarchy.
+_CLASS, _MEMBER = "class ", "member "
 
 
 def class_sizes_with_subclasses(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
@@ -21,10 +25,22 @@ def class_sizes_with_subclasses(spark: SparkSession, data_dir: str, *, language:
     twice.
     """
     statements = read_statements(spark, data_dir)
-    memberships = class_memberships(statements).toDF("entity", "node")
-    flags = with_label_flag(memberships.select("entity").distinct(), read_terms(spark, data_dir), language)
-    counts = count_below(memberships, flags, property_edges(statements, P_SUBCLASS_OF), count_self=True)
-    return counts.toDF("class_id", "direct_members", "all_members", "labelled_members")
+    memberships = materialize(class_memberships(statements))
+    # Members of one class weigh on that class. Any other is a node of its own, apart from a class with its id.
+    own_node = F.when(F.count("*") == 1, _node(_CLASS, F.min("class_id"))).otherwise(_node(_MEMBER, "entity"))
+    members = memberships.groupBy("entity").agg(own_node.alias("node"))
+    members = materialize(with_label_flag(members, read_terms(spark, data_dir), language))
+    weights = members.groupBy("node").agg(F.count("*").alias("members"), F.count_if("has_label").alias("labelled"))
+
+    subclasses = property_edges(statements, P_SUBCLASS_OF).select(_node(_CLASS, "source"), _node(_CLASS, "target"))
+    in_several = memberships.join(members.where(F.col("node").startswith(_MEMBER)), "entity")
+    edges = subclasses.union(in_several.select("node", _node(_CLASS, "class_id"))).toDF("source", "target")
+    totals = sum_below(weights, edges).where(F.col("node").startswith(_CLASS))
+    classes = totals.withColumn("class_id", F.substr("node", F.lit(len(_CLASS) + 1)))
+    sized = classes.join(memberships.groupBy("class_id").count(), "class_id", "left").fillna({"count": 0})
+    return sized.select("class_id", "count", "members", "labelled").toDF(
+        "class_id", "direct_members", "all_members", "labelled_members"
+    )
 
 
 def clade_completeness(
@@ -37,9 +53,13 @@ def clade_completeness(
     """
     statements = read_statements(spark, data_dir)
     flags = taxon_flags(read_terms(spark, data_dir), statements, class_id, language)
-    edges = property_edges(statements, P_PARENT_TAXON)
-    counts = count_below(edges.distinct().toDF("entity", "node"), flags, edges, count_self=False)
-    return counts.drop("direct").withColumnRenamed("total", "descendants")
+    counts = {"descendants": F.lit(1), **{f"with_{field}": F.col(f"has_{field}") for field in TAXON_FIELDS}}
+    own = flags.select(F.col("entity").alias("node"), *(one.cast("bigint").alias(name) for name, one in counts.items()))
+    own = materialize(own)
+    with_itself = sum_below(own, property_edges(statements, P_PARENT_TAXON))
+    signed = with_itself.union(own.select("node", *(-F.col(name) for name in counts)))
+    below = signed.groupBy(F.col("node").alias("ancestor")).agg(*(F.sum(name).alias(name) for name in counts))
+    return below.where(F.col("descendants") > 0)
 
 
 def nearest_named_ancestor(
@@ -51,6 +71,7 @@ def nearest_named_ancestor(
     """
     statements = read_statements(spark, data_dir)
     named = common_name_facts(statements, language).groupBy("entity").agg(F.min("value").alias("common_name"))
+    named = materialize(named)
     nearest = nearest_marked(property_edges(statements, P_PARENT_TAXON), named.toDF("ancestor", "common_name"))
     unnamed = instances_of(statements, class_id).join(named, "entity", "left_anti")
     found = nearest.select(F.col("source").alias("entity"), "ancestor", "steps", "common_name")
@@ -68,3 +89,7 @@ def hierarchy_loops(
     return found.select("node.property", "node.id", "loop_id.id", "steps").toDF(
         "property", "entity", "loop_id", "loop_length"
     )
+
+
+def _node(kind: str, entity: Column | str) -> Column:
+    return F.concat(F.lit(kind), entity)

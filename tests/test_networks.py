@@ -1,12 +1,15 @@
 """Graph algorithms against plain Python versions, on shapes that break naive ones."""
 
 from collections import Counter, defaultdict
+from math import log2
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
+from lacuna.operators import hierarchy
 from lacuna.operators.components import connected_components, undirected
-from lacuna.operators.hierarchy import shortest_paths
+from lacuna.operators.hierarchy import loops, nearest_marked, shortest_paths, sum_below
 from lacuna.operators.pagerank import pagerank
 from lacuna.plans.network.hierarchies import clade_completeness, nearest_named_ancestor
 from lacuna.plans.network.links import entity_link_weight
@@ -57,6 +60,71 @@ def test_paths_are_shortest(spark, edges):
     assert_rows(shortest_paths(as_table(spark, edges + LOOP)), expected)
 
 
+# Plain loops of several lengths under long tails, a loop with a fork, and sparse and dense tangles.
+KNOTS = [
+    *LOOP,
+    *HUBS,
+    *((f"ring{size}-{at}", f"ring{size}-{(at + 1) % size}") for size in (2, 4, 7, 8) for at in range(size)),
+    *((f"a{at}", f"a{at + 1}") for at in range(11)),
+    *[("a11", "ring4-2"), ("z", "a3"), ("z", "a9"), ("ring7-3", "a5"), ("leaf3", "ring8-5")],
+    *tangle(4),
+    *((f"d{source}", f"d{target}") for source, target in tangle(5, 40, 200)),
+]
+
+
+def test_sums_count_each_node_once_under_everything_it_reaches(spark):
+    weights = {node: number for number, node in enumerate(sorted({node for edge in KNOTS for node in edge}))}
+    expected = Counter()
+    for node, weight in weights.items():
+        expected.update(dict.fromkeys(distances_from(node, KNOTS), weight))
+    table = spark.createDataFrame(list(weights.items()), "node string, weight long")
+    assert_rows(sum_below(table, as_table(spark, KNOTS * 2)), expected.items())
+
+
+def test_loops_are_named_by_their_smallest_node_and_measured_from_each(spark):
+    reach = {node: distances_from(node, KNOTS) for edge in KNOTS for node in edge}
+    expected = [
+        (node, min(other for other in reach[node] if node in reach[other]), 1 + min(ways_back))
+        for node in reach
+        if (ways_back := [reach[parent][node] for child, parent in KNOTS if child == node and node in reach[parent]])
+    ]
+    assert_rows(loops(as_table(spark, KNOTS)), expected)
+
+
+def test_the_nearest_mark_arrives_first(spark):
+    marks = ["ring4-0", "ring8-1", "sink", "n3", "n11", "dn5", "dn6"]
+    expected = []
+    for node in {source for source, _ in KNOTS} - set(marks):
+        if options := [(steps, mark) for mark, steps in distances_from(node, KNOTS).items() if mark in marks]:
+            expected.append((node, *min(options)))
+    nearest = nearest_marked(as_table(spark, KNOTS), spark.createDataFrame(zip(marks), "ancestor string"))
+    assert_rows(nearest.select("source", "steps", "ancestor"), expected)
+
+
+def test_a_very_long_chain_or_loop_writes_about_n_log_n_rows(spark, monkeypatch):
+    n, written = 5_000, []
+
+    def store_and_note(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    def assert_cheap(result, expected):
+        assert_rows(result, expected)
+        stored = sum(pq.read_metadata(file).num_rows for table in written for file in table.inputFiles())
+        # There are two runs of doubling, each with a few tables besides its passes.
+        assert stored < 2 * n * (log2(n) + 4)
+        written.clear()
+
+    monkeypatch.setattr(hierarchy, "materialize", store_and_note)
+    nodes = spark.range(n)
+    chain, ring = (nodes.selectExpr("id AS source", f"(id + 1) % {end} AS target") for end in (2 * n, n))
+    sums = sum_below(nodes.selectExpr("id AS node", "1 AS weight"), chain)
+    assert_cheap(sums, [(node, min(node + 1, n)) for node in range(n + 1)])
+    nearest = nearest_marked(chain, spark.range(n, n + 1).toDF("ancestor"))
+    assert_cheap(nearest, [(n, node, n - node) for node in range(n)])
+    assert_cheap(loops(ring), [(node, 0, n) for node in range(n)])
+
+
 def test_components_follow_links_both_ways(spark):
     edges = [(source, target) for source, target in CHAIN + LOOP + HUBS + tangle(2) if source != target]
     both_ways = edges + [edge[::-1] for edge in edges]
