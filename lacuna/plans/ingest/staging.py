@@ -7,7 +7,7 @@ from lacuna.operators.profiles import extract_profiles, term_rollup
 from lacuna.operators.reshaping import stack
 from lacuna.sources import schemas
 from lacuna.sources.catalog import ExternalTable
-from lacuna.sources.delimited import drop_header_rows, read_tsv, write_raw_tsv
+from lacuna.sources.delimited import drop_header_rows, read_large_tsv, write_raw_tsv
 from lacuna.sources.snapshots import write_snapshot
 from lacuna.sources.tables import read_staged, read_terms
 from lacuna.vocabulary import ENGLISH
@@ -35,7 +35,7 @@ def load_staging_tables(
     for kind, (files, schema, comment) in deliveries.items():
         path = output_path(spark, output_dir, f"staging_{kind}")
         table = ExternalTable(spark, table_prefix + kind, schema, path, comment)
-        delivered = drop_header_rows(read_tsv(spark, files, schema, null="", header=False), "entity")
+        delivered = drop_header_rows(read_large_tsv(spark, files, schema, null=""), "entity")
         table.drop()
         table.create()
         table.replace_rows(delivered)

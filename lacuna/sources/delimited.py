@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lacuna.functions.text import null_if_in
+from lacuna.sources.split_records import read_records
 
 # How each dialect spells a missing value.
 QUOTED_NULL_TOKENS = ("", "NA")
@@ -52,6 +53,13 @@ def read_tsv(
     )
 
 
+def read_large_tsv(spark: SparkSession, path: str, schema: StructType, *, null: str = "NA") -> DataFrame:
+    """The rows of ``read_tsv``, headers included, with a single large file split among many tasks."""
+    options = {name: str(value) for name, value in _TSV_OPTIONS.items() if name not in ("lineSep", "header")}
+    row = F.from_csv("record", schema.toDDL(), {**options, "escape": '"', "nullValue": null})
+    return read_records(spark, path).where(F.col("record") != "").select(F.inline(F.array(row)))
+
+
 def write_raw_tsv(rows: DataFrame, path: str) -> None:
     """Write gzipped raw text files with a header each, in place of earlier output.
 
@@ -80,8 +88,16 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain or gzipped text files as one ``line_text`` per line."""
-    return spark.read.text(path, lineSep="\n").toDF("line_text")
+    """Read plain or gzipped text files as one ``line_text`` per line.
+
+    A gzipped file cannot be split, so its task only unzips it and deals the lines out to all others.
+    """
+    lines = spark.read.text(path, lineSep="\n").toDF("line_text")
+    if not any(name.endswith(".gz") for name in lines.inputFiles()):
+        return lines
+    dealt = lines.withColumn("serial", F.monotonically_increasing_id()).repartition("serial")
+    # Without a generator in between, the optimizer would move later filters, and their parsing, into that one task.
+    return dealt.select(F.explode(F.array("line_text")).alias("line_text"))
 
 
 def drop_noise_lines(lines: DataFrame, markers: Iterable[str] = LOG_MARKERS) -> DataFrame:

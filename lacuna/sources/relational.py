@@ -1,14 +1,25 @@
-"""Reading a large source table in parallel ranges of a numeric key."""
+"""Reading a large source table in parallel ranges of a numeric key.
 
-from collections.abc import Mapping
+Ranges are cut at quantiles of the key and not at equal distances, so gaps in the ids leave none empty.
+"""
+
+from bisect import bisect_right
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The smallest key, the largest key and the number of rows in one stretch of keys.
+Bucket = tuple[int, int, int]
+
+_BUCKETS_PER_QUERY = 1_024
+
+# A cut may be off by this share of a range.
+_TOLERANCE = 0.02
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -28,33 +39,61 @@ class JdbcTable:
         from running in the database.
         """
         properties = {"fetchsize": "10000", **self.properties}
-        limits = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {self.table}) key_limits"
-        low, high = spark.read.jdbc(self.url, limits, properties=properties).first()
-        rows = spark.read.option("customSchema", schema.toDDL()).jdbc(
-            self.url, self.table, predicates=key_ranges(key, low, high, ranges), properties=properties
-        )
-        return rows.select(*schema.names)
+
+        def ask(query: str) -> list[Bucket]:
+            rows = spark.read.jdbc(self.url, f"({query}) key_counts", properties=properties).dropna().collect()
+            return [tuple(map(int, row)) for row in rows]
+
+        predicates = key_ranges(key, histogram_cuts(ask, self.table, key, ranges))
+        reader = spark.read.option("customSchema", schema.toDDL())
+        return reader.jdbc(self.url, self.table, predicates=predicates, properties=properties).select(*schema.names)
 
 
 def scan_in_ranges(table: DataFrame, key: str, ranges: int) -> DataFrame:
     """Read a file copy of a source table range by range; each scan skips the other ranges' row groups."""
-    low, high = table.agg(F.min(key), F.max(key)).first()
-    return reduce(DataFrame.union, map(table.where, key_ranges(key, low, high, ranges)))
+    cuts = table.approxQuantile(key, _shares(ranges), _TOLERANCE / ranges)
+    return reduce(DataFrame.union, map(table.where, key_ranges(key, list(map(int, cuts)))))
 
 
-def key_ranges(key: str, low: int | None, high: int | None, ranges: int) -> list[str]:
-    """SQL conditions that cut ``low..high`` into ``ranges`` parts of equal width.
+def histogram_cuts(ask: Callable[[str], list[Bucket]], table: str, key: str, ranges: int) -> list[int]:
+    """The keys that cut a table into ``ranges`` parts of nearly equal size, from counts that the database makes.
 
-    The outer parts are open-ended and the first takes null keys, so every row meets exactly one
-    condition even if the table has grown since its limits were read.
+    ``ask`` runs an SQL query. A bucket that a cut falls into is counted again in finer ones until it is small.
     """
-    if ranges < 1:
-        raise ValueError(f"ranges must be at least 1, not {ranges}")
-    if low is None or ranges == 1:
+    shares = _shares(ranges)
+    counts = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key, COUNT({key}) AS n_rows"
+    buckets = ask(f"{counts} FROM {table}")
+    while buckets:
+        ends = list(accumulate(n_rows for _, _, n_rows in buckets))
+        hit = [buckets[bisect_right(ends, share * ends[-1])] for share in shares]
+        small = _TOLERANCE * ends[-1] / ranges
+        coarse = [(low, high, n_rows) for low, high, n_rows in hit if low < high and n_rows > small]
+        if not coarse:
+            return [low for low, _, _ in hit]
+        low, high, _ = coarse[0]
+        slot = f"FLOOR(({key} - ({max(low, min(high, 0))})) / {(high - low) // _BUCKETS_PER_QUERY + 1})"
+        slotted = f"SELECT {key}, {slot} AS key_slot FROM {table} WHERE {key} BETWEEN {low} AND {high}"
+        buckets.remove(coarse[0])
+        buckets = sorted(buckets + ask(f"{counts} FROM ({slotted}) slotted GROUP BY key_slot"))
+    return []
+
+
+def key_ranges(key: str, cuts: Sequence[int]) -> list[str]:
+    """SQL conditions for the ranges between ascending ``cuts``.
+
+    The outer ranges are open-ended and the first takes null keys, so every row meets exactly one
+    condition even if the table has grown since the cuts were chosen.
+    """
+    if not cuts:
         return ["1 = 1"]
-    cuts = [low + (high - low + 1) * part // ranges for part in range(1, ranges)]
     return [
         f"({key} < {cuts[0]} OR {key} IS NULL)",
         *(f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)),
         f"{key} >= {cuts[-1]}",
     ]
+
+
+def _shares(ranges: int) -> list[float]:
+    if ranges < 1:
+        raise ValueError(f"ranges must be at least 1, not {ranges}")
+    return [part / ranges for part in range(1, ranges)]

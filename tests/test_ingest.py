@@ -1,16 +1,20 @@
 """Imports, staging loads and exports: their side effects, and running them twice."""
 
+import gzip
 import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lacuna.plans.ingest.saved_files import export_noise_removal, snapshot_export_files
 from lacuna.plans.ingest.staging import load_staging_tables, staged_entity_profiles, term_rollup_export
 from lacuna.plans.ingest.terms import english_term_scan, term_partition_recovery, term_table_import
-from lacuna.sources.relational import JdbcTable
+from lacuna.sources.relational import JdbcTable, scan_in_ranges
 from lacuna.sources.schemas import TERMS
 from lacuna.sources.tables import read_terms
+from lacuna.workspace import materialize
+from tests.awkward import TEXTS
 from tests.builders import Tables
 from tests.comparison import assert_rows, plan_of, stored_lines
 
@@ -51,6 +55,16 @@ def test_import_reads_a_database_over_four_connections(spark, database):
     assert_rows(imported, spark.read.jdbc(database.url, database.table))
 
 
+def test_wide_gaps_in_the_ids_leave_the_ranges_of_both_sources_even(spark):
+    gap = F.when(F.col("id") > 1_900, 10**12).when(F.col("id") > 90, 10**6).otherwise(0)
+    gapped, url = spark.range(0, 2_000, 1, 1).select((F.col("id") + gap).alias("ID")), "jdbc:derby:memory:gapped"
+    gapped.write.jdbc(f"{url};create=true", "gapped")
+    from_database = JdbcTable(url, "gapped").read_in_ranges(spark, gapped.schema, "ID", 4)
+    for rows in (scan_in_ranges(materialize(gapped), "ID", 4), from_database):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sizes == pytest.approx([500] * 4, abs=25)
+
+
 def test_scan_of_a_database_filters_and_projects_there(spark, database):
     scan = english_term_scan(spark, "unused", source=database)
     plan = plan_of(scan)
@@ -94,6 +108,35 @@ def test_staging_load_skips_headers_anywhere_and_never_appends(spark, tmp_path):
     assert all(column.description for column in spark.catalog.listColumns("staging_common_names"))
 
 
+def test_staging_load_keeps_every_awkward_text(spark, tmp_path):
+    quoted = ['"' + (text or "").replace('"', '""') + '"' for text in TEXTS]
+    delivery = tmp_path / "delivery.tsv"
+    delivery.write_text("".join(f"Q1\t{field}\n" for field in quoted), "utf-8")
+    loaded = load_staging_tables(spark, str(delivery), str(delivery))
+    assert_rows(loaded, [(table, "Q1", text or None) for table in ("aliases", "common_names") for text in TEXTS])
+
+
+def test_a_gzipped_capture_gives_profiles_of_its_whole_data_lines_only(spark, tmp_path):
+    # A made-up capture, with lines that are cut short or overlong on purpose.
+    lines = [
+        "entity\tterm_type\tterm_texts\taliases\ttcns",
+        'Q1\tlabel\t"b, a\tNULL\totter, otter',
+        *["Q1\tdescription\tone, whole\tNA\t"] * 2,
+        "Q1\tdescription\tsecond\t\t",
+        "Q2\tNULL\t\t x \tNA",
+        "Q3\tlabel\tWARN: slow\t\t",
+        "Q4\tlabel",
+        "Q5\tlabel\ta\tb\tc\td",
+        "NA\tlabel\tnobody\t\t",
+        "",
+    ]
+    (tmp_path / "capture.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    assert_rows(
+        snapshot_export_files(spark, str(tmp_path / "capture.gz")),
+        [("Q1", "one, whole", ['"b', "a"], [], [], ["otter"]), ("Q2", None, [], [], [" x "], [])],
+    )
+
+
 def test_a_text_export_loses_what_direct_profiles_keep(spark, tmp_path):
     tables = Tables()
     tables.term("Q1", "label", "Lutra")
