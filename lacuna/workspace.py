@@ -1,5 +1,6 @@
 """Where jobs put their outputs and intermediate tables."""
 
+import logging
 import posixpath
 import tempfile
 import uuid
@@ -38,6 +39,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """
     if not output_dir:
         output_dir = posixpath.join(shared_dir(spark), _OWN_FOLDER, f"run-{uuid.uuid4().hex}")
+        logging.getLogger(__name__).warning("No output_dir was given, so %s is saved in %s", name, output_dir)
     return posixpath.join(output_dir, name)
 
 

@@ -21,6 +21,10 @@ def test_runs_without_an_output_folder_never_share_one(spark):
     assert output_path(spark, "hdfs://cluster/out", "index") == "hdfs://cluster/out/index"
 
 
+def test_a_default_output_folder_is_logged(spark, caplog):
+    assert output_path(spark, None, "index").removesuffix("/index") in caplog.text
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
