@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.operators.narrowing import probably_among
 from lacuna.operators.patterns import item_terms
 from lacuna.operators.sets import entity_patterns
 from lacuna.operators.skew import HotKeys, salted_join
@@ -27,11 +28,17 @@ def label_languages(terms: DataFrame) -> DataFrame:
     return entity_patterns(item_terms(terms, term_types=LABEL), "language")
 
 
-def preferred_labels(terms: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """``entity, label, language``: an entity's smallest label in the first of ``languages`` that has one."""
+def preferred_labels(terms: DataFrame, languages: Sequence[str], *, wanted: DataFrame | None = None) -> DataFrame:
+    """``entity, label, language``: an entity's smallest label in the first of ``languages`` that has one.
+
+    Given the entities that are ``wanted``, the labels of most others are dropped before the shuffle.
+    """
+    labels = item_terms(terms, languages, LABEL)
+    if wanted is not None:
+        labels = probably_among(labels, wanted, "entity")
     preference = F.array_position(F.lit(list(languages)), F.col("language"))
     best = F.min(F.struct(preference, F.col("text").alias("label"), "language")).alias("best")
-    per_entity = item_terms(terms, languages, LABEL).groupBy("entity").agg(best)
+    per_entity = labels.groupBy("entity").agg(best)
     return per_entity.select("entity", "best.label", "best.language")
 
 

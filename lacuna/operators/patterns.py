@@ -7,9 +7,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.operators import skew
+from lacuna.operators.narrowing import probably_among
+from lacuna.operators.reshaping import stack
 from lacuna.sources.tables import Graph
 from lacuna.vocabulary import NAME_TYPES, P_COMMON_NAME, P_INSTANCE_OF, P_OF, TERM_TYPES
 
@@ -68,9 +71,9 @@ def states(prop: str, value: str | None = None) -> Column:
     return (F.col("property") == prop) & one_of("value", value)
 
 
-def is_common_name(languages: Choice) -> Column:
+def is_common_name(languages: Choice, prop: str = P_COMMON_NAME) -> Column:
     """Whether a statement gives a non-empty common name in one of the languages."""
-    return states(P_COMMON_NAME) & (F.col("value") != "") & one_of("language", languages)
+    return states(prop) & (F.col("value") != "") & one_of("language", languages)
 
 
 def stated_values(statements: DataFrame) -> DataFrame:
@@ -113,12 +116,18 @@ def class_size(statements: DataFrame, class_id: str) -> Column:
     return instances_of(statements, class_id).agg(F.count("*")).scalar()
 
 
+def entity_list(spark: SparkSession, ids: Sequence[str]) -> DataFrame:
+    """Each of some hand-picked ids once, as ``entity``."""
+    return spark.range(1).select(F.explode(F.lit(list(dict.fromkeys(ids))).cast("array<string>")).alias("entity"))
+
+
 def only_entities(rows: DataFrame, entities: DataFrame) -> DataFrame:
     """The distinct rows whose ``entity`` is among the distinct ``entities``.
 
-    Repeats are dropped first, so an entity stored over and over does not flood one join task.
+    Most other rows are dropped at the scan. Repeats go next, so an entity stored over and over does not
+    flood one join task.
     """
-    return rows.distinct().join(entities, "entity", "left_semi")
+    return probably_among(rows, entities, "entity").distinct().join(entities, "entity", "left_semi")
 
 
 def only_instances(rows: DataFrame, statements: DataFrame, class_id: str) -> DataFrame:
@@ -173,11 +182,24 @@ def match(rows: DataFrame, required: Sequence[DataFrame] = (), optional: Sequenc
 
     A row without a match for a required pattern is dropped. For an optional one it stays, with
     nulls, which is why conditions belong inside the pattern and not after the match.
+
+    All patterns have an ``entity`` and are read twice, so they should be stored tables. An entity whose
+    matches multiply into very many rows is spread over tasks before they do.
     """
+    hot = _prolific_entities([rows, *required, *optional])
     for how, patterns in (("inner", required), ("left", optional)):
         for pattern in patterns:
             shared = [name for name in pattern.columns if name in rows.columns]
-            if not shared:
-                raise ValueError(f"Pattern {pattern.columns} shares no variable with {rows.columns}")
-            rows = rows.join(pattern, shared, how)
+            rows = skew.salted_join(rows, pattern, shared, how, hot=hot, hot_columns=["entity"], fans_out=True)
     return rows
+
+
+def _prolific_entities(patterns: Sequence[DataFrame]) -> skew.HotKeys:
+    """The entities whose rows in the patterns multiply to far more than any one pattern has."""
+    tagged = stack(*(pattern.select("entity", F.lit(n).alias("pattern")) for n, pattern in enumerate(patterns)))
+    counts = tagged.groupBy("entity").agg(*(F.count_if(F.col("pattern") == n) for n in range(len(patterns))))
+    factors = [F.greatest(counts[n + 1], F.lit(1)).cast("double") for n in range(len(patterns))]
+    product = reduce(operator.mul, factors)
+    # Salting copies a pattern to every part, which only pays if the others multiply it at least as much.
+    multiplied = counts.where(product >= skew.MIN_PARTS * F.array_max(F.array(*factors)))
+    return skew.hot_keys_by_size(multiplied.select(F.xxhash64("entity"), product))

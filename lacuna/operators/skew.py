@@ -34,8 +34,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     so it is enough to count a sample, or a cheaper table with similar keys.
     """
     fraction = min(1.0, COUNTED_ROWS_PER_PART / ROWS_PER_PART)
-    parts = F.ceil(F.count("*") / (fraction * ROWS_PER_PART)).alias("parts")
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).agg(parts)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return hot_keys_by_size(sample.groupBy(F.xxhash64(*keys)).agg(F.count("*") / fraction))
+
+
+def hot_keys_by_size(sizes: DataFrame) -> HotKeys:
+    """The hot keys in a table of two columns: the ``xxhash64`` of a key, and the rows that it will come to."""
+    parts = F.ceil(F.least(F.col("rows") / ROWS_PER_PART, F.lit(MAX_PARTS)))
+    sizes = sizes.toDF("key", "rows").select("key", parts.alias("parts"))
     hot = defaultdict(list)
     for key_hash, needed in sizes.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(MAX_HOT_KEYS):
         next_power_of_two = 1 << (needed - 1).bit_length()
@@ -44,13 +50,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, hot: HotKeys | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
+    hot_columns: Sequence[str] | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """The same rows as ``rows.join(other, keys, how)``, with the hot keys of ``rows`` split up.
 
     Rows of a hot key are dealt into parts by a hash of their content, which a retried task repeats
     exactly, and that key's rows in ``other`` go to every part. Exact copies land in one part, so
     drop or count them first. Without ``hot``, ``rows`` is read twice and should be a stored table.
+    ``hot_columns`` are the keys that ``hot`` was found by, if not all of them. ``fans_out`` says that
+    small inputs give a large result, so that Spark must not merge their partitions.
     """
     keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -60,9 +75,12 @@ def salted_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(other, keys, how)
-    parts = F.coalesce(*(F.when(F.xxhash64(*keys).isin(*hashes), count) for count, hashes in hot.items()), F.lit(1))
+    key_hash = F.xxhash64(*(hot_columns or keys))
+    parts = F.coalesce(*(F.when(key_hash.isin(*hashes), count) for count, hashes in hot.items()), F.lit(1))
     dealt = rows.withColumn("_part", F.pmod(F.hash(*rows.columns), parts))
     copied = other.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    if fans_out:
+        dealt = dealt.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_part")
     return dealt.join(copied, [*keys, "_part"], how).drop("_part")
 
 

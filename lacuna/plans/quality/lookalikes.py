@@ -7,41 +7,48 @@ from pyspark.sql import functions as F
 
 from lacuna.operators.components import neighbours, undirected
 from lacuna.operators.edit_distance import one_edit_pairs
-from lacuna.operators.patterns import item_names, item_terms, property_edges
-from lacuna.operators.reshaping import stack
+from lacuna.operators.patterns import item_names, item_terms, match, property_edges
 from lacuna.operators.set_similarity import similar_sets
 from lacuna.operators.sets import common_members
 from lacuna.operators.skew import find_hot_keys, salted_join, with_group_size
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import DESCRIPTION, ENGLISH, LABEL, P_DIFFERENT_FROM, SPANISH
-from lacuna.workspace import materialize
+from lacuna.workspace import broadcast_if_small, materialize
+
+# The columns that identify an item in one language, and a text that items can share.
+_ITEM, _TEXT = ["entity", "language"], ["language", "term_type", "text"]
 
 
 def label_description_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items that share both a label and a description with another item in some language.
 
-    Pairing all labels and descriptions of an item with many of both would explode. So of the items
-    with a label, the one with the most descriptions is only asked about the pairings of the others.
+    Texts that only one item has are dropped first. An item that still has many labels and many descriptions
+    pairs only those that one and the same other item shares.
     """
-    terms = read_terms(spark, data_dir)
+    terms = item_terms(read_terms(spark, data_dir), term_types=(LABEL, DESCRIPTION)).select("entity", *_TEXT)
+    popular = find_hot_keys(terms, _TEXT)
+    texts = materialize(with_group_size(terms.distinct(), _TEXT, "holders", at_least=2, hot=popular))
+    is_label = F.col("term_type") == LABEL
+    fewer_partners = F.sum("holders") < F.count_if(is_label) * F.count_if(~is_label)
+    rich = broadcast_if_small(texts.groupBy(*_ITEM).agg(fewer_partners.alias("is_rich")).where("is_rich"))
+
+    pairings = _pairings(texts.drop("holders").join(rich, _ITEM, "left_anti"))
+    if not rich.isEmpty():
+        partners = texts.select(F.col("entity").alias("partner"), *_TEXT)
+        shared = salted_join(partners, texts.drop("holders").join(rich, _ITEM, "left_semi"), _TEXT, hot=popular)
+        shared = materialize(shared.where(F.col("entity") != F.col("partner")))
+        pairings = pairings.union(_pairings(shared).distinct())
+    first_entity = F.min("entity").alias("first_entity")
+    return with_group_size(materialize(pairings), ["language", LABEL, DESCRIPTION], "items", first_entity, at_least=2)
+
+
+def _pairings(texts: DataFrame) -> DataFrame:
+    """Every label with every description that agrees with it in all other columns."""
     labels, descriptions = (
-        item_terms(terms, term_types=kind).select("entity", "language", F.col("text").alias(kind))
+        texts.where(F.col("term_type") == kind).drop("term_type").withColumnRenamed("text", kind)
         for kind in (LABEL, DESCRIPTION)
     )
-    item, name = ["entity", "language"], ["language", LABEL]
-    popular = find_hot_keys(labels, name)
-    labels = materialize(with_group_size(labels.distinct(), name, "items", at_least=2, hot=popular).drop("items"))
-    descriptions = materialize(descriptions.distinct().join(labels, item, "left_semi"))
-
-    sized = labels.join(descriptions.groupBy(*item).count(), item)
-    richest = sized.groupBy(*name).agg(F.max_by("entity", F.struct("count", "entity")).alias("richest"))
-    others = salted_join(labels, richest, name, hot=popular).where(F.col("entity") != F.col("richest"))
-    pairings = materialize(others.join(descriptions, item))
-    asked = pairings.withColumn("entity", F.col("richest")).distinct()
-    held = stack(pairings, asked.join(descriptions, [*item, DESCRIPTION], "left_semi")).drop("richest")
-
-    pairing, first_entity = [*name, DESCRIPTION], F.min("entity").alias("first_entity")
-    return with_group_size(held, pairing, "items", first_entity, at_least=2, hot=find_hot_keys(pairings, pairing))
+    return match(labels, required=[descriptions]).select(*_ITEM, LABEL, DESCRIPTION)
 
 
 def unlinked_homonyms(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:

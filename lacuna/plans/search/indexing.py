@@ -45,7 +45,7 @@ def qualified_statement_search(
     """
     graph = load_graph(spark, data_dir)
     matches = matching_statements(graph, prop, value, qualifier).groupBy("entity").agg(F.count("*").alias("matches"))
-    labelled = matches.join(preferred_labels(graph.terms, [language]), "entity", "left")
+    labelled = matches.join(preferred_labels(graph.terms, [language], wanted=matches), "entity", "left")
     return labelled.select("entity", "label", "matches")
 
 
