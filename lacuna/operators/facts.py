@@ -5,14 +5,13 @@ grouping by entity shuffles once, and an entity's repeated rows collapse before
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.identifiers import starts_like_id
-from lacuna.functions.text import recode
 from lacuna.operators.patterns import (
     Choice,
     is_common_name,
@@ -24,14 +23,13 @@ from lacuna.operators.patterns import (
 )
 from lacuna.operators.reshaping import stack
 from lacuna.sources.tables import Graph
-from lacuna.vocabulary import LABEL, P_COMMON_NAME, P_DIFFERENT_FROM, P_INSTANCE_OF, TERM_TYPES, TEXT_VALUE_TYPES
+from lacuna.vocabulary import LABEL, P_COMMON_NAME, P_DIFFERENT_FROM, P_INSTANCE_OF, P_OF, TERM_TYPES, TEXT_VALUE_TYPES
 
 # Fields other than the term types.
 MEMBER = "member"
 COMMON_NAME = "common_name"
 GROUP = "group"
 DIFFERENT_FROM = "different_from"
-_PROPERTY_FIELDS = {P_INSTANCE_OF: MEMBER, P_COMMON_NAME: COMMON_NAME, P_DIFFERENT_FROM: DIFFERENT_FROM}
 
 # The fields that the study measures for each class.
 TAXON_FIELDS = (*TERM_TYPES, COMMON_NAME)
@@ -75,33 +73,33 @@ def readable_term_facts(terms: DataFrame, languages: Choice = None) -> DataFrame
     return term_facts(terms, languages).where((F.col("field") != LABEL) | ~starts_like_id(F.col("value")))
 
 
-def statement_facts(statements: DataFrame, wanted: Column) -> DataFrame:
-    """The stated memberships, common names and different-from links that meet a condition, in one scan."""
-    field = recode(F.col("property"), _PROPERTY_FIELDS)
-    language = F.when(F.col("property") == P_COMMON_NAME, F.col("language"))
-    stated = stated_values(statements).where(wanted)
+def statement_facts(statements: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """In one scan, the stated values that meet the condition of one of the ``fields``, as facts of that field."""
+    field = F.coalesce(*(F.when(condition, name) for name, condition in fields.items()))
+    language = F.when(field == COMMON_NAME, F.col("language"))
+    stated = stated_values(statements).where(reduce(operator.or_, fields.values()))
     return stated.select("entity", field.alias("field"), language.alias("language"), "value")
 
 
-def common_name_facts(statements: DataFrame, languages: Choice = None) -> DataFrame:
+def common_name_facts(statements: DataFrame, languages: Choice = None, prop: str = P_COMMON_NAME) -> DataFrame:
     """The stated common names."""
-    return statement_facts(statements, is_common_name(languages))
+    return statement_facts(statements, {COMMON_NAME: is_common_name(languages, prop)})
 
 
-def member_facts(statements: DataFrame, class_id: str) -> DataFrame:
-    """The statements that make an entity a direct member of the class."""
-    return statement_facts(statements, states(P_INSTANCE_OF, class_id))
+def member_facts(statements: DataFrame, class_id: str | None = None) -> DataFrame:
+    """The statements that make an entity a direct member of the class, or by default of any."""
+    return statement_facts(statements, {MEMBER: states(P_INSTANCE_OF, class_id)})
 
 
-def group_facts(graph: Graph) -> DataFrame:
-    """The groups that entities stand for."""
-    return as_facts(qualifier_values(graph.statements, graph.qualifiers), GROUP)
+def named_member_facts(statements: DataFrame, class_id: str, language: str, prop: str = P_COMMON_NAME) -> DataFrame:
+    """``member_facts`` and ``common_name_facts`` in one scan."""
+    fields = {MEMBER: states(P_INSTANCE_OF, class_id), COMMON_NAME: is_common_name(language, prop)}
+    return statement_facts(statements, fields)
 
 
-def taxon_facts(terms: DataFrame, statements: DataFrame, class_id: str, language: str) -> DataFrame:
-    """Class membership, and the terms and common names in one language."""
-    stated = statement_facts(statements, states(P_INSTANCE_OF, class_id) | is_common_name(language))
-    return stack(stated, term_facts(terms, language))
+def group_facts(graph: Graph, of_qualifier: str = P_OF) -> DataFrame:
+    """The groups that entities stand for."""
+    return as_facts(qualifier_values(graph.statements, graph.qualifiers, qualifier=of_qualifier), GROUP)
 
 
 def searchable_facts(terms: DataFrame, statements: DataFrame, language: str) -> DataFrame:
@@ -125,9 +123,12 @@ def label_flags(terms: DataFrame, statements: DataFrame, class_id: str, language
     return per_member(stack(member_facts(statements, class_id), term_facts(terms, language, LABEL)), has(LABEL))
 
 
-def taxon_flags(terms: DataFrame, statements: DataFrame, class_id: str, language: str) -> DataFrame:
+def taxon_flags(
+    terms: DataFrame, statements: DataFrame, class_id: str, language: str, common_name_property: str = P_COMMON_NAME
+) -> DataFrame:
     """Every member of the class with a ``has_<field>`` for each of ``TAXON_FIELDS``."""
-    return per_member(taxon_facts(terms, statements, class_id, language), *map(has, TAXON_FIELDS))
+    stated = named_member_facts(statements, class_id, language, common_name_property)
+    return per_member(stack(stated, term_facts(terms, language)), *map(has, TAXON_FIELDS))
 
 
 def in_sample() -> Column:
@@ -135,8 +136,15 @@ def in_sample() -> Column:
     return F.col("has_alias") | F.col("has_common_name")
 
 
-def commons_flags(graph: Graph, class_id: str, language: str) -> DataFrame:
+def commons_flags(
+    graph: Graph,
+    class_id: str,
+    language: str,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
+) -> DataFrame:
     """Every member of the class with a ``has_<field>`` for each of ``COMMONS_FIELDS``."""
-    stated = statement_facts(graph.statements, states(P_INSTANCE_OF, class_id) | states(P_DIFFERENT_FROM))
-    facts = stack(stated, readable_term_facts(graph.terms, language), group_facts(graph))
+    fields = {MEMBER: states(P_INSTANCE_OF, class_id), DIFFERENT_FROM: states(different_from_property)}
+    stated = statement_facts(graph.statements, fields)
+    facts = stack(stated, readable_term_facts(graph.terms, language), group_facts(graph, of_qualifier))
     return per_member(facts, *map(has, COMMONS_FIELDS))

@@ -3,6 +3,8 @@
 A list has to fit into one row, so facts are narrowed to the profiled entities before any is gathered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,29 +16,30 @@ from lacuna.operators.facts import (
     DIFFERENT_FROM,
     GROUP,
     as_facts,
+    common_name_facts,
     group_facts,
     readable_term_facts,
     statement_facts,
-    taxon_facts,
     term_facts,
     value_of,
 )
 from lacuna.operators.labels import preferred_labels, with_label
-from lacuna.operators.patterns import instances_of, only_entities, only_instances, states
+from lacuna.operators.patterns import instances_of, one_of, only_entities, states
 from lacuna.operators.reshaping import map_text_columns, stack
 from lacuna.sources.tables import Graph
-from lacuna.vocabulary import ALIAS, DESCRIPTION, LABEL, NAME_TYPES, P_DIFFERENT_FROM
+from lacuna.vocabulary import ALIAS, DESCRIPTION, LABEL, NAME_TYPES, P_COMMON_NAME, P_DIFFERENT_FROM, P_OF
 from lacuna.workspace import materialize
 
 ROLLUP_COLUMNS = ("entity", "term_type", "term_texts", "aliases", "tcns")
 
-# For each presence flag, the column of ``extract_profiles`` or ``linked_profiles`` that decides it.
-EXTRACT_PROFILE_FLAGS = {
+# For each presence flag, the column that decides it in each kind of profile.
+SAMPLE_PROFILE_FLAGS = {
     "has_label": "labels",
     "has_description": "description",
-    "has_alias": "query_aliases",
+    "has_alias": "aliases",
     "has_common_name": "common_names",
 }
+EXTRACT_PROFILE_FLAGS = {**SAMPLE_PROFILE_FLAGS, "has_alias": "query_aliases"}
 LINKED_PROFILE_FLAGS = {
     "has_label": "label",
     "has_description": "description",
@@ -55,16 +58,33 @@ def language_profiles(terms: DataFrame) -> DataFrame:
     return per_language.agg(_smallest(LABEL), _smallest(DESCRIPTION), _listed(ALIAS, "aliases"))
 
 
-def sample_profiles(terms: DataFrame, statements: DataFrame, class_id: str, language: str) -> DataFrame:
-    """``entity, description, labels, aliases, common_names`` of members with an alias or common name."""
-    facts = only_instances(taxon_facts(terms, statements, class_id, language), statements, class_id)
-    profiles = facts.groupBy("entity").agg(
+def fact_profiles(facts: DataFrame) -> DataFrame:
+    """``entity, description, labels, aliases, common_names`` for every entity among the facts."""
+    return facts.groupBy("entity").agg(
         _smallest(DESCRIPTION),
         _listed(LABEL, "labels"),
         _listed(ALIAS, "aliases"),
         _listed(COMMON_NAME, "common_names"),
     )
-    return profiles.where(F.array_size("aliases") + F.array_size("common_names") > 0)
+
+
+def is_sampled() -> Column:
+    """Whether a row of ``fact_profiles`` is in the studied sample: it has an alias or a common name."""
+    return F.array_size("aliases") + F.array_size("common_names") > 0
+
+
+def sample_profiles(
+    terms: DataFrame,
+    statements: DataFrame,
+    class_id: str,
+    language: str,
+    common_name_property: str = P_COMMON_NAME,
+    *,
+    ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ``fact_profiles`` of the sampled members of a class, or of those among ``ids``."""
+    facts = stack(common_name_facts(statements, language, common_name_property), term_facts(terms, language))
+    return fact_profiles(only_entities(facts, _members(statements, class_id, ids))).where(is_sampled())
 
 
 def extract_profiles(aliases: DataFrame, names: DataFrame, terms: DataFrame, language: str) -> DataFrame:
@@ -116,22 +136,32 @@ def rollup_profiles(rollup: DataFrame) -> DataFrame:
     return facts.groupBy("entity").agg(*_extract_profile_columns())
 
 
-def labelled_links(graph: Graph, class_id: str, language: str) -> DataFrame:
-    """``entity, field, value, value_label``: the distinct groups and different-from links of a class."""
-    links = stack(group_facts(graph), statement_facts(graph.statements, states(P_DIFFERENT_FROM)))
-    links = materialize(only_instances(links, graph.statements, class_id))
-    labelled = with_label(links, "value", preferred_labels(graph.terms, [language]))
-    return labelled.select("entity", "field", "value", "value_label")
+def labelled_links(
+    graph: Graph, entities: DataFrame, language: str, of_qualifier: str, different_from_property: str
+) -> DataFrame:
+    """``entity, field, value, value_label``: the distinct groups and different-from links of some entities."""
+    others = statement_facts(graph.statements, {DIFFERENT_FROM: states(different_from_property)})
+    links = materialize(only_entities(stack(group_facts(graph, of_qualifier), others), entities))
+    labels = preferred_labels(graph.terms, [language], wanted=links.select(F.col("value").alias("entity")))
+    return with_label(links, "value", labels).select("entity", "field", "value", "value_label")
 
 
-def linked_profiles(graph: Graph, class_id: str, language: str) -> DataFrame:
-    """``item, label, description, aliases, groups, different_from`` of every member of the class.
+def linked_profiles(
+    graph: Graph,
+    class_id: str,
+    language: str,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
+    *,
+    ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """``item, label, description, aliases, groups, different_from`` of the members of a class, or those among ``ids``.
 
     The last two are lists of ``(item, label)`` records; an unlabelled target shows its id.
     """
-    members = instances_of(graph.statements, class_id)
+    members = _members(graph.statements, class_id, ids)
     own_terms = only_entities(readable_term_facts(graph.terms, language), members)
-    facts = stack(members, own_terms, labelled_links(graph, class_id, language))
+    facts = stack(members, own_terms, labelled_links(graph, members, language, of_qualifier, different_from_property))
     return facts.groupBy(F.col("entity").alias("item")).agg(*_linked_profile_columns())
 
 
@@ -163,6 +193,10 @@ def binding_profiles(bindings: DataFrame) -> DataFrame:
     return facts.groupBy("item").agg(*_linked_profile_columns())
 
 
+def _members(statements: DataFrame, class_id: str, ids: Sequence[str] | None) -> DataFrame:
+    return instances_of(statements, class_id).where(one_of("entity", ids))
+
+
 def _extract_profile_columns() -> list[Column]:
     return [
         _smallest(DESCRIPTION),

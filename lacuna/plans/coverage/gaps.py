@@ -7,27 +7,19 @@ from lacuna.operators.facts import (
     COMMON_NAME,
     common_name_facts,
     has,
+    named_member_facts,
     per_member,
     readable_term_facts,
-    statement_facts,
     term_facts,
     value_of,
 )
 from lacuna.operators.labels import labelled_entities
 from lacuna.operators.ordering import with_rank_by_count
-from lacuna.operators.patterns import (
-    instances_of,
-    is_common_name,
-    item_links,
-    item_terms,
-    only_instances,
-    qualifier_values,
-    states,
-)
+from lacuna.operators.patterns import instances_of, item_links, item_terms, only_instances, qualifier_values
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import find_hot_keys, salted_join
 from lacuna.sources.tables import load_graph, read_statements, read_terms
-from lacuna.vocabulary import COMMONS, DESCRIPTION, ENGLISH, LABEL, NAME_TYPES, P_INSTANCE_OF, TAXON
+from lacuna.vocabulary import COMMONS, DESCRIPTION, ENGLISH, LABEL, NAME_TYPES, TAXON
 from lacuna.workspace import broadcast_if_small, materialize
 
 
@@ -130,7 +122,7 @@ def taxon_names_via_commons(
             F.min_by("value", F.struct(-F.col("count"), "value")).alias("best_name"),
         )
     )
-    stated = statement_facts(statements, states(P_INSTANCE_OF, taxon_class) | is_common_name(language))
+    stated = named_member_facts(statements, taxon_class, language)
     taxons = per_member(stated, has(COMMON_NAME))
     pointed_at = pointers.groupBy(taxon).agg(F.count("*").alias("commons_items"))
     return pointed_at.join(offers, "entity", "left").fillna({"offered_names": 0}).join(taxons, "entity")

@@ -5,21 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.operators.facts import (
-    COMMON_NAME,
-    GROUP,
-    MEMBER,
-    common_name_facts,
-    group_facts,
-    statement_facts,
-    term_facts,
-)
-from lacuna.operators.patterns import match, only_entities, states
+from lacuna.operators.facts import COMMON_NAME, GROUP, MEMBER, common_name_facts, group_facts, member_facts, term_facts
+from lacuna.operators.narrowing import probably_among
+from lacuna.operators.patterns import match, only_entities
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
 from lacuna.sources.delimited import write_tsv
 from lacuna.sources.tables import Graph, load_graph, read_table
-from lacuna.vocabulary import ALIAS, DESCRIPTION, ENGLISH, LABEL, P_INSTANCE_OF, SPANISH
+from lacuna.vocabulary import ALIAS, DESCRIPTION, ENGLISH, LABEL, P_COMMON_NAME, P_OF, SPANISH
 from lacuna.workspace import materialize, output_path
 
 EXTRACT_COLUMNS = (
@@ -42,6 +35,8 @@ def bilingual_extract(
     data_dir: str,
     *,
     languages: Sequence[str] = (ENGLISH, SPANISH),
+    common_name_property: str = P_COMMON_NAME,
+    of_qualifier: str = P_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save what the graph says about the listed entities, per language, as sorted tab-separated files.
@@ -49,21 +44,28 @@ def bilingual_extract(
     Reading the languages side by side shows why an item is found in one and not in another. The files
     write nulls as NA; the returned rows keep the two apart.
     """
-    listed = read_table(spark, data_dir, "review_list")
-    extract = materialize(listed_entity_extract(load_graph(spark, data_dir), listed, languages))
+    graph, listed = load_graph(spark, data_dir), read_table(spark, data_dir, "review_list")
+    extract = materialize(listed_entity_extract(graph, listed, languages, common_name_property, of_qualifier))
     order = map(F.asc_nulls_last, ["example", "language", "entity", "taxon_common_name"])
     write_tsv(extract.orderBy(*order), output_path(spark, output_dir, "bilingual_extract"))
     return extract
 
 
-def listed_entity_extract(graph: Graph, listed: DataFrame, languages: Sequence[str]) -> DataFrame:
+def listed_entity_extract(
+    graph: Graph,
+    listed: DataFrame,
+    languages: Sequence[str],
+    common_name_property: str = P_COMMON_NAME,
+    of_qualifier: str = P_OF,
+) -> DataFrame:
     """``EXTRACT_COLUMNS`` for the ``list_pos, entity`` rows of ``listed``.
 
     An entity needs a class, and a label in the row's language. Descriptions, common names, aliases
     and labelled groups in that language are optional, and several values multiply. The class's
     label is always in the first of ``languages``.
     """
-    facts = materialize(_listed_facts(graph, listed.select("entity").distinct(), languages))
+    entities = listed.select("entity").distinct()
+    facts = materialize(_listed_facts(graph, entities, languages, common_name_property, of_qualifier))
 
     def pattern(field: str, **variables: str) -> DataFrame:
         columns = [F.col(column).alias(variable) for variable, column in variables.items()]
@@ -86,11 +88,13 @@ def listed_entity_extract(graph: Graph, listed: DataFrame, languages: Sequence[s
     return match(described, required=[classes, examples]).select(*EXTRACT_COLUMNS)
 
 
-def _listed_facts(graph: Graph, entities: DataFrame, languages: Sequence[str]) -> DataFrame:
+def _listed_facts(
+    graph: Graph, entities: DataFrame, languages: Sequence[str], common_name_property: str, of_qualifier: str
+) -> DataFrame:
     """The distinct facts of the entities. A link appears once per label of its target, as ``value_label``."""
     terms, statements, _ = graph
-    texts = stack(term_facts(terms, languages), common_name_facts(statements, languages))
-    links = stack(statement_facts(statements, states(P_INSTANCE_OF)), group_facts(graph)).drop("language")
-    texts, links = only_entities(texts, entities), only_entities(links, entities)
+    texts = stack(term_facts(terms, languages), common_name_facts(statements, languages, common_name_property))
+    links = stack(member_facts(statements), group_facts(graph, of_qualifier)).drop("language")
+    texts, links = only_entities(texts, entities), materialize(only_entities(links, entities))
     labels = term_facts(terms, languages, LABEL).drop("field").toDF("value", "language", "value_label")
-    return stack(texts, salted_join(materialize(links), labels.distinct(), ["value"], "left"))
+    return stack(texts, salted_join(links, probably_among(labels, links, "value").distinct(), ["value"], "left"))

@@ -6,17 +6,23 @@ from pyspark.sql import functions as F
 from lacuna.functions.aggregates import concat_distinct
 from lacuna.functions.text import empty_to_null
 from lacuna.operators.facts import DIFFERENT_FROM, GROUP, term_facts, value_of
-from lacuna.operators.patterns import instances_of, item_terms, match, only_entities
+from lacuna.operators.patterns import instances_of, match, only_entities
 from lacuna.operators.profiles import labelled_links, linked_profiles
 from lacuna.operators.reshaping import stack
 from lacuna.sources.snapshots import write_snapshot
 from lacuna.sources.tables import load_graph
-from lacuna.vocabulary import ALIAS, COMMONS, DESCRIPTION, ENGLISH, LABEL, NAME_TYPES
+from lacuna.vocabulary import ALIAS, COMMONS, DESCRIPTION, ENGLISH, LABEL, P_DIFFERENT_FROM, P_OF
 from lacuna.workspace import materialize, output_path
 
 
 def commons_flat_extract(
-    spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = COMMONS,
+    language: str = ENGLISH,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
 ) -> DataFrame:
     """List every commons item once per combination of description, group and different-from link.
 
@@ -24,20 +30,20 @@ def commons_flat_extract(
     """
     graph = load_graph(spark, data_dir)
     members = instances_of(graph.statements, class_id)
-    names = stack(members, only_entities(term_facts(graph.terms, language, NAME_TYPES), members))
-    items = names.groupBy("entity").agg(
+    links = labelled_links(graph, members, language, of_qualifier, different_from_property)
+    facts = materialize(stack(members, only_entities(term_facts(graph.terms, language), members), links))
+    items = facts.groupBy("entity").agg(
         F.coalesce(F.min(value_of(LABEL)), "entity").alias("item_label"),
         empty_to_null(concat_distinct(value_of(ALIAS))).alias("aliases"),
     )
-    descriptions = item_terms(graph.terms, language, DESCRIPTION).select("entity", F.col("text").alias(DESCRIPTION))
-    links = materialize(labelled_links(graph, class_id, language))
 
-    def linked(field: str, *names: str) -> DataFrame:
-        return links.where(F.col("field") == field).drop("field").toDF("entity", *names)
+    def pattern(field: str, *names: str) -> DataFrame:
+        values = [F.col(column).alias(name) for column, name in zip(("value", "value_label"), names)]
+        return facts.where(F.col("field") == field).select("entity", *values)
 
-    groups = linked(GROUP, "group_item", "group_label")
-    others = linked(DIFFERENT_FROM, "different_from", "different_from_label")
-    return match(items, optional=[descriptions.distinct(), groups, others]).select(
+    groups = pattern(GROUP, "group_item", "group_label")
+    others = pattern(DIFFERENT_FROM, "different_from", "different_from_label")
+    return match(items, optional=[pattern(DESCRIPTION, DESCRIPTION), groups, others]).select(
         F.col("entity").alias("item"),
         "item_label",
         "description",
@@ -55,6 +61,8 @@ def commons_profiles(
     *,
     class_id: str = COMMONS,
     language: str = ENGLISH,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save a snapshot with one nested profile per commons item, including the items that it links to.
@@ -62,5 +70,5 @@ def commons_profiles(
     A label that starts like an id counts as missing. Later reports can read the snapshot instead of the
     graph.
     """
-    profiles = linked_profiles(load_graph(spark, data_dir), class_id, language)
+    profiles = linked_profiles(load_graph(spark, data_dir), class_id, language, of_qualifier, different_from_property)
     return write_snapshot(profiles, output_path(spark, output_dir, "commons_profiles"))

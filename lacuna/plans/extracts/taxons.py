@@ -9,14 +9,14 @@ from lacuna.operators.reshaping import stack_tagged
 from lacuna.sources.delimited import read_tsv, write_tsv
 from lacuna.sources.snapshots import write_snapshot
 from lacuna.sources.tables import read_statements, read_terms
-from lacuna.vocabulary import ALIAS, ENGLISH, TAXON
+from lacuna.vocabulary import ALIAS, ENGLISH, P_COMMON_NAME, TAXON
 from lacuna.workspace import output_path
 
 
-def class_common_names(statements: DataFrame, class_id: str, languages: Choice) -> DataFrame:
+def class_common_names(statements: DataFrame, class_id: str, languages: Choice, prop: str = P_COMMON_NAME) -> DataFrame:
     """The distinct ``entity, language, taxon_common_name`` of a class's members."""
-    names = common_name_facts(statements, languages).drop("field").withColumnRenamed("value", "taxon_common_name")
-    return only_instances(names, statements, class_id)
+    names = common_name_facts(statements, languages, prop).drop("field")
+    return only_instances(names.withColumnRenamed("value", "taxon_common_name"), statements, class_id)
 
 
 def class_aliases(terms: DataFrame, statements: DataFrame, class_id: str, languages: Choice) -> DataFrame:
@@ -31,13 +31,14 @@ def taxon_common_names_extract(
     *,
     class_id: str = TAXON,
     language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save every taxon's distinct common names in one language as tab-separated files.
 
     Together with the alias extract, these files define the sample that the study measures.
     """
-    names = class_common_names(read_statements(spark, data_dir), class_id, language)
+    names = class_common_names(read_statements(spark, data_dir), class_id, language, common_name_property)
     return _write_names(names, output_path(spark, output_dir, "taxon_common_names"))
 
 
@@ -57,14 +58,16 @@ def taxon_aliases_extract(
     return _write_names(aliases, output_path(spark, output_dir, "taxon_aliases"))
 
 
-def tagged_extracts_union(spark: SparkSession, data_dir: str, *, class_id: str = TAXON) -> DataFrame:
+def tagged_extracts_union(
+    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, common_name_property: str = P_COMMON_NAME
+) -> DataFrame:
     """Stack the common-name and alias extracts of all languages, marking each row with its source.
 
     This is every name of a taxon besides its labels. A text that both extracts find appears twice.
     """
     terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
     extracts = {
-        "taxon_common_names": class_common_names(statements, class_id, None),
+        "taxon_common_names": class_common_names(statements, class_id, None, common_name_property),
         "aliases": class_aliases(terms, statements, class_id, None),
     }
     return stack_tagged(extracts)
@@ -76,13 +79,15 @@ def taxon_profiles(
     *,
     class_id: str = TAXON,
     language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save a snapshot with one nested profile per taxon that has an alias or a common name.
 
     Values stay whole in their lists. Later reports can read the snapshot instead of the graph.
     """
-    profiles = sample_profiles(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
+    terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
+    profiles = sample_profiles(terms, statements, class_id, language, common_name_property)
     return write_snapshot(profiles, output_path(spark, output_dir, "taxon_profiles"))
 
 

@@ -1,5 +1,7 @@
 """Listings of taxons and commons. Ids are ordered as text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,28 +10,47 @@ from lacuna.operators.ordering import with_position
 from lacuna.operators.profiles import linked_profiles, sample_profiles
 from lacuna.operators.reshaping import map_text_columns
 from lacuna.sources.tables import load_graph, read_statements, read_terms
-from lacuna.vocabulary import COMMONS, ENGLISH, TAXON
+from lacuna.vocabulary import COMMONS, ENGLISH, P_COMMON_NAME, P_DIFFERENT_FROM, P_OF, TAXON
 
 
 def taxon_listing(
-    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH, escape: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = TAXON,
+    language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
+    ids: Sequence[str] | None = None,
+    escape: bool = False,
 ) -> DataFrame:
     """Give every sampled taxon its display row, numbered by descending id.
 
     The rows let a reader see the values behind the completeness figures. A dash marks a gap.
+    With ``ids``, only those entities are listed.
     """
-    profiles = sample_profiles(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
+    terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
+    profiles = sample_profiles(terms, statements, class_id, language, common_name_property, ids=ids)
     return taxon_display_rows(map_text_columns(profiles, escape_html) if escape else profiles)
 
 
 def commons_listing(
-    spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH, escape: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = COMMONS,
+    language: str = ENGLISH,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
+    ids: Sequence[str] | None = None,
+    escape: bool = False,
 ) -> DataFrame:
     """Give every commons item its display row, with tables of its links, numbered by descending id.
 
     The rows let a reader see the values behind the completeness figures. A dash marks a gap.
+    With ``ids``, only those entities are listed.
     """
-    profiles = linked_profiles(load_graph(spark, data_dir), class_id, language)
+    graph = load_graph(spark, data_dir)
+    profiles = linked_profiles(graph, class_id, language, of_qualifier, different_from_property, ids=ids)
     return commons_display_rows(map_text_columns(profiles, escape_html) if escape else profiles)
 
 

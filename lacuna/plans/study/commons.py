@@ -8,7 +8,7 @@ from lacuna.functions.text import recode
 from lacuna.operators.completeness import combinations, field_counts, with_signature
 from lacuna.operators.facts import commons_flags
 from lacuna.sources.tables import load_graph
-from lacuna.vocabulary import COMMONS, ENGLISH
+from lacuna.vocabulary import COMMONS, ENGLISH, P_DIFFERENT_FROM, P_OF
 
 # The report's sections, with the names under which each shows its fields, in report order.
 SECTIONS = {
@@ -38,37 +38,61 @@ def sectioned_rates(flags: DataFrame) -> DataFrame:
     )
 
 
+def richness_sections(flags: DataFrame) -> DataFrame:
+    """The combinations of the flags of commons items, richest first, with the size of each one's section."""
+    section_size = F.count("*").over(Window.partitionBy("n_fields")).cast("int")
+    return combinations(flags, COMMONS_FIELD_NAMES, richest_first=True, digits=2).select(
+        "position", "n_fields", section_size.alias("section_size"), "fields", "items", "total", "prop"
+    )
+
+
 def commons_presence_flags(
-    spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = COMMONS,
+    language: str = ENGLISH,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
 ) -> DataFrame:
     """Say for each commons item which of five kinds of information it has, and how many.
 
     These flags are what the other figures about commons count. A label that starts like an id counts as
     missing.
     """
-    flags = commons_flags(load_graph(spark, data_dir), class_id, language)
+    flags = commons_flags(load_graph(spark, data_dir), class_id, language, of_qualifier, different_from_property)
     return with_signature(flags, COMMONS_FIELD_NAMES).drop("fields").withColumnRenamed("entity", "item")
 
 
 def commons_field_rates(
-    spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = COMMONS,
+    language: str = ENGLISH,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
 ) -> DataFrame:
     """Give the share of commons items with each field, grouped by how a search indexes that field.
 
     Text fields let anyone find an item. Statement keywords help only those who search by id.
     """
-    return sectioned_rates(commons_flags(load_graph(spark, data_dir), class_id, language))
+    flags = commons_flags(load_graph(spark, data_dir), class_id, language, of_qualifier, different_from_property)
+    return sectioned_rates(flags)
 
 
 def commons_combinations_by_richness(
-    spark: SparkSession, data_dir: str, *, class_id: str = COMMONS, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = COMMONS,
+    language: str = ENGLISH,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
 ) -> DataFrame:
     """Count commons items by the set of fields that they have, in sections from most fields to fewest.
 
     The more fields an item has, the more ways there are to find it. Items without any are left out.
     """
-    flags = commons_flags(load_graph(spark, data_dir), class_id, language)
-    section_size = F.count("*").over(Window.partitionBy("n_fields")).cast("int")
-    return combinations(flags, COMMONS_FIELD_NAMES, richest_first=True, digits=2).select(
-        "position", "n_fields", section_size.alias("section_size"), "fields", "items", "total", "prop"
-    )
+    flags = commons_flags(load_graph(spark, data_dir), class_id, language, of_qualifier, different_from_property)
+    return richness_sections(flags)

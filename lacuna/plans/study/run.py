@@ -1,28 +1,13 @@
 """The whole study as one resumable job."""
 
-import hashlib
-import posixpath
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.operators.completeness import field_counts, presence_flags
-from lacuna.operators.patterns import class_size
-from lacuna.operators.profiles import (
-    EXTRACT_PROFILE_FLAGS,
-    LINKED_PROFILE_FLAGS,
-    extract_profiles,
-    linked_profiles,
-)
+from lacuna.operators.profiles import LINKED_PROFILE_FLAGS, SAMPLE_PROFILE_FLAGS
 from lacuna.operators.reshaping import stack
-from lacuna.plans.extracts.taxons import class_aliases, class_common_names
-from lacuna.sources import files
-from lacuna.sources.delimited import read_tsv, write_tsv
-from lacuna.sources.snapshots import read_snapshot, write_snapshot
-from lacuna.sources.tables import GRAPH_TABLES, load_graph, table_path
-from lacuna.vocabulary import COMMONS, ENGLISH, TAXON
+from lacuna.plans.study.stages import StudySettings, StudyStages
+from lacuna.vocabulary import COMMONS, ENGLISH, P_COMMON_NAME, P_DIFFERENT_FROM, P_OF, TAXON
 from lacuna.workspace import output_path
 
 # The names of the fields in the headline counts.
@@ -39,53 +24,23 @@ def completeness_study_run(
     taxon_class: str = TAXON,
     commons_class: str = COMMONS,
     language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
+    of_qualifier: str = P_OF,
+    different_from_property: str = P_DIFFERENT_FROM,
 ) -> DataFrame:
     """Run the study from the graph tables, through saved extracts and snapshots, to its headline counts.
 
     Started again with the same ``output_dir``, it reuses the stages that were finished for the same
     inputs and settings, and redoes the others.
     """
-    graph = terms, statements, _ = load_graph(spark, data_dir, check=True)
-    inputs = [files.describe(spark, table_path(data_dir, table)) for table in GRAPH_TABLES]
-    fingerprint = hashlib.sha256(repr([inputs, taxon_class, commons_class, language]).encode()).hexdigest()
-    stages = _Stages(spark, output_path(spark, output_dir, "study"), fingerprint)
-
-    aliases = stages.extract("taxon_aliases", class_aliases(terms, statements, taxon_class, language))
-    names = stages.extract("taxon_common_names", class_common_names(statements, taxon_class, language))
-    taxons = stages.snapshot("taxon_profiles", lambda: extract_profiles(aliases, names, terms, language))
-    commons = stages.snapshot("commons_profiles", lambda: linked_profiles(graph, commons_class, language))
-
-    taxon_counts = field_counts(presence_flags(taxons, "entity", EXTRACT_PROFILE_FLAGS), _TAXON_FIELDS)
-    commons_counts = field_counts(presence_flags(commons, "item", LINKED_PROFILE_FLAGS), _COMMONS_FIELDS)
+    properties = common_name_property, of_qualifier, different_from_property
+    settings = StudySettings(taxon_class, commons_class, language, *properties)
+    stages = StudyStages(spark, data_dir, output_path(spark, output_dir, "study"), settings)
+    taxons = field_counts(presence_flags(stages.taxon_profiles(), "entity", SAMPLE_PROFILE_FLAGS), _TAXON_FIELDS)
+    commons = field_counts(presence_flags(stages.commons_profiles(), "item", LINKED_PROFILE_FLAGS), _COMMONS_FIELDS)
     counts = stack(
-        taxon_counts.withColumns({"study": F.lit("taxons"), "class_size": class_size(statements, taxon_class)}),
-        commons_counts.withColumns({"study": F.lit("commons"), "class_size": F.col("total")}),
+        taxons.withColumns({"study": F.lit("taxons"), "class_size": stages.taxon_count().scalar()}),
+        commons.withColumns({"study": F.lit("commons"), "class_size": F.col("total")}),
     )
     headline = counts.select("study", "field", "with_value", F.col("total").alias("studied"), "class_size")
     return stages.snapshot("headline_counts", lambda: headline)
-
-
-@dataclass(frozen=True)
-class _Stages:
-    """Saves each stage in its own folder, and marks the folder once the stage is complete."""
-
-    spark: SparkSession
-    root: str
-    fingerprint: str
-
-    def extract(self, name: str, names: DataFrame) -> DataFrame:
-        rows = names.drop("language")
-        path = self._ensure(name, lambda path: write_tsv(rows, path, null=""))
-        return read_tsv(self.spark, path, rows.schema, null="")
-
-    def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        # Merely building some plans runs jobs, so a finished stage must not even be built.
-        return read_snapshot(self.spark, self._ensure(name, lambda path: write_snapshot(build(), path)))
-
-    def _ensure(self, name: str, write: Callable[[str], object]) -> str:
-        path = posixpath.join(self.root, name)
-        marker = posixpath.join(path, f"_FINISHED_{self.fingerprint}")
-        if not files.exists(self.spark, marker):
-            write(path)
-            files.touch(self.spark, marker)
-        return path

@@ -6,7 +6,7 @@ that cover the whole class stand next to those that cover the sample.
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.functions.aggregates import make_record
@@ -21,7 +21,7 @@ from lacuna.operators.completeness import (
 )
 from lacuna.operators.facts import COMMON_NAME, count_having, in_sample, label_flags, taxon_flags
 from lacuna.sources.tables import read_statements, read_terms
-from lacuna.vocabulary import ALIAS, ENGLISH, TAXON
+from lacuna.vocabulary import ALIAS, ENGLISH, P_COMMON_NAME, TAXON
 
 # The names under which reports show the fields of a taxon, in report order.
 TAXON_FIELD_NAMES = {
@@ -33,23 +33,33 @@ TAXON_FIELD_NAMES = {
 
 
 def taxon_presence_flags(
-    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = TAXON,
+    language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
 ) -> DataFrame:
     """Say for each sampled taxon and field whether it has a value.
 
     These flags are what the other figures about the sample count.
     """
-    return long_flags(_sample(spark, data_dir, class_id, language), "item", TAXON_FIELD_NAMES)
+    return long_flags(_sample(spark, data_dir, class_id, language, common_name_property), "item", TAXON_FIELD_NAMES)
 
 
 def taxon_completeness_combinations(
-    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = TAXON,
+    language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
 ) -> DataFrame:
     """Count sampled taxons by the set of fields that they have, most frequent first.
 
     Rates per field cannot tell whether the same taxons lack everything; combinations can.
     """
-    return combinations(_sample(spark, data_dir, class_id, language), TAXON_FIELD_NAMES)
+    return combinations(_sample(spark, data_dir, class_id, language, common_name_property), TAXON_FIELD_NAMES)
 
 
 def taxon_missingness_combinations(
@@ -58,24 +68,30 @@ def taxon_missingness_combinations(
     *,
     class_id: str = TAXON,
     language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
     include_complete: bool = False,
 ) -> DataFrame:
     """Count sampled taxons by the set of fields that they lack, most frequent first.
 
     Percentages are of the incomplete taxons, or with ``include_complete`` of the whole sample.
     """
-    sample = _sample(spark, data_dir, class_id, language)
+    sample = _sample(spark, data_dir, class_id, language, common_name_property)
     return combinations(sample, TAXON_FIELD_NAMES, present=False, include_empty=include_complete)
 
 
 def taxon_field_completeness(
-    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = TAXON,
+    language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
 ) -> DataFrame:
     """Count per field the sampled taxons that have a value and those that do not.
 
     Each count also comes as a percentage and in short form, ready for a report.
     """
-    return field_completeness(_sample(spark, data_dir, class_id, language), TAXON_FIELD_NAMES)
+    return field_completeness(_sample(spark, data_dir, class_id, language, common_name_property), TAXON_FIELD_NAMES)
 
 
 def taxon_population_coverage(
@@ -84,15 +100,25 @@ def taxon_population_coverage(
     *,
     class_id: str = TAXON,
     language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
     as_of: datetime.date | str | None = None,
 ) -> DataFrame:
     """Relate the sample to the whole class, in one row stamped with the date ``as_of``.
 
     Every taxon with an alias or a common name is sampled, so these two counts hold for the class.
     """
-    counts = _whole_class(spark, data_dir, class_id, language).agg(
+    return population_coverage(_whole_class(spark, data_dir, class_id, language, common_name_property), as_of=as_of)
+
+
+def population_coverage(
+    flags: DataFrame, *, class_size: Column | None = None, as_of: datetime.date | str | None = None
+) -> DataFrame:
+    """The row of ``taxon_population_coverage``, from the flags of all taxons, or the sample's and a ``class_size``."""
+    counts = flags.agg(
         F.count("*").alias("taxons"), F.count_if(in_sample()).alias("sampled"), *count_having([ALIAS, COMMON_NAME])
     )
+    if class_size is not None:
+        counts = counts.withColumn("taxons", class_size)
     taxons = F.col("taxons")
     return counts.withColumns(
         {
@@ -123,21 +149,32 @@ def labelled_taxon_count(
 
 
 def whole_class_combinations(
-    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = TAXON,
+    language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
 ) -> DataFrame:
     """Count all taxons by their four presence flags, including those that have nothing.
 
     Unlike the combinations in the sample, these shares hold for the class.
     """
-    flags = _whole_class(spark, data_dir, class_id, language).drop("entity")
+    flags = _whole_class(spark, data_dir, class_id, language, common_name_property).drop("entity")
     return flag_patterns(flags, flags.columns).withColumn("share", F.col("items") / total_items())
 
 
 def taxon_gap_worklist(
-    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = TAXON,
+    language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
 ) -> DataFrame:
     """Name the missing fields of every incomplete taxon, so that editors can work through them."""
-    gaps = with_signature(_whole_class(spark, data_dir, class_id, language), TAXON_FIELD_NAMES, present=False)
+    flags = _whole_class(spark, data_dir, class_id, language, common_name_property)
+    gaps = with_signature(flags, TAXON_FIELD_NAMES, present=False)
     return gaps.where(F.col("n_fields") > 0).select(
         "entity",
         in_sample().alias("in_sample"),
@@ -147,7 +184,12 @@ def taxon_gap_worklist(
 
 
 def taxon_sample_bias(
-    spark: SparkSession, data_dir: str, *, class_id: str = TAXON, language: str = ENGLISH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    class_id: str = TAXON,
+    language: str = ENGLISH,
+    common_name_property: str = P_COMMON_NAME,
 ) -> DataFrame:
     """Compare label and description coverage between the sample, the other taxons and all of them.
 
@@ -164,7 +206,8 @@ def taxon_sample_bias(
         )
         for name, belongs in populations.items()
     ]
-    counted = _whole_class(spark, data_dir, class_id, language).agg(F.array(*rows).alias("populations"))
+    flags = _whole_class(spark, data_dir, class_id, language, common_name_property)
+    counted = flags.agg(F.array(*rows).alias("populations"))
     return counted.select(F.inline("populations")).withColumns(
         {
             "label_share": F.try_divide("with_label", "taxons"),
@@ -173,9 +216,10 @@ def taxon_sample_bias(
     )
 
 
-def _whole_class(spark: SparkSession, data_dir: str, class_id: str, language: str) -> DataFrame:
-    return taxon_flags(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language)
+def _whole_class(spark: SparkSession, data_dir: str, class_id: str, language: str, prop: str) -> DataFrame:
+    return taxon_flags(read_terms(spark, data_dir), read_statements(spark, data_dir), class_id, language, prop)
 
 
-def _sample(spark: SparkSession, data_dir: str, class_id: str, language: str) -> DataFrame:
-    return _whole_class(spark, data_dir, class_id, language).where(in_sample()).withColumnRenamed("entity", "item")
+def _sample(spark: SparkSession, data_dir: str, class_id: str, language: str, prop: str) -> DataFrame:
+    flags = _whole_class(spark, data_dir, class_id, language, prop)
+    return flags.where(in_sample()).withColumnRenamed("entity", "item")

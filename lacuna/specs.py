@@ -2,10 +2,11 @@
 
 A job's specification is the ``.sql`` file of the same name beside its code. It is written for
 clarity and not for scale, in DuckDB's dialect, over views named like the input tables. The tests
-compare every job with it.
+compare every job with it. In a specification, ``${job}`` stands for the result of another job.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,7 +20,12 @@ def spec_path(job: Callable) -> Path:
 
 def spec_sql(job: Callable) -> str:
     """The specification of ``job`` as one complete query."""
-    return with_definitions(spec_path(job).read_text("utf-8"))
+
+    def subquery(reference: re.Match) -> str:
+        (other,) = _DEFINITIONS.parent.rglob(f"{reference[1]}.sql")
+        return f"({other.read_text('utf-8')})"
+
+    return with_definitions(re.sub(r"\$\{(\w+)\}", subquery, spec_path(job).read_text("utf-8")))
 
 
 def with_definitions(query: str) -> str:

@@ -3,9 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lacuna.jobs import all_jobs
-from tests.comparison import plan_of
+from lacuna.operators import narrowing
+from lacuna.operators.facts import term_facts
+from lacuna.operators.patterns import instances_of, only_entities
+from lacuna.plans.extracts.bilingual import listed_entity_extract
+from lacuna.plans.quality import lookalikes
+from lacuna.sources.tables import load_graph, read_table
+from lacuna.vocabulary import COMMONS, P_DIFFERENT_FROM
+from lacuna.workspace import materialize
+from tests.builders import Tables
+from tests.comparison import assert_rows, plan_of
 
 JOBS = all_jobs()
 
@@ -57,3 +67,53 @@ def test_totals_and_pairs_need_neither_a_cross_join_nor_python(spark, sample_dir
 def test_the_sample_is_drawn_before_the_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["sampled_taxon_completeness"](spark, sample_dir))
     assert re.search(r"Condition : .*xxhash64\(term_full_entity_id", plan)
+
+
+def test_the_texts_of_other_entities_are_dropped_before_their_first_shuffle(spark, sample_dir, as_if_large):
+    graph = load_graph(spark, sample_dir)
+    texts, members = term_facts(graph.terms, "en"), instances_of(graph.statements, COMMONS)
+    own = only_entities(texts, members)
+    steps = re.findall(r"- (\w+)", plan_of(own).split("Scan parquet")[0])
+    assert steps[::-1].index("BroadcastHashJoin") < steps[::-1].index("Exchange")
+    assert_rows(own, texts.join(members, "entity").distinct())
+    assert narrowing.probably_among(texts, members, "entity").distinct().count() < 1.05 * own.count()
+
+
+def test_an_overfull_filter_still_passes_every_wanted_row(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", 16)
+    passed = narrowing.probably_among(spark.range(3_000), spark.range(0, 3_000, 6), "id")
+    assert passed.where("id % 6 = 0").count() == 500 < passed.count() < 3_000
+
+
+def test_the_million_combinations_of_one_entity_are_made_by_all_tasks(spark, tmp_path):
+    tables = Tables()
+    tables.item("Q1", COMMONS, label="otter", groups=[f"Q{100 + number}" for number in range(100)])
+    tables.add("review_list", 1, "Q1")
+    for number in range(100):
+        tables.term(f"Q{100 + number}", "label", "group")
+        tables.term("Q1", "description", f"description {number}")
+        tables.term("Q1", "alias", f"alias {number}")
+        tables.statement("Q1", P_DIFFERENT_FROM, f"Q{200 + number}")
+    data_dir = tables.write(tmp_path)
+    listed = listed_entity_extract(load_graph(spark, data_dir), read_table(spark, data_dir, "review_list"), ["en"])
+    for rows in (listed, JOBS["commons_flat_extract"](spark, data_dir)):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 1_000_000 and len(sizes) == 8 and max(sizes) < 250_000
+
+
+def test_items_with_many_labels_and_descriptions_write_rows_in_proportion(spark, tmp_path, monkeypatch):
+    tables, written = Tables(), []
+    for number in range(1_000):
+        for entity, labels, descriptions in ["1ax", "2ay", "3bx", "4by", "5cp", "6cq"]:
+            tables.term(f"Q{entity}", "label", f"{labels}{number}")
+            tables.term(f"Q{entity}", "description", f"{descriptions}{number}")
+    tables.item("Q7", COMMONS, label="a5", description="x6")
+
+    def store_and_note(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(lookalikes, "materialize", store_and_note)
+    clashes = JOBS["label_description_clashes"](spark, tables.write(tmp_path))
+    assert_rows(clashes, [("en", "a5", "x6", entity, 2, "Q1") for entity in ("Q1", "Q7")])
+    assert sum(table.count() for table in written) < 2 * len(tables.rows["entity_terms"])

@@ -1,10 +1,12 @@
 """The study on a graph small enough to work out by hand."""
 
 import datetime
+import inspect
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from lacuna.operators.patterns import entity_list
 from lacuna.plans.extracts.bilingual import bilingual_extract
 from lacuna.plans.extracts.commons import commons_flat_extract, commons_profiles
 from lacuna.plans.extracts.taxons import taxon_aliases_extract, taxon_profiles
@@ -12,10 +14,13 @@ from lacuna.plans.listings.bilingual import bilingual_summary
 from lacuna.plans.listings.profiles import commons_listing, taxon_listing
 from lacuna.plans.search.indexing import qualified_statement_search, statement_keywords
 from lacuna.plans.study import commons, taxons
+from lacuna.plans.study.report import study_report_from_snapshots, write_report
 from lacuna.plans.study.run import completeness_study_run
+from lacuna.specs import spec_sql
 from lacuna.vocabulary import COMMONS, TAXON
+from tests.awkward import awkward_tables
 from tests.builders import Tables
-from tests.comparison import assert_rows, stored_lines
+from tests.comparison import assert_matches_sql, assert_rows, stored_lines
 
 
 def link(entity: str) -> str:
@@ -176,3 +181,47 @@ def test_the_study_resumes_but_never_reuses_stages_of_other_settings(spark, data
 
     british = completeness_study_run(spark, data_dir, output_dir=str(tmp_path), language="en-gb").collect()
     assert ("taxons", "alias", 1, 1, 5) in british
+
+
+def test_listings_of_chosen_ids_number_only_those(spark, data_dir):
+    ids = ["Q1", "Q10", "Q10", "Q21", "q2", "Q999"]
+    assert_rows(taxon_listing(spark, data_dir, ids=ids).select("position", "entity"), [(1, "Q10"), (2, "Q1")])
+    assert_rows(commons_listing(spark, data_dir, ids=ids).select("position", "item"), [(1, "Q21")])
+
+
+def test_the_report_reuses_a_finished_study_and_can_be_redone_without_the_graph(spark, data_dir, tmp_path):
+    graph, study = tmp_path / "graph", tmp_path / "study"
+    graph.symlink_to(data_dir)
+    completeness_study_run(spark, str(graph), output_dir=str(tmp_path))
+    snapshots = set(study.glob("*/part-*"))
+    report = study_report_from_snapshots(spark, str(graph), ids=["Q1", "Q2"], output_dir=str(tmp_path)).collect()
+    assert ("taxon_population_coverage", "sampled", None, 3, 5, "60.00%", None) in report
+    assert set(study.glob("*/part-*")) == snapshots
+
+    graph.unlink()
+    tables = write_report(str(study), entity_list(spark, ["Q10"]))
+    assert len(tables) == len(list((study / "report").iterdir())) == 8
+    assert_rows(tables["taxon_listing"], taxon_listing(spark, data_dir, ids=["Q10"]))
+    for job in (taxons.taxon_population_coverage, taxons.taxon_field_completeness, commons.commons_field_rates):
+        assert_matches_sql(tables[job.__name__], spec_sql(job), data_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        completeness_study_run,
+        bilingual_extract,
+        commons_flat_extract,
+        taxon_profiles,
+        taxons.taxon_presence_flags,
+        commons.commons_presence_flags,
+    ],
+)
+def test_other_properties_can_take_the_place_of_the_usual_ones(spark, awkward_dir, tmp_path, job):
+    tables, swapped = awkward_tables(), {"P1843": "P1889", "P1889": "P1843", "P642": "P7006", "P7006": "P642"}
+    for table in ("entity_statements", "statement_qualifiers"):
+        rows = tables.rows[table]
+        rows[:] = [row | {"property": swapped.get(row["property"], row["property"])} for row in rows]
+    options = {"common_name_property": "P1889", "different_from_property": "P1843", "of_qualifier": "P7006"}
+    options = {name: value for name, value in options.items() if name in inspect.signature(job).parameters}
+    assert_matches_sql(job(spark, tables.write(tmp_path), **options), spec_sql(job), awkward_dir)
