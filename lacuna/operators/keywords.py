@@ -1,7 +1,4 @@
-"""Statement keywords, the tokens under which a search index finds an entity by its statements.
-
-All functions work on streams as well as on tables.
-"""
+"""Statement keywords, the tokens under which a search index finds an entity by its statements."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

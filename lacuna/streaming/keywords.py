@@ -3,10 +3,14 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lacuna.operators.keywords import plain_keywords, qualifier_suffixes, qualify
+from lacuna.operators.keywords import plain_keywords, qualifier_suffixes
+from lacuna.operators.narrowing import probably_among
+from lacuna.operators.reshaping import stack
+from lacuna.operators.skew import salted_join
 from lacuna.sources.versioned import VersionedTable
-from lacuna.streaming.runner import BATCH_BYTES, read_stream, run_stream, without_nearby_copies
+from lacuna.streaming.runner import BATCH_BYTES, cached, read_stream, run_stream
 from lacuna.workspace import output_path
 
 
@@ -26,12 +30,27 @@ def stream_qualified_keywords(
 ) -> DataFrame:
     """Append a qualified search keyword as soon as both a statement and its qualifier have arrived.
 
-    Either may come first, by any distance, so both are remembered for good.
+    Either may come first, by any distance, so each is stored once with the batch that first brought it.
+    That table is the stream's only state, and a batch shuffles only the part of it that it touches.
     """
     folder = output_path(spark, output_dir, "qualified_keywords")
     table = emitted_keywords(spark, folder)
-    keywords = plain_keywords(read_stream(spark, data_dir, "entity_statements", batch_bytes))
-    suffixes = qualifier_suffixes(read_stream(spark, data_dir, "statement_qualifiers", batch_bytes))
-    qualified = qualify(without_nearby_copies(keywords), without_nearby_copies(suffixes))
-    run_stream(qualified, table.upsert, folder, every, mode="append")
+    schema = "statement_id string, entity string, keyword string, suffix string, version bigint"
+    halves = VersionedTable(spark, posixpath.join(folder, "halves"), schema)
+
+    def store(batch: DataFrame, version: int) -> None:
+        earlier = probably_among(halves.read().where(F.col("version") < version), batch, "statement_id")
+        arrivals = batch.withColumn("version", F.lit(version).cast("bigint"))
+        if version:
+            arrivals = arrivals.unionByName(earlier)
+        with cached(arrivals.groupBy(*batch.columns).agg(F.min("version").alias("version"))) as touched:
+            halves.upsert(touched.where(F.col("version") == version), version)
+            keywords = touched.dropna(subset="keyword").drop("suffix").withColumnRenamed("version", "stated")
+            suffixes = touched.dropna(subset="suffix").drop("entity", "keyword")
+            new = salted_join(suffixes, keywords, ["statement_id"]).where(F.greatest("version", "stated") == version)
+            table.upsert(new.select("statement_id", "entity", F.concat("keyword", "suffix").alias("keyword")), version)
+
+    statements = plain_keywords(read_stream(spark, data_dir, "entity_statements", batch_bytes))
+    qualifiers = qualifier_suffixes(read_stream(spark, data_dir, "statement_qualifiers", batch_bytes))
+    run_stream(stack(statements, qualifiers), store, folder, every)
     return table.read()

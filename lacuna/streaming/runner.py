@@ -4,7 +4,6 @@ import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,25 +45,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
-def without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies within each chunk of rows, so that a much repeated row floods no task after a shuffle.
-
-    This is for streams that go into a join, before which Spark allows no aggregation.
-    """
-
-    def drop_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(drop_copies, stream.schema)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch uses several times. A stored table would outlast the batch, and so pile up."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def run_stream(
-    stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None = None,
-    mode: str = "update",
+    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, every: str | None = None
 ) -> None:
     """Pass each batch and its number to ``store``, keeping the progress in ``folder``.
 
@@ -72,7 +63,7 @@ def run_stream(
     """
     writer = (
         stream.writeStream.foreachBatch(store)
-        .outputMode(mode)
+        .outputMode("update")
         .option("checkpointLocation", posixpath.join(folder, "progress"))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -11,7 +11,7 @@ from lacuna.operators.patterns import TERM_KEY_FIELDS, instances_of, lacks_key_f
 from lacuna.sources import schemas
 from lacuna.sources.tables import read_statements
 from lacuna.sources.versioned import VersionedTable, merge_by
-from lacuna.streaming.runner import BATCH_BYTES, first_arrivals, read_stream, run_stream
+from lacuna.streaming.runner import BATCH_BYTES, cached, first_arrivals, read_stream, run_stream
 from lacuna.vocabulary import ENGLISH, TAXON, TERM_TYPES
 from lacuna.workspace import materialize, output_path
 
@@ -49,12 +49,9 @@ def stream_term_ingest(
     rows = read_stream(spark, data_dir, "entity_terms", batch_bytes).withColumns(details)
 
     def store(batch: DataFrame, version: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             ingested.upsert(batch.where(~_is_unusable()).select(*identity).toDF(*INGESTED_COLUMNS), version)
             rejected.upsert(batch.where(_is_unusable()), version)
-        finally:
-            batch.unpersist()
 
     run_stream(first_arrivals(rows), store, folder, every)
     return ingested.read()

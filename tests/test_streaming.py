@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from lacuna.sources.versioned import VersionedTable
 from lacuna.specs import spec_sql
 from lacuna.streaming.edits import stream_hourly_edit_counts, stream_latest_term_state
 from lacuna.streaming.keywords import stream_qualified_keywords
+from lacuna.streaming.profiles import current_sample, stream_taxon_profile_refresh
 from lacuna.streaming.terms import (
     language_counts,
     rejected_terms,
@@ -18,6 +20,7 @@ from lacuna.streaming.terms import (
     stream_taxon_term_flags,
     stream_term_ingest,
 )
+from lacuna.vocabulary import TAXON
 from tests.awkward import awkward_tables
 from tests.builders import Tables, deliver
 from tests.comparison import assert_matches_sql, assert_rows, query
@@ -28,6 +31,7 @@ STREAMED_TABLES = {
     stream_language_coverage: ["entity_terms"],
     stream_latest_term_state: ["term_edits"],
     stream_hourly_edit_counts: ["term_edits"],
+    stream_taxon_profile_refresh: ["term_edits"],
     stream_qualified_keywords: ["entity_statements", "statement_qualifiers"],
 }
 
@@ -61,6 +65,47 @@ def test_a_crash_between_storing_a_batch_and_noting_it_changes_nothing(spark, jo
     assert_matches_sql(run_after_delivering(2), spec_sql(job), str(data_dir))
 
 
+def test_qualifiers_may_come_first_and_in_any_number(spark, tmp_path, as_if_large):
+    def run_after_delivering(values: range, statements: int):
+        tables = Tables()
+        for value in values:
+            tables.add("statement_qualifiers", "S1", "P642", f"Q{value}")
+        for _ in range(statements):
+            tables.add("entity_statements", "S1", "Q1", "P31", "Q5", "item", None, True)
+        return stream_qualified_keywords(spark, tables.write(tmp_path / "data"), output_dir=str(tmp_path))
+
+    assert run_after_delivering(range(3_000), statements=0).collect() == []
+    keywords = run_after_delivering(range(2_000, 5_000), statements=2)
+    assert_rows(keywords, [("S1", "Q1", f"P31=Q5[P642=Q{value}]") for value in range(5_000)])
+
+
+def test_a_moved_alias_rebuilds_the_profiles_of_its_old_and_new_owner_only(spark, tmp_path):
+    tables, later, folder = Tables(), Tables(), tmp_path / "taxon_profile_refresh"
+    for entity in ("Q1", "Q2", "Q3"):
+        tables.item(entity, TAXON)
+    tables.item("Q4", TAXON, common_name="mink")
+    tables.item("Q5", TAXON, alias="stoat")
+    alias = tables.term("Q1", "alias", "otter")
+    tables.edit("update", alias, datetime(2024, 3, 2), "Q2", "alias", "otter")
+    tables.edit("update", 999, datetime(2024, 3, 2), "Q5", "description", "hunter")
+    stream_taxon_profile_refresh(spark, tables.write(tmp_path / "data"), output_dir=str(tmp_path))
+    assert_rows(current_sample(spark, str(folder)).select("entity"), [("Q2",), ("Q4",), ("Q5",)])
+
+    later.edit("update", alias, datetime(2024, 3, 3), "Q3", "alias", "otter")
+    later.edit("delete", alias, datetime(2024, 3, 1))
+    assert_rows(
+        stream_taxon_profile_refresh(spark, later.write(tmp_path / "data"), output_dir=str(tmp_path)),
+        [
+            ("Q1", "left", None, [], [], []),
+            ("Q3", "entered", None, [], ["otter"], []),
+            ("Q4", "same", None, [], [], ["mink"]),
+            ("Q5", "changed", "hunter", [], ["stoat"], []),
+        ],
+    )
+    rebuilt = spark.read.parquet(str(max((folder / "profiles").iterdir())))
+    assert_rows(rebuilt.select("entity"), [("Q1",), ("Q2",), ("Q3",)])
+
+
 def test_unusable_rows_are_set_aside_unchanged(spark, awkward_dir, tmp_path):
     first = stream_term_ingest(spark, awkward_dir, output_dir=str(tmp_path)).collect()
     assert_rows(stream_term_ingest(spark, awkward_dir, output_dir=str(tmp_path)), first)
