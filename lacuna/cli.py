@@ -3,17 +3,17 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from lacuna.jobs import all_jobs
+from lacuna.jobs import Job, all_jobs
 from lacuna.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """List or describe the jobs, or run one and show or save its result."""
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """List or describe the jobs, by default those on the graph, or run one and show or save its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     if arguments.command == "list":
         for name, job in sorted(jobs.items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

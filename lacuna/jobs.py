@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,16 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(function) and function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    functions = (value for value in vars(module).values() if inspect.isfunction(value))
+    return {job.__name__: job for job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def _is_job(function: Callable) -> bool:
     is_public = not function.__name__.startswith("_")
     return is_public and inspect.getfullargspec(function).args == ["spark", "data_dir"]
