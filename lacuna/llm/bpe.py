@@ -6,21 +6,19 @@ skipped as stale when they come up, so a word of n bytes takes O(n log n) steps.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain, count, pairwise
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lacuna.llm.batches import SLICE_BYTES, flat_bytes, flat_numbers, lists, map_texts, per_worker, slices
 from lacuna.llm.tokenizing import ChunkedEncoder, is_plain_byte_level, read_tokenizer
 
-# The words of a byte-level tokenizer: contractions, letters, digits, other signs and white space.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 # For a pair of adjacent ids, the rank of their merge and the id it gives.
 Merges = dict[tuple[int, int], tuple[int, int]]
 
@@ -94,11 +92,11 @@ def _build_encoder(text: str) -> ChunkedEncoder:
     vocabulary = definition["model"]["vocab"]
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
     merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
-    byte_ids = [vocabulary[letter] for letter in _byte_letters()]
     special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
-    longest_first = "|".join(map(regex.escape, sorted(special_ids, key=len, reverse=True)))
-    around_specials = regex.compile(f"({longest_first or '(?!)'})").split
-    words = regex.compile(WORD_PATTERN).findall
+    longest_first = "|".join(map(re.escape, sorted(special_ids, key=len, reverse=True)))
+    around_specials = re.compile(f"({longest_first or '(?!)'})").split
+    # Which characters are letters changes with every version of Unicode, so words are split as the library splits them.
+    words = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
     def encode_chunks(chunks: list[str]) -> list[int]:
         ids = []
@@ -106,8 +104,8 @@ def _build_encoder(text: str) -> ChunkedEncoder:
             if part in special_ids:
                 ids.append(special_ids[part])
             else:
-                for word in words(part):
-                    ids += merge_symbols([byte_ids[byte] for byte in word.encode()], merges)
+                for letters, _ in words(part):
+                    ids += merge_symbols([vocabulary[letter] for letter in letters], merges)
         return ids
 
     return ChunkedEncoder(definition, encode_chunks)
