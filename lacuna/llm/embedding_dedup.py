@@ -89,7 +89,7 @@ def _build_index(vectors: DataFrame, quantizer: Callable[[], Quantizer], radius:
     """Add each vector's ``home`` list, its ``codes`` and their ``error``, and the lists ``probed`` by it."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[first : first + BLOCK_VECTORS] for batch in batches for first in range(0, len(batch), BLOCK_VECTORS))
+        blocks = (batch.slice(at, BLOCK_VECTORS) for batch in batches for at in range(0, len(batch), BLOCK_VECTORS))
         for group in (group for block in blocks for group in _by_length(block)):
             directions = quantizer().fit_width(_unit(_matrix(group["embedding"])))
             homes, codes, errors = quantizer().encode(directions)

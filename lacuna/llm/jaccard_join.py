@@ -99,8 +99,7 @@ def _suspects(rows: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFra
     texts = rows.join(broadcast_if_small(sets.where(~is_leader).select("id")), "id", "left_anti")
     subsets = _signature_rows(texts, shingling, lambda part: {"signature": part.occupied_subsets()}, "signature long")
     owners = subsets.groupBy("signature").agg(F.min("id").alias("id"), F.count("*").alias("owners"))
-    band = F.col("signature").bitwiseAND(2**BAND_BITS - 1).cast("int").alias("band")
-    unshared = owners.where(F.col("owners") == 1).groupBy("id", band).agg(F.count("*").alias("unshared"))
+    unshared = owners.where(F.col("owners") == 1).groupBy("id", _band()).agg(F.count("*").alias("unshared"))
 
     bands = sets.where(is_leader).select("*", F.inline(shingling.bands(F.col("size"))))
     # Rival texts under one id add up their unshared subsets, which then prove nothing.
@@ -112,7 +111,7 @@ def _suspects(rows: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFra
 
 
 def _allocate(suspects: DataFrame, shingling: Shingling) -> DataFrame:
-    """``id, weight, cost, probed, posted``: the lists that each set has to probe, their total length, and those it is on.
+    """``id, weight, cost, probed, posted``: the lists that a set probes, at their total length, and those it is on.
 
     A list is named by a hash of its members, so the many lists that the same near copies share become
     one. Sets whose allocation costs nothing are left out.
@@ -129,14 +128,14 @@ def _allocate(suspects: DataFrame, shingling: Shingling) -> DataFrame:
     shared = salted_join(entries, lists.where((wholes > 0) & (wholes + deletions > 1)), ["signature"])
 
     whole_list, deletion_list = F.col("whole_list"), F.col("deletion_list")
-    band = F.col("signature").bitwiseAND(2**BAND_BITS - 1).cast("int").alias("band")
     first_cost = F.sum(F.when(whole, wholes - 1).otherwise(0))
     second_cost = F.sum(F.when(whole, deletions).otherwise(wholes))
     first = _step(first_cost, 1, first_cost, F.when(whole & (wholes > 1), whole_list))
-    second = _step(F.greatest(first_cost, second_cost), 2, second_cost, F.when(whole, deletion_list).otherwise(whole_list))
+    one_apart = F.when(whole, deletion_list).otherwise(whole_list)
+    second = _step(F.greatest(first_cost, second_cost), 2, second_cost, one_apart)
     posted = F.collect_set(F.when(whole, whole_list).otherwise(deletion_list))
-    by_segment = shared.select("id", band, *shared.drop("id", "signature").columns).repartition("id")
-    segments = by_segment.groupBy("id", "band", "segment").agg(F.array(first, second).alias("steps"), posted.alias("posted"))
+    by_segment = shared.withColumn("band", _band()).drop("signature").repartition("id").groupBy("id", "band", "segment")
+    segments = by_segment.agg(F.array(first, second).alias("steps"), posted.alias("posted"))
     steps = F.sort_array(F.flatten(F.collect_list("steps")))
     bands = segments.groupBy("id", "band").agg(steps.alias("steps"), _union("posted").alias("posted"))
 
@@ -187,7 +186,8 @@ def _verify(families: DataFrame, suspects: DataFrame, shingling: Shingling, coun
     stars = against_families(centres)
     settled = stars.select(F.col("target").alias("id"))
     unsettled = members.where(F.col("id") != F.col("family.id")).join(settled, "id", "left_anti")
-    return stars.union(against_families(materialize(visitors.unionByName(unsettled.withColumn("mutual", F.lit(False))))))
+    remaining = materialize(visitors.unionByName(unsettled.withColumn("mutual", F.lit(False))))
+    return stars.union(against_families(remaining))
 
 
 def _visitors(families: DataFrame) -> DataFrame:
@@ -233,6 +233,10 @@ def _index_entries(segments: Segments) -> dict[str, np.ndarray]:
     }
 
 
+def _band() -> Column:
+    return F.col("signature").bitwiseAND(2**BAND_BITS - 1).cast("int").alias("band")
+
+
 def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(arrays)))
 

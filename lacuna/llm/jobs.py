@@ -16,6 +16,7 @@ from lacuna.llm.language import fit_language_identifier
 from lacuna.llm.packing import cut_into_pieces, pack_pieces
 from lacuna.llm.quality import GOOD_SCORE, fit_quality_classifier
 from lacuna.llm.secret_scan import KNOWN_FORMS, RANDOM, calibrate_scanner
+from lacuna.llm.spot_signatures import fingerprint, spot_signatures
 from lacuna.llm.tables import read_corpus_table
 from lacuna.llm.token_files import read_token_files, write_token_files
 from lacuna.llm.urls import ALLOW, BLOCK, Rule, judge_urls, site_rule, wildcard_rule
@@ -115,6 +116,12 @@ def token_file_export(
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint of its running prose, to recognise it by in another corpus or layout."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return documents.select("doc_id", fingerprint(spot_signatures("text")).alias("fingerprint"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
     return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_path=tokenizer_path)

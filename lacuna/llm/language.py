@@ -98,7 +98,7 @@ def _words(text: str) -> list[bytes]:
 
 def _dictionary_entries(texts: pa.Array) -> pa.Array:
     entries = [
-        {word[first : first + _ENTRY_BYTES] for word in set(_words(text)) for first in range(0, len(word), _ENTRY_BYTES)}
+        {word[at : at + _ENTRY_BYTES] for word in set(_words(text)) for at in range(0, len(word), _ENTRY_BYTES)}
         for text in texts.to_pylist()
     ]
     return pa.array(entries, pa.list_(pa.binary()))

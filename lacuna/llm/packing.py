@@ -94,9 +94,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.dropna(subset="sequence_id").groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, piece: F.concat(head, piece))
-    return sequences.select(
-        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"), ids.alias("ids")
-    )
+    columns = sequences.select("sequence_id", "pieces.doc_id", "pieces.offset", ids)
+    return columns.toDF("sequence_id", "doc_ids", "offsets", "ids")
 
 
 def _pack_short_pieces(pieces: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:

@@ -1,17 +1,16 @@
-"""The tables of a text corpus: one Parquet file or folder called ``<table>.parquet`` each, in a data folder."""
+"""The tables of a text corpus: one Parquet file or folder called ``<table>.parquet`` each, in a data folder.
+
+    documents    doc_id long, text string, lang string, source string, n_chars long
+    labels       doc_id long, quality int: 1 for a good document and 0 for a poor one
+    pages        page_id long, url string
+    embeddings   vec_id long, embedding array<float>, label int
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.sources.tables import table_path
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table as it is stored. It should have at least the columns of ``CORPUS_SCHEMAS`` that a job uses."""
+    """Read a table as it is stored, with any further columns that it has."""
     return spark.read.parquet(table_path(data_dir, table))
