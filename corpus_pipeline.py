@@ -43,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and bring ``n_chars`` up to date. All rows stay, and a null text is null."""
+    """Replace every secret by a placeholder and bring ``n_chars`` up to date. All rows stay, nulls included."""
     redacted = calibrate_scanner(docs).redact("text")
     n_chars = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
     return docs.withColumns({"text": redacted, "n_chars": n_chars})
