@@ -40,9 +40,7 @@ def stream_qualified_keywords(
 
     def store(batch: DataFrame, version: int) -> None:
         earlier = probably_among(halves.read().where(F.col("version") < version), batch, "statement_id")
-        arrivals = batch.withColumn("version", F.lit(version).cast("bigint"))
-        if version:
-            arrivals = arrivals.unionByName(earlier)
+        arrivals = batch.withColumn("version", F.lit(version).cast("bigint")).unionByName(earlier)
         with cached(arrivals.groupBy(*batch.columns).agg(F.min("version").alias("version"))) as touched:
             halves.upsert(touched.where(F.col("version") == version), version)
             keywords = touched.dropna(subset="keyword").drop("suffix").withColumnRenamed("version", "stated")

@@ -1,7 +1,7 @@
 """Reading tables as streams, and running streams into stored tables."""
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from lacuna.sources.tables import reading_schema, table_path
 # Bounds the work of one batch, and with it the work that a failure can undo.
 BATCH_BYTES = 64 * 2**30
 
+# Takes a batch and its number.
+Store = Callable[[DataFrame, int], None]
+
 _STORE = "spark.sql.streaming.stateStore"
 _ON_DISK_STATE = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -54,25 +57,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_stream(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, every: str | None = None
-) -> None:
+def run_stream(stream: DataFrame, store: Store, folder: str, every: str | None = None) -> None:
     """Pass each batch and its number to ``store``, keeping the progress in ``folder``.
 
     After a stop, the last batch may be passed again with the same number and the same rows.
     """
-    writer = (
-        stream.writeStream.foreachBatch(store)
-        .outputMode("update")
-        .option("checkpointLocation", posixpath.join(folder, "progress"))
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
-        query = writer.start()
+    run_streams([(stream, store, folder)], every)
+
+
+def run_streams(flows: Sequence[tuple[DataFrame, Store, str]], every: str | None = None) -> None:
+    """``run_stream`` for several streams side by side. If one fails, all stop."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    queries = []
     try:
-        query.awaitTermination()
+        for stream, store, folder in flows:
+            writer = stream.writeStream.foreachBatch(store).outputMode("update").trigger(**trigger)
+            with _state_defaults(stream.sparkSession):
+                queries.append(writer.start(checkpointLocation=posixpath.join(folder, "progress")))
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 @contextmanager

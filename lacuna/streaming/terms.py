@@ -11,7 +11,7 @@ from lacuna.operators.patterns import TERM_KEY_FIELDS, instances_of, lacks_key_f
 from lacuna.sources import schemas
 from lacuna.sources.tables import read_statements
 from lacuna.sources.versioned import VersionedTable, merge_by
-from lacuna.streaming.runner import BATCH_BYTES, cached, first_arrivals, read_stream, run_stream
+from lacuna.streaming.runner import BATCH_BYTES, first_arrivals, read_stream, run_stream, run_streams
 from lacuna.vocabulary import ENGLISH, TAXON, TERM_TYPES
 from lacuna.workspace import materialize, output_path
 
@@ -43,17 +43,11 @@ def stream_term_ingest(
     """
     folder = output_path(spark, output_dir, "term_ingest")
     ingested, rejected = ingested_terms(spark, folder), rejected_terms(spark, folder)
-    identity = [*TERM_KEY_FIELDS, "term_text"]
-    # Only rejected rows keep their other columns, and so stay distinct from one another.
-    details = {name: F.when(_is_unusable(), F.col(name)) for name in schemas.TERMS.names if name not in identity}
-    rows = read_stream(spark, data_dir, "entity_terms", batch_bytes).withColumns(details)
-
-    def store(batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            ingested.upsert(batch.where(~_is_unusable()).select(*identity).toDF(*INGESTED_COLUMNS), version)
-            rejected.upsert(batch.where(_is_unusable()), version)
-
-    run_stream(first_arrivals(rows), store, folder, every)
+    rows = read_stream(spark, data_dir, "entity_terms", batch_bytes)
+    usable = rows.where(~_is_unusable()).select(*TERM_KEY_FIELDS, "term_text").toDF(*INGESTED_COLUMNS)
+    # Rejected rows need not be remembered, so they take a stream of their own that has no state.
+    set_aside = rows.where(_is_unusable()), rejected.upsert, rejected.path
+    run_streams([(first_arrivals(usable), ingested.upsert, folder), set_aside], every)
     return ingested.read()
 
 
