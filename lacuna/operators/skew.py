@@ -49,6 +49,11 @@ def hot_keys_by_size(sizes: DataFrame) -> HotKeys:
     return hot
 
 
+def parts_per_key(hot: HotKeys, keys: Sequence[str]) -> Column:
+    """The number of parts that a row's key is split into, which is 1 unless it is hot."""
+    return F.coalesce(*(F.when(F.xxhash64(*keys).isin(*hashes), count) for count, hashes in hot.items()), F.lit(1))
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -75,8 +80,7 @@ def salted_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(other, keys, how)
-    key_hash = F.xxhash64(*(hot_columns or keys))
-    parts = F.coalesce(*(F.when(key_hash.isin(*hashes), count) for count, hashes in hot.items()), F.lit(1))
+    parts = parts_per_key(hot, hot_columns or keys)
     dealt = rows.withColumn("_part", F.pmod(F.hash(*rows.columns), parts))
     copied = other.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     if fans_out:
