@@ -76,7 +76,9 @@ def write_token_files(
                 written += len(ids)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    segments = texts.orderBy("doc_id", "text").mapInArrow(code_segments, _SEGMENTS)
+    # The limits of the ranges are collected from a sample of their keys, which therefore leave out the text.
+    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    segments = in_order.mapInArrow(code_segments, _SEGMENTS)
     segments.write.options(**_ENVELOPE).parquet(posixpath.join(path, "segments"))
 
     shards = _read(spark, path, "segments", _SEGMENTS).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
