@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.llm.batches import map_texts, per_worker
+from lacuna.llm.sampling import is_shortlisted
+from lacuna.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -38,7 +40,7 @@ _GUESS = pa.struct({"language": pa.string(), "score": pa.float64(), "margin": pa
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted identifier. A guess depends on nothing but the text."""
+    """A fitted identifier. A guess depends on nothing but the text, so repeated rows get the same."""
 
     _compressors: Callable[[], dict[str, zstandard.ZstdCompressor]]
 
@@ -69,9 +71,12 @@ def fit_language_identifier(
     are ignored.
     """
     labelled = documents.select("doc_id", "lang").dropna()
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
+    sizes = materialize(labelled.groupBy("lang").count())
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
-    drawn = _first_per_language(labelled, [F.xxhash64("doc_id")], max_per_language)
+    sized = labelled.join(F.broadcast(sizes), "lang")
+    shortlist = sized.where(is_shortlisted("doc_id", max_per_language, F.col("count")))
+    drawn = _first_per_language(shortlist, [F.xxhash64("doc_id")], max_per_language)
     texts = documents.select("doc_id", "lang", "text").join(F.broadcast(drawn), ["doc_id", "lang"], "left_semi")
     entries = map_texts("text", _dictionary_entries, "array<binary>")
     words = texts.select("lang", "text").distinct().select("lang", F.explode_outer(entries).alias("word"))
@@ -87,7 +92,6 @@ def fit_language_identifier(
 
 
 def _first_per_language(rows: DataFrame, order: list[Column], limit: int) -> DataFrame:
-    # Spark trims each partition to the limit before the shuffle, so a dominant language does not fill one task.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
 
