@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lacuna.operators import skew
 from lacuna.operators.narrowing import probably_among
-from lacuna.operators.reshaping import stack
 from lacuna.sources.tables import Graph
 from lacuna.vocabulary import NAME_TYPES, P_COMMON_NAME, P_INSTANCE_OF, P_OF, TERM_TYPES
 
@@ -177,29 +176,30 @@ def matching_statements(graph: Graph, prop: str, value: str, qualifier: Sequence
     return found.distinct().join(graph.qualifiers.where(states(*qualifier)).distinct(), "statement_id", "left_semi")
 
 
-def match(rows: DataFrame, required: Sequence[DataFrame] = (), optional: Sequence[DataFrame] = ()) -> DataFrame:
-    """Extend ``rows`` by the matches of each pattern; several matches multiply.
+def match(
+    rows: DataFrame, required: Sequence[DataFrame] = (), optional: Sequence[DataFrame] = (), *, prolific: skew.HotKeys
+) -> DataFrame:
+    """Extend ``rows`` by the matches of each pattern, which all have an ``entity``; several matches multiply.
 
     A row without a match for a required pattern is dropped. For an optional one it stays, with
-    nulls, which is why conditions belong inside the pattern and not after the match.
-
-    All patterns have an ``entity`` and are read twice, so they should be stored tables. An entity whose
-    matches multiply into very many rows is spread over tasks before they do.
+    nulls, which is why conditions belong inside the pattern and not after the match. The rows of the
+    ``prolific_entities`` are spread over all tasks before they multiply.
     """
-    hot = _prolific_entities([rows, *required, *optional])
     for how, patterns in (("inner", required), ("left", optional)):
         for pattern in patterns:
             shared = [name for name in pattern.columns if name in rows.columns]
-            rows = skew.salted_join(rows, pattern, shared, how, hot=hot, hot_columns=["entity"], fans_out=True)
+            if "entity" not in shared:
+                raise ValueError(f"Pattern {pattern.columns} shares no entity with {rows.columns}")
+            rows = skew.salted_join(rows, pattern, shared, how, hot=prolific, hot_columns=["entity"], fans_out=True)
     return rows
 
 
-def _prolific_entities(patterns: Sequence[DataFrame]) -> skew.HotKeys:
-    """The entities whose rows in the patterns multiply to far more than any one pattern has."""
-    tagged = stack(*(pattern.select("entity", F.lit(n).alias("pattern")) for n, pattern in enumerate(patterns)))
-    counts = tagged.groupBy("entity").agg(*(F.count_if(F.col("pattern") == n) for n in range(len(patterns))))
-    factors = [F.greatest(counts[n + 1], F.lit(1)).cast("double") for n in range(len(patterns))]
-    product = reduce(operator.mul, factors)
+def prolific_entities(facts: DataFrame, fields: Sequence[str]) -> skew.HotKeys:
+    """The entities of stored ``entity, language, field`` rows whose values of the fields multiply into very many."""
+    counts = [F.count_if(F.col("field") == name).alias(name) for name in fields]
+    per_entity = facts.groupBy("entity", "language").agg(*counts).groupBy("entity")
+    factors = [F.greatest(F.max(name), F.lit(1)).cast("double") for name in fields]
+    sizes = per_entity.agg(reduce(operator.mul, factors).alias("rows"), F.greatest(*factors).alias("most"))
     # Salting copies a pattern to every part, which only pays if the others multiply it at least as much.
-    multiplied = counts.where(product >= skew.MIN_PARTS * F.array_max(F.array(*factors)))
-    return skew.hot_keys_by_size(multiplied.select(F.xxhash64("entity"), product))
+    multiplied = sizes.where(F.col("rows") >= skew.MIN_PARTS * F.col("most"))
+    return skew.hot_keys_by_size(multiplied.select(F.xxhash64("entity"), "rows"))

@@ -5,9 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.operators.facts import COMMON_NAME, GROUP, MEMBER, common_name_facts, group_facts, member_facts, term_facts
+from lacuna.operators.facts import (
+    COMMON_NAME,
+    GROUP,
+    MEMBER,
+    TAXON_FIELDS,
+    as_facts,
+    common_name_facts,
+    group_facts,
+    member_facts,
+    term_facts,
+)
 from lacuna.operators.narrowing import probably_among
-from lacuna.operators.patterns import match, only_entities
+from lacuna.operators.patterns import match, only_entities, prolific_entities
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
 from lacuna.sources.delimited import write_tsv
@@ -83,9 +93,10 @@ def listed_entity_extract(
         pattern(ALIAS, alias="value"),
         pattern(GROUP, group_item="value", group_label="value_label"),
     ]
-    described = match(pattern(LABEL, label="value"), optional=optional)
     examples = listed.select(F.col("list_pos").alias("example"), "entity")
-    return match(described, required=[classes, examples]).select(*EXTRACT_COLUMNS)
+    prolific = prolific_entities(stack(facts, as_facts(examples, "example")), [*TAXON_FIELDS, GROUP, MEMBER, "example"])
+    described = match(pattern(LABEL, label="value"), optional=optional, prolific=prolific)
+    return match(described, required=[classes, examples], prolific=prolific).select(*EXTRACT_COLUMNS)
 
 
 def _listed_facts(

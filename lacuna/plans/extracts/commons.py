@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lacuna.functions.aggregates import concat_distinct
 from lacuna.functions.text import empty_to_null
 from lacuna.operators.facts import DIFFERENT_FROM, GROUP, term_facts, value_of
-from lacuna.operators.patterns import instances_of, match, only_entities
+from lacuna.operators.patterns import instances_of, match, only_entities, prolific_entities
 from lacuna.operators.profiles import labelled_links, linked_profiles
 from lacuna.operators.reshaping import stack
 from lacuna.sources.snapshots import write_snapshot
@@ -43,7 +43,8 @@ def commons_flat_extract(
 
     groups = pattern(GROUP, "group_item", "group_label")
     others = pattern(DIFFERENT_FROM, "different_from", "different_from_label")
-    return match(items, optional=[pattern(DESCRIPTION, DESCRIPTION), groups, others]).select(
+    prolific = prolific_entities(facts, [DESCRIPTION, GROUP, DIFFERENT_FROM])
+    return match(items, optional=[pattern(DESCRIPTION, DESCRIPTION), groups, others], prolific=prolific).select(
         F.col("entity").alias("item"),
         "item_label",
         "description",

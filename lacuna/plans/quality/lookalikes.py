@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lacuna.operators.components import neighbours, undirected
 from lacuna.operators.edit_distance import one_edit_pairs
-from lacuna.operators.patterns import item_names, item_terms, match, property_edges
+from lacuna.operators.patterns import item_names, item_terms, match, prolific_entities, property_edges
 from lacuna.operators.set_similarity import similar_sets
 from lacuna.operators.sets import common_members
-from lacuna.operators.skew import find_hot_keys, salted_join, with_group_size
+from lacuna.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_size
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import DESCRIPTION, ENGLISH, LABEL, P_DIFFERENT_FROM, SPANISH
 from lacuna.workspace import broadcast_if_small, materialize
@@ -32,23 +32,24 @@ def label_description_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     fewer_partners = F.sum("holders") < F.count_if(is_label) * F.count_if(~is_label)
     rich = broadcast_if_small(texts.groupBy(*_ITEM).agg(fewer_partners.alias("is_rich")).where("is_rich"))
 
-    pairings = _pairings(texts.drop("holders").join(rich, _ITEM, "left_anti"))
+    prolific = prolific_entities(texts.withColumnRenamed("term_type", "field"), [LABEL, DESCRIPTION])
+    pairings = _pairings(texts.drop("holders").join(rich, _ITEM, "left_anti"), prolific)
     if not rich.isEmpty():
         partners = texts.select(F.col("entity").alias("partner"), *_TEXT)
         shared = salted_join(partners, texts.drop("holders").join(rich, _ITEM, "left_semi"), _TEXT, hot=popular)
         shared = materialize(shared.where(F.col("entity") != F.col("partner")))
-        pairings = pairings.union(_pairings(shared).distinct())
+        pairings = pairings.union(_pairings(shared, prolific).distinct())
     first_entity = F.min("entity").alias("first_entity")
     return with_group_size(materialize(pairings), ["language", LABEL, DESCRIPTION], "items", first_entity, at_least=2)
 
 
-def _pairings(texts: DataFrame) -> DataFrame:
+def _pairings(texts: DataFrame, prolific: HotKeys) -> DataFrame:
     """Every label with every description that agrees with it in all other columns."""
     labels, descriptions = (
         texts.where(F.col("term_type") == kind).drop("term_type").withColumnRenamed("text", kind)
         for kind in (LABEL, DESCRIPTION)
     )
-    return match(labels, required=[descriptions]).select(*_ITEM, LABEL, DESCRIPTION)
+    return match(labels, required=[descriptions], prolific=prolific).select(*_ITEM, LABEL, DESCRIPTION)
 
 
 def unlinked_homonyms(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:

@@ -1,19 +1,24 @@
-"""The schema of every single file of a Parquet table, read from the footers on the executors."""
+"""Holding every single file of a Parquet table against a schema, from its footer alone."""
 
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote, urlsplit
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _FILES_PER_TASK = 500
 
 
-def file_schemas(spark: SparkSession, tables: Sequence[DataFrame]) -> DataFrame:
-    """``file, types`` for each file that the tables read: its address, and the Spark type of each of its columns."""
+def first_faulty_file(table: DataFrame, folder_name: str) -> tuple[str, str] | None:
+    """The address and the problems of the first file that lacks a column of ``table`` or stores it in another type.
+
+    The footers of several files are read on the executors. A column that a partition folder below
+    ``folder_name`` names need not be stored.
+    """
+    spark, declared, addresses = table.sparkSession, dict(table.dtypes), table.inputFiles()
 
     def type_name(stored: pa.DataType) -> str:
         try:
@@ -21,22 +26,31 @@ def file_schemas(spark: SparkSession, tables: Sequence[DataFrame]) -> DataFrame:
         except TypeError:
             return str(stored)
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def problems(file: str, content: bytes | None = None) -> str:
+        schema = pq.read_schema(file if content is None else pa.BufferReader(content))
+        folders, found = file.rpartition(folder_name)[2], []
+        for name, expected in declared.items():
+            if name not in schema.names and f"/{name}=" not in folders:
+                found.append(f"column {name} is missing")
+            elif name in schema.names and (stored := type_name(schema.field(name).type)) != expected:
+                found.append(f"column {name} is {stored}, not {expected}")
+        return "; ".join(found)
+
+    def check_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pylist()
-            sources = (pa.BufferReader(row["content"]) if "content" in row else row["file"] for row in rows)
-            types = [{column.name: type_name(column.type) for column in pq.read_schema(source)} for source in sources]
-            yield pa.record_batch({"file": batch["file"], "types": pa.array(types, pa.map_(pa.string(), pa.string()))})
-
-    addresses = [address for table in tables for address in table.inputFiles()]
-    if all(map(_arrow_can_open, {urlsplit(address)[:2]: address for address in addresses}.values())):
-        listed = spark.createDataFrame(pa.table({"file": pa.array(addresses, pa.string())}))
-        n_tasks = len(addresses) // _FILES_PER_TASK + 1
-        found = listed.coalesce(1) if n_tasks == 1 else listed.repartition(n_tasks)
-    else:
+            found = pa.array((problems(**row) for row in batch.to_pylist()), pa.string())
+            yield pa.record_batch({"file": batch["file"], "problems": found})
+
+    if not addresses:
+        return None
+    if not _arrow_can_open(addresses[0]):
         whole = spark.read.format("binaryFile").load(list(map(unquote, addresses)))
-        found = whole.select(F.col("_metadata.file_path").alias("file"), "content")
-    return found.mapInArrow(read_footers, "file string, types map<string, string>")
+        listed = whole.select(F.col("path").alias("file"), "content")
+    elif len(addresses) == 1:
+        return (addresses[0], found) if (found := problems(addresses[0])) else None
+    else:
+        listed = spark.createDataFrame(pa.table({"file": addresses})).repartition(len(addresses) // _FILES_PER_TASK + 1)
+    return listed.mapInArrow(check_files, "file string, problems string").where("problems <> ''").sort("file").first()
 
 
 def _arrow_can_open(address: str) -> bool:

@@ -3,12 +3,11 @@
 import posixpath
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from lacuna.sources.delimited import drop_header_rows
-from lacuna.sources.footers import file_schemas
+from lacuna.sources.footers import first_faulty_file
 from lacuna.sources.schemas import TABLE_SCHEMAS
 
 GRAPH_TABLES = ("entity_terms", "entity_statements", "statement_qualifiers")
@@ -65,31 +64,16 @@ def read_staged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def load_graph(spark: SparkSession, data_dir: str, *, check: bool = False) -> Graph:
     """Read the three graph tables. With ``check``, first hold their files against the schemas."""
     if check:
-        check_schema(spark, data_dir, *GRAPH_TABLES)
+        for table in GRAPH_TABLES:
+            check_schema(spark, data_dir, table)
     return Graph(*(read_table(spark, data_dir, table) for table in GRAPH_TABLES))
 
 
-def check_schema(spark: SparkSession, data_dir: str, *tables: str) -> None:
-    """Raise ``SchemaError`` unless every file of the tables has every declared column in its declared type.
+def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Raise ``SchemaError`` unless every file of the table has every declared column in its declared type.
 
     Spark reads a column that a file lacks as nulls, which would pass for a very incomplete graph.
     """
-    stored = file_schemas(spark, [read_table(spark, data_dir, table) for table in tables])
-    inside_table = rf".*/({'|'.join(tables)})\.parquet(/.*|$)"
-    table_name, folders = (F.regexp_extract("file", inside_table, group) for group in (1, 2))
-    placed = stored.withColumns({"table": table_name, "folders": folders})
-    problems = F.coalesce(*(F.when(F.col("table") == table, _problems(table)) for table in tables))
-    faults = placed.select("table", "file", problems.alias("problems")).where(F.col("problems") != "")
-    if fault := faults.orderBy("file").first():
-        raise SchemaError(f"Table {fault.table}, file {fault.file}: {fault.problems}")
-
-
-def _problems(table: str) -> Column:
-    """What is wrong with a file's ``types``. A column that its partition ``folders`` name need not be stored."""
-    found = []
-    for column in TABLE_SCHEMAS[table]:
-        stored, declared = F.col("types")[column.name], column.dataType.simpleString()
-        is_missing = stored.isNull() & ~F.col("folders").contains(f"/{column.name}=")
-        mistyped = F.format_string(f"column {column.name} is %s, not {declared}", stored)
-        found.append(F.when(is_missing, f"column {column.name} is missing").when(stored != declared, mistyped))
-    return F.concat_ws("; ", *found)
+    if fault := first_faulty_file(read_table(spark, data_dir, table), table_path("/", table)):
+        file, problems = fault
+        raise SchemaError(f"Table {table}, file {file}: {problems}")
