@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
+from lacuna.session import side_by_side
 from lacuna.workspace import materialize
 
 # Doubling finds a walk once per node at its middle, so it pays only while there are this few walks per edge.
@@ -106,13 +107,28 @@ def _inner_edges(edges: DataFrame) -> DataFrame:
 
 
 def _ancestry(edges: DataFrame) -> _Ancestry:
-    """Take stored, distinct edges apart by pointer jumping.
+    """Take stored, distinct edges apart into trees, and trace the ancestors of their tops."""
+    forks = edges.groupBy("source").count().where(F.col("count") > 1)
+    single, onward = edges.join(forks, "source", "left_anti"), _inner_edges(edges)
+
+    def trace(starts: DataFrame) -> DataFrame:
+        return _extend_paths(edges.join(starts, "source", "left_semi"), onward).toDF("top", "node", "steps")
+
+    def without_forks() -> _Ancestry:
+        tops, jumps = _jump_to_tops(single)
+        on_plain_loops = tops.where(F.col("node") == F.col("top")).select(F.col("node").alias("source"))
+        return _Ancestry(tops, jumps, trace(on_plain_loops))
+
+    trees, from_forks = side_by_side(edges.sparkSession, without_forks, lambda: trace(forks))
+    return trees._replace(paths=trees.paths.union(from_forks))
+
+
+def _jump_to_tops(single: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The ``tops`` and ``jumps`` of the edges from nodes with one parent, by pointer jumping.
 
     A jump remembers the smallest node that it passes. If that of the next jump is the same, the two have
     gone round a loop, and that node becomes its top.
     """
-    forks = edges.groupBy("source").count().where(F.col("count") > 1).select("source")
-    single = edges.join(forks, "source", "left_anti")
     climbing = single.select("source", "target", F.lit(1), "target", F.lit(False))
     climbing = materialize(climbing.toDF("node", "above", "steps", "smallest", "at_top"))
     arrived, jumps = climbing.limit(0), [climbing.select("node", "above")]
@@ -129,11 +145,7 @@ def _ancestry(edges: DataFrame) -> _Ancestry:
         doubled = materialize(doubled)
         jumps.append(doubled.where(F.col("steps") == 2 ** len(jumps)).select("node", "above"))
         climbing, arrived = doubled.where(~F.col("at_top")), arrived.union(doubled.where("at_top"))
-
-    tops = arrived.select("node", F.col("above").alias("top"), F.col("steps").alias("steps_up"))
-    traced = forks.union(tops.where(F.col("node") == F.col("top")).select("node"))
-    paths = _extend_paths(edges.join(traced, "source", "left_semi"), _inner_edges(edges))
-    return _Ancestry(tops, jumps, paths.toDF("top", "node", "steps"))
+    return arrived.select("node", F.col("above").alias("top"), F.col("steps").alias("steps_up")), jumps
 
 
 def _extend_paths(first_steps: DataFrame, edges: DataFrame, *, nearest_only: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from lacuna.plans.listings.profiles import commons_display_rows, taxon_display_r
 from lacuna.plans.study.commons import richness_sections, sectioned_rates
 from lacuna.plans.study.stages import COMMONS_PROFILES, TAXON_COUNT, TAXON_PROFILES, StudySettings, StudyStages
 from lacuna.plans.study.taxons import TAXON_FIELD_NAMES, population_coverage
+from lacuna.session import side_by_side
 from lacuna.sources.snapshots import read_snapshot, write_snapshot
 from lacuna.sources.tables import read_table
 from lacuna.vocabulary import COMMONS, ENGLISH, P_COMMON_NAME, P_DIFFERENT_FROM, P_OF, TAXON
@@ -44,10 +46,8 @@ def study_report_from_snapshots(
     """
     properties = common_name_property, of_qualifier, different_from_property
     study_dir = output_path(spark, output_dir, "study")
-    stages = StudyStages(spark, data_dir, study_dir, StudySettings(taxon_class, commons_class, language, *properties))
-    stages.taxon_profiles()
-    stages.commons_profiles()
-    stages.taxon_count()
+    settings = StudySettings(taxon_class, commons_class, language, *properties)
+    StudyStages(spark, data_dir, study_dir, settings).snapshots()
     listed = read_table(spark, data_dir, "review_list") if ids is None else entity_list(spark, ids)
     return _stacked(write_report(study_dir, listed))
 
@@ -71,7 +71,8 @@ def write_report(study_dir: str, listed: DataFrame) -> dict[str, DataFrame]:
         "taxon_listing": taxon_display_rows(taxons.join(ids, "entity", "left_semi")),
         "commons_listing": commons_display_rows(commons.join(ids.toDF("item"), "item", "left_semi")),
     }
-    return {name: write_snapshot(rows, posixpath.join(study_dir, "report", name)) for name, rows in tables.items()}
+    saves = (partial(write_snapshot, rows, posixpath.join(study_dir, "report", name)) for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(listed.sparkSession, *saves)))
 
 
 def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -36,10 +36,11 @@ def completeness_study_run(
     properties = common_name_property, of_qualifier, different_from_property
     settings = StudySettings(taxon_class, commons_class, language, *properties)
     stages = StudyStages(spark, data_dir, output_path(spark, output_dir, "study"), settings)
-    taxons = field_counts(presence_flags(stages.taxon_profiles(), "entity", SAMPLE_PROFILE_FLAGS), _TAXON_FIELDS)
-    commons = field_counts(presence_flags(stages.commons_profiles(), "item", LINKED_PROFILE_FLAGS), _COMMONS_FIELDS)
+    taxon_profiles, commons_profiles, taxon_count = stages.snapshots()
+    taxons = field_counts(presence_flags(taxon_profiles, "entity", SAMPLE_PROFILE_FLAGS), _TAXON_FIELDS)
+    commons = field_counts(presence_flags(commons_profiles, "item", LINKED_PROFILE_FLAGS), _COMMONS_FIELDS)
     counts = stack(
-        taxons.withColumns({"study": F.lit("taxons"), "class_size": stages.taxon_count().scalar()}),
+        taxons.withColumns({"study": F.lit("taxons"), "class_size": taxon_count.scalar()}),
         commons.withColumns({"study": F.lit("commons"), "class_size": F.col("total")}),
     )
     headline = counts.select("study", "field", "with_value", F.col("total").alias("studied"), "class_size")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lacuna.operators.patterns import instances_of
 from lacuna.operators.profiles import extract_profiles, linked_profiles
 from lacuna.plans.extracts.taxons import class_aliases, class_common_names
+from lacuna.session import side_by_side
 from lacuna.sources import files
 from lacuna.sources.delimited import read_tsv, write_tsv
 from lacuna.sources.snapshots import read_snapshot, write_snapshot
@@ -39,8 +40,16 @@ class StudyStages:
         inputs = [files.describe(spark, table_path(data_dir, table)) for table in GRAPH_TABLES]
         self._fingerprint = hashlib.sha256(repr([inputs, settings]).encode()).hexdigest()
 
-    def taxon_profiles(self) -> DataFrame:
-        """The snapshot of the sampled taxons, made from saved extracts of their aliases and common names."""
+    def snapshots(self) -> list[DataFrame]:
+        """The profiles of the sampled taxons, those of all commons items, and one row with the number of ``taxons``."""
+        return side_by_side(self._spark, self._taxon_profiles, self._commons_profiles, self._taxon_count)
+
+    def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stage ``name``. Merely building some plans runs jobs, so a finished stage is not even built."""
+        return read_snapshot(self._spark, self._ensure(name, lambda path: write_snapshot(build(), path)))
+
+    def _taxon_profiles(self) -> DataFrame:
+        """The sample is what the saved extracts of aliases and common names hold."""
         (terms, statements, _), settings = self._graph, self._settings
         class_id, language = settings.taxon_class, settings.language
         aliases = self._extract("taxon_aliases", class_aliases(terms, statements, class_id, language))
@@ -50,21 +59,15 @@ class StudyStages:
         profiles = profiles.drop("term_aliases").withColumnRenamed("query_aliases", "aliases")
         return self.snapshot(TAXON_PROFILES, lambda: profiles)
 
-    def commons_profiles(self) -> DataFrame:
-        """The snapshot of all commons items."""
+    def _commons_profiles(self) -> DataFrame:
         settings = self._settings
         options = settings.commons_class, settings.language, settings.of_qualifier, settings.different_from_property
         return self.snapshot(COMMONS_PROFILES, lambda: linked_profiles(self._graph, *options))
 
-    def taxon_count(self) -> DataFrame:
-        """One row with the number of all ``taxons``."""
+    def _taxon_count(self) -> DataFrame:
         members = instances_of(self._graph.statements, self._settings.taxon_class)
         return self.snapshot(TAXON_COUNT, lambda: members.agg(F.count("*").alias("taxons")))
 
-    def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stage ``name``. Merely building some plans runs jobs, so a finished stage is not even built."""
-        return read_snapshot(self._spark, self._ensure(name, lambda path: write_snapshot(build(), path)))
-
     def _extract(self, name: str, names: DataFrame) -> DataFrame:
         rows = names.drop("language")
         path = self._ensure(name, lambda path: write_tsv(rows, path, null=""))
