@@ -32,6 +32,9 @@ _SLOT_BITS, _KEY_BYTES, _REMEMBERED_IDS = 21, 24, 1 << 24
 _KEY_FILLS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 _KEY_MULTIPLIERS = np.random.default_rng(0).integers(2**64, size=_KEY_FILLS.shape[1], dtype=np.uint64) | 1
 
+# Two adjacent bytes may have a cut between them, spell a letter, or have a cut between them if the first ends a letter.
+_CUT, _LETTER, _CUT_AFTER_LETTER = 1, 2, 3
+
 _CHUNKS_PER_CALL = 200
 
 
@@ -73,21 +76,19 @@ class ChunkedEncoder:
 
     def __init__(self, definition: dict, encode_chunks: Callable[[list[str]], Iterable[int]]):
         self._encode_chunks = encode_chunks
-        self._cut_between = np.zeros((256, 256), bool)
-        self._cut_between[np.ix_(range(ord("!"), ord("~") + 1), list(b" \n"))] = True
-        self._cut_between[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        specials = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        self._pair_kinds = _pair_kinds(specials.values())
         sizes = {id_: len(token) for token, id_ in definition["model"]["vocab"].items()}
-        for token in definition["added_tokens"]:
-            content = list(token["content"].encode())
-            self._cut_between[content[:-1], content[1:]] = False
-            sizes[token["id"]] = len(content)
+        sizes |= {id_: len(content) for id_, content in specials.items()}
         self._token_bytes = np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)])
         self._forget(room=_REMEMBERED_IDS)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cut_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        kinds = self._pair_kinds.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = kinds == _CUT
+        is_cut[2:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _CUT_AFTER_LETTER)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         if self._used + len(data) > len(self._ids):
@@ -129,6 +130,21 @@ class ChunkedEncoder:
         return np.column_stack([bounds[:-1], np.diff(bounds)])[coded.indices.to_numpy()]
 
 
+def _pair_kinds(special_tokens: Iterable[bytes]) -> np.ndarray:
+    """What any two adjacent bytes mean for cutting. No special token is ever cut."""
+    spaces, punctuation = list(b" \n"), list(string.punctuation.encode())
+    kinds = np.zeros((256, 256), np.uint8)
+    kinds[np.ix_(range(ord("!"), ord("~") + 1), spaces)] = _CUT
+    kinds[np.ix_(list(string.ascii_letters.encode()), punctuation)] = _CUT
+    kinds[np.ix_(range(0x80, 0xC0), spaces + punctuation)] = _CUT_AFTER_LETTER
+    # Accented Latin, Greek and Cyrillic.
+    for letter in filter(str.isalpha, map(chr, range(0xC0, 0x530))):
+        kinds[tuple(letter.encode())] = _LETTER
+    for content in map(list, special_tokens):
+        kinds[content[:-1], content[1:]] = 0
+    return kinds
+
+
 def _build_library_encoder(text: str) -> Encoder:
     # A task has one core, and the library would otherwise start a thread for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

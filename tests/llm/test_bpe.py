@@ -16,7 +16,7 @@ from lacuna.llm.jobs import byte_pair_round_trip
 from tests.comparison import assert_rows, plan_of
 from tests.llm.corpus import documents, library_ids, library_tokenizer, odd_rows, prose, stored_rows
 
-PIECES = [*"ab1 \n\t'.,<|>é水🦦\xa0\x85\x1c\u0301\x00\ua7ce", "'s", "'ll", "  ", " the", "<|endoftext|>", "q" * 23]
+PIECES = [*"ab1 \n\t'.,<|>éà×ж水🦦\xa0\x85\x1c\u0301\x00\ua7ce", "'s", "'ll", "  ", " the", "<|endoftext|>", "q" * 23]
 TEXTS = st.lists(st.one_of(st.sampled_from(PIECES), st.text(max_size=3)), max_size=25).map("".join)
 
 
