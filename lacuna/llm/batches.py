@@ -65,6 +65,11 @@ def offsets_of(sizes) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """Each text in UTF-8."""
+    return texts.cast(pa.large_binary()).to_pylist()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and their offsets."""
     values = values.cast(pa.large_binary())

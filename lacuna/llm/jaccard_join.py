@@ -10,9 +10,7 @@ Feng, "An Efficient Partition Based Method for Exact Set Similarity Joins", VLDB
 2. A set with more than h subsets that nobody shares has an allocation that costs nothing, and so no
    partner. Most sets end here, before any neighbourhood is built.
 3. The others are indexed in full, and allocate by the lengths of the lists.
-4. Sets that probe the same lists form a family, and each is verified against the family's centre. For
-   a group of near copies, however large, this usually settles everything in linear time.
-5. What could still connect anything is verified in bounded tiles.
+4. Their candidates are verified by ``families``, which avoids pairing up a group of near copies.
 
 Shingles are hashed to 64 bits for the index. Every link is verified on the words themselves.
 """
@@ -25,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.batches import map_texts, text_slices, whole_text
-from lacuna.llm.linking import deal_into_tiles, link_tiles, with_classes, with_leaders
+from lacuna.llm.batches import as_bytes, map_texts, text_slices, whole_text
+from lacuna.llm.families import verify_candidates
+from lacuna.llm.linking import with_classes, with_leaders
 from lacuna.llm.shingles import BAND_BITS, Segments, Shingling
-from lacuna.operators.skew import find_hot_keys, salted_join
+from lacuna.operators.skew import salted_join
 from lacuna.workspace import broadcast_if_small, materialize
 
-# One side of a tile holds about this much text, where every text counts for some bytes more than it has.
-BLOCK_BYTES, _BYTES_PER_ROW = 1_500_000, 1_000
+# A text weighs this many bytes more than it has, which bounds the rows of a tile along with its text.
+_BYTES_PER_ROW = 1_000
 
 
 def jaccard_classes(
@@ -77,7 +76,8 @@ def _classify(documents: DataFrame, width: int, threshold: float, count_links: b
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), whole_text("text").alias("text")).dropna()
     sets = materialize(with_leaders(_measure(rows, shingling)).drop("digest"))
     suspects = _suspects(rows, sets, shingling)
-    links = _verify(_form_families(_allocate(suspects, shingling)), suspects, shingling, count_links)
+    texts = suspects.select("id", "copies", "text")
+    links = verify_candidates(_allocate(suspects, shingling), texts, shingling, all_links=count_links)
     return with_classes(sets, links).withColumnsRenamed({"id": "doc_id", "size": "n_shingles"})
 
 
@@ -85,7 +85,7 @@ def _measure(rows: DataFrame, shingling: Shingling) -> DataFrame:
     """``id, digest, size, n_rows`` for each document. An empty set has no digest."""
 
     def sizes(texts: pa.Array) -> pa.Array:
-        return pa.array([len(shingling.shingles(text)) for text in _as_bytes(texts)], pa.int64())
+        return pa.array([len(shingling.shingles(text)) for text in as_bytes(texts)], pa.int64())
 
     facts = F.struct(_digest().alias("digest"), map_texts("text", sizes, "long").alias("size"))
     per_id = rows.select("id", facts.alias("facts")).groupBy("id")
@@ -157,52 +157,6 @@ def _step(price: Column, allotment: int, cost: Column, probed: Column) -> Column
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _form_families(allocations: DataFrame) -> DataFrame:
-    """Add ``family``: the ``cost, id`` of the costliest set within two probes, which is the most typical one."""
-    own = F.struct("cost", "id").alias("family")
-    hubs = allocations.select(own, F.explode("posted").alias("list")).groupBy("list").agg(F.max("family").alias("hub"))
-    probes = salted_join(allocations.select("id", own, F.explode("probed").alias("list")), hubs, ["list"], "left")
-    nearest = materialize(probes.groupBy("id").agg(F.max(F.greatest("family", "hub")).alias("family")))
-    onward = salted_join(nearest.select("id", F.col("family.id").alias("via")), nearest.toDF("via", "family"), ["via"])
-    return materialize(allocations.join(onward.drop("via"), "id"))
-
-
-def _verify(families: DataFrame, suspects: DataFrame, shingling: Shingling, count_links: bool) -> DataFrame:
-    """The links of ``link_tiles``. Only with ``count_links`` is every linked pair among those verified."""
-    members = families.select("family", "id", "weight")
-
-    def compare(probes: pa.Table, block: pa.Table) -> np.ndarray:
-        return shingling.links(_as_bytes(probes["text"]), _as_bytes(block["text"]))
-
-    def against_families(probes: DataFrame) -> DataFrame:
-        probed = members.join(broadcast_if_small(probes.select("family").distinct()), "family", "left_semi")
-        tiles = deal_into_tiles(probes, probed, ["family"], BLOCK_BYTES)
-        return link_tiles(tiles.join(suspects.select("id", "copies", "text"), "id"), compare)
-
-    visitors = _visitors(families).withColumn("mutual", F.lit(False))
-    if count_links:
-        return against_families(materialize(visitors.unionByName(members.withColumn("mutual", F.lit(True)))))
-    centres = members.select("family", "family.id", F.lit(1).alias("weight"), F.lit(False).alias("mutual")).distinct()
-    stars = against_families(centres)
-    settled = stars.select(F.col("target").alias("id"))
-    unsettled = members.where(F.col("id") != F.col("family.id")).join(settled, "id", "left_anti")
-    remaining = materialize(visitors.unionByName(unsettled.withColumn("mutual", F.lit(False))))
-    return stars.union(against_families(remaining))
-
-
-def _visitors(families: DataFrame) -> DataFrame:
-    """``family, id, weight``: the sets that find members of a costlier family on their lists.
-
-    Linked sets each find the other, so the costlier family need not look back.
-    """
-    probes = families.select("id", "weight", "family", F.explode("probed").alias("list"))
-    hot = find_hot_keys(probes, ["list", "family"])
-    hosts = families.select(F.col("family").alias("host"), F.explode("posted").alias("list")).distinct()
-    routes = probes.select("list", "family").distinct().join(hosts, "list").where(F.col("host") > F.col("family"))
-    routed = salted_join(probes, routes, ["list", "family"], hot=hot)
-    return routed.select(F.col("host").alias("family"), "id", "weight").distinct()
-
-
 def _signature_rows(
     texts: DataFrame, shingling: Shingling, describe: Callable[[Segments], dict[str, np.ndarray]], columns: str
 ) -> DataFrame:
@@ -212,7 +166,7 @@ def _signature_rows(
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 owners, parts = [], []
-                for owner, text in zip(batch["id"][rows].to_pylist(), _as_bytes(batch["text"][rows])):
+                for owner, text in zip(batch["id"][rows].to_pylist(), as_bytes(batch["text"][rows])):
                     for segments in shingling.partitions(text):
                         owners.append(owner)
                         parts.append(describe(segments))
@@ -243,7 +197,3 @@ def _union(arrays: Column | str) -> Column:
 
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text("text"), 256))
-
-
-def _as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()

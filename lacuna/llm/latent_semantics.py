@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from lacuna.llm.batches import offsets_of
+from lacuna.llm.batches import as_bytes, offsets_of
 
 # Characters that play the same part in the look of a text. All other ASCII characters make one more class.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "\"'()-")
@@ -58,7 +58,7 @@ def fit_latent_space(counts: np.ndarray, dimensions: int) -> LatentSpace:
 def term_counts(texts: pa.Array) -> np.ndarray:
     """One row of ``N_TERMS`` counts for each whole text."""
     counts = np.zeros((len(texts), N_TERMS), np.float32)
-    for row, text in zip(counts, texts.cast(pa.large_binary()).to_pylist()):
+    for row, text in zip(counts, as_bytes(texts)):
         if words := text.split():
             row[:] = np.concatenate([*_word_terms(words), _line_terms(text), _class_trigrams(text)])
     return counts

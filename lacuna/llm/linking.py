@@ -52,6 +52,15 @@ def deal_into_tiles(probes: DataFrame, members: DataFrame, keys: Sequence[str],
     return deal(probes, "rows", "columns", is_probe=True).unionByName(dealt_members, allowMissingColumns=True)
 
 
+def tile_loads(probes: DataFrame, members: DataFrame, keys: Sequence[str], block_weight: int) -> DataFrame:
+    """For the keys that both sides have, the ``load``: the weight of all the tiles that they would be dealt into."""
+    probes, members = (side.groupBy(*keys).agg(F.sum("weight").cast("double")) for side in (probes, members))
+    both = probes.join(members, list(keys)).toDF(*keys, "probing", "probed")
+    probing, probed = F.col("probing"), F.col("probed")
+    load = probing * F.ceil(probed / block_weight) + probed * F.ceil(probing / block_weight)
+    return both.select(*keys, load.alias("load"))
+
+
 def link_tiles(tiles: DataFrame, compare: Callable[[pa.Table, pa.Table], np.ndarray]) -> DataFrame:
     """Stored ``source, target, n_links`` rows for the dealt leaders, which carry their number of ``copies``.
 

@@ -59,17 +59,22 @@ class Shingling:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.width, len(words))))))
 
-    def partitions(self, text: bytes) -> list[Segments]:
-        """A text's set, unless empty, in its own band and in those of all smaller sets that it could link with."""
+    def hashes(self, text: bytes) -> np.ndarray:
+        """The distinct 64-bit hashes of a text's shingles, in ascending order."""
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
         if not len(words):
-            return []
+            return words
         hashes = np.zeros(max(len(words) - self.width, 0) + 1, np.uint64)
         for shift in range(min(self.width, len(words))):
             hashes = (hashes ^ hashes >> 32 ^ words[shift : shift + len(hashes)]) * _ODD
         hashes.sort()
-        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
+    def partitions(self, text: bytes) -> list[Segments]:
+        """A text's set, unless empty, in its own band and in those of all smaller sets that it could link with."""
+        hashes = self.hashes(text)
+        if not len(hashes):
+            return []
         partitions = []
         smallest_partner = -(-len(hashes) * self.threshold.numerator // self.threshold.denominator)
         for band in range(smallest_partner.bit_length(), len(hashes).bit_length() + 1):
@@ -104,6 +109,19 @@ class Shingling:
         smallest_partner = _div(size * kept + whole - 1, whole)
         return F.transform(F.sequence(F.length(F.bin(smallest_partner)), F.length(F.bin(size))), describe)
 
+    def changes(self, text: bytes, centre: bytes) -> tuple[np.ndarray, int]:
+        """The hashes of the shingles that only one of two texts has, and how many of them are telling.
+
+        A set that links with the text but not with the centre shares one of any that many changes. For at a
+        threshold of k / w, a shared addition brings it w closer and a shared removal k, and one that is not
+        shared w + k less.
+        """
+        own, other = self.hashes(text), self.hashes(centre)
+        added, removed = np.setdiff1d(own, other, assume_unique=True), np.setdiff1d(other, own, assume_unique=True)
+        kept, whole = self.threshold.as_integer_ratio()
+        telling = -(-(whole * len(added) + kept * len(removed)) // (whole + kept))
+        return np.concatenate([added, removed]).view(np.int64), telling
+
     def links(self, probes: list[bytes], members: list[bytes]) -> np.ndarray:
         """Which probes link with which members, by their actual words.
 

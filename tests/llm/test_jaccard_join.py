@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -14,11 +14,12 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from lacuna.llm import jaccard_join
+from lacuna.llm import families
 from lacuna.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from lacuna.llm.jobs import similar_documents
 from lacuna.llm.linking import deal_into_tiles, spanning_links
 from lacuna.llm.shingles import Shingling
+from lacuna.operators import skew
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, smallest_reachable, stored_rows, with_edits
 
@@ -58,8 +59,10 @@ def hard_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize("width, percent, count_links", [(3, 90, True), (5, 80, False), (2, 45, False)])
-def test_classes_equal_brute_force_when_families_span_many_tiles(spark, monkeypatch, width, percent, count_links):
-    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 12_000)
+def test_classes_equal_brute_force_with_split_lists_and_many_tiles(spark, monkeypatch, width, percent, count_links):
+    monkeypatch.setattr(families, "BLOCK_BYTES", 12_000)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 30)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 150)
     options = {"width": width, "threshold": percent / 100, "count_links": count_links}
     classes = jaccard_classes(documents(spark, hard_rows()), **options)
     assert_rows(classes, [row[: len(classes.columns)] for row in by_brute_force(hard_rows(), width, percent)])
@@ -70,15 +73,43 @@ def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
     assert_rows(similar_documents(spark, sample_dir), [row[:3] for row in expected])
 
 
-def test_large_groups_of_copies_cost_linear_work_and_leave_one_row(spark, monkeypatch):
-    dealt = []
+@pytest.fixture
+def pairs_verified(monkeypatch) -> list[int]:
+    """Makes tiles small, and receives the number of pairs in each."""
+    pairs = []
 
-    def count_and_link(tiles, compare, link=jaccard_join.link_tiles):
-        dealt.append(tiles.count())
+    def count_and_link(tiles, compare, link=families.link_tiles):
+        sizes = tiles.groupBy("tile").agg(F.count_if("is_probe") * F.count_if(~F.col("is_probe")))
+        pairs.extend(size for _, size in sizes.collect())
         return link(tiles, compare)
 
-    monkeypatch.setattr(jaccard_join, "link_tiles", count_and_link)
-    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(families, "link_tiles", count_and_link)
+    monkeypatch.setattr(families, "BLOCK_BYTES", 50_000)
+    return pairs
+
+
+def test_a_large_family_around_the_threshold_is_linked_exactly_from_few_pairs(spark, pairs_verified):
+    rows = [(seed, with_edits(prose(1, 80), seed, seed % 4)) for seed in range(350)]
+    rows += [(350 + seed, with_edits(text, -seed - 1_000, 1)) for seed, text in rows[:150]]
+    classes = jaccard_classes(documents(spark, rows), width=3, threshold=0.9)
+    assert_rows(classes, [row[:3] for row in by_brute_force(rows, 3, 90)])
+    assert sum(pairs_verified) < 0.05 * len(rows) ** 2
+
+
+def test_a_visitor_near_the_centre_still_meets_the_unsettled_member_it_links_with(spark, monkeypatch):
+    monkeypatch.setattr(families, "LARGE_FAMILY_BLOCKS", 0)
+    words = [f"w{number}" for number in range(120)]
+    centre, visitor, unsettled = (" ".join(words[:size]) for size in (100, 104, 114))
+    bystanders = [f"{centre} own{number}" for number in range(100)]
+    texts = spark.createDataFrame(list(enumerate([centre, visitor, unsettled, *bystanders])), "id long, text string")
+    sets = texts.selectExpr("named_struct('cost', 1L, 'id', 0L) AS family", "id", "1 AS weight")
+    probes, members = sets.where("id IN (1, 2)"), sets.where("id <> 1")
+    probes, members = families._branch_out(probes, members, texts, Shingling(1, Fraction(9, 10)))
+    met = {frozenset([a.id, b.id]) for a, b in product(probes.collect(), members.collect()) if a.branch == b.branch}
+    assert {1, 2} in met and {2, 3} not in met
+
+
+def test_large_groups_of_copies_cost_linear_work_and_leave_one_row(spark, pairs_verified):
     near, exact = prose(1, 120), prose(2, 120)
     rows = [(doc_id, f"{near} tail{doc_id}") for doc_id in range(10, 3_010)]
     rows += [(doc_id, exact) for doc_id in range(4_000, 7_000)]
@@ -87,7 +118,7 @@ def test_large_groups_of_copies_cost_linear_work_and_leave_one_row(spark, monkey
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert_rows(kept.select("doc_id", "text"), [rows[0], (4_000, exact), *others])
-    assert sum(dealt) < 3_200
+    assert sum(pairs_verified) < 3_200
 
 
 def test_an_empty_table_has_no_classes(spark):
