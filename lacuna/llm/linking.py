@@ -3,6 +3,9 @@
 Copies are folded into one leader first. A group of candidates is then cut into tiles, each a bounded
 block of the items that probe the group against a bounded block of its members. A tile reports how many
 links each of its items has and just enough links to connect them, so its output is linear in its size.
+
+Digests, leaders and classes can be hot keys. They are looked up in stored tables, so that where these are
+too large to broadcast, adaptive execution can split the hot partition.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.components import connected_components, undirected
-from lacuna.operators.skew import salted_join
 from lacuna.workspace import broadcast_if_small, materialize
 
 
@@ -24,7 +26,7 @@ def with_leaders(items: DataFrame) -> DataFrame:
     An item with a null digest is its own leader.
     """
     groups = items.groupBy("digest").agg(F.min("id").alias("leader"), F.count("digest").alias("copies"))
-    joined = salted_join(items, groups.where(F.col("copies") > 1), ["digest"], "left")
+    joined = items.join(broadcast_if_small(groups.where(F.col("copies") > 1)), "digest", "left")
     return joined.withColumns({"leader": F.coalesce("leader", "id"), "copies": F.coalesce("copies", F.lit(1))})
 
 
@@ -108,10 +110,10 @@ def spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
 def with_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     """Add to stored items with leaders their ``n_links`` and, as ``component_id``, the smallest id they can reach."""
     components = materialize(connected_components(materialize(undirected(links))))
-    smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = salted_join(components, smallest, ["component"]).select(F.col("node").alias("leader"), "component_id")
+    smallest = broadcast_if_small(components.groupBy("component").agg(F.min("node").alias("component_id")))
+    named = components.join(smallest, "component").select(F.col("node").alias("leader"), "component_id")
     counts = links.groupBy(F.col("source").alias("leader")).agg(F.sum("n_links").alias("n_links"))
-    return salted_join(items, named.join(counts, "leader", "left"), ["leader"], "left").withColumns(
+    return items.join(broadcast_if_small(named.join(counts, "leader", "left")), "leader", "left").withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1,
             "component_id": F.coalesce("component_id", "leader"),
