@@ -20,14 +20,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.llm.batches import as_bytes, map_texts, text_slices, whole_text
 from lacuna.llm.families import verify_candidates
 from lacuna.llm.linking import with_classes, with_leaders
 from lacuna.llm.shingles import BAND_BITS, Segments, Shingling
-from lacuna.operators.skew import salted_join
+from lacuna.operators.skew import find_hot_keys, parts_per_key
 from lacuna.workspace import broadcast_if_small, materialize
 
 # A text weighs this many bytes more than it has, which bounds the rows of a tile along with its text.
@@ -113,19 +113,11 @@ def _suspects(rows: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFra
 def _allocate(suspects: DataFrame, shingling: Shingling) -> DataFrame:
     """``id, weight, cost, probed, posted``: the lists that a set probes, at their total length, and those it is on.
 
-    A list is named by a hash of its members, so the many lists that the same near copies share become
-    one. Sets whose allocation costs nothing are left out.
+    Sets whose allocation costs nothing are left out.
     """
     entries = _signature_rows(suspects, shingling, _index_entries, "signature long, segment int, is_whole boolean")
-    whole = F.col("is_whole")
-    lists = entries.groupBy("signature").agg(
-        F.count_if(whole).alias("wholes"),
-        F.count_if(~whole).alias("deletions"),
-        F.bit_xor(F.when(whole, F.xxhash64("id"))).alias("whole_list"),
-        F.bit_xor(F.when(~whole, F.xxhash64("id"))).alias("deletion_list"),
-    )
-    wholes, deletions = F.col("wholes"), F.col("deletions")
-    shared = salted_join(entries, lists.where((wholes > 0) & (wholes + deletions > 1)), ["signature"])
+    whole, wholes, deletions = F.col("is_whole"), F.col("wholes"), F.col("deletions")
+    shared = _with_lists(entries).where((wholes > 0) & (wholes + deletions > 1))
 
     whole_list, deletion_list = F.col("whole_list"), F.col("deletion_list")
     first_cost = F.sum(F.when(whole, wholes - 1).otherwise(0))
@@ -151,6 +143,23 @@ def _allocate(suspects: DataFrame, shingling: Shingling) -> DataFrame:
     return materialize(allocations.where(F.col("cost") > 0))
 
 
+def _with_lists(entries: DataFrame) -> DataFrame:
+    """Add to each entry the lengths and names of its signature's two lists: of whole subsets, and of deletions.
+
+    A list is named by a hash of its members, so the many lists that the same few near copies share become
+    one. A hot signature is split into parts. It names its lists itself, and each part estimates their
+    lengths, never as zero; a length only steers the allocation.
+    """
+    parts = parts_per_key(find_hot_keys(entries, ["signature"]), ["signature"])
+    same_part = Window.partitionBy("signature", F.pmod(F.hash("id"), parts))
+    lists = {}
+    for kind, is_listed in {"whole": F.col("is_whole"), "deletion": ~F.col("is_whole")}.items():
+        length, name = F.count_if(is_listed), F.bit_xor(F.when(is_listed, F.xxhash64("id")))
+        lists[f"{kind}s"] = (length.over(same_part) + 1) * parts - 1
+        lists[f"{kind}_list"] = F.when(parts > 1, F.xxhash64("signature", F.lit(kind))).otherwise(name.over(same_part))
+    return entries.withColumns(lists)
+
+
 def _step(price: Column, allotment: int, cost: Column, probed: Column) -> Column:
     """Raising a segment's allotment by one. Steps are taken in order of price, and a second never before its first."""
     fields = {"price": price, "allotment": F.lit(allotment), "cost": cost, "lists": F.collect_set(probed)}
