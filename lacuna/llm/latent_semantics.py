@@ -7,6 +7,7 @@ projected onto the leading singular vectors of a training matrix.
 
 import string
 import zlib
+from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -41,18 +42,25 @@ class LatentSpace(NamedTuple):
         return _unit_rows((_frequencies(counts) * self.weights - self.centre) @ self.axes)
 
 
-def fit_latent_space(counts: np.ndarray, dimensions: int) -> LatentSpace:
-    """The space of at least one row of term counts, by a randomized truncated SVD (Halko et al., 2011)."""
-    weights = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    matrix = _frequencies(counts)
-    matrix *= weights
-    centre = matrix.mean(axis=0, dtype=np.float64)
-    matrix -= centre
-    basis = np.random.default_rng(0).standard_normal((N_TERMS, 2 * dimensions), matrix.dtype)
+def fit_latent_space(blocks: Iterable[np.ndarray], dimensions: int) -> LatentSpace:
+    """The space of at least one row of term counts, by a randomized truncated SVD (Halko et al., 2011).
+
+    The rows come in blocks, and only their sums of products are kept.
+    """
+    n_rows, holders, sums, scatter = 0, np.zeros(N_TERMS), np.zeros(N_TERMS), np.zeros((N_TERMS, N_TERMS))
+    for frequencies in map(_frequencies, blocks):
+        n_rows += len(frequencies)
+        holders += np.count_nonzero(frequencies, axis=0)
+        sums += frequencies.sum(axis=0)
+        scatter += frequencies.T @ frequencies
+    weights = 1 + np.log((1 + n_rows) / (1 + holders))
+    scatter -= np.outer(sums, sums / n_rows)
+    scatter *= np.outer(weights, weights)
+    basis = np.random.default_rng(0).standard_normal((N_TERMS, 2 * dimensions))
     for _ in range(4):
-        basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
-    rotation = np.linalg.svd(matrix @ basis, full_matrices=False)[2]
-    return LatentSpace(weights, centre, (basis @ rotation[:dimensions].T).astype(np.float64))
+        basis = np.linalg.qr(scatter @ basis)[0]
+    rotation = np.linalg.eigh(basis.T @ scatter @ basis)[1]
+    return LatentSpace(weights, sums / n_rows * weights, basis @ rotation[:, -dimensions:])
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
@@ -89,7 +97,7 @@ def _class_trigrams(text: bytes) -> np.ndarray:
 
 def _frequencies(counts: np.ndarray) -> np.ndarray:
     """The square root of each term's share in its family, which gives all families and text lengths equal weight."""
-    shares = counts.astype(np.float32)
+    shares = counts.astype(np.float64)
     for first, end in pairwise(_FAMILIES):
         shares[:, first:end] /= shares[:, first:end].sum(axis=1, keepdims=True).clip(min=1)
     return np.sqrt(shares, out=shares)

@@ -9,11 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.batches import flat_numbers, lists, map_texts, offsets_of, per_worker
 from lacuna.llm.latent_semantics import N_TERMS, LatentSpace, fit_latent_space, term_counts
+from lacuna.llm.sampling import draw
+from lacuna.workspace import materialize
 
 # A text with at least this score is more likely good than not.
 GOOD_SCORE = 0.5
@@ -23,7 +26,7 @@ _BLOCK_ROWS = 256
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted classifier. A score depends on nothing but the text."""
+    """A fitted classifier. A score depends on nothing but the text, so repeated rows score alike."""
 
     _voters: Callable[[], "_Voters"] | None
 
@@ -48,11 +51,12 @@ def fit_quality_classifier(
     and broadcast. Rows with a null id, a null label or a blank text teach nothing. Several labels of
     one id are averaged, and of several texts the smallest is taken. Other columns are ignored.
     """
-    counts, quality = _labelled_sample(documents, labels, max_labelled)
-    if not len(quality):
+    sample = _labelled_sample(documents, labels, max_labelled)
+    if not len(sample):
         return QualityClassifier(None)
-    space = fit_latent_space(counts, dimensions)
-    vectors = np.vstack([space.vectors(counts[rows]) for rows in _blocks(len(counts))])
+    blocks, quality = sample.combine_chunks().to_batches(_BLOCK_ROWS), sample["quality"].to_numpy()
+    space = fit_latent_space(map(_dense_counts, blocks), dimensions)
+    vectors = np.vstack([space.vectors(counts) for counts in map(_dense_counts, blocks)])
     return QualityClassifier(per_worker(documents.sparkSession, _Voters, tuple(space), vectors, quality, neighbours))
 
 
@@ -82,21 +86,22 @@ class _Voters:
         return pa.array(scores.round(6))
 
 
-def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Term counts and labels of the sample. Ids are drawn first, so that no other text is shuffled or counted."""
+def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> pa.Table:
+    """``quality, terms, counts`` of the sample. Ids are drawn first, so that no other text is shuffled or counted."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    present = known.join(documents.select("doc_id").distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    drawn = draw(materialize(known.join(documents.select("doc_id").distinct(), "doc_id")), "doc_id", size)
     chosen = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = chosen.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     sparse = map_texts("text", _sparse_counts, "struct<terms:array<smallint>,counts:array<float>>")
-    table = sample.select("doc_id", "quality", sparse.alias("row")).toArrow().sort_by("doc_id")
+    table = sample.select("doc_id", "quality", sparse.alias("row")).select("doc_id", "quality", "row.*").toArrow()
+    return table.filter(pc.greater(pc.list_value_length(table["terms"]), 0)).sort_by("doc_id")
 
-    (terms, offsets), (values, _) = map(flat_numbers, table["row"].combine_chunks().flatten())
-    sizes = np.diff(offsets)
-    counts = np.zeros((np.count_nonzero(sizes), N_TERMS), np.float32)
-    counts[np.repeat(np.arange(len(counts)), sizes[sizes > 0]), terms] = values
-    return counts, table["quality"].to_numpy()[sizes > 0]
+
+def _dense_counts(rows: pa.RecordBatch) -> np.ndarray:
+    terms, offsets = flat_numbers(rows["terms"])
+    counts = np.zeros((len(rows), N_TERMS), np.float32)
+    counts[np.repeat(np.arange(len(rows)), np.diff(offsets)), terms] = rows["counts"].flatten()
+    return counts
 
 
 def _sparse_counts(texts: pa.Array) -> pa.Array:

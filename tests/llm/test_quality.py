@@ -61,7 +61,7 @@ def test_blocked_scores_equal_a_search_text_by_text(spark):
     labelled, others = [prose(seed, 20) for seed in range(40)], [prose(seed, 20) for seed in range(40, 940)]
     quality = [seed % 2 for seed in range(40)]
     tables = documents(spark, enumerate(labelled)), documents(spark, enumerate(quality), LABELS)
-    space = fit_latent_space(term_counts(pa.array(labelled)), 8)
+    space = fit_latent_space([term_counts(pa.array(labelled))], 8)
     known, expected = space.vectors(term_counts(pa.array(labelled))), []
     for text in others:
         (vector,) = space.vectors(term_counts(pa.array([text])))
