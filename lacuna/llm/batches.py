@@ -1,5 +1,6 @@
 """Running Python over Arrow batches inside tasks, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -26,6 +27,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
     def built() -> Built:
         state = shipped.value
         if "built" not in state:
+            # What the worker built for an earlier job may hang on in the reference cycles of that job's functions.
+            gc.collect()
             state["built"] = build(*state["arguments"])
         return state["built"]
 
