@@ -2,15 +2,17 @@
 
 A stage is a function of the session, the documents that the stage before it kept, and the data folder.
 All but the last return those documents' own columns, whatever else these include. Every stage works on
-whole texts, and turns an empty table into an empty one.
+whole texts, and turns an empty table into an empty one. Repeated rows are treated alike, and only the
+stage for near duplicates removes them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.llm.jaccard_join import drop_near_duplicates
-from lacuna.llm.jobs import packing_plan
+from lacuna.llm.jobs import SEQUENCE_END_ID, SEQUENCE_TOKENS
 from lacuna.llm.language import fit_language_identifier
+from lacuna.llm.packing import cut_into_pieces, pack_pieces
 from lacuna.llm.quality import GOOD_SCORE, fit_quality_classifier
 from lacuna.llm.secret_scan import calibrate_scanner
 from lacuna.llm.tables import read_corpus_table
@@ -50,8 +52,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2,048 tokens. A null text is empty."""
-    return packing_plan(docs)
+    """Give every piece of every row, with its token ids, a place in a training sequence. A null text is empty."""
+    pieces = cut_into_pieces(docs, capacity=SEQUENCE_TOKENS, end_id=SEQUENCE_END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=SEQUENCE_TOKENS)
 
 
 STAGES = [
