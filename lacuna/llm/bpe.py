@@ -26,7 +26,10 @@ _NO_SYMBOL = -1
 
 
 class BytePairCodec:
-    """Encodes and decodes with the vocabulary and merges of a byte-level BPE file, which are broadcast."""
+    """Encodes and decodes with the vocabulary and merges of a byte-level BPE file, which are broadcast.
+
+    Each row is coded on its own, whatever its other columns hold and whether or not it is repeated.
+    """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str | None = None):
         text = read_tokenizer(tokenizer_path)

@@ -22,7 +22,8 @@ from lacuna.llm.token_files import read_token_files, write_token_files
 from lacuna.llm.urls import ALLOW, BLOCK, Rule, judge_urls, site_rule, wildcard_rule
 from lacuna.workspace import output_path
 
-SEQUENCE_TOKENS = 2_048
+# The length of a training sequence, and the id that follows each document in it.
+SEQUENCE_TOKENS, SEQUENCE_END_ID = 2_048, 0
 
 SITE_RULES = (
     site_rule(ALLOW, "com/"),
@@ -123,13 +124,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_path=tokenizer_path)
-
-
-def packing_plan(documents: DataFrame, *, end_id: int = 0, tokenizer_path: str | None = None) -> DataFrame:
-    """The places of all pieces of some documents in sequences of the usual length, with a checksum for their ids."""
-    pieces = cut_into_pieces(documents, capacity=SEQUENCE_TOKENS, end_id=end_id, tokenizer_path=tokenizer_path)
+    """Give every piece of every document its place in a training sequence, with a checksum of its ids."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(documents, capacity=SEQUENCE_TOKENS, end_id=SEQUENCE_END_ID, tokenizer_path=tokenizer_path)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
 
 
