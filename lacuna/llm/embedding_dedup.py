@@ -2,8 +2,11 @@
 
 Every distinct vector is coded by the ``quantizer`` and filed in one inverted list. It probes its own
 list and as many others as have a border close to it. Within a list, table lookups on the codes select
-candidates, and the exact cosine decides. Long lists are cut into tiles, so a large group of near copies
-is spread over all tasks, and its links are counted without being listed.
+candidates, and the exact cosine decides. Long lists are cut into tiles, whose links are counted
+without being listed.
+
+A large group of near copies draws a centroid to its middle. The vectors within half the link distance of
+there are a list of their own, a *core*: they all link with one another, so none of its pairs is compared.
 """
 
 import math
@@ -17,13 +20,15 @@ from pyspark.sql import functions as F
 
 from lacuna.llm.batches import binaries, flat_bytes, lists, offsets_of, per_worker
 from lacuna.llm.linking import deal_into_tiles, link_tiles, with_classes, with_leaders
-from lacuna.llm.quantizer import Quantizer, fit_quantizer
-from lacuna.workspace import materialize
+from lacuna.llm.quantizer import ROUNDING, Quantizer, fit_quantizer
+from lacuna.llm.sampling import draw
+from lacuna.workspace import broadcast_if_small, materialize
 
 # One side of a tile holds about this many vectors.
 BLOCK_VECTORS = 1_500
 
 _MIN_SAMPLE_PER_LIST = 8
+_LIST = ["label", "length", "list"]
 
 
 def embedding_classes(
@@ -48,12 +53,12 @@ def embedding_classes(
     items = materialize(with_leaders(vectors.select("id", "digest")))
     leaders = items.where(F.col("digest").isNotNull() & (F.col("id") == F.col("leader"))).select("id", "copies")
 
-    quantizer = per_worker(embeddings.sparkSession, Quantizer, *_fit(vectors, leaders, max_sample))
     radius = math.sqrt(2 - 2 * threshold)
+    quantizer = per_worker(embeddings.sparkSession, Quantizer, *_fit(vectors, leaders, max_sample, radius))
     index = _build_index(vectors.drop("digest").join(leaders, "id"), quantizer, radius, probe_sigmas)
 
     def compare(probes: pa.Table, members: pa.Table) -> np.ndarray:
-        queries, cell = _matrix(probes["embedding"]), members["tile"][0]["cell"].as_py()
+        queries, cell = _matrix(probes["embedding"]), members["cell"][0].as_py()
         codes = flat_bytes(members["codes"].combine_chunks())[0].reshape(len(members), -1)
         directions = quantizer().fit_width(_unit(queries))
         linked = quantizer().may_be_within(directions, cell, codes, members["error"].to_numpy(), radius)
@@ -61,11 +66,11 @@ def embedding_classes(
         linked[np.ix_(rows, columns)] &= _cosines(queries[rows], _matrix(members["embedding"])[columns]) >= threshold
         return linked
 
-    shared = ["id", "copies", "label", "embedding", F.size("embedding").alias("length"), F.lit(1).alias("weight")]
-    members = index.select(*shared, F.col("home").alias("cell"), "codes", "error")
-    probes = index.select(*shared, "home", F.explode("probed").alias("cell"))
-    probes = probes.withColumn("mutual", F.col("cell") == F.col("home")).drop("home")
-    links = link_tiles(deal_into_tiles(probes, members, ["label", "length", "cell"], BLOCK_VECTORS), compare)
+    index = index.withColumns({"length": F.size("embedding"), "weight": F.lit(1), "list": F.col("home")})
+    members = index.select(*_LIST, "id", "copies", "weight", "embedding", "cell", "codes", "error")
+    probes = index.withColumn("list", F.explode("probed")).withColumn("mutual", F.col("list") == F.col("home"))
+    probes = probes.select(*_LIST, "id", "copies", "weight", "embedding", "mutual")
+    links = link_tiles(deal_into_tiles(probes, members, _LIST, BLOCK_VECTORS), compare).union(_core_links(index))
     kept = (F.col("id") == F.col("component_id")).alias("kept")
     return with_classes(items, links).select(F.col("id").alias("vec_id"), "n_links", "component_id", kept)
 
@@ -75,28 +80,30 @@ def _is_usable() -> Column:
     return F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda component: component != 0)
 
 
-def _fit(vectors: DataFrame, leaders: DataFrame, max_sample: int) -> Quantizer:
+def _fit(vectors: DataFrame, leaders: DataFrame, max_sample: int, radius: float) -> Quantizer:
     """A quantizer for the commonest length in the sample, with a number of lists that follows the root of the rows."""
-    drawn = leaders.select("id").orderBy(F.xxhash64("id")).limit(max_sample)
+    drawn = draw(leaders.select("id"), "id", max_sample)
     sample = vectors.join(F.broadcast(drawn), "id").select(F.xxhash64("id").alias("lot"), "embedding").toArrow()
     groups = _by_length(sample.sort_by("lot"))
     commonest = _matrix(max(groups, key=len)["embedding"]) if groups else np.ones((1, 1))
     n_lists = min(math.isqrt(leaders.count()) // 4, len(commonest) // _MIN_SAMPLE_PER_LIST)
-    return fit_quantizer(_unit(commonest), max(n_lists, 1))
+    return fit_quantizer(_unit(commonest), max(n_lists, 1), spacing=radius)
 
 
 def _build_index(vectors: DataFrame, quantizer: Callable[[], Quantizer], radius: float, sigmas: float) -> DataFrame:
-    """Add each vector's ``home`` list, its ``codes`` and their ``error``, and the lists ``probed`` by it."""
+    """Add each vector's ``cell``, its ``codes`` and their ``error``, its ``home`` list and those ``probed`` by it.
+
+    Lists are numbered like their cells, and the cores after all of them.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (batch.slice(at, BLOCK_VECTORS) for batch in batches for at in range(0, len(batch), BLOCK_VECTORS))
         for group in (group for block in blocks for group in _by_length(block)):
             directions = quantizer().fit_width(_unit(_matrix(group["embedding"])))
-            homes, codes, errors = quantizer().encode(directions)
-            probed = quantizer().lists_in_reach(directions, homes, radius, sigmas)
-            # Of two vectors in different lists, only the one in the earlier list looks for the other.
-            probed &= np.arange(probed.shape[1]) >= homes[:, None]
+            cells, codes, errors = quantizer().encode(directions)
+            homes, probed = _choose_lists(quantizer(), directions, cells, radius, sigmas)
             added = {
+                "cell": cells,
                 "home": homes,
                 "codes": binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary()),
                 "error": errors,
@@ -104,10 +111,29 @@ def _build_index(vectors: DataFrame, quantizer: Callable[[], Quantizer], radius:
             }
             yield pa.record_batch(dict(zip(group.column_names, group.columns)) | added)
 
-    schema = f"{vectors.schema.toDDL()}, home long, codes binary, error float, probed array<long>"
+    schema = f"{vectors.schema.toDDL()}, cell long, home long, codes binary, error float, probed array<long>"
     return materialize(vectors.mapInArrow(encode, schema))
 
 
+def _choose_lists(
+    quantizer: Quantizer, vectors: np.ndarray, cells: np.ndarray, radius: float, sigmas: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The home list of each vector, and a mask of the lists that it probes."""
+    to_hubs = quantizer.hub_distances(vectors)
+    in_core = to_hubs[np.arange(len(cells)), cells] <= radius / 2 - ROUNDING
+    homes = cells + in_core * len(quantizer.centroids)
+    in_reach = np.hstack([quantizer.lists_in_reach(vectors, cells, radius, sigmas), to_hubs <= 1.5 * radius + ROUNDING])
+    # Of two vectors in different lists, only the one in the earlier list looks for the other.
+    return homes, in_reach & (np.arange(in_reach.shape[1]) >= (homes + in_core)[:, None])
+
+
+def _core_links(index: DataFrame) -> DataFrame:
+    """Rows like those of ``link_tiles``, which link each vector of a core with all others in it."""
+    in_cores = index.where(F.col("home") != F.col("cell"))
+    cores = in_cores.groupBy(*_LIST).agg(F.min("id").alias("first"), F.sum("copies").alias("total"))
+    return in_cores.join(broadcast_if_small(cores), _LIST).select("id", "first", F.col("total") - F.col("copies"))
+
+
 def _by_length(rows: pa.Table | pa.RecordBatch) -> list:
     lengths = np.asarray(pc.list_value_length(rows["embedding"]))
     return [rows.filter(lengths == length) for length in np.unique(lengths)]

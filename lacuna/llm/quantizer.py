@@ -14,7 +14,7 @@ _ROWS_PER_CODEWORD, _ITERATIONS = 32, 6
 _BLOCK_ROWS = 2_048
 
 # Covers the rounding of single precision in distances between unit vectors.
-_ROUNDING = 2e-3
+ROUNDING = 2e-3
 
 
 class Quantizer(NamedTuple):
@@ -47,7 +47,12 @@ class Quantizer(NamedTuple):
         distances = _squared_distances(vectors, self.centroids)
         further = distances - distances[np.arange(len(vectors)), cells, None]
         gaps = np.sqrt(_squared_distances(self.centroids[cells], self.centroids))
-        return further <= 2 * reach * gaps + _ROUNDING**2
+        return further <= 2 * reach * gaps + ROUNDING**2
+
+    def hub_distances(self, vectors: np.ndarray) -> np.ndarray:
+        """The distance of unit vectors, at their own length, from the unit vector in the direction of each centroid."""
+        hubs = self.centroids / np.linalg.norm(self.centroids, axis=1, keepdims=True).clip(min=1e-9)
+        return np.sqrt((2 - 2 * vectors @ hubs.T).clip(min=0))
 
     def may_be_within(
         self, queries: np.ndarray, cell: int, codes: np.ndarray, errors: np.ndarray, radius: float
@@ -60,29 +65,34 @@ class Quantizer(NamedTuple):
         squared = np.zeros((len(codes), len(queries)), np.float32)
         for part, codebook, chosen in zip(self._subspaces(queries - self.centroids[cell]), self.codebooks, codes.T):
             squared += _squared_distances(codebook, part)[chosen]
-        return squared.T <= np.square(radius + errors + _ROUNDING)
+        return squared.T <= np.square(radius + errors + ROUNDING)
 
     def _subspaces(self, residuals: np.ndarray) -> np.ndarray:
         return residuals.reshape(len(residuals), len(self.codebooks), -1).swapaxes(0, 1)
 
 
-def fit_quantizer(sample: np.ndarray, n_lists: int) -> Quantizer:
-    """Fit centroids and codebooks by k-means to at least one unit vector. The sample must be in random order."""
+def fit_quantizer(sample: np.ndarray, n_lists: int, spacing: float = 0.0) -> Quantizer:
+    """Fit centroids and codebooks by k-means to at least one unit vector. The sample must be in random order.
+
+    Centroids start at least ``spacing`` apart, so that a crowd of near copies gets one and not many.
+    """
     subspace_width = max(-(-sample.shape[1] // _MAX_SUBSPACES), _MIN_SUBSPACE_WIDTH)
     n_subspaces = -(-sample.shape[1] // subspace_width)
     sample = _with_width(sample, n_subspaces * subspace_width)
-    centroids = _k_means(sample, n_lists)
+    starts = sample[:n_lists]
+    is_crowded = np.tril(_squared_distances(starts, starts) < spacing**2, -1).any(axis=1)
+    centroids = _k_means(sample, starts[~is_crowded])
     sample = sample[-_CODEWORDS * _ROWS_PER_CODEWORD :]
     residuals = sample - centroids[_nearest(sample, centroids)]
-    codebooks = np.stack([_k_means(part, _CODEWORDS) for part in np.hsplit(residuals, n_subspaces)])
+    codebooks = np.stack([_k_means(part, part[:_CODEWORDS]) for part in np.hsplit(residuals, n_subspaces)])
     # The participation ratio of the residuals' variances.
     scatter = (residuals.T @ residuals).astype(np.float64)
     spread = np.trace(scatter) ** 2 / np.square(scatter).sum() if scatter.any() else 1
     return Quantizer(centroids, codebooks, float(spread))
 
 
-def _k_means(points: np.ndarray, k: int) -> np.ndarray:
-    centres = points[:k].copy()
+def _k_means(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    centres = starts.copy()
     for _ in range(_ITERATIONS):
         nearest = _nearest(points, centres)
         sizes = np.bincount(nearest, minlength=len(centres))[:, None]

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lacuna.llm import embedding_dedup
 from lacuna.llm.embedding_dedup import embedding_classes
@@ -30,7 +31,7 @@ def hard_rows(crowd: int) -> list[tuple]:
     random = np.random.default_rng(0)
     originals = unit(random.standard_normal((900, 50)))
     twins = at_cosine(originals, random.uniform(0.9795, 0.982, 900), random)
-    near = at_cosine(originals[[0] * crowd], random.uniform(0.985, 0.995, crowd), random)
+    near = at_cosine(originals[[0] * crowd], random.uniform(0.975, 0.999, crowd), random)
     vectors = np.vstack([originals, twins * random.uniform(0.1, 9, (900, 1)), originals[:60], near])
     return [(vec_id, vector.tolist(), vec_id % 2) for vec_id, vector in enumerate(vectors)]
 
@@ -57,6 +58,23 @@ def test_the_usual_probes_recall_nearly_all_borderline_pairs_and_no_others(spark
     assert sum(found.values()) >= 0.995 * sum(expected.values())
 
 
+def test_the_pairs_of_a_tight_crowd_are_counted_without_being_compared(spark, monkeypatch):
+    random, compared = np.random.default_rng(2), []
+    strangers = unit(random.standard_normal((2_000, 50)))
+    crowd = at_cosine(strangers[[0] * 1_000], random.uniform(0.997, 1, 1_000), random)
+
+    def count_and_link(tiles, compare, link=embedding_dedup.link_tiles):
+        sizes = tiles.where("id >= 2000").groupBy("tile").agg(F.count_if("is_probe") * F.count("codes"))
+        compared.extend(size for _, size in sizes.collect())
+        return link(tiles, compare)
+
+    monkeypatch.setattr(embedding_dedup, "link_tiles", count_and_link)
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate([*strangers, *crowd])]
+    linked = embedding_classes(documents(spark, rows, VECTORS)).where("n_links > 0")
+    assert_rows(linked, [(vec_id, 1_000, 0, vec_id == 0) for vec_id in [0, *range(2_000, 3_000)]])
+    assert sum(compared) == 0
+
+
 def test_table_lookups_rule_out_most_strangers_and_no_neighbour():
     random = np.random.default_rng(1)
     quantizer = fit_quantizer(unit(random.standard_normal((2_000, 64))), n_lists=1)
