@@ -55,15 +55,18 @@ def similar_documents(spark: SparkSession, data_dir: str, *, width: int = 3, thr
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets of every document as ``kind:start:end``, with counts and a digest of those in a known form."""
+    """List the secrets of every document as ``kind:start:end``, with counts and a digest of those in a known form.
+
+    ``value_spans`` lists them again without the keywords of assignments, which is what redacting removes.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
     found = documents.select("doc_id", calibrate_scanner(documents).spans("text").alias("found"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    def listed(spans: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span[start], span.end)), ",")
 
     return found.select(
         "doc_id",
@@ -71,6 +74,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*KNOWN_FORMS)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
         F.size(of_kinds(RANDOM)).cast("long").alias("n_random"),
+        listed(F.col("found"), "value_start").alias("value_spans"),
     )
 
 

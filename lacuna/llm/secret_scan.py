@@ -47,7 +47,9 @@ _CERTAIN_LEVEL = 60
 
 # An encoding and a band of lengths.
 Stratum = tuple[str, int]
-Span = tuple[str, int, int]
+
+# A kind of secret, where it starts and ends, and where its value starts.
+Span = tuple[str, int, int, int]
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,20 @@ class SecretScanner:
     cutoffs: Mapping[Stratum, int]
 
     def spans(self, text: Column | str) -> Column:
-        """The ``kind, start, end`` of every secret, by start and then in the order of ``KNOWN_FORMS``.
+        """The ``kind, start, end, value_start`` of every secret, by start and then in the order of ``KNOWN_FORMS``.
 
-        Places count code points, and the end is exclusive. The span of an assignment includes its
-        keyword. Known forms of different kinds may overlap; a ``RANDOM`` span is added only where none
-        of them covers the token.
+        Places count code points, and the end is exclusive. An assignment starts with its keyword, and any
+        other span with its value. Known forms of different kinds may overlap; a ``RANDOM`` span is added
+        only where none of them covers the token.
         """
         cutoffs = self.cutoffs
-        spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+        places = dict.fromkeys(["start", "end", "value_start"], pa.int64())
+        spans = pa.list_(pa.struct({"kind": pa.string(), **places}))
         find = _on_suspects(lambda suspect: find_spans(suspect, cutoffs), spans, otherwise=[])
-        return map_texts(text, find, "array<struct<kind:string,start:bigint,end:bigint>>")
+        return map_texts(text, find, "array<struct<kind:string,start:bigint,end:bigint,value_start:bigint>>")
 
     def redact(self, text: Column | str, placeholder: str = "[REDACTED]") -> Column:
-        """The text with one placeholder for each run of overlapping secrets. Nulls and other texts stay as given."""
+        """The text with one placeholder for each run of overlapping values. Nulls and other texts stay as given."""
         cutoffs = self.cutoffs
         mask = _on_suspects(lambda suspect: _masked(suspect, find_spans(suspect, cutoffs), placeholder), pa.string())
         return F.coalesce(map_texts(text, mask, "string"), text)
@@ -113,18 +116,18 @@ def step_up_cutoff(tokens_by_level: Mapping[int, int], false_discovery_rate: flo
 def find_spans(text: str, cutoffs: Mapping[Stratum, int]) -> list[Span]:
     """The spans of one text, as ``SecretScanner.spans`` describes them."""
     spans = [
-        (kind, *found.span())
+        (kind, *found.span(), found.start(1))
         for kind, (form, least) in KNOWN_FORMS.items()
         for found in form.finditer(text)
         if len(found[1]) >= least
     ]
     for found, stratum, level in _tested_tokens(text):
         if level < cutoffs.get(stratum, _CERTAIN_LEVEL):
-            spans.append((RANDOM, *found.span()))
+            spans.append((RANDOM, *found.span(), found.start()))
     kept, covered_to = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+    for kind, start, end, value_start in sorted(spans, key=lambda span: span[1]):
         if kind != RANDOM or end > covered_to:
-            kept.append((kind, start, end))
+            kept.append((kind, start, end, value_start))
             covered_to = max(covered_to, end)
     return kept
 
@@ -150,7 +153,7 @@ def _on_suspects(scan: Callable[[str], object], returns: pa.DataType, otherwise=
 
 def _masked(text: str, spans: Iterable[Span], placeholder: str) -> str:
     kept, copied_to = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((value_start, end) for _, _, end, value_start in spans):
         if start >= copied_to:
             kept.append(text[copied_to:start])
         copied_to = max(copied_to, end)

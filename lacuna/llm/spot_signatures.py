@@ -108,6 +108,9 @@ def match_fingerprints(documents: DataFrame, *, threshold: float = 0.8, **signat
     between representatives, the smaller first. Texts without signatures make one class that pairs with
     no other. Rows with one id are one document, that with the smallest signatures. Rows with a null id
     are left out, other columns are ignored, and an empty table gives no rows.
+
+    The pairs of a group of near copies grow with the square of its size. Where only the groups are
+    wanted, ``jaccard_join`` finds them without listing pairs.
     """
     signed = documents.select("doc_id", spot_signatures("text", **signature_options).alias("signatures"))
     sets = signed.dropna(subset="doc_id").groupBy("doc_id").agg(F.min("signatures").alias("signatures"))

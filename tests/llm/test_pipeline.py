@@ -49,7 +49,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path, st
             rows.remove(row)
         assert result.dtypes == columns
         assert sorted(str(row.doc_id) for row in result.collect()) == sorted(str(row[0]) for row in rows)
-    texts = {doc_id: text for doc_id, text, _ in rows} | {400: f"{prose(400, 200)} [REDACTED]"}
+    texts = {doc_id: text for doc_id, text, _ in rows} | {400: f"{prose(400, 200)} password=[REDACTED]"}
     assert all((row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in stage_results[3].collect())
     tokens = dict(packed.groupBy("doc_id").sum("length").collect())
     assert tokens == {doc_id: len(library_ids(text)) + 1 for doc_id, text in texts.items()}

@@ -76,12 +76,12 @@ def test_the_cutoff_on_a_histogram_equals_the_step_up_rule_on_all_p_values(count
 @pytest.mark.parametrize(
     "text, spans",
     [
-        ('🦦 API_KEY" :  \'abcd.efg\'', [("assign", 2, 23)]),
+        ('🦦 API_KEY" :  \'abcd.efg\'', [("assign", 2, 23, 15)]),
         ("password=seven77 token\t=abcdefgh paſſword=abcdefgh", []),
-        ("token=secret=abcdefgh", [("assign", 0, 21)]),
-        ("xAKIAAAAAAAAAAAAA AKIAAAAAAAAAAAA", [("access", 1, 17)]),
-        ("G" + "a" * 32 + " " + "b" * 31, [("hex", 1, 33)]),
-        ("token = " + "0" * 40, [("assign", 0, 48), ("hex", 8, 48)]),
+        ("token=secret=abcdefgh", [("assign", 0, 21, 6)]),
+        ("xAKIAAAAAAAAAAAAA AKIAAAAAAAAAAAA", [("access", 1, 17, 1)]),
+        ("G" + "a" * 32 + " " + "b" * 31, [("hex", 1, 33, 1)]),
+        ("token = " + "0" * 40, [("assign", 0, 48, 8), ("hex", 8, 48, 8)]),
     ],
 )
 def test_known_forms_are_found_by_code_point(text, spans):
@@ -96,13 +96,13 @@ def test_unmarked_keys_are_found_and_patterns_and_prose_are_not(spark):
     table = documents(spark, rows + rows[1:2] * 2_000)
     found = dict(table.select("doc_id", calibrate_scanner(table).spans("text")).collect())
     assert not any(found[number] for number in range(len(PATTERNED)))
-    hits = [found[number] == [("random", 0, len(key))] for number, key in enumerate(keys, start=len(PATTERNED))]
+    hits = [found[number] == [("random", 0, len(key), 0)] for number, key in enumerate(keys, start=len(PATTERNED))]
     assert sum(hits) >= 0.98 * len(keys)
 
 
 def test_redacting_merges_overlaps_and_leaves_odd_rows_alone(spark):
     key, long_text = made_up_key(Random(2), "base62", 40), prose(3, 50_000)
-    leaks = {f'a token = "{"f" * 40}" b': 'a [REDACTED]" b', f"{long_text} {key}": f"{long_text} [REDACTED]"}
+    leaks = {f'a token = "{"f" * 40}" b': 'a token = "[REDACTED]" b', f"{long_text} {key}": f"{long_text} [REDACTED]"}
     table = documents(spark, [*odd_rows(), *((7, text) for text in leaks)])
     redacted = table.select("doc_id", calibrate_scanner(table).redact("text"))
     assert_rows(redacted, [*odd_rows(), *((7, text) for text in leaks.values())])
@@ -124,5 +124,5 @@ def test_the_job_keeps_all_known_forms_of_the_sample(spark, sample_dir):
         spans = sorted((*found.span(), kind) for kind, form in forms.items() for found in re.finditer(form, text))
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         expected.append((doc_id, *map(listed.count, forms), hashlib.sha256(listed.encode()).hexdigest(), listed, 0))
-    assert_rows(document_secrets(spark, sample_dir), expected)
+    assert_rows(document_secrets(spark, sample_dir).drop("value_spans"), expected)
     assert any(row[-2] for row in expected)
