@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Working memory is a multiple of the text in hand, so a batch is worked through in slices of about this size.
 SLICE_BYTES = 1 << 20
 
+# A batch on its way to Python is held several times over, outside the heap. Spark's own limit is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
+
 Built = TypeVar("Built")
 
 
@@ -22,6 +25,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
 
     A Python worker builds the object once and keeps it for as long as its tasks use the broadcast.
     """
+    _limit_batches(spark)
     shipped = spark.sparkContext.broadcast({"arguments": arguments})
 
     def built() -> Built:
@@ -29,6 +33,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
         if "built" not in state:
             # What the worker built for an earlier job may hang on in the reference cycles of that job's functions.
             gc.collect()
+            pa.system_memory_pool().release_unused()
             state["built"] = build(*state["arguments"])
         return state["built"]
 
@@ -42,6 +47,7 @@ def whole_text(text: Column | str) -> Column:
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that ``compute`` makes of slices of whole texts, none of them null."""
+    _limit_batches(SparkSession.active())
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -95,3 +101,9 @@ def flat_numbers(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The values between consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small from now on, unless it has chosen their size itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
