@@ -60,6 +60,16 @@ class BytePairCodec:
 
         return F.arrow_udf(decode_ids, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` of a text and what they are ``decoded`` to, from one Python worker and not two."""
+        encoder, spellings = self._encoder, self._spellings
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = lists(*encoder()(texts))
+            return pa.StructArray.from_arrays([ids, _concatenate(ids, spellings())], ["ids", "decoded"])
+
+        return map_texts(text, there_and_back, "struct<ids:array<int>,decoded:string>")
+
 
 def merge_symbols(word: list[int], merges: Merges) -> list[int]:
     """Apply merges to the ids of a word until none is left, lowest rank first, and leftmost among equals."""

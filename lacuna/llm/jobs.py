@@ -137,12 +137,12 @@ def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_path: str
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens with digests of the ids and the decoded text."""
     codec = BytePairCodec(spark, tokenizer_path)
-    encoded = read_corpus_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_corpus_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -55,6 +55,8 @@ def test_odd_rows_get_the_ids_of_the_library_and_their_text_back(spark):
     codec = BytePairCodec(spark)
     coded = documents(spark, odd_rows()).select("doc_id", codec.encode("text"), codec.decode(codec.encode("text")))
     assert_rows(coded, [(doc_id, library_ids(text), text or "") for doc_id, text in odd_rows()])
+    at_once = documents(spark, odd_rows()).select("doc_id", codec.round_trip("text").alias("coded"))
+    assert_rows(at_once.select("doc_id", "coded.*"), coded)
     assert documents(spark, []).select(codec.decode(codec.encode("text"))).collect() == []
 
 
@@ -80,4 +82,4 @@ def test_the_job_digests_every_sample_document_without_a_shuffle(spark, sample_d
     ]
     result = byte_pair_round_trip(spark, sample_dir)
     assert_rows(result, expected)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in plan_of(result) and plan_of(result).count("over_slices") == 1
