@@ -3,7 +3,15 @@
 import pytest
 
 from lacuna.jobs import all_jobs
-from lacuna.vocabulary import COMMONS, ENTITY_URL, P_DIFFERENT_FROM, P_SCIENTIFIC_NAME, P_SUBCLASS_OF, TAXON
+from lacuna.vocabulary import (
+    COMMONS,
+    ENTITY_URL,
+    P_COMMON_NAME,
+    P_DIFFERENT_FROM,
+    P_SCIENTIFIC_NAME,
+    P_SUBCLASS_OF,
+    TAXON,
+)
 from tests.builders import Tables
 from tests.comparison import assert_rows
 
@@ -26,6 +34,11 @@ def add_terms(tables: Tables, term_type: str, *rows: tuple) -> None:
         tables.term(entity, term_type, *text_and_language)
 
 
+def add_common_names(tables: Tables, entity: str, *names_and_languages: tuple) -> None:
+    for name, language in names_and_languages:
+        tables.statement(entity, P_COMMON_NAME, name, "string", language)
+
+
 def test_a_clash_needs_two_items_with_the_same_two_texts_in_one_language(tables, run):
     for entity in ("Q9", "Q10", "Q10"):
         tables.item(entity, TAXON, label="otter", description="genus")
@@ -217,3 +230,171 @@ def test_equally_frequent_combinations_in_an_export_go_by_name(tables, run):
         run("export_completeness_combinations"),
         [(1, 1, "alias(es)", 1, 2, "50.000%"), (2, 2, "label, taxon common name(s)", 1, 2, "50.000%")],
     )
+
+
+def test_a_wide_row_has_the_smallest_texts_and_every_alias_whole(tables, run):
+    add_terms(tables, "label", ("Q1", "otter"), ("Q1", "Otter"), ("Q2", ""), ("Q2", "mink", None), (None, "mink"))
+    add_terms(tables, "alias", ("Q1", "b, c"), ("Q1", "a"), ("Q1", "a"))
+    tables.term("Q1", "description", "nutria", "es")
+    tables.term("P1", "label", "rank", term_entity_type="property")
+    expected = [("Q1", "en", "Otter", None, ["a", "b, c"]), ("Q1", "es", None, "nutria", [])]
+    assert_rows(run("multilingual_term_profiles"), expected)
+
+
+def test_common_names_are_extracted_once_each_and_unchanged(tables, run):
+    tables.item("Q1", TAXON, common_name="otter")
+    tables.item("Q2", COMMONS, common_name="mink")
+    names = ["otter", "Otter", " otter", "NA", 'sea\t"otter"']
+    add_common_names(tables, "Q1", *((name, "en") for name in [*names, "", None]), ("utter", "en-gb"), ("lutra", None))
+    tables.statement("Q1", P_COMMON_NAME, "water dog", "string", "en", best_rank=False)
+    assert_rows(run("taxon_common_names_extract"), [("Q1", name) for name in names])
+
+
+def test_a_text_that_both_extracts_find_is_stacked_twice(tables, run):
+    tables.item("Q1", TAXON, common_name="otter", alias="otter", label="Lutra")
+    tables.item("Q2", COMMONS, common_name="mink", alias="mink")
+    add_common_names(tables, "Q1", ("otter", "en"), ("nutria", "es"), ("lutra", None))
+    names = [(1, "taxon_common_names", "Q1", *name, None) for name in [("en", "otter"), ("es", "nutria")]]
+    assert_rows(run("tagged_extracts_union"), [*names, (2, "aliases", "Q1", "en", None, "otter")])
+
+
+def test_taxons_without_any_field_are_a_combination_too(tables, run):
+    for entity in ("Q1", "Q1", "Q2"):
+        tables.item(entity, TAXON, label="Lutra", common_name="otter")
+    tables.item("Q3", TAXON, description="genus", alias="mink")
+    tables.item("Q4", TAXON, label="")
+    tables.term("Q4", "label", "nutria", "es")
+    expected = [(True, False, False, True, 2, 0.5), (False, True, True, False, 1, 0.25), (*[False] * 4, 1, 0.25)]
+    assert_rows(run("whole_class_combinations"), expected)
+
+
+def test_an_empty_population_has_a_row_but_no_shares(tables, run):
+    tables.item("Q1", TAXON, alias="otter", label="Lutra")
+    tables.item("Q1", TAXON, common_name="otter", label="Lutra lutra")
+    tables.item("Q2", TAXON, common_name="mink")
+    expected = [("sample", 2, 1, 0, 0.5, 0.0), ("rest", 0, 0, 0, None, None), ("all", 2, 1, 0, 0.5, 0.0)]
+    assert_rows(run("taxon_sample_bias"), expected)
+
+
+def test_an_item_counts_in_each_of_its_classes_and_languages(tables, run):
+    tables.item("Q1", "Q7", label="otter", description="genus", alias="Lutra")
+    tables.item("Q1", "Q8", label="Otter")
+    tables.item("Q2", "Q7")
+    tables.item("Q3", "Q9")
+    tables.item("Q4", None, label="mink")
+    tables.term("Q2", "alias", "nutria", "es")
+    expected = [("Q7", "en", 2, 1, 1, 1, 1, 0.5), ("Q7", "es", 2, 0, 0, 1, 0, 0.0), ("Q8", "en", 1, 1, 1, 1, 1, 1.0)]
+    assert_rows(run("completeness_by_class_and_language"), expected)
+
+
+def test_a_member_has_a_property_once_and_only_by_a_current_value(tables, run):
+    for entity, class_id in [("Q1", "Q7"), ("Q1", "Q7"), ("Q1", "Q8"), ("Q2", "Q7")]:
+        tables.item(entity, class_id)
+    for entity, value in [("Q1", "Q5"), ("Q1", "Q6"), ("Q2", None), ("Q3", "Q5")]:
+        tables.statement(entity, "P2", value)
+    tables.statement("Q2", "P2", "Q5", best_rank=False)
+    assert_rows(run("property_coverage_by_class"), [("Q7", "P2", 2, 1, 0.5), ("Q8", "P2", 1, 1, 1.0)])
+
+
+def test_statements_of_any_rank_or_value_can_be_qualified(tables, run):
+    current, superseded = tables.statement("Q1", "P2", "Q5"), tables.statement("Q1", "P2", None, best_rank=False)
+    bare = tables.statement("Q2", "P2", "Q5")
+    tables.statement("Q3", "P2", "Q5")
+    tables.rows["entity_statements"] *= 2
+    for statement, value in [(current, "a"), (current, "a"), (current, "b"), (superseded, "A"), (bare, None)]:
+        tables.add("statement_qualifiers", statement, "P3", value)
+    tables.add("statement_qualifiers", "S0", "P3", "c")
+    assert_rows(run("qualifier_coverage"), [("P2", "P3", 4, 2, 0.5, 1, 3)])
+
+
+def test_unlabelled_targets_with_equally_many_linking_items_share_a_priority(tables, run):
+    tables.item("Q1", COMMONS, groups=["Q7", "Q9"])
+    for source, target in [("Q1", "Q7"), ("Q2", "Q7"), ("Q8", "Q8"), ("Q2", "Q8"), ("Q2", None)]:
+        tables.statement(source, "P2", target)
+    tables.statement("Q3", "P2", "Q9", best_rank=False)
+    tables.statement("Q3", "P3", "Q9", "string")
+    add_terms(tables, "label", (COMMONS, "commons"), ("Q7", "nutria", "es"), ("Q8", ""))
+    assert_rows(run("unlabelled_link_targets"), [("Q7", 2, 1), ("Q8", 2, 1), ("Q9", 1, 3)])
+
+
+def test_only_a_label_or_alias_in_its_language_covers_a_common_name(tables, run):
+    tables.item("Q1", TAXON, label="OTTER", alias="Éland", description="water dog")
+    english = ["otter", "éland", "water dog", "Water Dog", "otter "]
+    add_common_names(tables, "Q1", *((name, "en") for name in english), ("Otter", "de"), ("lutra", None))
+    expected = [("en", "water dog", "Water Dog", True), ("en", "otter ", "otter ", True)]
+    expected += [("de", "otter", "Otter", False)]
+    assert_rows(run("common_names_missing_from_terms"), [("Q1", *row) for row in expected])
+
+
+def test_the_language_histogram_starts_at_unlabelled_items(tables, run):
+    tables.item("Q1", TAXON, label="otter")
+    tables.item("Q1", COMMONS, label="Otter")
+    tables.item("Q2", TAXON, alias="mink")
+    add_terms(tables, "label", ("Q1", "nutria", "es"), ("Q2", "mink", None))
+    expected = [(TAXON, 0, 1, 2, 1.0), (TAXON, 2, 1, 1, 0.5), (COMMONS, 2, 1, 1, 1.0)]
+    assert_rows(run("label_language_histogram"), expected)
+
+
+def test_a_one_way_link_says_why_its_reverse_is_absent(tables, run):
+    for target in ("Q1", "Q2", "Q3", "Q4", "Q5", "Q5", None):
+        tables.statement("Q1", P_DIFFERENT_FROM, target)
+    tables.statement("Q2", P_DIFFERENT_FROM, "Q1")
+    tables.statement("Q3", P_DIFFERENT_FROM, "Q1", best_rank=False)
+    tables.statement("Q4", "P2", None, best_rank=False)
+    expected = [("Q1", "Q3", "superseded"), ("Q1", "Q4", "missing"), ("Q1", "Q5", "unknown_target")]
+    assert_rows(run("one_way_different_from"), expected)
+
+
+def test_a_label_is_an_id_only_if_nothing_follows_the_digits(tables, run):
+    kinds = {"Q1": "own_id", "Q01": "other_id", "Q1 ": "prefix_only", "Q2\n": "prefix_only", "Q10 kind": "prefix_only"}
+    add_terms(tables, "label", *(("Q1", label) for label in [*kinds, "Q1", "q1", " Q1", "Q", "Q٣"]))
+    tables.term("Q2", "alias", "Q2")
+    assert_rows(run("placeholder_labels"), [("Q1", "en", label, kind) for label, kind in kinds.items()])
+
+
+def test_a_conflict_takes_two_texts_and_dates_them_by_row_id(tables, run):
+    add_terms(tables, "label", ("Q1", "otter"), ("Q1", "otter"), ("Q1", "Otter"), ("Q1", ""), ("Q1", "nutria", "es"))
+    add_terms(tables, "description", ("Q1", "genus"), ("Q1", "genus"))
+    add_terms(tables, "alias", ("Q1", "Lutra"), ("Q1", "water dog"))
+    assert_rows(run("conflicting_terms"), [("Q1", "en", "label", 2, 3, "otter", "Otter")])
+
+
+def test_a_search_key_loses_outer_spaces_and_case_but_nothing_else(tables, run):
+    stored = [(" Sea  Otter ", "sea  otter"), ("  ", "x"), (None, "x"), ("Mink", None), ("Mink", "")]
+    stored += [("Éland", "eland"), ("ray\t", "ray")]
+    for row_id, (text, key) in enumerate(stored):
+        tables.term(None, "label", text, None, term_row_id=row_id, term_search_key=key, term_entity_type="property")
+    missing = [(3, None, "mink", "missing"), (4, "", "mink", "missing")]
+    assert_rows(run("search_key_audit"), [*missing, (5, "eland", "éland", "stale"), (6, "ray", "ray\t", "stale")])
+
+
+def test_delivered_aliases_are_reconciled_for_delivered_entities_only(tables, run):
+    delivered = [("Q1", "a"), ("Q1", "a"), ("Q2", "a"), ("Q2", "b"), ("Q3", "a"), ("Q4", "a")]
+    for row in [*delivered, ("Q5", ""), ("Q5", None), (None, "a"), ("entity", "alias")]:
+        tables.add("staged_aliases", *row)
+    add_terms(tables, "alias", ("Q1", "a"), ("Q1", "b", "es"), ("Q2", "a"), ("Q2", "a"), ("Q3", "A"), ("Q5", "a"))
+    expected = [("Q1", 1, 0, 0, "same"), ("Q2", 1, 1, 0, "overlap")]
+    expected += [("Q3", 0, 1, 1, "disjoint"), ("Q4", 0, 1, 0, "disjoint")]
+    assert_rows(run("alias_source_reconciliation"), expected)
+
+
+def test_an_item_with_a_name_as_label_and_alias_counts_as_labelled(tables, run):
+    add_terms(tables, "label", ("Q9", "Ray"), ("Q2", "ray", "es"), ("Q3", "mink"))
+    add_terms(tables, "alias", ("Q9", "ray"), ("Q10", "RAY"), ("Q10", "ray"), ("Q3", "Mink"), ("Q4", "ray "))
+    tables.term("Q1", "description", "ray")
+    assert_rows(run("ambiguous_names"), [("en", "ray", 2, 1, 1, "Q10")])
+
+
+def test_the_word_index_counts_repeated_words_but_not_repeated_terms(tables, run):
+    add_terms(tables, "label", ("Q1", "Lutra lutra"), ("Q1", "Lutra lutra"), ("Q3", "lutra", "es"), ("Q3", "?"))
+    tables.term("Q1", "alias", "LUTRA-2")
+    tables.term("Q2", "description", "lutra_café")
+    expected = [("lutra", "Q1", 3, 0, 2), ("lutra", "Q2", 0, 1, 2), ("2", "Q1", 1, 0, 1), ("café", "Q2", 0, 1, 1)]
+    assert_rows(run("search_word_index"), expected)
+
+
+def test_a_cluster_follows_links_either_way_and_is_named_by_code_point(tables, run):
+    for source, target in [("Q9", "Q2"), ("Q2", "Q9"), ("Q10", "Q2"), ("Q2", "Q2"), ("Q5", "Q5"), ("Q6", None)]:
+        tables.statement(source, P_DIFFERENT_FROM, target)
+    tables.statement("Q9", P_DIFFERENT_FROM, "Q1", best_rank=False)
+    assert_rows(run("different_from_clusters"), [("Q9", "Q10", 3, 1), ("Q2", "Q10", 3, 2), ("Q10", "Q10", 3, 1)])
