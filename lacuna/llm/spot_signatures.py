@@ -13,7 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.operators.skew import salted_join, with_group_size
+from lacuna.llm.linking import with_classes, with_leaders
+from lacuna.operators.components import undirected
+from lacuna.operators.skew import find_hot_keys, salted_join, with_group_size
 from lacuna.workspace import materialize
 
 # Articles, forms of "to be" and the commonest other function words of English, German, French and Spanish.
@@ -29,9 +31,11 @@ COMMON_WORDS = tuple(
 # A text with fewer anchors than one in this many words is not prose in a language of the anchors.
 _WORDS_PER_ANCHOR = 32
 
+_LIST = ["partition", "signature"]
+
 
 class FingerprintMatches(NamedTuple):
-    """``members`` has ``doc_id, representative``, and ``pairs`` has ``doc_a, doc_b, likeness`` for representatives."""
+    """``members`` has ``doc_id, representative, component_id``, and ``pairs`` has ``doc_a, doc_b, likeness``."""
 
     members: DataFrame
     pairs: DataFrame
@@ -101,51 +105,87 @@ def likeness(signatures: Column | str, others: Column | str, *, threshold: float
     )
 
 
-def match_fingerprints(documents: DataFrame, *, threshold: float = 0.8, **signature_options) -> FingerprintMatches:
-    """Find all ``doc_id, text`` rows whose ``spot_signatures`` have a likeness of at least ``threshold``.
+def match_fingerprints(
+    documents: DataFrame, *, threshold: float = 0.8, hubs: int = 4, **signature_options
+) -> FingerprintMatches:
+    """Group the ``doc_id, text`` rows whose ``spot_signatures`` match, with a likeness of at least ``threshold``.
+
+    Documents with equal fingerprints are represented by their smallest id, and ``component_id`` is the
+    smallest id that any chain of matches leads to. The pairs are matches between representatives, the
+    smaller first, and are enough to connect every class.
 
-    Documents with equal fingerprints are represented by their smallest id, and pairs are listed only
-    between representatives, the smaller first. Texts without signatures make one class that pairs with
-    no other. Rows with one id are one document, that with the smallest signatures. Rows with a null id
-    are left out, other columns are ignored, and an empty table gives no rows.
+    Each set is first compared with up to ``hubs`` sets that head its posting lists, which connects most of
+    a group of near copies. After that only sets that are not yet connected are compared, so the group is
+    never paired up. ``hubs`` changes no class; with 0, the pairs are all matches.
 
-    The pairs of a group of near copies grow with the square of its size. Where only the groups are
-    wanted, ``jaccard_join`` finds them without listing pairs.
+    Texts without signatures make one class that matches no other. Rows with one id are one document, that
+    with the smallest signatures. Rows with a null id are left out, other columns are ignored, and an empty
+    table gives no rows.
     """
-    signed = documents.select("doc_id", spot_signatures("text", **signature_options).alias("signatures"))
-    sets = signed.dropna(subset="doc_id").groupBy("doc_id").agg(F.min("signatures").alias("signatures"))
-    sets = materialize(sets.withColumn("digest", F.sha2(fingerprint("signatures"), 256)))
-    classes = with_group_size(sets.drop("signatures"), ["digest"], "copies", F.min("doc_id").alias("representative"))
-    members = materialize(classes.select("doc_id", "representative"))
-    distinct = sets.drop("digest").join(members.where("doc_id = representative"), "doc_id", "left_semi")
+    signatures = spot_signatures("text", **signature_options).alias("signatures")
+    signed = documents.select(F.col("doc_id").cast("long").alias("id"), signatures).dropna(subset="id")
+    sets = materialize(signed.groupBy("id").agg(F.min("signatures").alias("signatures")))
+    digests = materialize(sets.select("id", F.sha2(fingerprint("signatures"), 256).alias("digest")))
+    items = materialize(with_leaders(digests).drop("digest"))
+    leaders = items.where(F.col("id") == F.col("leader"))
+    index = _index_rarest(sets.join(leaders, "id", "left_semi"), threshold)
+
+    def classes(of: DataFrame, links: DataFrame) -> DataFrame:
+        return with_classes(of, links.withColumn("n_links", F.lit(0))).select("id", "leader", "component_id")
 
-    pairs = materialize(_candidate_pairs(distinct, threshold))
-    for side in ("a", "b"):
-        pairs = salted_join(pairs, sets.drop("digest").toDF(f"doc_{side}", side), [f"doc_{side}"])
-    scored = pairs.select("doc_a", "doc_b", likeness("a", "b", threshold=threshold).alias("likeness"))
-    return FingerprintMatches(members, scored.where(F.col("likeness") >= threshold))
+    stars = _verify(_pairs_with_hubs(index, hubs), sets, threshold)
+    classed = materialize(index.join(classes(leaders, stars).drop("leader"), "id"))
+    links = stars.union(_verify(_pairs_across_classes(classed, threshold), sets, threshold))
+    members = classes(items, links).toDF("doc_id", "representative", "component_id")
+    return FingerprintMatches(members, links.toDF("doc_a", "doc_b", "likeness"))
 
 
-def _candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Sets in equal or adjacent length partitions that share one of their rarest signatures.
+def _index_rarest(sets: DataFrame, threshold: float) -> DataFrame:
+    """``id, size, partition, signature`` for the rarest signatures of each set. Matching sets share one of them.
 
     A set needs to look no further once it has missed more signatures than a match can lack.
     """
-    postings = materialize(sets.select("doc_id", F.explode("signatures").alias("signature")))
-    by_rarity = F.sort_array(F.collect_list(F.struct("sets", "signature")))["signature"].alias("by_rarity")
-    ordered = with_group_size(postings, ["signature"], "sets").groupBy("doc_id").agg(by_rarity)
+    postings = materialize(sets.select("id", F.explode("signatures").alias("signature")))
+    by_rarity = F.sort_array(F.collect_list(F.struct("sets", "signature"))).alias("by_rarity")
+    ordered = with_group_size(postings, ["signature"], "sets").groupBy("id").agg(by_rarity)
     size = F.size("by_rarity")
     rarest = F.slice("by_rarity", 1, (size * (1 - threshold) + 1e-6).cast("int") + 1)
     partition = length_partition(size, threshold).alias("partition")
-    index = materialize(ordered.select("doc_id", size.alias("size"), partition, F.explode(rarest).alias("signature")))
-
-    own_and_next = F.explode(F.array("partition", F.col("partition") + 1))
-    probes = index.withColumn("partition", own_and_next).withColumnsRenamed({"doc_id": "probe", "size": "probe_size"})
-    met = salted_join(index, probes, ["partition", "signature"])
-    size, probe_size = F.col("size"), F.col("probe_size")
-    is_smaller = (probe_size < size) | (probe_size == size) & (F.col("probe") < F.col("doc_id"))
-    ends = [F.least("probe", "doc_id").alias("doc_a"), F.greatest("probe", "doc_id").alias("doc_b")]
-    return met.where(is_smaller & (probe_size / size >= threshold)).select(*ends).distinct()
+    entries = ordered.select("id", size.alias("size"), partition, F.inline(rarest))
+    return materialize(entries.where(F.col("sets") > 1).drop("sets"))
+
+
+def _pairs_with_hubs(index: DataFrame, hubs: int) -> DataFrame:
+    """Each set with some of the sets that head its lists. Every list draws its own, so no odd one heads them all."""
+    heads = index.groupBy(*_LIST).agg(F.min_by("id", F.xxhash64("id", "signature")).alias("hub"))
+    headed = salted_join(index, heads, _LIST).where(F.col("id") != F.col("hub"))
+    in_lot_order = F.sort_array(F.collect_set(F.struct(F.xxhash64("id", "hub"), "hub")))["hub"]
+    chosen = headed.groupBy("id").agg(F.slice(in_lot_order, 1, hubs).alias("hubs"))
+    return chosen.select("id", F.explode("hubs"))
+
+
+def _pairs_across_classes(index: DataFrame, threshold: float) -> DataFrame:
+    """The sets of different classes that share a signature, in equal or adjacent partitions and at matching lengths.
+
+    Of two classes, the one with fewer sets under the signature visits the other, whose sets are spread over tasks.
+    """
+    counted = with_group_size(index, ["signature", "component_id"], "sets")
+    entries = materialize(counted.select("id", "size", *_LIST, F.struct("sets", "component_id").alias("host")))
+    probes = entries.withColumnsRenamed({"id": "probe", "size": "probe_size", "host": "home"})
+    probes = probes.withColumn("partition", F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)))
+    visits = salted_join(probes, entries.select(*_LIST, "host").distinct(), _LIST).where(F.col("home") < F.col("host"))
+    met = salted_join(entries, visits, [*_LIST, "host"])
+    length_ratio = F.least("size", "probe_size") / F.greatest("size", "probe_size")
+    return met.where(length_ratio >= threshold).select("probe", "id")
+
+
+def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Stored ``source, target, likeness`` for those of some pairs of ids that match, each once."""
+    pairs = materialize(undirected(candidates.toDF("source", "target")))
+    for end, hot in [(end, find_hot_keys(pairs, [end])) for end in pairs.columns]:
+        pairs = salted_join(pairs, sets.toDF(end, f"{end}_set"), [end], hot=hot)
+    alike = likeness("source_set", "target_set", threshold=threshold).alias("likeness")
+    return materialize(pairs.select("source", "target", alike).where(F.col("likeness") >= threshold))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

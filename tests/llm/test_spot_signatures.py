@@ -8,10 +8,11 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from lacuna.llm import spot_signatures as matcher
 from lacuna.llm.spot_signatures import COMMON_WORDS, fingerprint, likeness, match_fingerprints, spot_signatures
 from lacuna.llm.tables import read_corpus_table
-from tests.comparison import assert_rows, plan_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_edits
+from tests.comparison import assert_rows, bag, plan_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, with_edits
 
 
 def plain_signatures(text: str | None, chain: int = 2, distance: int = 1) -> frozenset:
@@ -57,7 +58,8 @@ def test_empty_texts_are_alike_and_unequal_lengths_are_pruned(spark):
     assert compare(spark, pairs, threshold=0.5) == [1, 0, 0, 0]
 
 
-def test_matches_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("hubs", [0, 1])
+def test_matches_equal_comparing_all_pairs(spark, hubs):
     texts = [with_edits(prose(size, size), seed, seed % 9) for size in (20, 45, 100, 230) for seed in range(20)]
     texts += [prose(7, size) for size in range(1, 150, 3)] + ODD_TEXTS
     classes = defaultdict(list)
@@ -66,10 +68,30 @@ def test_matches_equal_comparing_all_pairs(spark):
     scored = [(classes[a][0], classes[b][0], len(a & b) / len(a | b)) for a, b in combinations(classes, 2)]
 
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
-    members, pairs = match_fingerprints(documents(spark, rows), threshold=0.75)
-    assert_rows(members, [(doc_id, doc_ids[0]) for doc_ids in classes.values() for doc_id in doc_ids])
-    assert_rows(pairs, [pair for pair in scored if pair[2] >= 0.75])
+    members, pairs = match_fingerprints(documents(spark, rows), threshold=0.75, hubs=hubs)
+    matches = [pair for pair in scored if pair[2] >= 0.75]
+    reached = smallest_reachable(range(len(texts)), [pair[:2] for pair in matches])
+    assert_rows(members, [(doc_id, ids[0], reached[ids[0]]) for ids in classes.values() for doc_id in ids])
     assert 0.75 in [value for *_, value in scored]
+    if hubs:
+        assert bag(pairs) < bag(matches)
+    else:
+        assert_rows(pairs, matches)
+
+
+def test_a_group_of_near_copies_is_connected_without_being_paired_up(spark, monkeypatch, as_if_large):
+    compared = []
+
+    def count_and_verify(candidates, *others, verify=matcher._verify):
+        compared.append(candidates.count())
+        assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(candidates))
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(matcher, "_verify", count_and_verify)
+    texts = [with_edits(prose(1, 300), seed, 2) for seed in range(1_500)]
+    members, _ = match_fingerprints(documents(spark, [*enumerate(texts), (-1, prose(2, 300))]))
+    assert_rows(members.groupBy("component_id").count(), [(0, len(texts)), (-1, 1)])
+    assert len(texts) < sum(compared) <= 4 * len(texts)
 
 
 def test_an_empty_table_has_no_matches(spark):
