@@ -46,16 +46,14 @@ def embedding_classes(
     non-finite component. Rows with one id are one vector, that with the smallest label and components.
     Rows with a null id are left out, other columns are ignored, and an empty table gives no rows.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.struct("label", "embedding").alias("row"))
-    vectors = rows.dropna(subset="id").groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
+    vectors = _one_per_id(embeddings.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding"))
     digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
-    vectors = materialize(vectors.withColumn("digest", F.when(_is_usable(), digest)))
-    items = materialize(with_leaders(vectors.select("id", "digest")))
+    items = materialize(with_leaders(materialize(vectors.select("id", F.when(_is_usable(), digest).alias("digest")))))
     leaders = items.where(F.col("digest").isNotNull() & (F.col("id") == F.col("leader"))).select("id", "copies")
 
     radius = math.sqrt(2 - 2 * threshold)
     quantizer = per_worker(embeddings.sparkSession, Quantizer, *_fit(vectors, leaders, max_sample, radius))
-    index = _build_index(vectors.drop("digest").join(leaders, "id"), quantizer, radius, probe_sigmas)
+    index = _build_index(_leading_vectors(vectors, items), quantizer, radius, probe_sigmas)
 
     def compare(probes: pa.Table, members: pa.Table) -> np.ndarray:
         queries, cell = _matrix(probes["embedding"]), members["cell"][0].as_py()
@@ -75,6 +73,22 @@ def embedding_classes(
     return with_classes(items, links).select(F.col("id").alias("vec_id"), "n_links", "component_id", kept)
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """For each id, the row with the smallest label and components. Only the vectors of repeated ids are grouped."""
+    rows = rows.dropna(subset="id")
+    repeated = broadcast_if_small(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    rivals = rows.join(repeated, "id", "left_semi").groupBy("id")
+    smallest = rivals.agg(F.min(F.struct("label", "embedding")).alias("row")).select("id", "row.*")
+    return rows.join(repeated, "id", "left_anti").unionByName(materialize(smallest))
+
+
+def _leading_vectors(vectors: DataFrame, items: DataFrame) -> DataFrame:
+    """The usable vectors that are their own leader, with their ``copies``. Only those with copies are looked up."""
+    copied = broadcast_if_small(items.where(F.col("copies") > 1).select("id", "leader", "copies"))
+    leading = vectors.where(_is_usable()).join(copied, "id", "left").where(F.col("id") == F.coalesce("leader", "id"))
+    return leading.drop("leader").fillna(1, ["copies"])
+
+
 def _is_usable() -> Column:
     is_finite = F.forall("embedding", lambda component: F.coalesce(F.abs(component) < math.inf, F.lit(False)))
     return F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda component: component != 0)

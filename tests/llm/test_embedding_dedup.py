@@ -1,6 +1,7 @@
 """Embedding deduplication against the cosines of all pairs."""
 
 import math
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from lacuna.llm import embedding_dedup
 from lacuna.llm.embedding_dedup import embedding_classes
 from lacuna.llm.jobs import similar_embeddings
 from lacuna.llm.quantizer import fit_quantizer
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm.corpus import documents, smallest_reachable, stored_rows
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -75,6 +76,20 @@ def test_the_pairs_of_a_tight_crowd_are_counted_without_being_compared(spark, mo
     assert sum(compared) == 0
 
 
+def test_vectors_reach_the_index_once_each_and_without_a_shuffle(spark, monkeypatch, as_if_large):
+    indexed = []
+
+    def note_and_build(vectors, *options, build=embedding_dedup._build_index):
+        indexed.append(vectors)
+        return build(vectors, *options)
+
+    monkeypatch.setattr(embedding_dedup, "_build_index", note_and_build)
+    rows = [(1, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (3, [2.0, 1.0], 1), (3, [9.0, 1.0], 1), (4, [0.0, 0.0], 1)]
+    embedding_classes(documents(spark, rows, VECTORS))
+    assert_rows(indexed[0].select("id", "embedding", "copies"), [(1, [1.0, 2.0], 2), (3, [2.0, 1.0], 1)])
+    assert not re.search(r"\bExchange", plan_of(indexed[0]))
+
+
 def test_table_lookups_rule_out_most_strangers_and_no_neighbour():
     random = np.random.default_rng(1)
     quantizer = fit_quantizer(unit(random.standard_normal((2_000, 64))), n_lists=1)
