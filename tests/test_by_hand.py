@@ -398,3 +398,27 @@ def test_a_cluster_follows_links_either_way_and_is_named_by_code_point(tables, r
         tables.statement(source, P_DIFFERENT_FROM, target)
     tables.statement("Q9", P_DIFFERENT_FROM, "Q1", best_rank=False)
     assert_rows(run("different_from_clusters"), [("Q9", "Q10", 3, 1), ("Q2", "Q10", 3, 2), ("Q10", "Q10", 3, 1)])
+
+
+def test_items_with_four_names_or_more_match_from_seven_tenths_on(tables, run):
+    names = {"Q9": "abcdefghij", "Q10": "ABCDEFGg", "Q2": "efghij", "Q3": "xyz", "Q4": "xyz"}
+    add_terms(tables, "alias", *((entity, letter) for entity, letters in names.items() for letter in letters))
+    add_terms(tables, "label", *(("Q5", letter, "es") for letter in names["Q9"]))
+    assert_rows(run("similar_item_pairs"), [("Q10", "Q9", 7, 0.7)])
+
+
+def test_a_stock_description_fills_a_hundredth_of_the_rows_repeats_included(tables, run):
+    texts = [*["genus"] * 197, "Genus", "Genus", "river", "", None]
+    add_terms(tables, "description", *(("Q1", text) for text in texts), ("Q1", "river", "es"))
+    expected = [("en", "genus", 197, 200), ("en", "Genus", 2, 200), ("es", "river", 1, 1)]
+    assert_rows(run("approx_stock_descriptions"), expected)
+
+
+def test_quantiles_count_distinct_terms_and_members_without_any(tables, run):
+    for entity in ("Q1", "Q2"):
+        tables.item(entity, "Q7")
+    for class_id in ("Q7", "Q7", "Q8"):
+        tables.item("Q3", class_id, label="otter", alias="otter")
+    add_terms(tables, "label", ("Q3", "otter", "es"), ("Q1", ""))
+    tables.term("Q2", None, "mink")
+    assert_rows(run("approx_terms_per_item_quantiles"), [("Q7", 3, 0, 3, 3), ("Q8", 1, 3, 3, 3)])
