@@ -1,9 +1,11 @@
 """Models: accurate on held-out entities, blind to their answers, and defined on degenerate input."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from lacuna.plans.learning import classes as class_model
 from lacuna.plans.learning.classes import missing_class_prediction
 from lacuna.plans.learning.common_names import common_name_propensity
 from lacuna.plans.learning.language_clusters import language_coverage_clusters
@@ -11,6 +13,7 @@ from lacuna.vocabulary import P_COMMON_NAME, P_INSTANCE_OF, TAXON
 from tests.awkward import awkward_tables
 from tests.builders import Tables
 from tests.comparison import assert_rows, query
+from tests.traffic import run_and_count
 
 HELD_OUT = ("0", "5")
 
@@ -118,3 +121,37 @@ def test_weak_clues_add_up_for_one_of_many_small_classes(spark, tmp_path):
         tables.item(f"Q{number}2", f"Q{900 + number}", description=description)
     tables.item("Q5", "Q924", description="old tool")
     assert missing_class_prediction(spark, tables.write(tmp_path)).first().predicted_class == "Q924"
+
+
+def test_a_word_of_many_classes_does_not_pair_them_with_every_entity(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables, size = Tables(), 800
+    for number in range(size):
+        tables.item(f"Q{number}1", TAXON, description="species")
+        for entity in (f"Q{number}2", f"Q{number}5"):
+            tables.item(entity, f"Q{number}9", description=f"tool kind{number}")
+    rows, moved = run_and_count(spark, missing_class_prediction, tables.write(tmp_path))
+    assert len(rows) == size and all(row.predicted_class == row.known_class for row in rows)
+    assert size < moved < 200 * size
+
+
+def test_ruling_out_classes_changes_no_prediction_or_confidence(spark, tmp_path, monkeypatch):
+    tables, draw = Tables(), random.Random(0)
+    for number in range(600):
+        tables.item(f"Q9{number:03}1", TAXON, description="species")
+        description = " ".join(f"word{draw.randrange(25)}" for _ in range(draw.randint(1, 6)))
+        tables.item(f"Q{number}", f"Q{7000 + draw.randrange(90)}", description=description)
+    for number in range(40):
+        tables.item(f"Q8{number:03}1", f"Q{6000 + number}", description="tie")
+    tables.item("Q80005", "Q6000", description="tie")
+    data_dir = tables.write(tmp_path)
+    pruned = missing_class_prediction(spark, data_dir).collect()
+    assert ("Q80005", "Q6000", "Q6000") in [row[:3] for row in pruned]
+
+    def every_class(clues, model):
+        votes = clues.join(model, "clue")
+        totals = votes.groupBy("clue_set").sum("evidence").toDF("clue_set", "total")
+        return votes.select("clue_set", "class_id").distinct().join(totals, "clue_set")
+
+    monkeypatch.setattr(class_model, "_contenders", every_class)
+    assert sorted(pruned) == sorted(missing_class_prediction(spark, data_dir).collect())
