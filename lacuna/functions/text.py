@@ -37,6 +37,17 @@ def search_key(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
+def common_prefix_length(text: Column, other: Column) -> Column:
+    """How many leading code points two non-null texts share. It is found by halving, so long texts stay cheap."""
+    length = F.length(text)
+
+    def extend(shared: Column, power: Column) -> Column:
+        longer = shared + F.pow(2, power).cast("int")
+        return F.when((longer <= length) & other.startswith(F.left(text, longer)), longer).otherwise(shared)
+
+    return F.aggregate(F.sequence(F.log2(length + 1).cast("int"), F.lit(0)), F.lit(0), extend)
+
+
 def recode(code: Column, names: Mapping[str, str]) -> Column:
     """The name of a code; null for a code that ``names`` lacks."""
     return F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), code)

@@ -39,6 +39,12 @@ def with_places(
     return numbered.join(shifts, [*groups, "_slice"]).withColumns(places).drop("_slice", "_serial")
 
 
+def with_blocks(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
+    """Store the rows with a unique ``row_id`` and a ``block``, which holds at most ``size`` rows in unbroken order."""
+    sliced = _sort_into_slices(rows, order).withColumnRenamed("_serial", "row_id")
+    return sliced.withColumn("block", F.col("row_id") - F.col("row_id") % size).drop("_slice")
+
+
 def with_rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a larger ``count``, so that ties share a rank.
 

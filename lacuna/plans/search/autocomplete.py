@@ -1,8 +1,17 @@
-"""How much of a name has to be typed before a search box suggests its item."""
+"""How much of a name has to be typed before a search box suggests its item.
+
+Names with the same start are neighbours once sorted. The sorted names are therefore cut into blocks, and
+each block ranks the prefixes of its own names inside one task. Only the prefixes of a block's first and
+last name can go on in other blocks, and for these the blocks exchange their leading items beforehand.
+"""
+
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lacuna.functions.text import common_prefix_length
+from lacuna.operators.ordering import with_blocks
 from lacuna.operators.patterns import item_names, search_weight
 from lacuna.operators.reshaping import stack
 from lacuna.operators.skew import salted_join
@@ -10,8 +19,8 @@ from lacuna.plans.search.competition import SUGGESTIONS_SHOWN
 from lacuna.sources.tables import read_terms
 from lacuna.workspace import materialize
 
-# The first pass types up to this many code points, and each further pass this many times as far.
-_FIRST_PASS, _GROWTH = 8, 8
+# Neither changes a result. A task gets few enough names to sort their prefixes in memory.
+NAMES_PER_BLOCK, NAMES_PER_TASK = 8_192, 100_000
 
 # A longer prefix is known by its SHA-256, which takes 64 characters and so equals no prefix that is spelled out.
 _LONGEST_SPELLED = 63
@@ -25,45 +34,70 @@ def autocomplete_reach(spark: SparkSession, data_dir: str, *, shown: int = SUGGE
     the whole name is not enough, which marks an item that the search box hides.
     """
     names = item_names(read_terms(spark, data_dir)).groupBy("entity", "language", "name").agg(search_weight())
-    names = materialize(names.withColumn("name_id", F.monotonically_increasing_id()))
+    names = materialize(names)
     item_weights = names.groupBy("entity", "language").agg(F.max("weight").alias("weight"))
     weighted = salted_join(names.drop("weight"), item_weights, ["entity", "language"])
-    # An item behind a full list of namesakes is behind them at every prefix of that name.
-    contenders = materialize(_first_places(weighted, "name", shown).drop("place"))
-
-    suggested, first, last = [], 1, _FIRST_PASS
-    while not suggested or not contenders.isEmpty():
-        suggested.append(_suggested(contenders, first, last, shown))
-        contenders, first, last = materialize(_undecided(contenders, last)), last + 1, last * _GROWTH
-    typed = F.col("typed")
-    reach = stack(*suggested).groupBy("name_id").agg(
-        F.min(typed).alias("typed_to_show"), F.min(F.when(F.col("place") == 1, typed)).alias("typed_to_lead")
+    blocks = with_blocks(weighted, ["language", "name", "entity"], NAMES_PER_BLOCK)
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(blocks.count() / NAMES_PER_TASK))
+
+    leaders = _edge_leaders(blocks.repartition(tasks, "block"), shown)
+    prefixes = _telling_prefixes(stack(blocks, leaders).repartition(tasks, "block"))
+    is_whole = F.max("is_whole").over(Window.partitionBy("prefix", "block", "language", "entity"))
+    placed = prefixes.withColumn("is_whole", is_whole).withColumn("place", _place("prefix", "block", "language"))
+    typed, place = F.col("typed"), F.col("place")
+    suggested = placed.where(typed.isNotNull() & ((place <= shown) | F.isnotnull("name")))
+    reach = suggested.groupBy("row_id", "block", "entity", "language").agg(
+        F.max("name").alias("name"),
+        F.min(F.when(place <= shown, typed)).alias("typed_to_show"),
+        F.min(F.when(place <= min(shown, 1), typed)).alias("typed_to_lead"),
     )
-    return names.join(reach, "name_id", "left").drop("name_id", "weight")
+    return reach.drop("row_id", "block")
+
+
+def _edge_leaders(names: DataFrame, shown: int) -> DataFrame:
+    """Per ``block``, the items of all blocks that are shown for each ``prefix`` of its first and last name."""
+    block, name, typed = Window.partitionBy("block", "language"), F.col("name"), F.col("typed")
+    bounded = names.withColumns({"first": F.min(name).over(block), "last": F.max(name).over(block)})
+    shared = F.greatest(*(common_prefix_length(name, F.col(edge)) for edge in ("first", "last")))
+    prefixes = bounded.withColumn("typed", F.explode(F.sequence(F.lit(0), shared))).where(typed > 0)
+    prefixes = prefixes.withColumns({"prefix": _prefix(typed), "is_whole": typed == F.length(name)})
+    offered = materialize(_first_places(prefixes, shown, "prefix", "block", "language"))
+    edges = offered.select("prefix", "block", "language").distinct()
+    return edges.join(_first_places(offered, shown, "prefix", "language"), ["prefix", "language"])
 
 
-def _suggested(names: DataFrame, first: int, last: int, shown: int) -> DataFrame:
-    """``name_id, typed, place`` wherever typing ``first`` to ``last`` code points of a name shows its item."""
-    length = F.length("name")
-    prefixes = names.withColumn("typed", F.explode(F.sequence(F.lit(first), F.least(length, F.lit(last)))))
-    prefixes = prefixes.withColumns({"prefix": _prefix(F.col("typed")), "is_whole": F.col("typed") == length})
-    rivals = prefixes.groupBy("language", "prefix", "entity", "weight").agg(F.max("is_whole").alias("is_whole"))
-    places = _first_places(rivals, "prefix", shown, F.desc("is_whole")).select("language", "prefix", "entity", "place")
-    return prefixes.join(places, ["language", "prefix", "entity"]).select("name_id", "typed", "place")
+def _telling_prefixes(rows: DataFrame) -> DataFrame:
+    """The prefixes of each name up to the first that no other name has. Typing on changes no list.
+
+    Only the shortest keeps the ``name``. Rows without a name are prefixes already, and pass with a null ``typed``.
+    """
+    name, typed, length = F.col("name"), F.col("typed"), F.length("name")
+    in_order = Window.partitionBy("block", "language").orderBy(name)
+    rows = rows.withColumns({"before": F.lag(name).over(in_order), "after": F.lead(name).over(in_order)})
+
+    def apart_from(other: Column) -> Column:
+        return F.when(other.isNull(), length).when(other != name, common_prefix_length(name, other) + 1)
+
+    rows = rows.withColumn("apart", F.greatest(apart_from(F.col("before")), apart_from(F.col("after"))))
+    rows = rows.withColumn("apart", F.max("apart").over(Window.partitionBy("block", "language", "name")))
+    prefixes = rows.withColumn("typed", F.explode_outer(F.sequence(F.lit(1), F.least(F.col("apart"), length))))
+    return prefixes.drop("before", "after", "apart").withColumns(
+        {
+            "prefix": F.coalesce("prefix", _prefix(typed)),
+            "is_whole": F.coalesce("is_whole", typed == length),
+            "name": F.when(typed == 1, name),
+        }
+    )
 
 
-def _undecided(names: DataFrame, typed: int) -> DataFrame:
-    """The longer names that share their first ``typed`` code points with another. Typing on changes no other's list."""
-    started = names.withColumn("prefix", _prefix(F.lit(typed)))
-    shared = started.groupBy("language", "prefix").agg((F.min("name") != F.max("name")).alias("is_shared"))
-    longer = started.where(F.length("name") > typed)
-    return salted_join(longer, shared.where("is_shared"), ["language", "prefix"], "left_semi").drop("prefix")
+def _first_places(prefixes: DataFrame, shown: int, *keys: str) -> DataFrame:
+    items = prefixes.groupBy(*keys, "entity", "weight").agg(F.max("is_whole").alias("is_whole"))
+    # Spark trims each partition to the first places before any shuffle, so a popular text does not fill one task.
+    return items.withColumn("place", _place(*keys)).where(F.col("place") <= shown).drop("place")
 
 
-def _first_places(items: DataFrame, text: str, shown: int, *ahead: Column) -> DataFrame:
-    # Spark trims each partition to the first places before the shuffle, so a popular text does not fill one task.
-    order = Window.partitionBy("language", text).orderBy(*ahead, F.desc("weight"), "entity")
-    return items.withColumn("place", F.row_number().over(order)).where(F.col("place") <= shown)
+def _place(*keys: str) -> Column:
+    return F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc("is_whole"), F.desc("weight"), "entity"))
 
 
 def _prefix(typed: Column) -> Column:
