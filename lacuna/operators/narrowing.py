@@ -11,12 +11,13 @@ FILTER_WORDS = 1 << 21
 _BITS_PER_KEY = 3
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+def probably_among(rows: DataFrame, keys: DataFrame, column: str, *, exploded: bool = False) -> DataFrame:
     """All rows whose ``column`` occurs in that of ``keys``, and a few others, by a broadcast Bloom filter.
 
-    Rows that are few enough to be broadcast themselves are not worth a filter, and all pass.
+    Rows that are few enough to be broadcast themselves are not worth a filter, and all pass. Spark takes
+    ``exploded`` rows for as few as those they were made from, so these are always filtered.
     """
-    if _is_small(rows):
+    if not exploded and _is_small(rows):
         return rows
 
     def word() -> Column:

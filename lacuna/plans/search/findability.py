@@ -7,6 +7,9 @@ matches are ordered by incoming links, then by stored search weight, then by id.
 Running that search for every item would pair up all items that share a popular word. Instead, the two
 rarest words of a search find its candidates, all its words are then checked on those, and the matches
 are ranked once for all items that search by the same words.
+
+An entity's words travel in one row, so a candidate is checked where it is found. Only the entities with
+too many words for that have a row per word, and are checked by joins.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +18,21 @@ from pyspark.sql import functions as F
 from lacuna.functions.aggregates import collect_ordered
 from lacuna.functions.text import words
 from lacuna.operators.facts import searchable_facts
+from lacuna.operators.narrowing import probably_among
 from lacuna.operators.ordering import with_places
 from lacuna.operators.patterns import item_links, item_terms, one_of, search_weight
 from lacuna.operators.sets import common_members
-from lacuna.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_size
+from lacuna.operators.skew import HotKeys, find_hot_keys, hot_keys_by_size, salted_join, with_group_size
 from lacuna.plans.search.competition import SUGGESTIONS_SHOWN
 from lacuna.sources.tables import read_statements, read_terms
 from lacuna.vocabulary import DESCRIPTION, ENGLISH, LABEL, NAME_TYPES
-from lacuna.workspace import materialize
+from lacuna.workspace import broadcast_if_small, materialize
+
+# Up to this many words, all pairs of an entity's words are tried. This changes no result.
+MAX_WORDS_IN_ROW = 48
+
+# What ranks an entity among the matches of a search, and the search that it is looked up by itself.
+_STANDING = ("entity", "incoming_links", "weight", "own_search")
 
 
 def search_findability(
@@ -38,12 +48,13 @@ def search_findability(
     terms, statements = read_terms(spark, data_dir), read_statements(spark, data_dir)
     entities = materialize(_entities(terms, statements, language))
     items = entities.where("has_terms").select("entity", LABEL, DESCRIPTION, "incoming_links")
-    index = materialize(_index(searchable_facts(terms, statements, language)))
-    popular = find_hot_keys(index, ["token"])
-    searches = materialize(_searches(items, index, popular))
-    # Most searches hold a word that no other entity has, and need no ranking.
-    contested, alone = searches.where("contested"), searches.where(~F.col("contested"))
-    ranked = _places(contested, _matches(contested.drop("entity").distinct(), index, popular), entities)
+    documents, long_index = _documents(searchable_facts(terms, statements, language), entities)
+    index = documents.select("entity", F.explode("held").alias("token")).union(long_index)
+    searches = materialize(_searches(items, index, find_hot_keys(index, ["token"])))
+    # A search with a word that no other entity has needs no ranking.
+    contested, alone = searches.where(F.col("holders") > 1), searches.where(F.col("holders") == 1)
+    contested = materialize(contested.drop("entity").distinct())
+    ranked = _places(_short_matches(contested, documents).union(_long_matches(contested, documents, long_index)))
     places = ranked.union(alone.select("entity", F.lit(1), F.lit(1)))
     hard_to_reach = F.coalesce(F.col("place") > page_size, F.lit(True))
     return items.join(places, "entity", "left").withColumn("hard_to_reach", hard_to_reach)
@@ -72,24 +83,66 @@ def _tokens(name: Column, text: Column) -> Column:
     return F.array_union(hashed("name", name), hashed("text", text))
 
 
-def _index(facts: DataFrame) -> DataFrame:
-    """The distinct ``entity, token`` rows that searches run on."""
+def _search_id(tokens: Column) -> Column:
+    return F.xxhash64(F.sort_array(tokens))
+
+
+def _documents(facts: DataFrame, entities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two stored tables that searches run on.
+
+    The first has each entity's standing and the tokens ``held`` by it. The tokens of an entity with long
+    texts are left out there, and are the distinct ``entity, token`` rows of the second.
+    """
+    sizes = facts.groupBy("entity").agg((F.sum(F.size(words(F.col("value")))) > MAX_WORDS_IN_ROW).alias("is_long"))
+    facts = facts.join(broadcast_if_small(sizes.where("is_long")), "entity", "left")
     tokens = _tokens(F.when(one_of("field", NAME_TYPES), F.col("value")), F.col("value"))
-    return facts.select("entity", F.explode(tokens).alias("token")).distinct()
+    held = F.array_distinct(F.flatten(F.collect_list(F.when(F.isnull("is_long"), tokens))))
+    standings = entities.withColumn("own_search", _search_id(_tokens(F.col(LABEL), F.col(DESCRIPTION))))
+    documents = facts.groupBy("entity").agg(held.alias("held")).join(standings.select(*_STANDING), "entity", "left")
+    long_index = facts.where("is_long").select("entity", F.explode(tokens).alias("token")).distinct()
+    return materialize(documents.fillna(0, ["incoming_links", "weight"])), materialize(long_index)
 
 
 def _searches(items: DataFrame, index: DataFrame, popular: HotKeys) -> DataFrame:
-    """Per ``entity``: its ``tokens``, rarest first, their hash as ``search``, and whether others have each of them."""
+    """Per ``entity``: its ``tokens``, rarest first, and the number of ``holders`` of the rarest."""
     wanted = items.select("entity", F.explode(_tokens(F.col(LABEL), F.col(DESCRIPTION))).alias("token"))
     rarest_first = collect_ordered(F.col("token"), F.col("count"))
     return (
         salted_join(wanted, index.groupBy("token").count(), ["token"], hot=popular)
         .groupBy("entity")
-        .agg(rarest_first.alias("tokens"), (F.min("count") > 1).alias("contested"))
-        .withColumn("search", F.xxhash64("tokens"))
+        .agg(rarest_first.alias("tokens"), F.min("count").alias("holders"))
     )
 
 
+def _short_matches(searches: DataFrame, documents: DataFrame) -> DataFrame:
+    """The matches among the entities that hold their tokens in one row.
+
+    Pairs of tokens are made inside the scan, and those that nobody searches by are dropped before the shuffle.
+    """
+    rarest = F.slice("tokens", 1, 2)
+    searches = searches.withColumn("pair", F.xxhash64(F.array_min(rarest), F.array_max(rarest)))
+    pairs = documents.withColumn("low", F.explode("held")).withColumn("high", F.explode("held"))
+    pairs = pairs.where(F.col("low") <= F.col("high")).withColumn("pair", F.xxhash64("low", "high"))
+    searched = probably_among(pairs.drop("low", "high"), searches, "pair", exploded=True)
+    hot = hot_keys_by_size(searches.groupBy(F.xxhash64("pair")).agg(F.max("holders")))
+    candidates = salted_join(searched, searches, ["pair"], hot=hot)
+    matches = candidates.where(F.forall("tokens", lambda token: F.array_contains("held", token)))
+    return _to_rank(matches.withColumn("search", _search_id(F.col("tokens"))))
+
+
+def _long_matches(searches: DataFrame, documents: DataFrame, index: DataFrame) -> DataFrame:
+    """The matches among the entities that have a row per token in ``index``."""
+    possible = searches.join(index.select("token").distinct(), F.get("tokens", 0) == F.col("token"), "left_semi")
+    possible = materialize(possible.select("tokens", _search_id(F.col("tokens")).alias("search")))
+    matches = _matches(possible, index, find_hot_keys(index, ["token"]))
+    return _to_rank(matches.join(documents.where(F.size("held") == 0), "entity"))
+
+
+def _to_rank(matches: DataFrame) -> DataFrame:
+    is_own = F.col("search").eqNullSafe(F.col("own_search"))
+    return matches.select("search", *_STANDING, is_own.alias("is_own")).drop("own_search")
+
+
 def _matches(searches: DataFrame, index: DataFrame, popular: HotKeys) -> DataFrame:
     """``search, entity`` for every entity that has all tokens of one of the distinct searches."""
     first = F.get("tokens", 0)
@@ -115,9 +168,7 @@ def _pair_holders(searches: DataFrame, index: DataFrame, popular: HotKeys) -> Da
     return holders.select("entity", F.col("token").alias("first"), F.col("member").alias("second"))
 
 
-def _places(searches: DataFrame, matches: DataFrame, entities: DataFrame) -> DataFrame:
+def _places(matches: DataFrame) -> DataFrame:
     """Rank the matches of each search, and read off the ``place`` of every item among the ``matches`` of its own."""
-    weighted = matches.join(entities.select("entity", "incoming_links", "weight"), "entity", "left").fillna(0)
-    placed = with_places(weighted, ["search"], [F.desc("incoming_links"), F.desc("weight"), "entity"])
-    own = placed.join(searches, ["entity", "search"], "left_semi")
+    own = with_places(matches, ["search"], [F.desc("incoming_links"), F.desc("weight"), "entity"]).where("is_own")
     return own.select("entity", F.col("search_place").alias("place"), F.col("search_rows").alias("matches"))

@@ -1,15 +1,18 @@
 """Estimates against the exact figures."""
 
 from collections import defaultdict
+from itertools import combinations
 from math import sqrt
 
 import pytest
 
 from lacuna.plans.estimates.overviews import approx_language_reach, sampled_taxon_completeness
+from lacuna.plans.search import findability
 from lacuna.plans.search.findability import search_findability
 from tests.awkward import awkward_tables
 from tests.builders import Tables
 from tests.comparison import assert_rows, query
+from tests.traffic import run_and_count
 
 TRUE_SHARES = """
     SELECT unnest(['label', 'description', 'alias', 'common_name']),
@@ -102,3 +105,20 @@ def test_a_rival_with_only_the_two_rarest_words_of_a_search_is_not_ahead(spark,
         tables.term(f"Q{number}", "label", label)
     found = search_findability(spark, tables.write(tmp_path)).select("entity", "place", "matches")
     assert_rows(found, [("Q1", 1, 1), ("Q2", 1, 2), ("Q3", 1, 1), ("Q4", 1, 2), ("Q5", 1, 1), ("Q6", 5, 5)])
+
+
+def test_candidates_that_lack_a_word_are_not_shuffled(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables, labels = Tables(), list(combinations("abcdefghijklm", 5))
+    for number, label in enumerate(labels):
+        tables.term(f"Q{number}", "label", " ".join(label))
+    rows, moved = run_and_count(spark, search_findability, tables.write(tmp_path))
+    assert [(row.place, row.matches) for row in rows] == [(1, 1)] * len(labels)
+    assert len(labels) < moved < 100 * len(labels)
+
+
+@pytest.mark.parametrize("max_words", [0, 4])
+def test_entities_with_long_texts_match_like_any_other(spark, awkward_dir, monkeypatch, max_words):
+    monkeypatch.setattr(findability, "MAX_WORDS_IN_ROW", max_words)
+    found = search_findability(spark, awkward_dir).select("entity", "place")
+    assert_rows(found, places_by_searching(awkward_dir).items())
