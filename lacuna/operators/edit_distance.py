near_name_pairs: shuffle names by halves, not once per character

Symptom: On 65 MB of terms the job wrote 317 MB of shuffle and read 501 MB.
Evidence: 510,000 names became 10.1 million deletion hashes (184 MB, read twice) to find 11,734 pairs; grouping and joining all names took the other 133 MB.
Fix: Gather names by their halves, make the deletions in the task and pass on only the shared ones; hot halves are split. Count items only for names that have a partner.
Effect: at 1 GB of input CPU 572 -> 563 s, shuffle 3.62 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.00 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 2486 -> 1989 s, shuffle 24.61 -> 11.75 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 7.21 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 575 -> 403 MB; with hot keys, at 1 GB of input CPU 559 -> 571 s, shuffle 3.61 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.01 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -4,23 +4,32 @@ Two names differ by an inserted character if deleting it from one gives the othe
 character if deleting the same position from both gives the same text. Names therefore meet in an
 equi-join on hashes of their one-character deletions (Bocek, Hunt and Stiller, "Fast Similarity
 Search in Large Dictionaries", 2007).
+
+One edit also leaves the first or the second half of a name as it is. So names are shuffled by their
+halves, deletions are made in the rest where a name lands, and only those that another name shares
+go on to the join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.operators.gathering import PLACE, drop_uniform_groups, gather
+from lacuna.operators.skew import salted_join
+
 # Deletions are tried within blocks of this many characters. The text around a block is hashed once
 # per block and not once per deletion, which keeps names of thousands of characters cheap.
 BLOCK_LENGTH = 64
 
 
-def one_edit_pairs(names: DataFrame) -> DataFrame:
+def one_edit_pairs(names: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """The pairs among distinct ``language, name`` rows whose names differ by exactly one code point.
 
     Returns ``language`` and every other column twice: suffixed ``_a`` for the smaller name and
-    ``_b`` for the larger. ``names`` is read several times, so it should be stored.
+    ``_b`` for the larger. ``names`` is read several times, so it should be stored. Pass the
+    ``one_edit_candidates`` of the names if they are already known.
     """
-    keyed = names.withColumn("name_id", F.xxhash64("language", "name"))
+    candidates = one_edit_candidates(names) if candidates is None else candidates
+    keyed = names.withColumn("name_id", _name_id())
 
     def side(suffix: str) -> DataFrame:
         return keyed.toDF(*(f"{column}_{suffix}" for column in keyed.columns))
@@ -31,13 +40,16 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
         & (F.col("name_a") < F.col("name_b"))
         & (F.levenshtein("name_a", "name_b", 1) == 1)
     )
-    pairs = _candidates(keyed).join(side("a"), "name_id_a").join(side("b"), "name_id_b").where(confirmed)
+    pairs = candidates.join(side("a"), "name_id_a").join(side("b"), "name_id_b").where(confirmed)
     return pairs.withColumnRenamed("language_a", "language").drop("language_b", "name_id_a", "name_id_b")
 
 
-def _candidates(names: DataFrame) -> DataFrame:
-    """``name_id_a, name_id_b`` in both orders, for names whose variants show them to be one edit apart."""
-    variants = _variants(names)
+def one_edit_candidates(names: DataFrame) -> DataFrame:
+    """``name_id_a, name_id_b`` in both orders, for names whose variants show them to be one edit apart.
+
+    ``names`` is a stored table of distinct ``language, name`` rows.
+    """
+    variants = drop_uniform_groups(_variants(_rests(names)), "name_id", by=["variant"]).drop(*PLACE)
     replaced = (F.col("a.gap") == F.col("b.gap")) & (F.col("a.name_id") < F.col("b.name_id"))
     inserted = (F.col("a.gap") > F.col("b.gap")) & (F.col("b.gap") == 0)
     # Both sides read one shuffle. Unaware of how many variants a name has, the planner might broadcast them.
@@ -46,26 +58,63 @@ def _candidates(names: DataFrame) -> DataFrame:
     return met.select(both_orders).distinct()
 
 
-def _variants(names: DataFrame) -> DataFrame:
-    """``name_id, variant, gap``: a hash of the name without the ``gap``-th character of a block.
+def only_candidates(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The stored ``rows`` whose ``language, name`` is in one of the pairs of ``one_edit_candidates``."""
+    paired = candidates.select(F.col("name_id_a").alias("name_id")).distinct()
+    return salted_join(rows.withColumn("name_id", _name_id()), paired, ["name_id"], "left_semi").drop("name_id")
+
+
+def _name_id() -> Column:
+    return F.xxhash64("language", "name")
+
+
+def _half_lengths(length: Column) -> list[Column]:
+    """The lengths of the two halves of a name. That of the second is negative, as it counts from the end."""
+    first = F.floor(length / 2).cast("int")
+    return [first, first - length]
+
+
+def _rests(names: DataFrame) -> DataFrame:
+    """``name_id, rest, can_shorten``, gathered by half: what a name has beside a half that others may share.
+
+    Both names of a pair must be cut like the longer one. A name is therefore also cut as if it had one
+    more character, which gives it a third half. That one is for longer partners and needs no deletions.
+    """
+    length, cut = F.length("name"), F.col("cut")
+    own_cuts = _half_lengths(length)
+    cuts = F.array_distinct(F.array(*own_cuts, *_half_lengths(length + 1)))
+    half = F.when(cut >= 0, F.left("name", cut)).otherwise(F.right("name", -cut))
+    rest = F.when(cut >= 0, F.substr("name", cut + 1)).otherwise(F.left("name", length + cut))
+    halves = names.select("language", "name", F.explode(cuts).alias("cut"))
+    rests = gather(halves, ["language", "cut", half], fans_out=True).select(
+        *PLACE, _name_id().alias("name_id"), rest.alias("rest"), cut.isin(*own_cuts).alias("can_shorten")
+    )
+    return drop_uniform_groups(rests, "name_id")
+
+
+def _variants(rests: DataFrame) -> DataFrame:
+    """``name_id, variant, gap``: a hash of the name without the ``gap``-th character of a block of its rest.
 
     Gap 0 stands for the name itself. A block to delete from is one character longer than a block
-    that stays whole, so both end up cut at the same places.
+    that stays whole, so both end up cut at the same places. The rows stay gathered by half.
     """
     start, shortened, gap = F.col("start"), F.col("shortened"), F.col("gap")
     width = shortened.cast("int") + BLOCK_LENGTH
-    before, after = F.left("name", start - 1), F.substr("name", start + width)
+    before, after = F.left("rest", start - 1), F.substr("rest", start + width)
+    half, _ = PLACE
     blocks = (
-        names.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name") + 1, F.lit(BLOCK_LENGTH))))
+        rests.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("rest") + 1, F.lit(BLOCK_LENGTH))))
         .withColumn("shortened", F.explode(F.lit([False, True])))
+        .where(~shortened | F.col("can_shorten"))
         .select(
+            *PLACE,
             "name_id",
             "shortened",
-            F.xxhash64("language", before, after).alias("surroundings"),
-            F.substr("name", start, width).alias("block"),
+            F.xxhash64(half, before, after).alias("surroundings"),
+            F.substr("rest", start, width).alias("block"),
         )
     )
     gaps = F.when(~shortened, F.lit([0])).when(F.col("block") != "", F.sequence(F.lit(1), F.length("block")))
-    rest = F.concat(F.left("block", gap - 1), F.substr("block", gap + 1))
+    kept = F.concat(F.left("block", gap - 1), F.substr("block", gap + 1))
     gapped = blocks.withColumn("gap", F.explode(gaps))
-    return gapped.select("name_id", F.xxhash64("surroundings", rest).alias("variant"), "gap")
+    return gapped.select(*PLACE, "name_id", F.xxhash64("surroundings", kept).alias("variant"), "gap")

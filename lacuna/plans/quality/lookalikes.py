@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.operators.components import neighbours, undirected
-from lacuna.operators.edit_distance import one_edit_pairs
+from lacuna.operators.edit_distance import one_edit_candidates, one_edit_pairs, only_candidates
 from lacuna.operators.patterns import item_names, item_terms, match, prolific_entities, property_edges
 from lacuna.operators.set_similarity import similar_sets
 from lacuna.operators.sets import common_members
@@ -108,10 +108,13 @@ def near_name_pairs(
     ``items_both`` counts the items that either spelling finds.
     """
     names = item_names(read_terms(spark, data_dir), languages).where(F.length("name") >= min_length)
-    holders = materialize(names.select("language", "name", "entity").distinct())
+    terms = materialize(names.select("language", "name", "entity", "term_row_id"))
+    # Items are only gathered and counted for the names that have a partner.
+    candidates = materialize(one_edit_candidates(materialize(terms.select("language", "name").distinct())))
+    holders = materialize(only_candidates(terms, candidates).select("language", "name", "entity").distinct())
     sizes = materialize(holders.groupBy("language", "name").agg(F.count("*").alias("size")))
     set_id = F.struct("language", "name").alias("set_id")
-    pairs = materialize(one_edit_pairs(sizes.withColumn("set", set_id)))
+    pairs = materialize(one_edit_pairs(sizes.withColumn("set", set_id), candidates))
     both = (
         common_members(pairs, holders.select(set_id, F.col("entity").alias("member")))
         .groupBy("language", "name_a", "name_b")

@@ -36,6 +36,16 @@ def test_one_edit_pairs_are_found_at_every_position_of_names_of_any_length(spark
     assert_rows(pairs.select("language", "name_a", "name_b"), expected)
 
 
+def test_one_edit_pairs_are_found_among_names_that_share_a_hot_half(spark, as_if_large):
+    names = {name for number in range(120) for name in (f"sea otter {number}", f"{number} sea otter", str(number))}
+    rows = [("en", name) for name in names] + [("en", None), (None, "sea otter 1"), (None, "sea otter 2")]
+
+    pairs = one_edit_pairs(materialize(spark.createDataFrame(rows, "language string, name string")))
+
+    expected = [("en", *pair) for pair in combinations(sorted(names), 2) if one_edit_apart(*pair)]
+    assert_rows(pairs.select("language", "name_a", "name_b"), expected)
+
+
 @pytest.mark.parametrize("threshold", ["0.4", "0.7"])
 def test_similar_sets_are_all_found(spark, as_if_large, threshold):
     random, sets = Random(5), {}
