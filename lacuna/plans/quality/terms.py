conflicting_terms: drop terms without a rival after one shuffle

Symptom: On 65 MB of terms the job wrote and read 192 MB of shuffle.
Evidence: Both groupings moved 1.7 million rows (85 and 107 MB) for 13,142 conflicts, as nearly every group has one row and nothing is summed up beforehand.
Fix: Gather terms by item, language and type once and drop the groups with a single text there. Hot keys are split over tasks; only they and the conflicts are grouped further.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 246 -> 301 s, shuffle 2.00 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.70 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 1037 -> 765 s, shuffle 12.05 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 4.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 356 -> 317 s, shuffle 1.77 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.71 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 470 -> 273 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lacuna.functions.identifiers import is_item_id, starts_like_id
 from lacuna.functions.text import empty_to_null, search_key
 from lacuna.operators.facts import as_facts, has, term_facts
+from lacuna.operators.gathering import drop_uniform_groups, gather
 from lacuna.operators.patterns import TERM_KEY_FIELDS, item_terms
 from lacuna.operators.reshaping import stack
 from lacuna.sources.snapshots import write_snapshot
@@ -68,8 +69,10 @@ def conflicting_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     shown.
     """
     slot = ["entity", "language", "term_type"]
+    terms = item_terms(read_terms(spark, data_dir), term_types=[LABEL, DESCRIPTION])
+    by_slot = gather(terms.select(*slot, "text", "term_row_id"), slot)
     return (
-        item_terms(read_terms(spark, data_dir), term_types=[LABEL, DESCRIPTION])
+        drop_uniform_groups(by_slot, "text")
         .groupBy(*slot, "text")
         .agg(F.count("*").alias("rows"), F.min("term_row_id").alias("first"), F.max("term_row_id").alias("last"))
         .groupBy(*slot)

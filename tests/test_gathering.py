@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lacuna.operators.gathering import PLACE, drop_uniform_groups, gather
 from lacuna.plans.quality.lookalikes import near_name_pairs
+from lacuna.plans.quality.terms import conflicting_terms
 from tests.builders import Tables
 from tests.comparison import assert_rows, plan_of
 from tests.traffic import run_and_count
@@ -64,3 +65,26 @@ def test_near_names_count_each_item_once_and_skip_unusable_terms(spark, tmp_path
         tables.term("Q6", "label", text, term_row_id=1)
     expected = [("en", "otter", "otters", 2, 2, 1), ("en", "otter", "utter", 2, 1, 0)]
     assert_rows(near_name_pairs(spark, tables.write(tmp_path)), expected)
+
+
+def test_terms_without_a_rival_are_shuffled_once(spark, tmp_path, unrelated_items):
+    unrelated_items.term("Q1", "label", "otter")
+    unrelated_items.term("Q1", "label", "mink")
+    rows, moved = run_and_count(spark, conflicting_terms, unrelated_items.write(tmp_path))
+    assert_rows(rows, [("Q1", "en", "label", 2, 2, "otter", "mink")])
+    assert SIZE < moved < 1.2 * SIZE
+
+
+def test_conflicts_count_every_repeat_and_skip_unusable_terms(spark, tmp_path, either_plan):
+    tables = Tables()
+    for text in ["Otter", *["otter"] * 30, None, ""]:
+        tables.term("Q1", "label", text)
+        tables.term("Q1", "description", "genus")
+        tables.term("Q1", "label", text, None)
+        tables.term(None, "label", text)
+    for row_id, text in [(2, "mink"), (2, "mink"), (1, "mink ")]:
+        tables.term("Q2", "label", text, term_row_id=row_id)
+    for text in ("ray", "ray", None, ""):
+        tables.term("Q3", "label", text)
+    expected = [("Q1", "en", "label", 2, 31, "Otter", "otter"), ("Q2", "en", "label", 2, 3, "mink ", "mink")]
+    assert_rows(conflicting_terms(spark, tables.write(tmp_path)), expected)
