ambiguous_names: drop names of a single item after one shuffle

Symptom: On 65 MB of terms the job wrote and read 109 MB of shuffle.
Evidence: Both groupings moved 1.4 million rows (54 and 55 MB) for 41,440 shared names, as nearly every name has one item and nothing is summed up beforehand.
Fix: Gather terms by language and name once and drop the names of a single item there. Hot names are split over tasks; only they and the shared names are grouped further.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 346 -> 301 s, shuffle 1.13 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.70 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 369 -> 237 MB; at 6 GB of input CPU 1133 -> 728 s, shuffle 6.79 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 4.21 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 403 -> 273 MB; with hot keys, at 1 GB of input CPU 319 -> 277 s, shuffle 1.11 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.71 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 369 -> 237 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.operators.gathering import drop_uniform_groups, gather
 from lacuna.operators.ordering import with_places
 from lacuna.operators.patterns import item_names, search_weight
 from lacuna.sources.tables import read_terms
@@ -17,10 +18,12 @@ def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A search for such a name cannot put all of them first.
     """
+    names = item_names(read_terms(spark, data_dir))
+    by_name = gather(names.select("language", "name", "entity", _is_label(), "term_row_id"), ["language", "name"])
     return (
-        item_names(read_terms(spark, data_dir))
+        drop_uniform_groups(by_name, "entity")
         .groupBy("language", "name", "entity")
-        .agg(_is_label())
+        .agg(F.bool_or("is_label").alias("is_label"))
         .groupBy("language", "name")
         .agg(
             F.count("*").alias("items"),
@@ -38,7 +41,8 @@ def own_label_rank(spark: SparkSession, data_dir: str, *, language: str = ENGLIS
     An item outside the top ten is not suggested even to someone who types its exact label.
     """
     holders = item_names(read_terms(spark, data_dir), language).groupBy("name", "entity")
-    placed = with_places(holders.agg(search_weight(), _is_label()), ["name"], [F.desc("weight"), "entity"])
+    is_label = F.bool_or(_is_label()).alias("is_label")
+    placed = with_places(holders.agg(search_weight(), is_label), ["name"], [F.desc("weight"), "entity"])
     return placed.where("is_label").select(
         "entity",
         "name",
@@ -49,4 +53,4 @@ def own_label_rank(spark: SparkSession, data_dir: str, *, language: str = ENGLIS
 
 
 def _is_label() -> Column:
-    return F.bool_or(F.col("term_type") == LABEL).alias("is_label")
+    return (F.col("term_type") == LABEL).alias("is_label")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lacuna.operators.gathering import PLACE, drop_uniform_groups, gather
 from lacuna.plans.quality.lookalikes import near_name_pairs
 from lacuna.plans.quality.terms import conflicting_terms
+from lacuna.plans.search.competition import ambiguous_names
 from tests.builders import Tables
 from tests.comparison import assert_rows, plan_of
 from tests.traffic import run_and_count
@@ -88,3 +89,21 @@ def test_conflicts_count_every_repeat_and_skip_unusable_terms(spark, tmp_path, e
         tables.term("Q3", "label", text)
     expected = [("Q1", "en", "label", 2, 31, "Otter", "otter"), ("Q2", "en", "label", 2, 3, "mink ", "mink")]
     assert_rows(conflicting_terms(spark, tables.write(tmp_path)), expected)
+
+
+def test_names_of_a_single_item_are_shuffled_once(spark, tmp_path, unrelated_items):
+    unrelated_items.term("Q1", "label", "otter")
+    unrelated_items.term("Q2", "alias", "Otter")
+    rows, moved = run_and_count(spark, ambiguous_names, unrelated_items.write(tmp_path))
+    assert_rows(rows, [("en", "otter", 2, 1, 1, "Q1")])
+    assert SIZE < moved < 1.2 * SIZE
+
+
+def test_ambiguous_names_count_each_item_once_and_skip_unusable_terms(spark, tmp_path, either_plan):
+    tables = Tables()
+    for text in [*["Ray"] * 30, None, ""]:
+        for entity, language in [("Q9", "en"), ("Q10", "en"), (None, "en"), ("Q1", None), ("Q2", None), ("Q3", "es")]:
+            tables.term(entity, "alias", text, language)
+    for entity, text in [("Q9", "ray"), ("Q9", "ray"), ("Q4", "mink"), ("Q4", "Mink"), (None, "mink")]:
+        tables.term(entity, "label", text, term_row_id=1)
+    assert_rows(ambiguous_names(spark, tables.write(tmp_path)), [("en", "ray", 2, 1, 1, "Q10")])
